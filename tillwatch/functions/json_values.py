@@ -7,63 +7,54 @@ sent as text or as a number.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import AMOUNT_TYPE, read_amount, read_integer
+from tillwatch.functions.parsing import AMOUNT_TYPE, read_amount, read_integer, read_time
 
 
-def with_json(lines: DataFrame, text: str = "raw_json") -> DataFrame:
-    """Parse each line once and add two columns.
+def with_json(lines: DataFrame) -> DataFrame:
+    """Parse the column `raw_json` once and add two columns.
 
     `is_json` tells whether the line is exactly one JSON value. `document` is that value if it is
-    an object, else null.
+    an object, else null. The other functions of this module read from `document`.
     """
     # Spark's parser stops after the first value and overlooks whatever follows. So the line is
     # parsed inside an array, ahead of its own hash, which then has to be the second element.
-    seal = F.xxhash64(text).cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_json = F.try_variant_get("_framed", "$[1]", "string").eqNullSafe(seal)
-    is_object = is_json & F.col(text).rlike(r"\A\s*\{")
+    seal = "string(xxhash64(raw_json))"
+    framed = f"try_parse_json(concat('[', raw_json, ',', {seal}, ']'))"
+    is_json = f"try_variant_get(_framed, '$[1]', 'string') <=> {seal}"
+    document = rf"if({is_json} AND raw_json RLIKE r'\A\s*\{{', variant_get(_framed, '$[0]'), NULL)"
     # Filters are not pushed below a generator, so none of them repeats the parsing.
     return (
-        lines.withColumn("_framed", F.explode(F.array(framed)))
-        .select(
-            *lines.columns,
-            F.inline(
-                F.array(
-                    F.struct(
-                        is_json.alias("is_json"),
-                        F.when(is_object, json_field("_framed", "$[0]")).alias("document"),
-                    )
-                )
-            ),
-        )
+        lines.selectExpr("*", f"explode(array({framed})) AS _framed")
+        .selectExpr("*", f"inline(array(struct({is_json} AS is_json, {document} AS document)))")
+        .drop("_framed")
     )
 
 
-def json_field(document: Column | str, path: str) -> Column:
-    """The field as a variant: SQL null if it is absent, a variant null if it was sent as null."""
-    return F.try_variant_get(document, path, "variant")
-
-
-def json_kind(document: Column | str, path: str) -> Column:
+def json_kind(field: str) -> Column:
     """The field's type as Spark names it, such as STRING, BIGINT or VOID; null if it is absent."""
-    return F.schema_of_variant(json_field(document, path))
+    return F.expr(f"schema_of_variant({_get(field, 'variant')})")
 
 
-def json_text(document: Column | str, path: str) -> Column:
+def json_text(field: str) -> Column:
     """The field as text, with escapes resolved; null if it is absent or null."""
-    return F.try_variant_get(document, path, "string")
+    return F.expr(_get(field))
+
+
+def json_time(field: str) -> Column:
+    """The field as an instant."""
+    return read_time(_get(field))
 
 
-def json_integer(document: Column | str, path: str, data_type: str = "bigint") -> Column:
+def json_integer(field: str, data_type: str = "bigint") -> Column:
     """The field as an integer, sent as a whole number or as text."""
-    is_whole_or_text = json_kind(document, path).isin("STRING", "BIGINT")
-    return F.when(is_whole_or_text, read_integer(json_text(document, path), data_type))
+    return F.when(json_kind(field).isin("STRING", "BIGINT"), read_integer(_get(field), data_type))
 
 
-def json_amount(document: Column | str, path: str) -> Column:
+def json_amount(field: str) -> Column:
     """The field as money, sent as any JSON number or as plain decimal text."""
-    has_exponent = json_kind(document, path) == "DOUBLE"
-    return F.coalesce(
-        read_amount(json_text(document, path)),
-        F.when(has_exponent, F.try_variant_get(document, path, AMOUNT_TYPE)),
-    )
+    with_exponent = F.when(json_kind(field) == "DOUBLE", F.expr(_get(field, AMOUNT_TYPE)))
+    return F.coalesce(read_amount(_get(field)), with_exponent)
+
+
+def _get(field: str, data_type: str = "string") -> str:
+    return f"try_variant_get(document, '$.{field}', '{data_type}')"

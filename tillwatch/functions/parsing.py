@@ -1,4 +1,4 @@
-"""Strict readers for raw text.
+"""Strict readers for raw text, which is given as a column name or SQL expression.
 
 Each reader ignores surrounding spaces and gives null for text it cannot read. A pattern guards
 every cast, because Spark's casts accept more than the sources may send: "1e3" as an amount,
@@ -20,41 +20,45 @@ TO_THE_SECOND = rf"{DATE}[ T]{MINUTE}:[0-9]{{2}}(?:\.[0-9]+)?"
 WITHOUT_SECONDS = rf"({DATE})(?:[ T]({MINUTE}))?({ZONE})?"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> Column:
     """Tell whether the whole text, apart from surrounding spaces, has the given form."""
-    return text.rlike(rf"\A *{pattern} *\z")
+    return F.expr(_matches(text, pattern))
 
 
-def read_integer(text: Column, data_type: str = "bigint") -> Column:
+def read_integer(text: str, data_type: str = "bigint") -> Column:
     """Read optionally signed digits that fit the type, so " 7", "007" and "+7" are one number."""
-    return F.when(matches(text, INTEGER), text.try_cast(data_type))
+    return _guarded_cast(text, INTEGER, data_type)
 
 
-def read_amount(text: Column) -> Column:
+def read_amount(text: str) -> Column:
     """Read a plain decimal number as money, rounded half up to cents."""
-    return F.when(matches(text, DECIMAL), text.try_cast(AMOUNT_TYPE))
+    return _guarded_cast(text, DECIMAL, AMOUNT_TYPE)
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: str) -> Column:
     """Read a real calendar date written yyyy-MM-dd."""
-    return F.when(matches(text, DATE), text.try_cast("date"))
+    return _guarded_cast(text, DATE, "date")
 
 
-def read_time(text: Column) -> Column:
+def read_time(text: str) -> Column:
     """Read a real date with an optional time and offset as an instant.
 
     Text without an offset is UTC, whatever the session's time zone is.
     """
+    day, minute, zone = (f"regexp_extract({text}, r'{WITHOUT_SECONDS}', {n})" for n in (1, 2, 3))
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {_matches(text, TO_THE_SECOND)} THEN trim({text}) || 'Z'
+            WHEN {_matches(text, TO_THE_SECOND + ZONE)} THEN trim({text})
+            WHEN {_matches(text, WITHOUT_SECONDS)} THEN concat(
+                {day}, 'T', rpad({minute}, 5, '00:00'), ':00', if({zone} = '', 'Z', {zone}))
+        END AS timestamp)"""
+    )
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, WITHOUT_SECONDS, group)
-        return F.regexp_replace(found, r"\A\z", default)
 
-    trimmed = F.trim(text)
-    padded = F.concat(F.substring(trimmed, 1, 10), F.lit("T"), part(2, "00:00"), F.lit(":00"))
-    complete = (
-        F.when(matches(text, TO_THE_SECOND), F.concat(trimmed, F.lit("Z")))
-        .when(matches(text, TO_THE_SECOND + ZONE), trimmed)
-        .when(matches(text, WITHOUT_SECONDS), F.concat(padded, part(3, "Z")))
-    )
-    return complete.try_cast("timestamp")
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A *{pattern} *\z'"
+
+
+def _guarded_cast(text: str, pattern: str, data_type: str) -> Column:
+    return F.expr(f"if({_matches(text, pattern)}, try_cast({text} AS {data_type}), NULL)")

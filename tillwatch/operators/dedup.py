@@ -4,9 +4,9 @@ The choice is an aggregate rather than a window. Every task first reduces its ow
 that holds much of the table sends one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,12 +16,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     The remaining columns break ties in table order, so the result does not depend on the order
     or the repetition of input rows.
     """
-    return _extreme_per_key(rows, keys, order, F.max)
+    return _extreme_per_key(rows, keys, order, "max")
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's least row; otherwise like `latest_per_key`."""
-    return _extreme_per_key(rows, keys, order, F.min)
+    return _extreme_per_key(rows, keys, order, "min")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,9 +30,10 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str
 ) -> DataFrame:
     columns = rows.columns
     rest = [name for name in columns if name not in keys and name not in order]
-    winners = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_winner"))
-    return winners.select(*(name if name in keys else f"_winner.{name}" for name in columns))
+    fields = ", ".join(f"`{name}`" for name in (*order, *rest))
+    winners = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({fields})) AS _winner"))
+    return winners.selectExpr(*(name if name in keys else f"_winner.`{name}`" for name in columns))

@@ -26,12 +26,10 @@ def histograms(
         ],
         f"{series} string, bin int, bin_start double, bin_end double",
     )
-    position = F.coalesce(
-        *(
-            F.when(F.col(series) == name, (F.col(value) - low) * bins / width)
-            for name, (low, width) in ranges.items()
-        )
-    )
+    position = F.lit(None).cast("double")
+    for name, (low, width) in ranges.items():
+        scaled = (F.col(value) - low) * bins / width
+        position = F.when(F.col(series) == name, scaled).otherwise(position)
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(series, F.least(F.floor(position), F.lit(bins - 1)).cast("int").alias("bin"))

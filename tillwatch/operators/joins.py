@@ -18,7 +18,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     was just grouped by the key would be joined in place. Joining on a computed copy of the key
     gives it a shuffle of its own.
     """
-    return rows.join(dimension.withColumn(key, F.greatest(key, key)), key, how)
+    return rows.join(dimension.withColumn(key, F.expr(f"greatest({key}, {key})")), key, how)
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -12,12 +12,10 @@ class CheckFailed(RuntimeError):
     """Stored data does not meet a condition that later jobs rely on."""
 
 
-def first_failure(rules: Mapping[str, Column]) -> Column:
-    """The name of the first rule whose condition is false or null; null if all of them hold."""
-    reason = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name, holds in rules.items():
-        reason = reason.when(~holds.eqNullSafe(True), name)
-    return reason
+def first_failure(rules: Mapping[str, str]) -> Column:
+    """The name of the first rule whose SQL condition is false or null; null if all of them hold."""
+    cases = (f"WHEN ({holds}) IS NOT TRUE THEN '{name}'" for name, holds in rules.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def accepted(classified: DataFrame) -> DataFrame:

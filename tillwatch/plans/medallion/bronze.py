@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,12 +66,16 @@ class Bronze:
 
 def unify(initial: DataFrame, batches: DataFrame) -> DataFrame:
     """Stack the first load on the later batches. Its rows count as written when they happened."""
-    first = initial.select(
-        *TRANSACTION_COLUMNS,
-        F.lit(INITIAL_BATCH).alias("source_batch_id"),
-        F.col("event_ts").alias("updated_at"),
+    first = initial.selectExpr(
+        *TRANSACTION_COLUMNS, f"'{INITIAL_BATCH}' AS source_batch_id", "event_ts AS updated_at"
     )
-    return first.unionByName(batches.select(*BATCH_COLUMNS))
+    return first.unionByName(batches.selectExpr(*BATCH_COLUMNS))
+
+
+def received_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction version in the raw tables."""
+    initial = read_raw(spark, data_dir, "raw_transactions")
+    return unify(initial, read_raw(spark, data_dir, "transaction_batches"))
 
 
 def publish_unified_view(lake: Lake) -> DataFrame:
@@ -80,7 +85,7 @@ def publish_unified_view(lake: Lake) -> DataFrame:
     return view
 
 
-def land_batches(lake: Lake, batches: DataFrame):
+def land_batches(lake: Lake, batches: DataFrame) -> Iterator[str]:
     """Deliver the batches as CSV files one at a time, yielding each batch id once it has landed."""
     folder = lake.landing(BATCHES.name)
     return land_each(lake, batches, "source_batch_id", folder, BATCHES.file_format)

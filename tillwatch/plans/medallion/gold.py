@@ -13,7 +13,7 @@ from tillwatch.functions.arithmetic import (
 from tillwatch.functions.utc import utc_date
 from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import REASON
-from tillwatch.plans.medallion.bronze import Bronze
+from tillwatch.plans.medallion.bronze import received_from_raw
 from tillwatch.plans.medallion.silver import (
     CUSTOMERS,
     PRODUCTS,
@@ -124,7 +124,7 @@ def gold_customer_risk(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 def gold_batch_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish each batch's accepted and quarantined transactions as they stand now."""
-    received = Bronze.from_raw(spark, data_dir).received()
+    received = received_from_raw(spark, data_dir)
     outcomes = current_versions(received, Dimensions.from_raw(spark, data_dir)).withColumns(
         {"amount": F.col("amount_typed"), "is_fraud": F.col("is_fraud_typed")}
     )

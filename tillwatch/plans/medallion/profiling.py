@@ -1,6 +1,6 @@
 """Measure raw text before any cleaning."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import NUMBER, matches, read_amount, read_integer, read_time
@@ -12,7 +12,7 @@ def profile_transactions(raw: DataFrame) -> DataFrame:
     return raw.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("transaction_id").alias("distinct_ids"),
-        (F.count("*") - F.count(read_amount(F.col("amount")))).alias("invalid_amounts"),
+        (F.count("*") - F.count(read_amount("amount"))).alias("invalid_amounts"),
     )
 
 
@@ -23,8 +23,8 @@ def infer_column_types(text_table: DataFrame) -> DataFrame:
     keeps it a string.
     """
 
-    def counts(name: str):
-        text = text_table[name]
+    def counts(name: str) -> Column:
+        text = f"`{name}`"
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(text).alias("non_null"),

@@ -12,7 +12,7 @@ from tillwatch.operators.dedup import latest_per_key, repeated_keys
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.merge import insert_absent, upsert
 from tillwatch.operators.quality import REASON, accepted, first_failure, rejected
-from tillwatch.plans.medallion.bronze import Bronze, unify
+from tillwatch.plans.medallion.bronze import Bronze, received_from_raw, unify
 from tillwatch.session import concurrently
 from tillwatch.shop import PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
@@ -24,6 +24,20 @@ PRODUCTS = "silver_products"
 TRANSACTIONS = "silver_transactions"
 QUARANTINE = "silver_quarantine"
 
+# What a valid transaction version has to meet, in the order in which failures are named.
+RULES = {
+    "INVALID_TRANSACTION_ID": "transaction_id_typed IS NOT NULL",
+    "INVALID_CUSTOMER_ID": "customer_id_typed IS NOT NULL",
+    "INVALID_PRODUCT_ID": "product_id_typed IS NOT NULL",
+    "INVALID_EVENT_TS": "event_ts_typed IS NOT NULL",
+    "INVALID_AMOUNT": "amount_typed > 0",
+    "INVALID_PAYMENT_CHANNEL": f"payment_channel IN {PAYMENT_CHANNELS}",
+    "INVALID_FRAUD_FLAG": "is_fraud_typed IN (0, 1)",
+    "INVALID_UPDATED_AT": "updated_at_typed IS NOT NULL",
+    "UNKNOWN_CUSTOMER": "customer_id_known",
+    "UNKNOWN_PRODUCT": "product_id_known",
+}
+
 _READERS = {
     "transaction_id": read_integer,
     "customer_id": read_integer,
@@ -78,7 +92,7 @@ class Silver(Dimensions):
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Silver:
         """Derive the tables from the raw ones as part of the caller's query, storing nothing."""
         known = Dimensions.from_raw(spark, data_dir)
-        current = current_versions(Bronze.from_raw(spark, data_dir).received(), known)
+        current = current_versions(received_from_raw(spark, data_dir), known)
         return cls(known.customers, known.products, typed_transactions(current))
 
     @classmethod
@@ -91,7 +105,7 @@ def current_customers(raw: DataFrame) -> DataFrame:
     """The row loaded last for each readable customer id, with a typed date and a tidy email."""
     latest = _loaded_last(raw, "customer_id", "country", "segment", "created_date", "email")
     return latest.withColumns(
-        {"created_date": read_date(F.col("created_date")), "email": F.lower(F.trim("email"))}
+        {"created_date": read_date("created_date"), "email": F.lower(F.trim("email"))}
     )
 
 
@@ -104,21 +118,9 @@ def classify(versions: DataFrame, known: Dimensions) -> DataFrame:
     """Put typed values beside the raw text and name the first rule that each version breaks."""
     rows = _with_typed(versions, *_READERS)
     for dimension, key in ((known.customers, "customer_id"), (known.products, "product_id")):
-        ids = dimension.select(F.col(key).alias(f"{key}_typed"), F.lit(True).alias(f"_has_{key}"))
+        ids = dimension.selectExpr(f"{key} AS {key}_typed", f"true AS {key}_known")
         rows = lookup(rows, ids, f"{key}_typed")
-    rules = {
-        "INVALID_TRANSACTION_ID": F.col(_ID).isNotNull(),
-        "INVALID_CUSTOMER_ID": F.col("customer_id_typed").isNotNull(),
-        "INVALID_PRODUCT_ID": F.col("product_id_typed").isNotNull(),
-        "INVALID_EVENT_TS": F.col("event_ts_typed").isNotNull(),
-        "INVALID_AMOUNT": F.col("amount_typed") > 0,
-        "INVALID_PAYMENT_CHANNEL": F.col("payment_channel").isin(*PAYMENT_CHANNELS),
-        "INVALID_FRAUD_FLAG": F.col("is_fraud_typed").isin(0, 1),
-        "INVALID_UPDATED_AT": F.col("updated_at_typed").isNotNull(),
-        "UNKNOWN_CUSTOMER": F.col("_has_customer_id"),
-        "UNKNOWN_PRODUCT": F.col("_has_product_id"),
-    }
-    return rows.withColumn(REASON, first_failure(rules)).drop("_has_customer_id", "_has_product_id")
+    return rows.withColumn(REASON, first_failure(RULES)).drop("customer_id_known", "product_id_known")
 
 
 def current_versions(received: DataFrame, known: Dimensions) -> DataFrame:
@@ -136,8 +138,8 @@ def current_versions(received: DataFrame, known: Dimensions) -> DataFrame:
 
 def typed_transactions(classified: DataFrame) -> DataFrame:
     """The valid versions, with typed values in place of the raw text."""
-    return accepted(classified).select(
-        *(F.col(f"{name}_typed").alias(name) if name in _READERS else name for name in BATCH_COLUMNS)
+    return accepted(classified).selectExpr(
+        *(f"{name}_typed AS {name}" if name in _READERS else name for name in BATCH_COLUMNS)
     )
 
 
@@ -263,7 +265,7 @@ def silver_products(spark: SparkSession, data_dir: str, lake: Lake | None = None
 
 def transaction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every different transaction version received and name the first rule it breaks."""
-    versions = Bronze.from_raw(spark, data_dir).received().distinct()
+    versions = received_from_raw(spark, data_dir).distinct()
     return classify(versions, Dimensions.from_raw(spark, data_dir)).select(
         *BATCH_COLUMNS, *(f"{name}_typed" for name in _READERS), REASON
     )
@@ -281,7 +283,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = No
     The number of rejects per batch and cause goes to `silver_quarantine_report`.
     """
     lake = lake or Lake.scratch(spark)
-    received = Bronze.from_raw(spark, data_dir).received()
+    received = received_from_raw(spark, data_dir)
     current = current_versions(received, Dimensions.from_raw(spark, data_dir))
     rejects = materialize(rejected(current), "rejects")
     quarantine(lake, rejects)
@@ -307,29 +309,23 @@ def silver_incremental_merge(
 
 def transaction_version_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every corrected transaction from its received versions to the one that counts."""
-    received = Bronze.from_raw(spark, data_dir).received()
+    received = received_from_raw(spark, data_dir)
     return trace_versions(received, Dimensions.from_raw(spark, data_dir))
 
 
 def batch_quality_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each delivery by what it held, so that later corrections never change its figures."""
-    received = Bronze.from_raw(spark, data_dir).received()
+    received = received_from_raw(spark, data_dir)
     return delivery_quality(received, Dimensions.from_raw(spark, data_dir))
 
 
 def _loaded_last(raw: DataFrame, key: str, *attributes: str) -> DataFrame:
     rows = raw.select(
-        read_integer(F.col(key)).alias(key), F.col("ingested_at").cast("timestamp"), *attributes
+        read_integer(key).alias(key), F.col("ingested_at").cast("timestamp"), *attributes
     )
     return latest_per_key(rows.dropna(subset=key), [key], ["ingested_at"]).drop("ingested_at")
 
 
 def _with_typed(rows: DataFrame, *names: str) -> DataFrame:
-    present = rows.columns
-    return rows.withColumns(
-        {
-            f"{name}_typed": _READERS[name](F.col(name))
-            for name in names
-            if f"{name}_typed" not in present
-        }
-    )
+    missing = [name for name in names if f"{name}_typed" not in rows.columns]
+    return rows.withColumns({f"{name}_typed": _READERS[name](name) for name in missing})

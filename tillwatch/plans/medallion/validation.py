@@ -34,7 +34,7 @@ def measure_layers(lake: Lake, batch_id: str) -> DataFrame:
         gold.BATCH_SUMMARY,
     )
     in_batch = F.col("source_batch_id") == batch_id
-    initial_ids = initial.select(read_integer(F.col("transaction_id")).alias("transaction_id"))
+    initial_ids = initial.select(read_integer("transaction_id").alias("transaction_id"))
     corrected = transactions.where(in_batch).join(initial_ids.distinct(), "transaction_id", "semi")
     return side_by_side(
         [

@@ -30,6 +30,8 @@ LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # Let a restarted stream reuse the code that its previous run compiled.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A local file is cheap to open, so even one of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
