@@ -100,6 +100,10 @@ class Silver(Dimensions):
         """Scan the stored tables."""
         return cls(*lake.require(CUSTOMERS, PRODUCTS, TRANSACTIONS))
 
+    def materialized(self) -> Silver:
+        """The same tables with the transactions computed once, for jobs that read them often."""
+        return Silver(self.customers, self.products, materialize(self.transactions, TRANSACTIONS))
+
 
 def current_customers(raw: DataFrame) -> DataFrame:
     """The row loaded last for each readable customer id, with a typed date and a tidy email."""
@@ -114,6 +118,11 @@ def current_products(raw: DataFrame) -> DataFrame:
     return _loaded_last(raw, "product_id", "category", "price").where(F.col("price") > 0)
 
 
+def charged_back_ids(notices: DataFrame) -> DataFrame:
+    """The different readable transaction ids that the risk team's chargeback notices name."""
+    return notices.select(read_integer("transaction_id").alias("transaction_id")).dropna().distinct()
+
+
 def classify(versions: DataFrame, known: Dimensions) -> DataFrame:
     """Put typed values beside the raw text and name the first rule that each version breaks."""
     rows = _with_typed(versions, *_READERS)

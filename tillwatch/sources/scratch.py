@@ -5,7 +5,8 @@ import functools
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.session import is_local
 from tillwatch.sources.folders import Location
@@ -40,6 +41,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also count the rows while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return stored, written.get["rows"]
+
+
 @functools.cache
 def _single_machine_root() -> str:
     root = tempfile.mkdtemp(prefix="tillwatch-")
