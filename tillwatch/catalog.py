@@ -1,4 +1,8 @@
-"""Find the library's jobs: the public functions that start with `(spark, data_dir)`."""
+"""Find the library's jobs.
+
+A job is a public function whose parameters begin with `(spark, data_dir)`. Functions named
+`..._from_raw` have that form too, but only prepare the input of jobs.
+"""
 
 import functools
 import importlib
@@ -17,10 +21,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                is_own_and_public = function.__module__ == entry.name and not name.startswith("_")
-                if is_own_and_public and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            for name, member in vars(importlib.import_module(entry.name)).items():
+                if _is_job(member) and member.__module__ == entry.name:
+                    found[name] = member
     return found
+
+
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith("_")
+        and not member.__name__.endswith("_from_raw")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows to a dimension that has one row per key.
+    """Join rows to a dimension that has one row per key; its other columns come last.
 
     There is no broadcast hint. Spark broadcasts the dimension while its size is under the
     session's threshold. Beyond that both sides are shuffled, and adaptive execution splits the
@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     was just grouped by the key would be joined in place. Joining on a computed copy of the key
     gives it a shuffle of its own.
     """
-    return rows.join(dimension.withColumn(key, F.expr(f"greatest({key}, {key})")), key, how)
+    rekeyed = dimension.selectExpr(f"* EXCEPT ({key})", f"greatest({key}, {key}) AS _lookup_key")
+    return rows.join(rekeyed, F.expr(f"{key} = _lookup_key"), how).drop("_lookup_key")
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

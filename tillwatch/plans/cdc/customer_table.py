@@ -17,9 +17,7 @@ from tillwatch.operators.changes import (
 from tillwatch.operators.joins import stack
 from tillwatch.operators.merge import replace_keys
 from tillwatch.plans.cdc.edits import ATTRIBUTES, KEY, changes_since, net_changes
-from tillwatch.sources.formats import read_files
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.landing import delivery_folder
 from tillwatch.sources.raw import read_raw
 from tillwatch.streaming.tables import StreamTable, Topic
 
@@ -54,10 +52,9 @@ def apply_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     else:
         current, changes = edits.select(KEY, *ATTRIBUTES).limit(0), net_changes(edits)
 
-    effective = set(recorded.publish_each(changes, "commit_version"))
+    recorded.publish_all(changes, "commit_version")
     for (version,) in sorted(edits.select("commit_version").distinct().collect()):
-        folders = [delivery_folder(recorded.folder, version).path] if version in effective else []
-        events = read_files(lake.spark, folders, "parquet", _CHANGE_SCHEMA)
+        events = recorded.read(version)
         outgoing = events.where(F.col("change_type").isin(PREIMAGE, DELETE)).select(KEY)
         incoming = events.where(F.col("change_type").isin(INSERT, POSTIMAGE))
         notes = {"commit_version": version}

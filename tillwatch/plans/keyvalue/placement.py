@@ -28,7 +28,7 @@ def place_keys(keys: DataFrame, ring: Ring = CLUSTER) -> DataFrame:
     for method in ("modulo", "ring"):
         loads = placed.groupBy(f"{method}_node").agg(F.count("*").alias(f"{method}_load"))
         loaded = lookup(loaded, loads, f"{method}_node")
-    return loaded.select(*placed.columns, "modulo_load", "ring_load")
+    return loaded
 
 
 def expansion_costs(keys: DataFrame, expansions: Sequence[tuple[int, int, int]]) -> DataFrame:

@@ -78,7 +78,7 @@ def secondary_index(entries: DataFrame, field: str) -> DataFrame:
         .dropna(subset="index_key")
     )
     sizes = members.groupBy("index_key").agg(F.count("*").alias("set_size"))
-    return lookup(members, sizes, "index_key").select("key", "index_key", "set_size")
+    return lookup(members, sizes, "index_key")
 
 
 def kv_customer_profiles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -21,6 +21,11 @@ FieldPath = tuple[str, ...]
 _PRECEDENCE = ("event_ts", "customer_id", "product_id", "event_type", "_platform", "_session")
 
 
+def next_release_source(schema: StructType) -> FileSource:
+    """The landing folder of the clickstream that the app's new release sends."""
+    return FileSource("events_json_v2", "json", schema, "bronze_events_v2")
+
+
 def integrate(history: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per event id, with the columns of both tables.
 
@@ -93,7 +98,7 @@ def event_schema_evolution_merge(
     lake = lake or Lake.scratch(spark)
     history = read_raw(spark, data_dir, "web_events")
     delivery = read_raw(spark, data_dir, "web_events_v2")
-    source = FileSource("events_json_v2", "json", delivery.schema, "bronze_events_v2")
+    source = next_release_source(delivery.schema)
     source.land(lake, delivery)
     traced = with_origin(history, clickstream_source(history.schema).name, data_dir)
     stored = lake.table(source.table).replace(integrate(traced, source.read(lake)))

@@ -28,9 +28,7 @@ def directions(vectors: DataFrame) -> DataFrame:
 def with_neighbour_flags(neighbours: DataFrame, vectors: DataFrame) -> DataFrame:
     """Name a search's `id` as `customer_id`, and add whether each neighbour is flagged."""
     flags = vectors.selectExpr("customer_id AS neighbor_id", "flagged AS neighbor_flagged")
-    return lookup(neighbours, flags, "neighbor_id").selectExpr(
-        "id AS customer_id", "neighbor_rank", "neighbor_id", "similarity", "neighbor_flagged"
-    )
+    return lookup(neighbours, flags, "neighbor_id").withColumnRenamed("id", "customer_id")
 
 
 def vote_quality(vectors: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -192,6 +192,10 @@ class Lake:
         """The folder into which the files of one source are delivered."""
         return self.root / "landing" / name
 
+    def progress(self, name: str) -> Location:
+        """The folder in which one stream saves how far it has read."""
+        return self.root / "progress" / name
+
     def require(self, *names: str) -> list[DataFrame]:
         """Scan the named tables, or fail with the names of all that are missing."""
         tables = [self.table(name) for name in names]

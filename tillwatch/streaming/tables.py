@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillwatch.session import apply_defaults, session_with
 from tillwatch.sources.folders import Location
 from tillwatch.sources.formats import read_files
-from tillwatch.sources.lake import Lake
+from tillwatch.sources.lake import Lake, Table
 from tillwatch.sources.landing import delivery_folder, land, land_each
 
 
@@ -46,10 +47,15 @@ class Topic:
         """Add one delivery per value of a column, ascending, and yield each value once it is in."""
         return land_each(self.lake, rows, by, self.folder)
 
+    def publish_all(self, rows: DataFrame, by: str) -> list[int | str]:
+        """Like `publish_each`, without a pause between the deliveries."""
+        return list(self.publish_each(rows, by))
+
     def read(self, delivery: int | str | None = None) -> DataFrame:
-        """One delivery, or by default everything published so far."""
+        """Everything published so far, or the rows of one delivery: none if it was never made."""
         folder = self.folder if delivery is None else delivery_folder(self.folder, delivery)
-        return read_files(self.lake.spark, [folder.path], "parquet", self.schema)
+        paths = [folder.path] if folder.exists() else []
+        return read_files(self.lake.spark, paths, "parquet", self.schema)
 
     def stream(self, spark: SparkSession | None = None) -> DataFrame:
         """The log as a stream, which runs with the settings of `spark` if that is given."""
@@ -97,6 +103,26 @@ def for_each_batch(
     return _run_pending(query.writeStream.outputMode(output_mode).foreachBatch(write), progress)
 
 
+def append_once(table: Table, rows: DataFrame, batch_number: int) -> None:
+    """Append a stream's batch, unless the table took that batch just before a stop."""
+    if table.exists() and table.version().notes.get("batch_number") == batch_number:
+        # Spark saves a batch's state only when all of its rows have been read.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.append(rows, notes={"batch_number": batch_number})
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session for streams whose groups are few however many events there are.
+
+    Events are aggregated before the shuffle, so little reaches the state, while every state
+    partition costs files in every batch. An eighth of the usual partitions is plenty.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = max(1, int(spark.conf.get(setting)) // 8)
+    return session_with(apply_defaults(spark), {setting: str(partitions)})
+
+
 def _file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     # By default Spark ignores a file that was written a week before the newest one it has seen.
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
