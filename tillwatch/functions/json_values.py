@@ -1,60 +1,68 @@
-"""Strict JSON parsing into variants, and typed access to their fields.
+"""Strict parsing of the JSON lines in a column `raw_json`.
 
-A variant keeps what a fixed struct loses: whether a field is absent or null, and whether it was
-sent as text or as a number.
+`with_json_fields` reads a fixed set of fields in one pass. `with_json` keeps the whole document as
+a variant, which can tell what a struct loses: whether a field is absent or null, and whether it
+was sent as text or as a number.
+
+Spark's parsers stop after the first value and overlook whatever follows. So a line is parsed
+inside an array, ahead of its own hash, which then has to be the second element.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import AMOUNT_TYPE, read_amount, read_integer, read_time
+from tillwatch.functions.parsing import AMOUNT_TYPE, read_amount
 
+_SEAL = "string(xxhash64(raw_json))"
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def with_json(lines: DataFrame) -> DataFrame:
-    """Parse the column `raw_json` once and add two columns.
 
-    `is_json` tells whether the line is exactly one JSON value. `document` is that value if it is
-    an object, else null. The other functions of this module read from `document`.
+def with_json_fields(lines: DataFrame, schema: str) -> DataFrame:
+    """Add the struct `fields`, which is null unless the line is exactly one JSON object.
+
+    Each field of the schema is a string, which takes any value as text, or a variant.
     """
-    # Spark's parser stops after the first value and overlooks whatever follows. So the line is
-    # parsed inside an array, ahead of its own hash, which then has to be the second element.
-    seal = "string(xxhash64(raw_json))"
-    framed = f"try_parse_json(concat('[', raw_json, ',', {seal}, ']'))"
-    is_json = f"try_variant_get(_framed, '$[1]', 'string') <=> {seal}"
-    document = rf"if({is_json} AND raw_json RLIKE r'\A\s*\{{', variant_get(_framed, '$[0]'), NULL)"
-    # Filters are not pushed below a generator, so none of them repeats the parsing.
-    return (
-        lines.selectExpr("*", f"explode(array({framed})) AS _framed")
-        .selectExpr("*", f"inline(array(struct({is_json} AS is_json, {document} AS document)))")
-        .drop("_framed")
+    framed = F.expr(f"""concat('[', raw_json, ',{{"_seal":', {_SEAL}, '}}]')""")
+    parsed = F.from_json(framed, f"array<struct<{schema}, _seal string>>", _STANDARD_ONLY)
+    fields = f"if(get(_framed, 1)._seal = {_SEAL}, get(_framed, 0), NULL) AS fields"
+    return _parsed_once(lines, parsed).selectExpr(*lines.columns, fields)
+
+
+def with_json(lines: DataFrame) -> DataFrame:
+    """Add `is_json`, true for exactly one JSON value, and `document`, that value if an object."""
+    parsed = F.expr(f"try_parse_json(concat('[', raw_json, ',', {_SEAL}, ']'))")
+    is_json = f"try_variant_get(_framed, '$[1]', 'string') <=> {_SEAL}"
+    is_object = rf"{is_json} AND raw_json RLIKE r'\A\s*\{{'"
+    document = f"if({is_object}, variant_get(_framed, '$[0]'), NULL)"
+    return _parsed_once(lines, parsed).selectExpr(
+        *lines.columns, f"inline(array(struct({is_json} AS is_json, {document} AS document)))"
     )
 
 
+def json_value(field: str, data_type: str = "variant") -> str:
+    """SQL for a field of `document`; null if it is absent or does not fit the type."""
+    return f"try_variant_get(document, '$.{field}', '{data_type}')"
+
+
 def json_kind(field: str) -> Column:
     """The field's type as Spark names it, such as STRING, BIGINT or VOID; null if it is absent."""
-    return F.expr(f"schema_of_variant({_get(field, 'variant')})")
+    return F.expr(f"schema_of_variant({json_value(field)})")
 
 
 def json_text(field: str) -> Column:
     """The field as text, with escapes resolved; null if it is absent or null."""
-    return F.expr(_get(field))
-
-
-def json_time(field: str) -> Column:
-    """The field as an instant."""
-    return read_time(_get(field))
-
+    return F.expr(json_value(field, "string"))
 
-def json_integer(field: str, data_type: str = "bigint") -> Column:
-    """The field as an integer, sent as a whole number or as text."""
-    return F.when(json_kind(field).isin("STRING", "BIGINT"), read_integer(_get(field), data_type))
 
-
-def json_amount(field: str) -> Column:
-    """The field as money, sent as any JSON number or as plain decimal text."""
-    with_exponent = F.when(json_kind(field) == "DOUBLE", F.expr(_get(field, AMOUNT_TYPE)))
-    return F.coalesce(read_amount(_get(field)), with_exponent)
+def json_amount(variant: str) -> Column:
+    """A variant as money, sent as any JSON number or as plain decimal text."""
+    has_exponent = F.expr(f"schema_of_variant({variant}) = 'DOUBLE'")
+    return F.coalesce(
+        read_amount(f"try_cast({variant} AS string)"),
+        F.when(has_exponent, F.expr(variant).try_cast(AMOUNT_TYPE)),
+    )
 
 
-def _get(field: str, data_type: str = "string") -> str:
-    return f"try_variant_get(document, '$.{field}', '{data_type}')"
+def _parsed_once(lines: DataFrame, parsed: Column) -> DataFrame:
+    # Filters are not pushed below a generator, so none of them repeats the parsing.
+    return lines.select("*", F.explode(F.array(parsed)).alias("_framed"))

@@ -19,6 +19,9 @@ ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 TO_THE_SECOND = rf"{DATE}[ T]{MINUTE}:[0-9]{{2}}(?:\.[0-9]+)?"
 WITHOUT_SECONDS = rf"({DATE})(?:[ T]({MINUTE}))?({ZONE})?"
 
+# Naming a zone doubles the cost of a cast, so it is left out where the session's zone is UTC.
+_IN_UTC = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
+
 
 def matches(text: str, pattern: str) -> Column:
     """Tell whether the whole text, apart from surrounding spaces, has the given form."""
@@ -48,7 +51,7 @@ def read_time(text: str) -> Column:
     day, minute, zone = (f"regexp_extract({text}, r'{WITHOUT_SECONDS}', {n})" for n in (1, 2, 3))
     return F.expr(
         f"""try_cast(CASE
-            WHEN {_matches(text, TO_THE_SECOND)} THEN trim({text}) || 'Z'
+            WHEN {_matches(text, TO_THE_SECOND)} THEN trim({text}) || {_IN_UTC}
             WHEN {_matches(text, TO_THE_SECOND + ZONE)} THEN trim({text})
             WHEN {_matches(text, WITHOUT_SECONDS)} THEN concat(
                 {day}, 'T', rpad({minute}, 5, '00:00'), ':00', if({zone} = '', 'Z', {zone}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,29 +18,28 @@ from tillwatch.plans.medallion.silver import Silver, build_silver, charged_back_
 from tillwatch.shop import INITIAL_BATCH
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
+from tillwatch.sources.scratch import materialize, temporary_copy
 
 FEATURES = "ml_features"
 LABEL = "chargeback"
 
 # Models learn from the days before the test day. Later days stand for new, unseen transactions.
 TEST_DAY = date(2026, 3, 6)
-TRAIN, TEST, NEW = "train", "test", "nuevas"
+TRAIN, TEST, NEW = SPLITS = ("train", "test", "nuevas")
 
 NIGHT_ENDS_AT = 6
 AMOUNT_BUCKET = 250
 
 # The named feature sets: the alert rule alone, the basics, those plus the customer, and all.
-FEATURE_SETS = {"solo_regla": ("rule_alert",), "basicas": ("amount", "payment_channel")}
-FEATURE_SETS["cliente"] = (*FEATURE_SETS["basicas"], "hour", "account_age_days", "segment", "country")
-FEATURE_SETS["completas"] = (
-    *FEATURE_SETS["cliente"],
-    "is_night",
-    "day_of_week",
-    "category",
-    "price",
-    "amount_to_price",
-    "device_customers",
-)
+_BASIC = ("amount", "payment_channel")
+_CUSTOMER = ("hour", "account_age_days", "segment", "country")
+_FURTHER = ("is_night", "day_of_week", "category", "price", "amount_to_price", "device_customers")
+FEATURE_SETS = {
+    "solo_regla": ("rule_alert",),
+    "basicas": _BASIC,
+    "cliente": _BASIC + _CUSTOMER,
+    "completas": _BASIC + _CUSTOMER + _FURTHER,
+}
 
 # The stand-in label: base log-odds, a smooth step for large amounts, and the log-odds that each
 # known risk signal adds.
@@ -65,9 +65,13 @@ class FeatureTable:
     version: int
 
     @classmethod
-    def build(cls, lake: Lake, silver: Silver, notices: DataFrame) -> FeatureTable:
-        """Replace the lake's feature table."""
-        lake.table(FEATURES).replace(with_labels(unlabelled_features(silver), notices))
+    def build(
+        cls, lake: Lake, silver: Silver, notices: DataFrame, sharing_in: Sequence[str] = SPLITS
+    ) -> FeatureTable:
+        """Replace the lake's feature table. See `with_device_sharing` for `sharing_in`."""
+        with temporary_copy(purchase_features(silver), "purchase-features") as purchases:
+            features = with_device_sharing(purchases, sharing_in)
+            lake.table(FEATURES).replace(with_labels(features, notices))
         return cls.from_lake(lake)
 
     @classmethod
@@ -89,51 +93,50 @@ class FeatureTable:
 
 
 def purchase_features(silver: Silver) -> DataFrame:
-    """The first load's purchases that have a device, with what each row tells by itself."""
+    """The first load's purchases that have a device, with what each of them tells by itself."""
+    ratio = rounded_quotient(F.col("amount"), F.col("price"), "decimal(18,4)")
     return (
-        silver.transactions.where(f"source_batch_id = '{INITIAL_BATCH}' AND device_id IS NOT NULL")
-        .withColumn("clock", utc_clock("event_ts"))
+        silver.purchases("created_date", "segment", "country", "category", "price")
+        .where(f"source_batch_id = '{INITIAL_BATCH}' AND device_id IS NOT NULL")
+        .withColumns({"clock": utc_clock("event_ts"), "ratio": ratio})
         .selectExpr(
-            "*",
+            "transaction_id",
+            "customer_id",
+            "event_ts",
             f"""CASE WHEN date(clock) < DATE '{TEST_DAY}' THEN '{TRAIN}'
                      WHEN date(clock) = DATE '{TEST_DAY}' THEN '{TEST}'
                      ELSE '{NEW}' END AS split""",
+            "double(amount) AS amount",
+            "payment_channel",
             "hour(clock) AS hour",
             f"int(hour(clock) < {NIGHT_ENDS_AT}) AS is_night",
             "dayofweek(clock) AS day_of_week",
+            "datediff(date(clock), created_date) AS account_age_days",
+            "segment",
+            "country",
+            "category",
+            "double(price) AS price",
+            "double(ratio) AS amount_to_price",
+            "device_id",
             "is_fraud AS rule_alert",
         )
     )
 
 
-def unlabelled_features(silver: Silver) -> DataFrame:
-    """`purchase_features` with the customer's, the product's and the device's features."""
-    purchases = purchase_features(silver)
-    sharing = purchases.groupBy("device_id").agg(
-        F.count_distinct("customer_id").cast("int").alias("device_customers")
-    )
-    described = silver.with_customer(purchases, "created_date", "segment", "country")
-    described = lookup(silver.with_product(described, "category", "price"), sharing, "device_id")
-    ratio = rounded_quotient(F.col("amount"), F.col("price"), "decimal(18,4)")
-    return described.withColumn("ratio", ratio).selectExpr(
-        "transaction_id",
-        "customer_id",
-        "event_ts",
-        "split",
-        "double(amount) AS amount",
-        "payment_channel",
-        "hour",
-        "is_night",
-        "day_of_week",
-        "datediff(date(clock), created_date) AS account_age_days",
-        "segment",
-        "country",
-        "category",
-        "double(price) AS price",
-        "double(ratio) AS amount_to_price",
-        "device_customers",
-        "rule_alert",
+def with_device_sharing(purchases: DataFrame, sharing_in: Sequence[str] = SPLITS) -> DataFrame:
+    """Put `device_customers`, the number of customers seen on the device, in place of its id.
+
+    They are counted in the splits `sharing_in`. Counting in all lets a training row know a little
+    about later days; name only the training split to rule that out.
+    """
+    sharing = (
+        purchases.where(F.col("split").isin(*sharing_in))
+        .groupBy("device_id")
+        .agg(F.count_distinct("customer_id").alias("customers"))
     )
+    counted = "int(nvl(customers, 0)) AS device_customers"
+    columns = (counted if name == "device_id" else name for name in purchases.columns)
+    return lookup(purchases, sharing, "device_id").selectExpr(*columns)
 
 
 def with_labels(rows: DataFrame, notices: DataFrame) -> DataFrame:
@@ -184,7 +187,7 @@ def label_rates(features: DataFrame) -> DataFrame:
 
 
 def labelled_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table's rows and labels, without the features that need further joins."""
+    """The feature table's rows and labels, without the count of customers per device."""
     notices = read_raw(spark, data_dir, "chargebacks")
     return with_labels(purchase_features(Silver.from_raw(spark, data_dir)), notices)
 
@@ -209,4 +212,5 @@ def ml_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_synthetic_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a noisy but repeatable stand-in label, for work without confirmed chargebacks."""
-    return stand_in_labels(unlabelled_features(Silver.from_raw(spark, data_dir)))
+    purchases = materialize(purchase_features(Silver.from_raw(spark, data_dir)), "purchases")
+    return stand_in_labels(with_device_sharing(purchases))

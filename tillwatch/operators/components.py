@@ -4,11 +4,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup, stack
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.kernels import in_blocks, lowest_connected
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize, materialize_counted
 
 EDGES_PER_BLOCK = 1_000_000
@@ -60,22 +61,25 @@ def label_propagation_changes(edges: DataFrame, max_iterations: int) -> DataFram
     """
     links = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     proposals = links.withColumn("label", F.col("src"))
-    history: list[DataFrame] = []
+    log = Lake.scratch(edges.sparkSession).table("offers")
     for iteration in range(1, max_iterations + 1):
-        best = proposals.where("label < dst").groupBy(F.col("dst").alias("id"))
-        offers, count = materialize_counted(
-            best.agg(F.min("label").alias("label"), F.lit(iteration).alias("iteration")), "offers"
+        best = (
+            proposals.where("label < dst")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.min("label").alias("label"), F.lit(iteration).alias("iteration"))
         )
-        changed = _improvements(offers, history).selectExpr("id AS src", "label")
-        proposals = lookup(links, changed, "src", "inner")
-        history.append(offers)
-        if not count:
+        written = Observation()
+        changed = offers = log.append(best.observe(written, F.count("*").alias("offers")))
+        if not written.get["offers"]:
             break
+        if iteration > 1:
+            changed = _improvements(log.written_since(iteration - 2), log.read(iteration - 2))
+        proposals = lookup(links, changed.selectExpr("id AS src", "label"), "src", "inner")
 
-    before = Window.partitionBy("id").orderBy("iteration").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy("id").orderBy("iteration")
+    held = F.min("label").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     changes = (
-        stack(history)
-        .withColumn("held", F.min("label").over(before))
+        offers.withColumn("held", held)
         .where("held IS NULL OR label < held")
         .groupBy("iteration")
         .agg(F.count("*").alias("changed_nodes"))
@@ -84,12 +88,10 @@ def label_propagation_changes(edges: DataFrame, max_iterations: int) -> DataFram
     return changes.unionByName(settled.where(F.col("iteration") <= max_iterations))
 
 
-def _improvements(offers: DataFrame, history: list[DataFrame]) -> DataFrame:
+def _improvements(offers: DataFrame, earlier: DataFrame) -> DataFrame:
     """The offers that are smaller than every earlier offer to the same node."""
-    if not history:
-        return offers
-    earlier = stack(history).join(offers, "id", "left_semi").selectExpr("id AS node", "label AS held")
-    return offers.join(earlier, F.expr("id = node AND held <= label"), "left_anti")
+    rivals = earlier.join(offers, "id", "left_semi").selectExpr("id AS node", "label AS held")
+    return offers.join(rivals, F.expr("id = node AND held <= label"), "left_anti")
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:

@@ -1,43 +1,49 @@
-"""Row-level changes to stored tables. Each call commits one version and returns the table."""
+"""Row-level changes to stored tables. Each call commits one version and returns the table.
+
+The stored rows are always narrowed to the source's keys first. While Spark can broadcast those,
+the table is scanned but never shuffled.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, stack
 from tillwatch.sources.lake import Table
 
 
-def upsert(table: Table, source: DataFrame, key: str, newer_by: str) -> DataFrame:
+def upsert(
+    table: Table, source: DataFrame, key: str, newer_by: str, notes: dict | None = None
+) -> DataFrame:
     """Insert rows with a new key, and replace stored rows whose `newer_by` is strictly lower.
 
     The source has one row per key. Merging it again changes nothing.
     """
     if not table.exists():
-        return table.append(source, "merge")
-
-    def stamps(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col(key).alias("_key"), F.col(newer_by).alias("_stamp"))
+        return table.append(source, "merge", notes)
 
-    same_key = F.col(key) == F.col("_key")
-    is_older = same_key & (F.col(newer_by) < F.col("_stamp"))
-    is_not_newer = same_key & ~(F.col(newer_by) > F.col("_stamp")).eqNullSafe(True)
-    incoming = source.join(stamps(table.read()), is_not_newer, "left_anti")
+    stamps = source.select(F.col(key).alias("_key"), F.col(newer_by).alias("_stamp"))
+    same_key, is_older = F.col(key) == F.col("_key"), F.col(newer_by) < F.col("_stamp")
+    standing = table.read().join(stamps, same_key & ~is_older.eqNullSafe(True), "left_semi")
+    incoming = source.join(standing, key, "left_anti")
     return table.rewrite(
-        affected=lambda rows: rows.join(stamps(source), is_older, "left_semi"),
-        change=lambda rows: rows.join(stamps(source), is_older, "left_anti").unionByName(incoming),
+        affected=lambda rows: rows.join(stamps, same_key & is_older, "left_semi"),
+        change=lambda rows: stack([rows.join(stamps, same_key & is_older, "left_anti"), incoming]),
         operation="merge",
+        notes=notes,
     )
 
 
-def insert_absent(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_absent(
+    table: Table, source: DataFrame, keys: Sequence[str], notes: dict | None = None
+) -> DataFrame:
     """Append the source rows whose keys the table does not hold yet; null matches null."""
     if table.exists():
-        held = table.read().select(F.struct(*keys).alias("_key")).distinct()
-        keyed = source.withColumn("_key", F.struct(*keys))
-        source = lookup(keyed, held, "_key", "left_anti").drop("_key")
-    return table.append(source, "insert")
+        key = F.struct(*keys).alias("_key")
+        held = lookup(table.read().select(key), source.select(key).distinct(), "_key", "left_semi")
+        source = lookup(source.select("*", key), held.distinct(), "_key", "left_anti").drop("_key")
+    return table.append(source, "insert", notes)
 
 
 def replace_keys(

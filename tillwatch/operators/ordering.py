@@ -38,9 +38,11 @@ def with_running_totals(
             *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
         )
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Naming the groups again lets a later filter on them pass below the window.
+    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = [
-        (F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(so_far)).alias(f"running_{name}")
+        (F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}")
         for name in values
     ]
     return ranged.join(offsets, "_range").select(

@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.kernels import (
@@ -26,7 +26,9 @@ from tillwatch.operators.kernels import (
     with_similarities,
 )
 from tillwatch.operators.kmeans import assign_clusters, fit_centroids
-from tillwatch.sources.scratch import materialize, materialize_counted
+from tillwatch.operators.merge import insert_absent
+from tillwatch.sources.lake import Lake, Table
+from tillwatch.sources.scratch import materialize, temporary_copy
 
 # One step of a task compares about this many queries with about this many members, at most.
 TILE_ROWS = 32_768
@@ -47,39 +49,55 @@ def unit_vectors(rows: DataFrame, key: str, embedding: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Centroids, and `members` with `id`, `vector`, `list_id` and `centroid_similarity`.
+    """Centroids, and a stored table of `id`, `vector`, `list_id` and `centroid_similarity`.
 
     Lists that came out empty have no centroid, so there may be fewer centroids than `n_lists`.
     """
 
     n_lists: int
     centroids: np.ndarray
+    table: Table
     members: DataFrame
     tile_rows: int = TILE_ROWS
 
     @classmethod
-    def train(cls, vectors: DataFrame, seed: int = 42) -> VectorIndex:
-        """Build an index of the unit vectors. The same vectors always give the same index."""
-        stored, count = materialize_counted(vectors, "vectors")
-        n_lists = math.isqrt(count)
-        centroids = fit_centroids(stored, n_lists, seed) if count else np.empty((0, 0))
-        return cls(n_lists, centroids, materialize(assign_clusters(stored, centroids), "members"))
+    def train(cls, lake: Lake, name: str, vectors: DataFrame, seed: int = 42) -> VectorIndex:
+        """Index the unit vectors, replacing the tables `<name>` and `<name>_centroids`.
+
+        The same vectors always give the same index. Its members cite their version of the
+        centroids, so a stop between the two commits leaves the previous index whole.
+        """
+        table, centres = lake.table(name), lake.table(f"{name}_centroids")
+        with temporary_copy(vectors, "vectors") as stored:
+            n_lists = math.isqrt(stored.count())
+            centroids = fit_centroids(stored, n_lists, seed) if n_lists else np.empty((0, 0))
+            centres.replace(_centroid_table(lake.spark, centroids).coalesce(1))
+            cited = {"n_lists": n_lists, "centroid_version": centres.version().number}
+            members = table.replace(assign_clusters(stored, centroids), notes=cited)
+        return cls(n_lists, centroids, table, members)
+
+    @classmethod
+    def from_lake(cls, lake: Lake, name: str) -> VectorIndex:
+        """Open a stored index."""
+        table = lake.table(name)
+        latest = table.version()
+        centres = lake.table(f"{name}_centroids").read(latest.notes["centroid_version"])
+        listed = centres.toArrow().sort_by("list_id")["centroid"]
+        centroids = as_matrix(listed) if len(listed) else np.empty((0, 0))
+        return cls(latest.notes["n_lists"], centroids, table, table.read(latest.number))
 
     def insert(self, vectors: DataFrame) -> tuple[VectorIndex, DataFrame]:
-        """Put new vectors into their nearest lists; return the larger index and their rows."""
+        """Append vectors with new ids to their nearest lists; return the index and their rows."""
         if not self.n_lists and not vectors.isEmpty():
             raise ValueError("An index that was trained on no vectors has no list to insert into")
-        added = materialize(assign_clusters(vectors, self.centroids), "inserted")
-        return replace(self, members=self.members.unionByName(added)), added
+        before = self.table.version()
+        placed = assign_clusters(vectors, self.centroids)
+        members = insert_absent(self.table, placed, ["id"], before.notes)
+        return replace(self, members=members), self.table.written_since(before.number)
 
     def centroid_table(self) -> DataFrame:
         """`list_id` and `centroid` of each list."""
-        count, dimensions = self.centroids.shape
-        columns = {
-            "list_id": np.arange(count, dtype=np.int32),
-            "centroid": list_column(self.centroids.ravel(), np.full(count, dimensions)),
-        }
-        return self.members.sparkSession.createDataFrame(pa.table(columns))
+        return _centroid_table(self.members.sparkSession, self.centroids)
 
     def search(self, queries: DataFrame, k: int, nprobe: int) -> DataFrame:
         """Each query's k most similar other members within its `nprobe` most similar lists.
@@ -140,11 +158,9 @@ class VectorIndex:
         def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             return tile_matches(visitors, residents, k)
 
-        return (
-            tiles(probes, "shard", "block")
-            .cogroup(tiles(members, "block", "shard"))
-            .applyInArrow(compare, "id bigint, probe_rank int, neighbor_id bigint, similarity double")
-        )
+        columns = "id bigint, probe_rank int, neighbor_id bigint, similarity double"
+        pairs = tiles(probes, "shard", "block").cogroup(tiles(members, "block", "shard"))
+        return pairs.applyInArrow(compare, columns)
 
     @cached_property
     def _list_figures(self) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +202,16 @@ class VectorIndex:
         )
 
 
+def _centroid_table(spark: SparkSession, centroids: np.ndarray) -> DataFrame:
+    count, dimensions = centroids.shape
+    columns = {
+        "list_id": np.arange(count, dtype=np.int32),
+        "centroid": list_column(centroids.ravel(), np.full(count, dimensions)),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     by_similarity = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbor_id")
     rank = F.row_number().over(by_similarity).alias("neighbor_rank")
-    return matches.select("id", rank, "neighbor_id", "similarity").where(F.col("neighbor_rank") <= k)
+    return matches.select("id", rank, "neighbor_id", "similarity").where(f"neighbor_rank <= {k}")

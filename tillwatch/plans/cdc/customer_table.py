@@ -12,6 +12,7 @@ from tillwatch.operators.changes import (
     PREIMAGE,
     current_rows,
     difference_counts,
+    snapshot_diff,
     state_history,
 )
 from tillwatch.operators.joins import stack
@@ -46,7 +47,7 @@ def apply_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     """
     table, recorded = lake.table(CUSTOMERS), recorded_changes(lake)
     if table.exists():
-        current, applied = table.read(), table.version().notes["commit_version"]
+        current, applied = table.read(), table.last_note("commit_version")
         changes = changes_since(current, applied, edits)
         edits = edits.where(F.col("commit_version") > applied)
     else:
@@ -114,6 +115,15 @@ def cdc_rebuild_from_log(spark: SparkSession, data_dir: str, lake: Lake | None =
     )
 
 
+def cdc_changes_since_first_load(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Compare the customer table with its first version, to resync a copy that missed the feed."""
+    lake = lake or Lake.scratch(spark)
+    current, table = cdc_apply_edits(spark, data_dir, lake), lake.table(CUSTOMERS)
+    return snapshot_diff(table.read(0) if table.exists() else current, current, KEY)
+
+
 def cdc_changes_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each commit changed in the customer table and how many rows it left."""
     edits = read_raw(spark, data_dir, "customer_edits")

@@ -39,7 +39,7 @@ class Collection:
             "struct(country, segment, string(created_date) AS created_date, email) AS profile",
         )
         purchases = (
-            silver.with_product(silver.transactions, "category", "price")
+            silver.purchases("category", "price")
             .withColumn("time_text", utc_text("event_ts"))
             .selectExpr(
                 "customer_id AS _id",

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import sum_or_zero
-from tillwatch.functions.json_values import (
-    json_amount,
-    json_integer,
-    json_kind,
-    json_text,
-    with_json,
-)
+from tillwatch.functions.json_values import json_amount, json_kind, json_text, json_value, with_json
 from tillwatch.operators.quality import REASON, first_failure
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
@@ -65,7 +59,7 @@ def email_presence(lines: DataFrame) -> DataFrame:
     """For each profile object, whether `profile.email` was sent at all, and its text."""
     return _objects(lines).select(
         "line_id",
-        F.when(json_kind("_id") == "BIGINT", json_integer("_id")).alias("doc_id"),
+        F.when(json_kind("_id") == "BIGINT", F.expr(json_value("_id", "bigint"))).alias("doc_id"),
         json_kind("profile.email").isNotNull().alias("has_email_field"),
         json_text("profile.email").alias("email"),
     )
@@ -83,7 +77,7 @@ def classify_orders(lines: DataFrame) -> DataFrame:
     is_valid = F.col(REASON).isNull()
     return (
         with_json(lines)
-        .withColumn("total", json_amount("total"))
+        .withColumn("total", json_amount(json_value("total")))
         .withColumn(REASON, first_failure(ORDER_RULES))
         .select(
             *lines.columns,

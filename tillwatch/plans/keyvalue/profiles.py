@@ -58,13 +58,13 @@ def get_profile(lake: Lake, key: str) -> str | None:
 def with_profile_fields(entries: DataFrame, *fields: str) -> DataFrame:
     """Read fields of each row's `value` into columns; by default all of them."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in PROFILE_FIELDS.items())
-    parsed = entries.withColumn("_profile", F.from_json("value", schema))
-    return parsed.select(*entries.columns, *(f"_profile.{name}" for name in fields or PROFILE_FIELDS))
+    parsed = entries.select("*", F.inline(F.array(F.from_json("value", schema))))
+    return parsed.select(*entries.columns, *(fields or PROFILE_FIELDS))
 
 
 def search_profiles(entries: DataFrame, condition: Column) -> DataFrame:
-    """The entries whose fields meet the condition. Without an index, every value is parsed."""
-    return with_profile_fields(entries).where(condition).select("key", "value")
+    """The keys and fields of the entries that meet the condition; every value is parsed."""
+    return with_profile_fields(entries).where(condition).drop("value")
 
 
 def secondary_index(entries: DataFrame, field: str) -> DataFrame:
@@ -87,6 +87,14 @@ def kv_customer_profiles(spark: SparkSession, data_dir: str, lake: Lake | None =
     return with_profile_fields(stored)
 
 
+def kv_profile_search(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, country: str = "AR"
+) -> DataFrame:
+    """Find a country's profiles without an index, by reading inside every stored value."""
+    stored = store_profiles(lake or Lake.scratch(spark), Silver.from_raw(spark, data_dir))
+    return search_profiles(stored, F.col("country") == country)
+
+
 def kv_country_index(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build a secondary index from country to customer keys out of the stored JSON values."""
     stored = store_profiles(lake or Lake.scratch(spark), Silver.from_raw(spark, data_dir))

@@ -78,6 +78,17 @@ def received_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify(initial, read_raw(spark, data_dir, "transaction_batches"))
 
 
+def load_position(lake: Lake) -> list[int]:
+    """How far loading has got: the latest versions of the two bronze transaction tables."""
+    return [lake.table(source.table).version().number for source in (TRANSACTIONS, BATCHES)]
+
+
+def received_since(lake: Lake, position: list[int]) -> DataFrame:
+    """The transaction versions that were loaded after a `load_position`."""
+    tables = (lake.table(source.table) for source in (TRANSACTIONS, BATCHES))
+    return unify(*(table.written_since(number) for table, number in zip(tables, position)))
+
+
 def publish_unified_view(lake: Lake) -> DataFrame:
     """Expose both bronze transaction tables to SQL as `bronze_transactions_all`."""
     view = unify(*lake.require(TRANSACTIONS.table, BATCHES.table))

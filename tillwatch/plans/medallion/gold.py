@@ -35,18 +35,12 @@ HIGH_RISK_ALERTS = 2
 MEDIUM_RISK_AVERAGE = 1500
 
 
-def sales(silver: Silver) -> DataFrame:
-    """The transactions with the four attributes by which sales are reported."""
-    described = silver.with_product(silver.with_customer(silver.transactions, "country"), "category")
-    return described.withColumn("sale_date", utc_date("event_ts"))
-
-
 def daily_sales(silver: Silver) -> DataFrame:
     """Sales and fraud figures per UTC date, country, category and payment channel."""
     count = F.count("*")
     return (
-        sales(silver)
-        .groupBy("sale_date", "country", "category", "payment_channel")
+        silver.purchases("country", "category")
+        .groupBy(utc_date("event_ts").alias("sale_date"), "country", "category", "payment_channel")
         .agg(
             count.alias("transaction_count"),
             F.count_distinct("customer_id").alias("unique_customers"),

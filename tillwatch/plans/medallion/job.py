@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.plans.medallion import bronze
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.gold import build_gold
-from tillwatch.plans.medallion.silver import build_silver
+from tillwatch.plans.medallion.silver import build_silver, refresh_silver
 from tillwatch.plans.medallion.validation import controls, measure_layers, validate
 from tillwatch.session import concurrently
 from tillwatch.sources.lake import Lake
@@ -24,7 +24,7 @@ def run_medallion(lake: Lake, expected_batch_id: str, job_run_id: str) -> DataFr
     if not re.fullmatch(r"batch_[0-9]{3,6}", expected_batch_id):
         raise ValueError(f"A batch id is batch_ and 3 to 6 digits, not {expected_batch_id!r}")
     bronze.ingest(lake)
-    build_silver(lake, Bronze.from_lake(lake))
+    refresh_silver(lake)
     build_gold(lake)
     return validate(lake, expected_batch_id, job_run_id)
 

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import TOTAL_TYPE, money_sum, rounded_quotient
+from tillwatch.functions.parsing import read_integer
 from tillwatch.operators.ordering import with_row_number
+from tillwatch.plans.medallion.bronze import received_from_raw
 from tillwatch.plans.medallion.gold import daily_sales
-from tillwatch.plans.medallion.silver import Silver
+from tillwatch.plans.medallion.silver import Dimensions, Silver, with_rivals
 
 # A percentile's position is off by at most the number of rows divided by this.
 PERCENTILE_ACCURACY = 10_000
@@ -73,9 +75,8 @@ def amount_spread(transactions: DataFrame) -> DataFrame:
 
 def purchase_history(silver: Silver, customer_id: int) -> DataFrame:
     """All purchases of one customer, however many, numbered by `recency` from the newest."""
-    own = silver.transactions.where(F.col("customer_id") == customer_id)
-    purchases = silver.with_product(silver.with_customer(own, "country", "segment"), "category")
-    listed = purchases.select(
+    purchases = silver.purchases("country", "segment", "category")
+    listed = purchases.where(F.col("customer_id") == customer_id).select(
         "transaction_id",
         "customer_id",
         "country",
@@ -118,7 +119,11 @@ def customer_purchase_history(
     spark: SparkSession, data_dir: str, customer_id: int = 42
 ) -> DataFrame:
     """Look up what one customer bought, and from which devices."""
-    return purchase_history(Silver.from_raw(spark, data_dir), customer_id)
+    received = received_from_raw(spark, data_dir)
+    # A correction may move a purchase to another customer, so all of its versions are weighed.
+    relevant = with_rivals(received.where(read_integer("customer_id") == customer_id), received)
+    silver = Silver.from_received(relevant, Dimensions.from_raw(spark, data_dir))
+    return purchase_history(silver, customer_id)
 
 
 def _amount_by(daily: DataFrame, *keys: str) -> DataFrame:

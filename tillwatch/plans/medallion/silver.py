@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import read_amount, read_date, read_integer, read_time
 from tillwatch.operators.dedup import latest_per_key, repeated_keys
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.merge import insert_absent, upsert
 from tillwatch.operators.quality import REASON, accepted, first_failure, rejected
-from tillwatch.plans.medallion.bronze import Bronze, received_from_raw, unify
+from tillwatch.plans.medallion.bronze import (
+    Bronze,
+    load_position,
+    received_from_raw,
+    received_since,
+    unify,
+)
 from tillwatch.session import concurrently
 from tillwatch.shop import PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import BATCH_COLUMNS, read_raw
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, temporary_copy
 
 CUSTOMERS = "silver_customers"
 PRODUCTS = "silver_products"
@@ -51,6 +58,11 @@ _ID = "transaction_id_typed"
 # The version written last counts. The batch id and then the raw text only break ties.
 _VERSION_ORDER = ("updated_at_typed", "source_batch_id")
 _REJECT_KEY = ("transaction_id", "source_batch_id", REASON)
+# A later delivery of customers or products can clear these rejects.
+_CURABLE = ("UNKNOWN_CUSTOMER", "UNKNOWN_PRODUCT")
+
+_CUSTOMER_ATTRIBUTES = ("country", "segment", "created_date")
+_PRODUCT_ATTRIBUTES = ("category", "price")
 
 
 @dataclass(frozen=True)
@@ -86,23 +98,47 @@ class Dimensions:
 class Silver(Dimensions):
     """The three trusted tables, from which all analyses start."""
 
-    transactions: DataFrame
+    _rows: DataFrame
+
+    @classmethod
+    def from_received(cls, received: DataFrame, known: Dimensions) -> Silver:
+        """Derive the transactions from their raw versions as part of the caller's query."""
+        attributes = (*_CUSTOMER_ATTRIBUTES, *_PRODUCT_ATTRIBUTES)
+        rows = typed_transactions(current_versions(received, known), attributes)
+        return cls(known.customers, known.products, rows)
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Silver:
         """Derive the tables from the raw ones as part of the caller's query, storing nothing."""
         known = Dimensions.from_raw(spark, data_dir)
-        current = current_versions(received_from_raw(spark, data_dir), known)
-        return cls(known.customers, known.products, typed_transactions(current))
+        return cls.from_received(received_from_raw(spark, data_dir), known)
 
     @classmethod
     def from_lake(cls, lake: Lake) -> Silver:
         """Scan the stored tables."""
         return cls(*lake.require(CUSTOMERS, PRODUCTS, TRANSACTIONS))
 
+    @property
+    def transactions(self) -> DataFrame:
+        """The current, valid version of each transaction."""
+        return self.purchases()
+
+    def purchases(self, *attributes: str) -> DataFrame:
+        """The transactions with the named attributes of their customers and products.
+
+        Rows that were validated in this query have met both tables already and are not joined
+        again, which on large tables saves a shuffle of all transactions.
+        """
+        rows, missing = self._rows, set(attributes) - set(self._rows.columns)
+        if of_customer := sorted(missing - set(_PRODUCT_ATTRIBUTES)):
+            rows = self.with_customer(rows, *of_customer)
+        if of_product := sorted(missing & set(_PRODUCT_ATTRIBUTES)):
+            rows = self.with_product(rows, *of_product)
+        return rows.selectExpr(*BATCH_COLUMNS, *attributes)
+
     def materialized(self) -> Silver:
         """The same tables with the transactions computed once, for jobs that read them often."""
-        return Silver(self.customers, self.products, materialize(self.transactions, TRANSACTIONS))
+        return replace(self, _rows=materialize(self.transactions, TRANSACTIONS))
 
 
 def current_customers(raw: DataFrame) -> DataFrame:
@@ -120,16 +156,23 @@ def current_products(raw: DataFrame) -> DataFrame:
 
 def charged_back_ids(notices: DataFrame) -> DataFrame:
     """The different readable transaction ids that the risk team's chargeback notices name."""
-    return notices.select(read_integer("transaction_id").alias("transaction_id")).dropna().distinct()
+    named = notices.select(read_integer("transaction_id").alias("transaction_id"))
+    return named.dropna().distinct()
 
 
 def classify(versions: DataFrame, known: Dimensions) -> DataFrame:
-    """Put typed values beside the raw text and name the first rule that each version breaks."""
-    rows = _with_typed(versions, *_READERS)
-    for dimension, key in ((known.customers, "customer_id"), (known.products, "product_id")):
-        ids = dimension.selectExpr(f"{key} AS {key}_typed", f"true AS {key}_known")
-        rows = lookup(rows, ids, f"{key}_typed")
-    return rows.withColumn(REASON, first_failure(RULES)).drop("customer_id_known", "product_id_known")
+    """Put typed values beside the raw text and name the first rule that each version breaks.
+
+    The attributes of its customer and product come along, and cost nothing unless they are read.
+    """
+    rows = _with_typed(_with_typed(versions, "updated_at"), *_READERS)
+    for dimension, key, attributes in (
+        (known.customers, "customer_id", _CUSTOMER_ATTRIBUTES),
+        (known.products, "product_id", _PRODUCT_ATTRIBUTES),
+    ):
+        found = dimension.selectExpr(f"{key} AS {key}_typed", f"true AS {key}_known", *attributes)
+        rows = lookup(rows, found, f"{key}_typed")
+    return rows.withColumn(REASON, first_failure(RULES))
 
 
 def current_versions(received: DataFrame, known: Dimensions) -> DataFrame:
@@ -145,11 +188,21 @@ def current_versions(received: DataFrame, known: Dimensions) -> DataFrame:
     return classify(latest_per_key(keyed, [_ID, "_text"], _VERSION_ORDER).drop("_text"), known)
 
 
-def typed_transactions(classified: DataFrame) -> DataFrame:
+def typed_transactions(classified: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The valid versions, with typed values in place of the raw text."""
-    return accepted(classified).selectExpr(
-        *(f"{name}_typed AS {name}" if name in _READERS else name for name in BATCH_COLUMNS)
-    )
+    columns = (f"{name}_typed AS {name}" if name in _READERS else name for name in BATCH_COLUMNS)
+    return accepted(classified).selectExpr(*columns, *extra_columns)
+
+
+def with_rivals(versions: DataFrame, received: DataFrame) -> DataFrame:
+    """Widen some of the received versions to all that compete with them, in the raw columns.
+
+    This is all it takes to settle those transactions, so the others need not be shuffled.
+    """
+    keyed = _with_typed(versions, "transaction_id")
+    mentioned = keyed.select(_ID).distinct()
+    rivals = lookup(_with_typed(received, "transaction_id"), mentioned, _ID, "left_semi")
+    return stack([rivals, keyed.where(F.col(_ID).isNull())]).selectExpr(*BATCH_COLUMNS)
 
 
 def trace_versions(received: DataFrame, known: Dimensions) -> DataFrame:
@@ -206,60 +259,80 @@ def store_dimensions(lake: Lake, bronze: Bronze) -> Dimensions:
     return Dimensions(*concurrently(lake.spark, writes))
 
 
-def quarantine(lake: Lake, classified: DataFrame) -> DataFrame:
+def quarantine(lake: Lake, classified: DataFrame, notes: dict | None = None) -> DataFrame:
     """Add the rejects that the quarantine table does not hold yet, and return the table."""
-    rejects = rejected(classified).select(
-        *BATCH_COLUMNS, REASON, F.current_timestamp().alias("rejected_at")
+    rejects = rejected(classified).selectExpr(
+        *BATCH_COLUMNS, REASON, "current_timestamp() AS rejected_at"
     )
-    return insert_absent(lake.table(QUARANTINE), rejects, _REJECT_KEY)
+    return insert_absent(lake.table(QUARANTINE), rejects, _REJECT_KEY, notes)
 
 
-def merge_transactions(lake: Lake, received: DataFrame, known: Dimensions) -> DataFrame:
+def merge_transactions(
+    lake: Lake,
+    received: DataFrame,
+    known: Dimensions,
+    run_number: int | None = None,
+    notes: dict | None = None,
+) -> DataFrame:
     """Upsert the valid current versions, quarantine the others, and return the silver table.
 
-    `written_in_run` tells which merge, counted from 1, last wrote a row.
+    `written_in_run` tells which run last wrote a row. By default each merge is a run, from 1.
     """
     table = lake.table(TRANSACTIONS)
-    current = materialize(current_versions(received, known), "current-versions")
-    candidates = typed_transactions(current).withColumns(
-        {
-            "written_in_run": F.lit(len(table.version_numbers()) + 1),
-            "processed_at": F.current_timestamp(),
-        }
-    )
-    stored, _ = concurrently(
-        lake.spark,
-        [
-            lambda: upsert(table, candidates, "transaction_id", newer_by="updated_at"),
-            lambda: quarantine(lake, current),
-        ],
+    stamps = {
+        "written_in_run": F.lit(run_number or len(table.version_numbers()) + 1),
+        "processed_at": F.current_timestamp(),
+    }
+    # Only a reject needs the raw text of its typed values, so the copy leaves out the others'.
+    outcomes = current_versions(received, known).selectExpr(
+        *(f"if({REASON} IS NULL, NULL, {name}) AS {name}" for name in _READERS),
+        *(f"{name}_typed" if name in _READERS else name for name in BATCH_COLUMNS),
+        REASON,
     )
-    return stored
+    with temporary_copy(outcomes, "current-versions") as current:
+        candidates = typed_transactions(current).withColumns(stamps)
+        merges = [
+            lambda: upsert(table, candidates, "transaction_id", "updated_at", notes),
+            lambda: quarantine(lake, current, notes),
+        ]
+        return concurrently(lake.spark, merges)[0]
 
 
-def merge_batch(lake: Lake, bronze: Bronze, known: Dimensions, batch_id: str) -> DataFrame:
-    """Bring silver up to the given batch, when it already reflects all earlier ones.
-
-    Only ids that the batch mentions can change, so only their versions are weighed again.
-    """
+def merge_batch(
+    lake: Lake, bronze: Bronze, known: Dimensions, batch_id: str, run_number: int
+) -> DataFrame:
+    """Bring silver up to the given batch. From run 2 on it already reflects the earlier ones."""
     batch = F.col("source_batch_id")
     received = unify(bronze.initial, bronze.batches.where(batch <= batch_id))
-    if lake.table(TRANSACTIONS).exists():
-        delivered = _with_typed(bronze.batches.where(batch == batch_id), "transaction_id")
-        mentioned = delivered.select(_ID).distinct()
-        rivals = lookup(_with_typed(received, "transaction_id"), mentioned, _ID, "left_semi")
-        without_id = delivered.where(F.col(_ID).isNull())
-        received = rivals.select(*BATCH_COLUMNS).unionByName(without_id.select(*BATCH_COLUMNS))
-    return merge_transactions(lake, received, known)
+    if run_number > 1:
+        received = with_rivals(bronze.batches.where(batch == batch_id), received)
+    return merge_transactions(lake, received, known, run_number)
 
 
 def build_silver(lake: Lake, bronze: Bronze) -> Silver:
-    """Refresh all silver tables from everything that bronze holds."""
+    """Bring all silver tables up to date by weighing everything that bronze holds."""
     known = store_dimensions(lake, bronze)
     transactions = merge_transactions(lake, bronze.received(), known)
     return Silver(known.customers, known.products, transactions)
 
 
+def refresh_silver(lake: Lake) -> Silver:
+    """Bring all silver tables up to date with the lake's bronze tables, incrementally.
+
+    Only two kinds of transaction are weighed: those named by files loaded since the last refresh,
+    and those that wait in quarantine for their customer or product. Each table notes how far it
+    has got, and the one that is further behind decides, so a refresh that stopped is made up for.
+    """
+    bronze, notes = Bronze.from_lake(lake), {"bronze_position": load_position(lake)}
+    known, received = store_dimensions(lake, bronze), bronze.received()
+    reached = [lake.table(name).last_note("bronze_position") for name in (TRANSACTIONS, QUARANTINE)]
+    if all(reached):
+        waiting = lake.table(QUARANTINE).read().where(F.col(REASON).isin(*_CURABLE))
+        received = with_rivals(stack([received_since(lake, min(reached)), waiting]), received)
+    transactions = merge_transactions(lake, received, known, notes=notes)
+    return Silver(known.customers, known.products, transactions)
+
+
 def silver_customers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the typed customer table, with one current row per customer."""
     customers = current_customers(read_raw(spark, data_dir, "raw_customers"))
@@ -294,9 +367,9 @@ def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = No
     lake = lake or Lake.scratch(spark)
     received = received_from_raw(spark, data_dir)
     current = current_versions(received, Dimensions.from_raw(spark, data_dir))
-    rejects = materialize(rejected(current), "rejects")
-    quarantine(lake, rejects)
-    stored = quarantine(lake, rejects)
+    with temporary_copy(rejected(current).select(*BATCH_COLUMNS, REASON), "rejects") as rejects:
+        quarantine(lake, rejects)
+        stored = quarantine(lake, rejects)
     report = stored.groupBy("source_batch_id", REASON).agg(F.count("*").alias("rejects"))
     lake.table("silver_quarantine_report").replace(report)
     return stored.drop("rejected_at")
@@ -311,8 +384,9 @@ def silver_incremental_merge(
     known = store_dimensions(lake, bronze)
     stored = typed_transactions(classify(bronze.batches.limit(0), known))
     stored = stored.withColumn("written_in_run", F.lit(0))
-    for (batch_id,) in sorted(bronze.batches.select("source_batch_id").distinct().collect()):
-        stored = merge_batch(lake, bronze, known, batch_id)
+    batch_ids = sorted(bronze.batches.select("source_batch_id").distinct().collect())
+    for run_number, (batch_id,) in enumerate(batch_ids, start=1):
+        stored = merge_batch(lake, bronze, known, batch_id, run_number)
     return stored.select(*BATCH_COLUMNS, "written_in_run")
 
 
@@ -336,5 +410,10 @@ def _loaded_last(raw: DataFrame, key: str, *attributes: str) -> DataFrame:
 
 
 def _with_typed(rows: DataFrame, *names: str) -> DataFrame:
-    missing = [name for name in names if f"{name}_typed" not in rows.columns]
-    return rows.withColumns({f"{name}_typed": _READERS[name](name) for name in missing})
+    present = rows.columns
+    typed = {name: _READERS[name](name) for name in names if f"{name}_typed" not in present}
+    if "event_ts" in typed and "updated_at_typed" in present:
+        # In the first load both times are the same text, which is worth reading only once.
+        reused = F.when(F.expr("event_ts = updated_at"), F.col("updated_at_typed"))
+        typed["event_ts"] = reused.otherwise(typed["event_ts"])
+    return rows.withColumns({f"{name}_typed": value for name, value in typed.items()})

@@ -31,7 +31,7 @@ DIMENSIONS = {
 def behaviour_vectors(silver: Silver) -> DataFrame:
     """`customer_id`, `embedding` and `flagged` for each customer who bought something."""
     return (
-        silver.with_product(silver.transactions, "category")
+        silver.purchases("category")
         .groupBy("customer_id")
         .agg(
             F.expr(f"array({', '.join(DIMENSIONS.values())})").alias("embedding"),

@@ -9,6 +9,9 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.vector_index import VectorIndex, unit_vectors
 from tillwatch.plans.medallion.silver import Dimensions, Silver
 from tillwatch.plans.vectors.behaviour import behaviour_vectors, customer_vectors
+from tillwatch.sources.lake import Lake
+
+INDEX = "customer_vector_index"
 
 NEIGHBOURS = 10
 SEARCH_PROBES = 4
@@ -83,22 +86,24 @@ def recall_curve(index: VectorIndex, queries: int = CURVE_QUERIES, seed: int = 4
 
 def similar_customers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flagged customer, find exactly the ten customers who behave most alike."""
-    vectors = customer_vectors(spark, data_dir)
-    index = VectorIndex.train(directions(vectors))
+    lake = Lake.scratch(spark)
+    vectors = customer_vectors(spark, data_dir, lake)
+    index = VectorIndex.train(lake, INDEX, directions(vectors))
     neighbours = index.search_exact(directions(vectors.where("flagged")), NEIGHBOURS)
     return with_neighbour_flags(neighbours, vectors)
 
 
 def knn_vote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a vote of each customer's ten exact nearest neighbours predicts its flag."""
-    vectors = customer_vectors(spark, data_dir)
-    index = VectorIndex.train(directions(vectors))
+    lake = Lake.scratch(spark)
+    vectors = customer_vectors(spark, data_dir, lake)
+    index = VectorIndex.train(lake, INDEX, directions(vectors))
     return vote_quality(vectors, index.search_exact(index.members, NEIGHBOURS))
 
 
-def ivf_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the customer vectors by direction into the lists of an inverted-file index."""
-    index = _customer_index(spark, data_dir)
+def ivf_index(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Cluster the customer vectors by direction into the lists of a stored search index."""
+    index = _customer_index(spark, data_dir, lake)
     return lookup(index.members, index.centroid_table(), "list_id").selectExpr(
         "id AS customer_id",
         f"{index.n_lists} AS n_lists",
@@ -120,12 +125,12 @@ def ivf_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return recall_curve(_customer_index(spark, data_dir))
 
 
-def ivf_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ivf_insert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Add recent customers to an index trained without them, and find each one's nearest match."""
-    known = Dimensions.from_raw(spark, data_dir)
+    lake, known = lake or Lake.scratch(spark), Dimensions.from_raw(spark, data_dir)
     is_new = (F.col("created_date") >= NEWCOMERS_SINCE).eqNullSafe(True).alias("is_new")
-    vectors = known.with_customer(customer_vectors(spark, data_dir), is_new)
-    trained = VectorIndex.train(directions(vectors.where("NOT is_new")))
+    vectors = known.with_customer(customer_vectors(spark, data_dir, lake), is_new)
+    trained = VectorIndex.train(lake, INDEX, directions(vectors.where("NOT is_new")))
     index, newcomers = trained.insert(directions(vectors.where("is_new")))
     nearest = index.search(newcomers, 1, INSERT_PROBES)
     return newcomers.join(nearest, "id", "left").selectExpr(
@@ -133,5 +138,6 @@ def ivf_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _customer_index(spark: SparkSession, data_dir: str) -> VectorIndex:
-    return VectorIndex.train(directions(behaviour_vectors(Silver.from_raw(spark, data_dir))))
+def _customer_index(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> VectorIndex:
+    vectors = behaviour_vectors(Silver.from_raw(spark, data_dir))
+    return VectorIndex.train(lake or Lake.scratch(spark), INDEX, directions(vectors))

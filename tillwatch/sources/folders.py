@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,15 @@ class Location:
         """A path in this folder that nothing has used before."""
         return self / f"{prefix}{uuid.uuid4().hex}"
 
+    @contextlib.contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[Location]:
+        """A `unique_child` that is removed, with what was put there, after the `with` block."""
+        child = self.unique_child(prefix)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+
     def exists(self) -> bool:
         """Tell whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)

@@ -22,7 +22,7 @@ from tillwatch.session import apply_defaults
 from tillwatch.sources.folders import Location
 from tillwatch.sources.formats import file_sizes, file_writer, read_files
 from tillwatch.sources.literals import literal_table
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import scratch_space
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -80,6 +80,15 @@ class Table:
         version = self.version(number)
         return self._scan(version, version.parts)
 
+    def written_since(self, number: int) -> DataFrame:
+        """The rows appended after that version; all rows if the table was rewritten meanwhile."""
+        latest, earlier = self.version(), set(self.version(number).parts)
+        return self._scan(latest, [part for part in latest.parts if part not in earlier])
+
+    def last_note(self, name: str):
+        """What the latest commit noted under that name; None if nothing, or without a table."""
+        return self.version().notes.get(name) if self.exists() else None
+
     def history(self) -> DataFrame:
         """One row per version: its number, operation and commit time."""
         rows = [
@@ -180,7 +189,7 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in shared scratch space, for results that need not be kept."""
-        return cls(spark, scratch_folder(spark, "lake").path)
+        return cls(spark, scratch_space(spark).unique_child("lake-").path)
 
     def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
@@ -204,6 +213,14 @@ class Lake:
             raise MissingInput(f"Missing tables: {', '.join(missing)}")
         return [table.read() for table in tables]
 
+    def register_views(self) -> list[str]:
+        """Expose the latest version of every table to Spark SQL, and return their names."""
+        tables = [self.table(name) for name in (self.root / "tables").names()]
+        stored = [table for table in tables if table.exists()]
+        for table in stored:
+            table.read().createOrReplaceTempView(table.name)
+        return [table.name for table in stored]
+
 
 def _part_name(file_path: str) -> str:
     return "/".join(file_path.split("/")[-2:])

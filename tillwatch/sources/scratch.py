@@ -1,9 +1,11 @@
 """Shared scratch space for intermediate results."""
 
 import atexit
+import contextlib
 import functools
 import shutil
 import tempfile
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +16,15 @@ from tillwatch.sources.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new path under the folder that the cluster names in `spark.checkpoint.dir`.
-
-    One application's paths share a parent, so that storage rules can expire them together.
-    """
+def scratch_space(spark: SparkSession) -> Location:
+    """This application's folder under the one that the cluster names in `spark.checkpoint.dir`."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _single_machine_root()
-    application = Location(spark, root) / f"tillwatch-{context.applicationId}"
-    return application.unique_child(f"{label}-")
+    return Location(spark, root) / f"tillwatch-{context.applicationId}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -35,10 +33,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the result outlives any executor, ends the lineage and gives the optimizer a
     true size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_space(rows.sparkSession).unique_child(f"{label}-"))
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -48,6 +43,18 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+@contextlib.contextmanager
+def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that nothing reads after the `with` block."""
+    with scratch_space(rows.sparkSession).temporary_child(f"{label}-") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 @functools.cache
 def _single_machine_root() -> str:
     root = tempfile.mkdtemp(prefix="tillwatch-")

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import money_sum
-from tillwatch.functions.json_values import json_amount, json_text, with_json
 from tillwatch.operators.joins import stack
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw
-from tillwatch.streaming.payments import payment_topic
+from tillwatch.streaming.payments import parse_payments, payment_topic
 from tillwatch.streaming.tables import StreamTable, Topic, for_each_batch, small_state_session
 
 CONSUMER_RUNS = "consumer_runs"
@@ -58,10 +57,8 @@ def lag_by_arrival(log: DataFrame, fraud: DataFrame, reports: DataFrame) -> Data
 def channel_totals(lines: DataFrame) -> DataFrame:
     """Messages and readable amounts per payment channel, with no quality rule applied."""
     return (
-        with_json(lines)
-        .where("document IS NOT NULL")
-        .select(json_text("payment_channel"), json_amount("amount"))
-        .toDF("payment_channel", "amount")
+        parse_payments(lines)
+        .where("is_object")
         .groupBy("payment_channel")
         .agg(F.count("*").alias("payments"), money_sum("amount").alias("total_amount"))
     )

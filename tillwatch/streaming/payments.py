@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_values import (
-    json_amount,
-    json_integer,
-    json_text,
-    json_time,
-    with_json,
-)
+from tillwatch.functions.json_values import json_amount, with_json_fields
+from tillwatch.functions.parsing import read_integer, read_time
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.quality import REASON, accepted, first_failure
 from tillwatch.plans.keyvalue.profiles import profile_key, store_profiles, with_profile_fields
@@ -20,18 +15,11 @@ from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import SCHEMAS, read_raw
 from tillwatch.streaming.tables import StreamTable, Topic
 
-# The fields of a line and how each is read. Any other field is ignored.
-EVENT_FIELDS = {
-    "event_id": json_text,
-    "event_ts": json_time,
-    "customer_id": json_integer,
-    "product_id": json_integer,
-    "amount": json_amount,
-    "payment_channel": json_text,
-    "is_fraud": lambda field: json_integer(field, "int"),
-    "event_type": json_text,
-    "source_batch_id": json_text,
-}
+# The fields of a line; any other is ignored. An amount may come as text or as a number.
+LINE_SCHEMA = (
+    "event_id string, event_ts string, customer_id string, product_id string, amount variant, "
+    "payment_channel string, is_fraud string, event_type string, source_batch_id string"
+)
 
 # What a valid event has to meet, in the order in which failures are named. A control event is a
 # clock signal: it carries no money and only moves event time forward.
@@ -54,16 +42,29 @@ RULES = {
 }
 
 
+def parse_payments(lines: DataFrame) -> DataFrame:
+    """Add to each line `is_object` and its typed fields, which are null where unreadable."""
+    return with_json_fields(lines, LINE_SCHEMA).select(
+        *lines.columns,
+        F.col("fields").isNotNull().alias("is_object"),
+        "fields.event_id",
+        read_time("fields.event_ts").alias("event_ts"),
+        read_integer("fields.customer_id").alias("customer_id"),
+        read_integer("fields.product_id").alias("product_id"),
+        json_amount("fields.amount").alias("amount"),
+        "fields.payment_channel",
+        read_integer("fields.is_fraud", "int").alias("is_fraud"),
+        "fields.event_type",
+        "fields.source_batch_id",
+    )
+
+
 def classify_payments(lines: DataFrame, known: Dimensions) -> DataFrame:
     """Add to each line its typed fields, country, category and `quality_reason`.
 
     The lines may be a stream or a table.
     """
-    typed = with_json(lines).select(
-        *lines.columns,
-        F.col("document").isNotNull().alias("is_object"),
-        *(read(name).alias(name) for name, read in EVENT_FIELDS.items()),
-    )
+    typed = parse_payments(lines)
     enriched = known.with_customer(typed, "country", F.lit(True).alias("customer_known"))
     enriched = known.with_product(enriched, "category", F.lit(True).alias("product_known"))
     judged = enriched.withColumn(REASON, first_failure(RULES))

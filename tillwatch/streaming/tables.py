@@ -105,7 +105,7 @@ def for_each_batch(
 
 def append_once(table: Table, rows: DataFrame, batch_number: int) -> None:
     """Append a stream's batch, unless the table took that batch just before a stop."""
-    if table.exists() and table.version().notes.get("batch_number") == batch_number:
+    if table.last_note("batch_number") == batch_number:
         # Spark saves a batch's state only when all of its rows have been read.
         rows.write.format("noop").mode("append").save()
     else:
