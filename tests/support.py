@@ -1,8 +1,10 @@
 """Helpers for comparing results and for building small raw tables."""
 
+import json
 import math
 import os
 from datetime import datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -33,16 +35,64 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def write_raw(folder: Path, **tables: list[tuple]) -> str:
-    """Write all raw tables into the folder; those that are not given are empty."""
+def write_raw(folder: Path, base_dir: str | None = None, **tables: list[tuple]) -> str:
+    """Write all raw tables into the folder: the given rows, after those of `base_dir` if any."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in RAW_SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        rows = pq.read_table(f"{base_dir}/{name}.parquet").to_pylist() if base_dir else []
+        rows += [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def purchase(transaction_id: int | str | None, **changes: str | None) -> tuple:
+    """A row of the first load, valid unless changed, by customer 1 of product 1."""
+    usual = {
+        "customer_id": "1",
+        "product_id": "1",
+        "event_ts": "2026-03-02 10:00:00",
+        "amount": "10.00",
+        "payment_channel": "card",
+        "device_id": "phone",
+        "is_fraud": "0",
+    }
+    return (None if transaction_id is None else str(transaction_id), *(usual | changes).values())
+
+
+def version(transaction_id: int | str | None, batch: int, written: str | None, **changes) -> tuple:
+    """A row of a later batch."""
+    return (*purchase(transaction_id, **changes), f"batch_{batch:03d}", written)
+
+
+def payment(line_id: int, arrival: int, clock: str, **changes) -> tuple:
+    """A payment line of 12 March, valid unless changed, by customer 1 of product 1."""
+    event = {
+        "event_id": f"event-{line_id}",
+        "event_ts": f"2026-03-12T{clock}Z",
+        "customer_id": "1",
+        "product_id": "1",
+        "amount": "10.00",
+        "payment_channel": "card",
+        "is_fraud": "0",
+        "event_type": "purchase",
+        "source_batch_id": f"stream_{arrival:03d}",
+    }
+    return (line_id, arrival, f"in/stream_{arrival:03d}.jsonl", json.dumps(event | changes))
+
+
+def masters(customers: int = 1) -> dict[str, list[tuple]]:
+    """Raw tables of customers numbered from 1 and of product 1."""
+    loaded = utc("2026-03-01")
+    return {
+        "raw_customers": [
+            (str(number), "AR", "new", "2025-01-01", None, loaded)
+            for number in range(1, customers + 1)
+        ],
+        "raw_products": [("1", "books", Decimal("5.00"), loaded)],
+    }
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
