@@ -1,7 +1,7 @@
 """Find the library's jobs.
 
 A job is a public function whose parameters begin with `(spark, data_dir)`. Functions named
-`..._from_raw` have that form too, but only prepare the input of jobs.
+`load_...` have that form too, but only prepare the input of jobs.
 """
 
 import functools
@@ -30,7 +30,6 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and not member.__name__.endswith("_from_raw")
+        and not member.__name__.startswith(("_", "load_"))
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     )

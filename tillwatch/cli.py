@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or run the daily batch job on a lake."""
+"""The command line: run a job, keep a lake up to date, or look into its tables."""
 
 import argparse
 import inspect
@@ -13,6 +13,8 @@ from tillwatch.operators.quality import CheckFailed
 from tillwatch.plans.medallion.job import run_medallion
 from tillwatch.session import local_session
 from tillwatch.sources.lake import Lake, MissingInput
+from tillwatch.sources.scratch import temporary_scratch
+from tillwatch.streaming.payments import ingest_payment_files, quality_by_batch
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,32 +25,55 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.command == "run":
-        if args.job not in jobs():
-            parser.error(f"there is no job {args.job}; see the list command")
-        if args.lake and "lake" not in inspect.signature(jobs()[args.job]).parameters:
-            parser.error(f"{args.job} keeps no tables, so it takes no --lake")
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    try:
-        result = _execute(_session(), args)
-    except (CheckFailed, MissingInput, ValueError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=40)
-
-
-def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.command == "medallion":
-        return run_medallion(Lake(spark, args.lake), args.batch, args.run_id)
-    if args.command == "history":
-        table = Lake(spark, args.lake).table(args.table)
-        return table.history() if args.version is None else table.read(args.version)
-    options = {"lake": Lake(spark, args.lake)} if args.lake else {}
-    return jobs()[args.job](spark, args.data, **options)
+    spark = _session()
+    with temporary_scratch(spark):
+        try:
+            result = args.execute(spark, args)
+        except (CheckFailed, MissingInput, ValueError) as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=40)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = jobs()[args.job]
+    parameters = inspect.signature(job).parameters
+    options = {}
+    if args.lake:
+        if "lake" not in parameters:
+            raise ValueError(f"{args.job} uses no stored tables, so it takes no --lake")
+        options["lake"] = Lake(spark, args.lake)
+    for name, _, value in (setting.partition("=") for setting in args.set):
+        default = parameters[name].default if name in parameters else None
+        if not isinstance(default, (int, str)):
+            raise ValueError(f"{args.job} has no setting {name}")
+        options[name] = type(default)(value)
+    return job(spark, args.data, **options)
+
+
+def _medallion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_medallion(Lake(spark, args.lake), args.batch, args.run_id)
+
+
+def _payments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return quality_by_batch(ingest_payment_files(Lake(spark, args.lake)).read())
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lake = Lake(spark, args.lake)
+    lake.require(args.table)
+    table = lake.table(args.table)
+    return table.history() if args.version is None else table.read(args.version)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    Lake(spark, args.lake).register_views()
+    return spark.sql(args.query)
 
 
 def _session() -> SparkSession:
@@ -63,22 +88,28 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    def command(name: str, execute, purpose: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose)
+        options.add_argument("--lake", required=name != "run", help="folder of the stored tables")
+        options.add_argument("--output", help="write the whole result to this new Parquet folder")
+        options.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+        options.set_defaults(execute=execute)
+        return options
 
-    run = commands.add_parser("run", parents=[result], help="run one job on the raw tables")
-    run.add_argument("job")
+    run = command("run", _run, "run one job")
+    run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the raw tables")
-    run.add_argument("--lake", help="keep the job's tables here instead of in scratch space")
+    run.add_argument("--set", action="append", default=[], help="a job's setting, as name=value")
 
-    daily = commands.add_parser("medallion", parents=[result], help="process all landed files")
-    daily.add_argument("--lake", required=True)
+    daily = command("medallion", _medallion, "take all landed sales files through to gold")
     daily.add_argument("--batch", required=True, help="the batch that must have arrived")
     daily.add_argument("--run-id", required=True, help="this run's name in the audit table")
 
-    history = commands.add_parser("history", parents=[result], help="show a table's versions")
+    command("payments", _payments, "take all dropped payment files through to silver")
+
+    history = command("history", _history, "show a table's versions")
     history.add_argument("table")
-    history.add_argument("--lake", required=True)
     history.add_argument("--version", type=int, help="show this version's rows instead")
+
+    command("sql", _sql, "query the stored tables with Spark SQL").add_argument("query")
     return parser

@@ -13,8 +13,7 @@ from tillwatch.functions.arithmetic import rounded_quotient
 from tillwatch.functions.hashing import draw_fraction
 from tillwatch.functions.utc import utc_clock, utc_date
 from tillwatch.operators.joins import lookup
-from tillwatch.plans.medallion.bronze import Bronze
-from tillwatch.plans.medallion.silver import Silver, build_silver, charged_back_ids
+from tillwatch.plans.medallion.silver import Silver, charged_back_ids, ensure_silver
 from tillwatch.shop import INITIAL_BATCH
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
@@ -74,12 +73,6 @@ class FeatureTable:
             lake.table(FEATURES).replace(with_labels(features, notices))
         return cls.from_lake(lake)
 
-    @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str, lake: Lake) -> FeatureTable:
-        """Build the table straight from the raw tables, without storing silver on the way."""
-        notices = read_raw(spark, data_dir, "chargebacks")
-        return cls.build(lake, Silver.from_raw(spark, data_dir), notices)
-
     @classmethod
     def from_lake(cls, lake: Lake, version: int | None = None) -> FeatureTable:
         """Open a stored version, by default the latest."""
@@ -146,7 +139,7 @@ def with_labels(rows: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def stand_in_labels(features: DataFrame, seed: int = 42) -> DataFrame:
-    """Each transaction's chargeback `probability` by the risk signals, and a `label` drawn by it."""
+    """Each row's chargeback `probability` by the risk signals, and a `label` drawn by it."""
     signals = [f"if({signal}, {weight}D, 0D)" for signal, weight in RISK_SIGNALS.items()]
     log_odds = BASE_LOG_ODDS + F.expr(" + ".join([AMOUNT_LOG_ODDS, *signals]))
     label = draw_fraction("transaction_id", seed) < F.col("probability")
@@ -186,31 +179,30 @@ def label_rates(features: DataFrame) -> DataFrame:
     )
 
 
-def labelled_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_labelled(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
     """The feature table's rows and labels, without the count of customers per device."""
     notices = read_raw(spark, data_dir, "chargebacks")
-    return with_labels(purchase_features(Silver.from_raw(spark, data_dir)), notices)
+    return with_labels(purchase_features(Silver.load(spark, data_dir, lake)), notices)
 
 
 def ml_features(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Refresh silver and build from it a new version of the labelled feature table."""
+    """Build a new version of the labelled feature table from the stored silver tables."""
     lake = lake or Lake.scratch(spark)
-    build_silver(lake, Bronze.from_raw(spark, data_dir))
     notices = read_raw(spark, data_dir, "chargebacks")
-    return FeatureTable.build(lake, Silver.from_lake(lake), notices).rows
+    return FeatureTable.build(lake, ensure_silver(lake, data_dir), notices).rows
 
 
-def ml_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_split_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Check each split's size, dates and class balance before training."""
-    return summarise_splits(labelled_from_raw(spark, data_dir))
+    return summarise_splits(load_labelled(spark, data_dir, lake))
 
 
-def ml_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_label_rates(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Explore how the chargeback rate varies with amount, channel and night time."""
-    return label_rates(labelled_from_raw(spark, data_dir))
+    return label_rates(load_labelled(spark, data_dir, lake))
 
 
-def ml_synthetic_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_synthetic_label(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Derive a noisy but repeatable stand-in label, for work without confirmed chargebacks."""
-    purchases = materialize(purchase_features(Silver.from_raw(spark, data_dir)), "purchases")
+    purchases = materialize(purchase_features(Silver.load(spark, data_dir, lake)), "purchases")
     return stand_in_labels(with_device_sharing(purchases))

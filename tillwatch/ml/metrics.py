@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import ratio_or_zero
-from tillwatch.ml.features import LABEL, TEST, labelled_from_raw
+from tillwatch.ml.features import LABEL, TEST, load_labelled
 from tillwatch.operators.joins import stack
 from tillwatch.operators.ordering import with_running_totals
 from tillwatch.shop import LARGE_PURCHASE
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 
 # What a model has to beat: each baseline's score and its alert threshold.
@@ -81,7 +82,8 @@ def evaluate_baselines(rows: DataFrame) -> DataFrame:
         f"'{name}', double({threshold}), double({score})"
         for name, (score, threshold) in BASELINES.items()
     )
-    scored = rows.selectExpr(f"stack({len(BASELINES)}, {scorers}) (scorer, threshold, score)", LABEL)
+    per_scorer = f"stack({len(BASELINES)}, {scorers}) AS (scorer, threshold, score)"
+    scored = rows.selectExpr(per_scorer, LABEL)
     every_scorer = literal_table(
         rows.sparkSession,
         [(name, threshold) for name, (_, threshold) in BASELINES.items()],
@@ -91,12 +93,14 @@ def evaluate_baselines(rows: DataFrame) -> DataFrame:
     return evaluate(stack([ladder, every_scorer]), ["scorer"])
 
 
-def ml_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_baseline_metrics(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Evaluate on the test day the baselines that a model must beat."""
-    return evaluate_baselines(labelled_from_raw(spark, data_dir).where(F.col("split") == TEST))
+    return evaluate_baselines(load_labelled(spark, data_dir, lake).where(F.col("split") == TEST))
 
 
-def ml_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_precision_recall_curve(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Give the test day's full precision-recall curve of the amount, to choose a threshold."""
-    test = labelled_from_raw(spark, data_dir).where(F.col("split") == TEST)
+    test = load_labelled(spark, data_dir, lake).where(F.col("split") == TEST)
     return precision_recall_points(score_ladder(test.selectExpr("double(amount) AS score", LABEL)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.hashing import draw_fraction
+from tillwatch.functions.parsing import AMOUNT_TYPE
 from tillwatch.ml.experiments import FULL_LOGISTIC
 from tillwatch.ml.features import LABEL, NEW, TEST, with_labels
 from tillwatch.ml.metrics import evaluate, score_ladder
@@ -72,12 +73,13 @@ def drift_indicators(scored: DataFrame, threshold: float) -> DataFrame:
 
 def under_campaign(features: DataFrame, seed: int = 42) -> DataFrame:
     """The feature rows as they would be during the campaign."""
-    dearer = f"least(cast(amount AS decimal(12, 2)) * {CAMPAIGN_FACTOR}, {CAMPAIGN_CEILING})"
+    amount, price = (f"cast({name} AS {AMOUNT_TYPE})" for name in ("amount", "price"))
+    dearer = f"least({amount} * {CAMPAIGN_FACTOR}, {CAMPAIGN_CEILING})"
     moves = draw_fraction("transaction_id", f"campaign-{seed}") < CAMPAIGN_TRANSFER_SHARE
     return features.withColumns(
         {
             "amount": F.expr(f"double({dearer})"),
-            "amount_to_price": F.expr(f"double(round({dearer} / cast(price AS decimal(12, 2)), 4))"),
+            "amount_to_price": F.expr(f"double(round({dearer} / {price}, 4))"),
             "payment_channel": F.when(moves, "transfer").otherwise(F.col("payment_channel")),
         }
     )
@@ -102,7 +104,7 @@ def campaign_impact(model: Model, features: DataFrame, threshold: float) -> Data
 
 def ml_live_monitoring(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Once chargebacks arrive, compare a model's quality on new transactions with its test."""
-    experiment = Experiment.from_raw(spark, data_dir, lake)
+    experiment = Experiment.begin(spark, data_dir, lake)
     (run,) = experiment.run(FULL_LOGISTIC)
     predictions = run.model.score(experiment.features.split(NEW).drop(LABEL)).select(
         "transaction_id",
@@ -115,14 +117,15 @@ def ml_live_monitoring(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return promised_and_live(record, stored, read_raw(spark, data_dir, "chargebacks"))
 
 
-def ml_drift_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_drift_indicators(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compare new transactions with the test day on inputs, labels and alerts."""
-    return drift_indicators(_scored_since_test_day(spark, data_dir), FULL_LOGISTIC.threshold)
+    scored = _scored_since_test_day(spark, data_dir, lake)
+    return drift_indicators(scored, FULL_LOGISTIC.threshold)
 
 
-def ml_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_score_histogram(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compare the score distribution of new transactions with the test day's; no label is used."""
-    scored = _scored_since_test_day(spark, data_dir)
+    scored = _scored_since_test_day(spark, data_dir, lake)
     split_rows = "sum(row_count) OVER (PARTITION BY split)"
     return histograms(scored, "split", "score", {TEST: (0, 1), NEW: (0, 1)}, SCORE_BINS).selectExpr(
         "split",
@@ -134,15 +137,15 @@ def ml_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ml_campaign_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_campaign_drift(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Estimate the alert load if a campaign made purchases dearer and moved many to transfers."""
-    experiment = Experiment.from_raw(spark, data_dir)
+    experiment = Experiment.begin(spark, data_dir, lake)
     (model,) = experiment.fit(FULL_LOGISTIC)
     return campaign_impact(model, experiment.features.split(NEW), FULL_LOGISTIC.threshold)
 
 
-def _scored_since_test_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    experiment = Experiment.from_raw(spark, data_dir)
+def _scored_since_test_day(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    experiment = Experiment.begin(spark, data_dir, lake)
     (model,) = experiment.fit(FULL_LOGISTIC)
     return model.score(experiment.features.split(TEST, NEW))
 

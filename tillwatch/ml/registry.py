@@ -122,6 +122,6 @@ def publish_predictions(lake: Lake, rows: DataFrame, alias: str = CHAMPION) -> D
 
 def ml_champion_scoring(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Train candidates, register the best as champion, and score the new transactions with it."""
-    experiment = Experiment.from_raw(spark, data_dir, lake)
+    experiment = Experiment.begin(spark, data_dir, lake)
     Registry(experiment.lake).register(best_run_id(sweep_feature_sets(experiment)))
     return publish_predictions(experiment.lake, experiment.features.split(NEW))

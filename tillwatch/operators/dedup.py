@@ -1,12 +1,12 @@
 """Choose one row per key.
 
-The choice is an aggregate rather than a window. Every task first reduces its own rows, so a key
-that holds much of the table sends one row per task through the shuffle.
+Spark plans a filter on `row_number` as a group limit on both sides of the shuffle. Every task
+first reduces its own rows, so a key that holds much of the table sends one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,12 +16,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     The remaining columns break ties in table order, so the result does not depend on the order
     or the repetition of input rows.
     """
-    return _extreme_per_key(rows, keys, order, "max")
+    return _first_per_key(rows, keys, order, F.desc)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's least row; otherwise like `latest_per_key`."""
-    return _extreme_per_key(rows, keys, order, "min")
+    return _first_per_key(rows, keys, order, F.asc)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,11 +29,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str
+def _first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
-    columns = rows.columns
-    rest = [name for name in columns if name not in keys and name not in order]
-    fields = ", ".join(f"`{name}`" for name in (*order, *rest))
-    winners = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({fields})) AS _winner"))
-    return winners.selectExpr(*(name if name in keys else f"_winner.`{name}`" for name in columns))
+    rest = [name for name in rows.columns if name not in keys and name not in order]
+    ranking = Window.partitionBy(*keys).orderBy(*map(direction, (*order, *rest)))
+    return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")

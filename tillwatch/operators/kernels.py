@@ -91,5 +91,6 @@ def tile_matches(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
         scores = np.take_along_axis(similarity, best, axis=1)
         kept = scores >= rows["floor"].to_numpy()[:, None]
         owners = rows.select(["id", "probe_rank"]).take(np.nonzero(kept)[0])
-        found.append(pa.record_batch([*owners.columns, member_ids[best[kept]], scores[kept]], schema))
+        columns = [*owners.columns, member_ids[best[kept]], scores[kept]]
+        found.append(pa.record_batch(columns, schema))
     return pa.Table.from_batches(found, schema)

@@ -37,4 +37,5 @@ def fit_components(rows: DataFrame, embedding: str, dimensions: int) -> Principa
     variances, axes = np.linalg.eigh(second - np.outer(mean, mean), UPLO="U")
     variances, directions = np.maximum(variances[::-1], 0), axes.T[::-1]
     largest = np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], axis=1)
-    return PrincipalComponents(mean, directions * np.sign(largest), variances / (variances.sum() or 1))
+    explained = variances / (variances.sum() or 1)
+    return PrincipalComponents(mean, directions * np.sign(largest), explained)

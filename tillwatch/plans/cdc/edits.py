@@ -36,7 +36,8 @@ def net_changes(edits: DataFrame) -> DataFrame:
         )
     )
     values = ", ".join(
-        f"if({name}.at > inserted.at, {name}.value, inserted.{name}) AS {name}" for name in ATTRIBUTES
+        f"if({name}.at > inserted.at, {name}.value, inserted.{name}) AS {name}"
+        for name in ATTRIBUTES
     )
     states = so_far.selectExpr(
         "commit_version", KEY, f"if(inserted IS NULL, NULL, struct({values})) AS after"

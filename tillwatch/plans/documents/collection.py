@@ -89,7 +89,8 @@ def amount_spent() -> Column:
 def history_stats() -> Column:
     """Aggregate: a document's `stats`."""
     return F.struct(
-        F.count("*").alias("tx_count"),
+        # A count could never be null, which Arrow refuses inside a struct that can.
+        F.sum(F.lit(1)).alias("tx_count"),
         amount_spent().alias("total_amount"),
         F.sum("purchase.is_fraud").alias("fraud_transactions"),
     ).alias("stats")
@@ -104,7 +105,7 @@ def newest_first() -> Column:
 def customer_documents(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build one nested document per customer, as a table and as a JSON Lines export."""
     lake = lake or Lake.scratch(spark)
-    collection = Collection.from_silver(Silver.from_raw(spark, data_dir))
+    collection = Collection.from_silver(Silver.load(spark, data_dir, lake))
     stored = lake.table(DOCUMENTS).replace(collection.documents())
     lake.table(DOCUMENTS_EXPORT).replace(stored, "json")
     return stored
@@ -114,5 +115,5 @@ def customer_document_pages(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Store purchase histories as pages of 1000, so that no customer outgrows a document."""
-    pages = Collection.from_silver(Silver.from_raw(spark, data_dir)).pages()
+    pages = Collection.from_silver(Silver.load(spark, data_dir, lake)).pages()
     return (lake or Lake.scratch(spark)).table(PAGES).replace(pages)

@@ -10,6 +10,7 @@ from tillwatch.functions.json_values import json_amount, json_kind, json_text, j
 from tillwatch.operators.quality import REASON, first_failure
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
+from tillwatch.sources.scratch import materialize
 
 ORDERS = "orders_classified"
 
@@ -37,10 +38,11 @@ def field_census(lines: DataFrame) -> DataFrame:
     Objects are entered at any depth, arrays are not. Documents are first counted by shape, so
     only one example of each shape is walked.
     """
-    shapes = (
+    shapes = materialize(
         _objects(lines)
-        .groupBy(F.schema_of_variant("document"))
-        .agg(F.count("*").alias("docs"), F.min("raw_json").alias("example"))
+        .groupBy(F.schema_of_variant("document").alias("shape"))
+        .agg(F.count("*").alias("docs"), F.min("raw_json").alias("example")),
+        "shapes",
     )
     kinds = F.array_distinct(F.flatten(F.collect_set("kinds")))
     return (

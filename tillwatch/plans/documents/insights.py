@@ -135,24 +135,28 @@ def size_histograms(sizes: DataFrame, bins: int = 30) -> DataFrame:
     return histograms(values, "measure", "value", spans, bins)
 
 
-def document_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_previews(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Give every customer document a short JSON form with its three newest purchases."""
-    return previews(_collection(spark, data_dir))
+    return previews(_collection(spark, data_dir, lake))
 
 
-def premium_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_top_spenders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """List the ten premium customers who spent most."""
-    return top_spenders(_collection(spark, data_dir), "premium")
+    return top_spenders(_collection(spark, data_dir, lake), "premium")
 
 
-def document_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_category_totals(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Total the purchases of all customer documents by product category."""
-    return category_totals(_collection(spark, data_dir))
+    return category_totals(_collection(spark, data_dir, lake))
 
 
-def multi_device_fraud_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_device_fraud_customers(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Find the customers with several devices and at least one fraud alert."""
-    return alerted_on_several_devices(_collection(spark, data_dir))
+    return alerted_on_several_devices(_collection(spark, data_dir, lake))
 
 
 def document_size_summary(
@@ -160,13 +164,13 @@ def document_size_summary(
 ) -> DataFrame:
     """Measure customer documents against a store's 16 MB limit, and store their histograms."""
     lake = lake or Lake.scratch(spark)
-    sizes = lake.table(SIZES).replace(document_sizes(_collection(spark, data_dir)))
+    sizes = lake.table(SIZES).replace(document_sizes(_collection(spark, data_dir, lake)))
     lake.table(SIZE_HISTOGRAMS).replace(size_histograms(sizes))
     return summarise_sizes(sizes)
 
 
-def _collection(spark: SparkSession, data_dir: str) -> Collection:
-    return Collection.from_silver(Silver.from_raw(spark, data_dir))
+def _collection(spark: SparkSession, data_dir: str, lake: Lake | None) -> Collection:
+    return Collection.from_silver(Silver.load(spark, data_dir, lake))
 
 
 def _devices() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.graph.model import DeviceGraph
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
 
 
@@ -51,14 +52,16 @@ def four_hop_reach(graph: DeviceGraph) -> DataFrame:
     )
 
 
-def graph_two_hop_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_two_hop_exposure(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Find customers who share a device with a flagged one, and compare their flagged share."""
-    return two_hop_exposure(DeviceGraph.from_raw(spark, data_dir))
+    return two_hop_exposure(DeviceGraph.derive(spark, data_dir, lake))
 
 
-def graph_four_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_four_hop_reach(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find customers linked to a flagged one through an intermediary and two different devices."""
-    return four_hop_reach(DeviceGraph.from_raw(spark, data_dir))
+    return four_hop_reach(DeviceGraph.derive(spark, data_dir, lake))
 
 
 def _edges_near_flagged(graph: DeviceGraph) -> DataFrame:

@@ -22,7 +22,11 @@ DEVICE_NODE = "'d:' || device_id"
 
 @dataclass(frozen=True)
 class DeviceGraph:
-    """Nodes `id`, `label`, `country`, `flagged`; edges `src` (customer), `dst`, `tx_count`, `rel`."""
+    """Customers and the devices they paid from.
+
+    A node has `id`, `label`, `country` and `flagged`. An edge has `src` (the customer), `dst` (the
+    device), `tx_count` and `rel`.
+    """
 
     nodes: DataFrame
     edges: DataFrame
@@ -55,9 +59,9 @@ class DeviceGraph:
         return cls(customers.unionByName(devices.distinct()), edges)
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str) -> DeviceGraph:
-        """Derive the graph from the raw tables."""
-        return cls.from_silver(Silver.from_raw(spark, data_dir))
+    def derive(cls, spark: SparkSession, data_dir: str, lake: Lake | None) -> DeviceGraph:
+        """Derive the graph from the lake's silver tables, or else from the raw ones."""
+        return cls.from_silver(Silver.load(spark, data_dir, lake))
 
     @classmethod
     def from_lake(cls, lake: Lake) -> DeviceGraph:
@@ -88,12 +92,14 @@ class DeviceGraph:
 
 def device_graph(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the graph of customers and devices, and list its nodes with their degrees."""
-    graph = DeviceGraph.from_raw(spark, data_dir).store(lake or Lake.scratch(spark))
+    graph = DeviceGraph.derive(spark, data_dir, lake).store(lake or Lake.scratch(spark))
     described = graph.nodes.join(graph.degrees(), ["id", "label"], "left")
     return described.fillna(0, ["degree", "tx_count"])
 
 
-def graph_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_degree_distribution(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Show how many customers share each device and how many devices each customer uses."""
-    degrees = DeviceGraph.from_raw(spark, data_dir).degrees()
+    degrees = DeviceGraph.derive(spark, data_dir, lake).degrees()
     return degrees.groupBy("label", "degree").agg(F.count("*").alias("node_count"))

@@ -97,38 +97,44 @@ def case_list(silver: Silver, networks: DataFrame, notices: DataFrame) -> DataFr
 
 def graph_components(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Group customers and devices into connected networks of accounts."""
-    graph = DeviceGraph.from_raw(spark, data_dir)
+    graph = DeviceGraph.derive(spark, data_dir, lake)
     networks = connected_components(graph.nodes.select("id"), graph.edges)
     return (lake or Lake.scratch(spark)).table(COMPONENTS).replace(networks)
 
 
-def graph_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_component_sizes(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Show the size distribution of the account networks."""
-    graph = DeviceGraph.from_raw(spark, data_dir)
+    graph = DeviceGraph.derive(spark, data_dir, lake)
     return component_sizes(connected_components(graph.nodes.select("id"), graph.edges))
 
 
-def graph_label_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_label_convergence(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Show how many iterations smallest-label propagation takes and how much each one changes."""
-    edges = DeviceGraph.from_raw(spark, data_dir).edges
+    edges = DeviceGraph.derive(spark, data_dir, lake).edges
     return label_propagation_changes(edges, MAX_PROPAGATION_ITERATIONS)
 
 
-def graph_largest_component(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_largest_component(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Extract the largest account network as a subgraph for investigation."""
-    graph = DeviceGraph.from_raw(spark, data_dir)
+    graph = DeviceGraph.derive(spark, data_dir, lake)
     return largest_subgraph(connected_components(graph.nodes, graph.edges), graph.edges)
 
 
-def graph_partition_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_partition_cut(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compare two ways to spread the graph over four machines, by edges cut and by load."""
-    graph = DeviceGraph.from_raw(spark, data_dir)
+    graph = DeviceGraph.derive(spark, data_dir, lake)
     return partition_cut(connected_components(graph.nodes.select("id"), graph.edges), graph.edges)
 
 
-def fraud_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_network_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Combine account networks, customer risk and confirmed chargebacks into one case list."""
-    silver = Silver.from_raw(spark, data_dir).materialized()
+    silver = Silver.load(spark, data_dir, lake).materialized()
     graph = DeviceGraph.from_silver(silver)
     networks = connected_components(graph.nodes.drop("country"), graph.edges)
     return case_list(silver, networks, read_raw(spark, data_dir, "chargebacks"))

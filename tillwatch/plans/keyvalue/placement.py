@@ -10,7 +10,8 @@ from tillwatch.functions.hashing import placement_hash
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ring import Ring, with_ring_nodes
 from tillwatch.plans.keyvalue.profiles import profile_key
-from tillwatch.plans.medallion.silver import current_customers
+from tillwatch.plans.medallion.silver import CUSTOMERS, current_customers
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw
 
@@ -71,17 +72,19 @@ def expansion_costs(keys: DataFrame, expansions: Sequence[tuple[int, int, int]])
     return asked.join(costs, list(_EXPANSION), "left").fillna(0, ["key_count"])
 
 
-def key_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_placement(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Assign every profile key to a node, by modulo and by consistent hashing, with the loads."""
-    return place_keys(_profile_keys(spark, data_dir))
+    return place_keys(_profile_keys(spark, data_dir, lake))
 
 
-def ring_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ring_rebalance(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Measure how many profile keys move when a node is added, and how even the ring is then."""
-    return expansion_costs(_profile_keys(spark, data_dir), EXPANSIONS)
+    return expansion_costs(_profile_keys(spark, data_dir, lake), EXPANSIONS)
 
 
-def _profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def _profile_keys(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    if lake and lake.holds(CUSTOMERS):
+        return lake.table(CUSTOMERS).read().select(profile_key())
     return current_customers(read_raw(spark, data_dir, "raw_customers")).select(profile_key())
 
 

@@ -83,7 +83,7 @@ def secondary_index(entries: DataFrame, field: str) -> DataFrame:
 
 def kv_customer_profiles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the key-value table of customer profiles, shown with its values read back."""
-    stored = store_profiles(lake or Lake.scratch(spark), Silver.from_raw(spark, data_dir))
+    stored = store_profiles(lake or Lake.scratch(spark), Silver.load(spark, data_dir, lake))
     return with_profile_fields(stored)
 
 
@@ -91,11 +91,11 @@ def kv_profile_search(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, country: str = "AR"
 ) -> DataFrame:
     """Find a country's profiles without an index, by reading inside every stored value."""
-    stored = store_profiles(lake or Lake.scratch(spark), Silver.from_raw(spark, data_dir))
+    stored = store_profiles(lake or Lake.scratch(spark), Silver.load(spark, data_dir, lake))
     return search_profiles(stored, F.col("country") == country)
 
 
 def kv_country_index(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build a secondary index from country to customer keys out of the stored JSON values."""
-    stored = store_profiles(lake or Lake.scratch(spark), Silver.from_raw(spark, data_dir))
+    stored = store_profiles(lake or Lake.scratch(spark), Silver.load(spark, data_dir, lake))
     return secondary_index(stored, "country")

@@ -98,7 +98,7 @@ def format_export_comparison(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Export the transactions as CSV, JSON Lines and Parquet, and compare sizes and answers."""
-    transactions = Silver.from_raw(spark, data_dir).transactions
+    transactions = Silver.load(spark, data_dir, lake).transactions
     return compare_formats(lake or Lake.scratch(spark), transactions)
 
 
@@ -109,5 +109,5 @@ def clustered_layout_skipping(
 
     One task writes one file, so raise `files` with the size of the table.
     """
-    transactions = Silver.from_raw(spark, data_dir).transactions
+    transactions = Silver.load(spark, data_dir, lake).transactions
     return compare_layouts(lake or Lake.scratch(spark), transactions, files)

@@ -72,19 +72,19 @@ def unify(initial: DataFrame, batches: DataFrame) -> DataFrame:
     return first.unionByName(batches.selectExpr(*BATCH_COLUMNS))
 
 
-def received_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction version in the raw tables."""
     initial = read_raw(spark, data_dir, "raw_transactions")
     return unify(initial, read_raw(spark, data_dir, "transaction_batches"))
 
 
-def load_position(lake: Lake) -> list[int]:
+def bronze_position(lake: Lake) -> list[int]:
     """How far loading has got: the latest versions of the two bronze transaction tables."""
     return [lake.table(source.table).version().number for source in (TRANSACTIONS, BATCHES)]
 
 
 def received_since(lake: Lake, position: list[int]) -> DataFrame:
-    """The transaction versions that were loaded after a `load_position`."""
+    """The transaction versions that were loaded after a `bronze_position`."""
     tables = (lake.table(source.table) for source in (TRANSACTIONS, BATCHES))
     return unify(*(table.written_since(number) for table, number in zip(tables, position)))
 

@@ -13,10 +13,8 @@ from tillwatch.functions.arithmetic import (
 from tillwatch.functions.utc import utc_date
 from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import REASON
-from tillwatch.plans.medallion.bronze import received_from_raw
+from tillwatch.plans.medallion.bronze import load_received
 from tillwatch.plans.medallion.silver import (
-    CUSTOMERS,
-    PRODUCTS,
     QUARANTINE,
     TRANSACTIONS,
     Dimensions,
@@ -91,9 +89,9 @@ def batch_summary(outcomes: DataFrame) -> DataFrame:
 
 def build_gold(lake: Lake) -> None:
     """Replace the three gold tables from the stored silver tables."""
-    *trusted, quarantined = lake.require(CUSTOMERS, PRODUCTS, TRANSACTIONS, QUARANTINE)
+    *trusted, quarantined = lake.require(*Silver.TABLES, QUARANTINE)
     silver = Silver(*trusted)
-    outcomes = stack([silver.transactions, quarantined.select("source_batch_id", REASON)])
+    outcomes = _stored_outcomes(silver.transactions, quarantined)
     concurrently(
         lake.spark,
         [
@@ -106,21 +104,32 @@ def build_gold(lake: Lake) -> None:
 
 def gold_daily_sales(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish daily sales and fraud figures by country, category and payment channel."""
-    figures = daily_sales(Silver.from_raw(spark, data_dir))
+    figures = daily_sales(Silver.load(spark, data_dir, lake))
     return (lake or Lake.scratch(spark)).table(DAILY_SALES).replace(figures)
 
 
 def gold_customer_risk(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish spending, device and fraud figures and a risk level for every buying customer."""
-    figures = customer_risk(Silver.from_raw(spark, data_dir))
+    figures = customer_risk(Silver.load(spark, data_dir, lake))
     return (lake or Lake.scratch(spark)).table(CUSTOMER_RISK).replace(figures)
 
 
 def gold_batch_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish each batch's accepted and quarantined transactions as they stand now."""
-    received = received_from_raw(spark, data_dir)
-    outcomes = current_versions(received, Dimensions.from_raw(spark, data_dir)).withColumns(
-        {"amount": F.col("amount_typed"), "is_fraud": F.col("is_fraud_typed")}
+    lake = lake or Lake.scratch(spark)
+    if lake.holds(TRANSACTIONS, QUARANTINE):
+        outcomes = _stored_outcomes(*lake.require(TRANSACTIONS, QUARANTINE))
+    else:
+        outcomes = _raw_outcomes(spark, data_dir)
+    return lake.table(BATCH_SUMMARY).replace(batch_summary(outcomes)).drop("refreshed_at")
+
+
+def _stored_outcomes(transactions: DataFrame, quarantined: DataFrame) -> DataFrame:
+    return stack([transactions, quarantined.select("source_batch_id", REASON)])
+
+
+def _raw_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    received = load_received(spark, data_dir)
+    return current_versions(received, Dimensions.from_raw(spark, data_dir)).selectExpr(
+        "source_batch_id", "amount_typed AS amount", "is_fraud_typed AS is_fraud", REASON
     )
-    table = (lake or Lake.scratch(spark)).table(BATCH_SUMMARY)
-    return table.replace(batch_summary(outcomes)).drop("refreshed_at")

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import CheckFailed
-from tillwatch.plans.medallion.bronze import Bronze
-from tillwatch.plans.medallion.silver import CUSTOMERS, PRODUCTS, TRANSACTIONS, Silver, build_silver
+from tillwatch.plans.medallion.silver import (
+    CUSTOMERS,
+    PRODUCTS,
+    TRANSACTIONS,
+    Silver,
+    ensure_silver,
+)
 from tillwatch.sources.lake import Lake
 
 
@@ -37,10 +42,7 @@ def checked_silver(lake: Lake) -> Silver:
 
 def silver_preflight(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Check the silver tables for rows, unique keys and orphans, building them if need be."""
-    lake = lake or Lake.scratch(spark)
-    if not lake.table(TRANSACTIONS).exists():
-        build_silver(lake, Bronze.from_raw(spark, data_dir))
-    return table_health(Silver.from_lake(lake))
+    return table_health(ensure_silver(lake or Lake.scratch(spark), data_dir))
 
 
 def _measure(name: str, rows: DataFrame, key: str, is_linked: str = "true") -> DataFrame:

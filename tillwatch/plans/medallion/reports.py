@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import TOTAL_TYPE, money_sum, rounded_quotient
 from tillwatch.functions.parsing import read_integer
 from tillwatch.operators.ordering import with_row_number
-from tillwatch.plans.medallion.bronze import received_from_raw
-from tillwatch.plans.medallion.gold import daily_sales
+from tillwatch.plans.medallion.bronze import load_received
+from tillwatch.plans.medallion.gold import DAILY_SALES, daily_sales
 from tillwatch.plans.medallion.silver import Dimensions, Silver, with_rivals
+from tillwatch.sources.lake import Lake
 
 # A percentile's position is off by at most the number of rows divided by this.
 PERCENTILE_ACCURACY = 10_000
@@ -90,42 +91,54 @@ def purchase_history(silver: Silver, customer_id: int) -> DataFrame:
     return with_row_number(listed, "recency", [F.desc("event_ts"), F.desc("transaction_id")])
 
 
-def category_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_ranking(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Rank the product categories by amount sold."""
-    return rank_categories(daily_sales(Silver.from_raw(spark, data_dir)))
+    return rank_categories(_daily_sales(spark, data_dir, lake))
 
 
-def country_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_category_leaders(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Find the best-selling category of each country and the best pair overall."""
-    return rank_country_categories(daily_sales(Silver.from_raw(spark, data_dir)))
+    return rank_country_categories(_daily_sales(spark, data_dir, lake))
 
 
-def daily_sales_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_peaks(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Show whether the day with the highest sales is also the busiest one."""
-    return mark_peak_days(daily_sales(Silver.from_raw(spark, data_dir)))
+    return mark_peak_days(_daily_sales(spark, data_dir, lake))
 
 
-def channel_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_fraud_rates(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compare the payment channels by fraud rate and volume."""
-    return rank_channels_by_fraud(daily_sales(Silver.from_raw(spark, data_dir)))
+    return rank_channels_by_fraud(_daily_sales(spark, data_dir, lake))
 
 
-def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_percentiles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Summarise typical and extreme purchase amounts per payment channel."""
-    return amount_spread(Silver.from_raw(spark, data_dir).transactions)
+    return amount_spread(Silver.load(spark, data_dir, lake).transactions)
 
 
 def customer_purchase_history(
-    spark: SparkSession, data_dir: str, customer_id: int = 42
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, customer_id: int = 42
 ) -> DataFrame:
     """Look up what one customer bought, and from which devices."""
-    received = received_from_raw(spark, data_dir)
+    if lake and lake.holds(*Silver.TABLES):
+        return purchase_history(Silver.from_lake(lake), customer_id)
+    received = load_received(spark, data_dir)
     # A correction may move a purchase to another customer, so all of its versions are weighed.
     relevant = with_rivals(received.where(read_integer("customer_id") == customer_id), received)
     silver = Silver.from_received(relevant, Dimensions.from_raw(spark, data_dir))
     return purchase_history(silver, customer_id)
 
 
+def _daily_sales(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    if lake and lake.holds(DAILY_SALES):
+        return lake.table(DAILY_SALES).read()
+    return daily_sales(Silver.load(spark, data_dir, lake))
+
+
 def _amount_by(daily: DataFrame, *keys: str) -> DataFrame:
     return daily.groupBy(*keys).agg(money_sum("total_amount").alias("total_amount"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from tillwatch.operators.merge import insert_absent, upsert
 from tillwatch.operators.quality import REASON, accepted, first_failure, rejected
 from tillwatch.plans.medallion.bronze import (
     Bronze,
-    load_position,
-    received_from_raw,
+    bronze_position,
+    load_received,
     received_since,
     unify,
 )
@@ -30,6 +31,7 @@ CUSTOMERS = "silver_customers"
 PRODUCTS = "silver_products"
 TRANSACTIONS = "silver_transactions"
 QUARANTINE = "silver_quarantine"
+QUARANTINE_REPORT = "silver_quarantine_report"
 
 # What a valid transaction version has to meet, in the order in which failures are named.
 RULES = {
@@ -69,6 +71,8 @@ _PRODUCT_ATTRIBUTES = ("category", "price")
 class Dimensions:
     """The current customers and products."""
 
+    TABLES: ClassVar = (CUSTOMERS, PRODUCTS)
+
     customers: DataFrame
     products: DataFrame
 
@@ -81,9 +85,16 @@ class Dimensions:
         )
 
     @classmethod
-    def from_lake(cls, lake: Lake) -> Dimensions:
+    def from_lake(cls, lake: Lake) -> Self:
         """Scan the stored tables."""
-        return cls(*lake.require(CUSTOMERS, PRODUCTS))
+        return cls(*lake.require(*cls.TABLES))
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, lake: Lake | None) -> Self:
+        """Scan the lake's tables if it has them, and otherwise derive them from the raw ones."""
+        if lake and lake.holds(*cls.TABLES):
+            return cls.from_lake(lake)
+        return cls.from_raw(spark, data_dir)
 
     def with_customer(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
         """Add columns of each row's customer; they are null for an unknown `customer_id`."""
@@ -98,6 +109,8 @@ class Dimensions:
 class Silver(Dimensions):
     """The three trusted tables, from which all analyses start."""
 
+    TABLES: ClassVar = (CUSTOMERS, PRODUCTS, TRANSACTIONS)
+
     _rows: DataFrame
 
     @classmethod
@@ -111,12 +124,7 @@ class Silver(Dimensions):
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Silver:
         """Derive the tables from the raw ones as part of the caller's query, storing nothing."""
         known = Dimensions.from_raw(spark, data_dir)
-        return cls.from_received(received_from_raw(spark, data_dir), known)
-
-    @classmethod
-    def from_lake(cls, lake: Lake) -> Silver:
-        """Scan the stored tables."""
-        return cls(*lake.require(CUSTOMERS, PRODUCTS, TRANSACTIONS))
+        return cls.from_received(load_received(spark, data_dir), known)
 
     @property
     def transactions(self) -> DataFrame:
@@ -267,6 +275,11 @@ def quarantine(lake: Lake, classified: DataFrame, notes: dict | None = None) ->
     return insert_absent(lake.table(QUARANTINE), rejects, _REJECT_KEY, notes)
 
 
+def count_rejects(rejects: DataFrame) -> DataFrame:
+    """The number of `rejects` per batch and cause."""
+    return rejects.groupBy("source_batch_id", REASON).agg(F.count("*").alias("rejects"))
+
+
 def merge_transactions(
     lake: Lake,
     received: DataFrame,
@@ -316,6 +329,13 @@ def build_silver(lake: Lake, bronze: Bronze) -> Silver:
     return Silver(known.customers, known.products, transactions)
 
 
+def ensure_silver(lake: Lake, data_dir: str) -> Silver:
+    """The lake's stored silver tables, which are first built from the raw ones if it lacks them."""
+    if not lake.holds(*Silver.TABLES):
+        build_silver(lake, Bronze.from_raw(lake.spark, data_dir))
+    return Silver.from_lake(lake)
+
+
 def refresh_silver(lake: Lake) -> Silver:
     """Bring all silver tables up to date with the lake's bronze tables, incrementally.
 
@@ -323,7 +343,7 @@ def refresh_silver(lake: Lake) -> Silver:
     and those that wait in quarantine for their customer or product. Each table notes how far it
     has got, and the one that is further behind decides, so a refresh that stopped is made up for.
     """
-    bronze, notes = Bronze.from_lake(lake), {"bronze_position": load_position(lake)}
+    bronze, notes = Bronze.from_lake(lake), {"bronze_position": bronze_position(lake)}
     known, received = store_dimensions(lake, bronze), bronze.received()
     reached = [lake.table(name).last_note("bronze_position") for name in (TRANSACTIONS, QUARANTINE)]
     if all(reached):
@@ -347,7 +367,7 @@ def silver_products(spark: SparkSession, data_dir: str, lake: Lake | None = None
 
 def transaction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every different transaction version received and name the first rule it breaks."""
-    versions = received_from_raw(spark, data_dir).distinct()
+    versions = load_received(spark, data_dir).distinct()
     return classify(versions, Dimensions.from_raw(spark, data_dir)).select(
         *BATCH_COLUMNS, *(f"{name}_typed" for name in _READERS), REASON
     )
@@ -365,16 +385,23 @@ def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = No
     The number of rejects per batch and cause goes to `silver_quarantine_report`.
     """
     lake = lake or Lake.scratch(spark)
-    received = received_from_raw(spark, data_dir)
+    received = load_received(spark, data_dir)
     current = current_versions(received, Dimensions.from_raw(spark, data_dir))
     with temporary_copy(rejected(current).select(*BATCH_COLUMNS, REASON), "rejects") as rejects:
         quarantine(lake, rejects)
         stored = quarantine(lake, rejects)
-    report = stored.groupBy("source_batch_id", REASON).agg(F.count("*").alias("rejects"))
-    lake.table("silver_quarantine_report").replace(report)
+    lake.table(QUARANTINE_REPORT).replace(count_rejects(stored))
     return stored.drop("rejected_at")
 
 
+def quarantine_by_reason(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Count the quarantined transactions per batch and cause, to tell each sender what to fix."""
+    if lake and lake.holds(QUARANTINE):
+        return count_rejects(lake.table(QUARANTINE).read())
+    known = Dimensions.from_raw(spark, data_dir)
+    return count_rejects(rejected(current_versions(load_received(spark, data_dir), known)))
+
+
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
@@ -392,13 +419,13 @@ def silver_incremental_merge(
 
 def transaction_version_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every corrected transaction from its received versions to the one that counts."""
-    received = received_from_raw(spark, data_dir)
+    received = load_received(spark, data_dir)
     return trace_versions(received, Dimensions.from_raw(spark, data_dir))
 
 
 def batch_quality_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each delivery by what it held, so that later corrections never change its figures."""
-    received = received_from_raw(spark, data_dir)
+    received = load_received(spark, data_dir)
     return delivery_quality(received, Dimensions.from_raw(spark, data_dir))
 
 

@@ -52,7 +52,7 @@ STREAM_BLOCK = (
     (4, "e008", 27, "75", "card", 0, 0, None),
     (5, "clock", 45, "0", "control", 0, 0, "clock_signal"),
 )
-_STREAM_FIELDS = ("arrival", "name", "minute", "amount", "channel", "buyer", "flag", "planted_fault")
+_STREAM_FIELDS = "arrival name minute amount channel buyer flag planted_fault".split()
 
 # The lines of a block of orders: eight of version 1, four of version 2, and four malformed ones.
 ORDER_BLOCK = (
@@ -70,10 +70,15 @@ ORDER_BLOCK = (
 # The job delivers one block of each kind for this many transactions of the first load.
 TRANSACTIONS_PER_BLOCK = 1000
 
+LARGEST_ID = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class IdPool:
-    """The existing values of an id column, numbered so that generated rows can pick among them."""
+    """The existing values of an id column, numbered so that generated rows can pick among them.
+
+    `first_unused` starts the longest run of free ids, which usually follows the greatest one.
+    """
 
     column: str
     slots: DataFrame
@@ -85,8 +90,11 @@ class IdPool:
         """Collect the pool of a bigint column, in Spark."""
         ids = rows.select(column).dropna().distinct()
         slots = materialize(with_row_number(ids, "slot", [F.col(column)]), "id-pool")
-        size, greatest = slots.agg(F.count("*"), F.max(column)).first()
-        return cls(column, slots, size, (greatest or 0) + 1)
+        following = slots.selectExpr("slot - 1 AS slot", f"{column} AS next_id")
+        room = F.expr(f"struct(double(nvl(next_id, {LARGEST_ID})) - {column}, slot)")
+        gaps = slots.join(following, "slot", "left")
+        size, last_used = gaps.agg(F.count("*"), F.max_by(column, room)).first()
+        return cls(column, slots, size, (last_used or 0) + 1)
 
     def pick(self, rows: DataFrame, choice: str) -> DataFrame:
         """Add an id to each row. Rows with the same value of `choice` get the same one."""
@@ -131,7 +139,7 @@ def transaction_batches(
 
 def stream_arrivals(customers: IdPool, products: IdPool, blocks: int) -> DataFrame:
     """Five arrivals of payment lines, with a retry, two bad events, two late ones and a clock."""
-    script = {name: _at_position(values) for name, values in zip(_STREAM_FIELDS, zip(*STREAM_BLOCK))}
+    script = dict(zip(_STREAM_FIELDS, map(_at_position, zip(*STREAM_BLOCK))))
     rows = _block_rows(customers, blocks, [None] * len(STREAM_BLOCK)).withColumns(script)
     batch = "format_string('stream_%03d', arrival)"
     return products.pick(customers.pick(rows, "2 * block + buyer"), "block").selectExpr(
@@ -168,8 +176,8 @@ def order_lines(customers: IdPool, products: IdPool, blocks: int) -> DataFrame:
         'ord-' || id AS order_id, if(is_v2, 2, 1) AS schema_version,
         format_string('2026-03-%02dT12:00:00Z', 1 + id % 7) AS created_at, status,
         string(customer_id) AS customer_id,
-        struct('Customer ' || customer_id AS name, country, if(is_v2, 'gold', NULL) AS loyalty_level)
-            AS customer_snapshot,
+        struct('Customer ' || customer_id AS name, country,
+               if(is_v2, 'gold', NULL) AS loyalty_level) AS customer_snapshot,
         struct(country, 'Testville' AS city) AS shipping,
         array_repeat(
             struct(string(product_id) AS product_id, 'Product ' || product_id AS name, category,

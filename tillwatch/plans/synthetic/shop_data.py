@@ -49,7 +49,8 @@ def serial_numbers(spark: SparkSession, count: int, first: int = 0) -> DataFrame
 
 def drawn_amount(lowest: int, span: int, key: str, seed: str) -> Column:
     """An amount in whole cents from `lowest` up to but excluding `lowest + span`."""
-    return (lowest + draw_below(span * 100, key, seed).cast("decimal(12,0)") / 100).cast(AMOUNT_TYPE)
+    cents = draw_below(span * 100, key, seed).cast("decimal(12,0)")
+    return (lowest + cents / 100).cast(AMOUNT_TYPE)
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,8 @@ class ShopGenerator:
 
     def events(self) -> DataFrame:
         """The clickstream of the same days as the transactions."""
-        return self._events(serial_numbers(self.spark, self.event_count), EVENT_TYPES, FIRST_DAY, DAYS)
+        ids = serial_numbers(self.spark, self.event_count)
+        return self._events(ids, EVENT_TYPES, FIRST_DAY, DAYS)
 
     def next_release_events(self) -> DataFrame:
         """The following day's clickstream: a new column, a new event type and one repeated row."""
@@ -135,15 +137,18 @@ class ShopGenerator:
         ]
         concurrently(self.spark, [partial(source.land, lake, rows) for source, rows in deliveries])
 
-    def _events(self, ids: DataFrame, types: Sequence[str], start: datetime, days: int) -> DataFrame:
+    def _events(
+        self, ids: DataFrame, types: Sequence[str], start: datetime, days: int
+    ) -> DataFrame:
         session = F.concat(F.lit("session_"), self._below(2 * self.customer_count, "session"))
+        context = F.struct(self._one_of(PLATFORMS, "platform"), session.alias("session_id"))
         return ids.select(
             F.col("id").alias("event_id"),
             self._below(self.customer_count, "visitor").alias("customer_id"),
             self._below(self.product_count, "page").alias("product_id"),
             self._one_of(types, "event_type"),
             self._moment(start, days).alias("event_ts"),
-            F.struct(self._one_of(PLATFORMS, "platform"), session.alias("session_id")).alias("context"),
+            context.alias("context"),
         )
 
     def _below(self, limit: int, name: str) -> Column:

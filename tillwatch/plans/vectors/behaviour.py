@@ -22,7 +22,7 @@ DIMENSIONS = {
         f"spend_{category}": f"double(sum(if(category = '{category}', amount, 0BD))) / sum(amount)"
         for category in CATEGORIES
     },
-    **{f"pays_{channel}": f"avg(int(payment_channel = '{channel}'))" for channel in PAYMENT_CHANNELS},
+    **{f"pays_{name}": f"avg(int(payment_channel = '{name}'))" for name in PAYMENT_CHANNELS},
     "mean_ticket": f"double(sum(amount)) / count(*) / {TICKET_UNIT}",
     "high_ticket_share": f"avg(int(amount > {HIGH_TICKET}))",
 }
@@ -42,7 +42,7 @@ def behaviour_vectors(silver: Silver) -> DataFrame:
 
 def customer_vectors(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store each customer's buying behaviour as a vector, ready for similarity search."""
-    vectors = behaviour_vectors(Silver.from_raw(spark, data_dir))
+    vectors = behaviour_vectors(Silver.load(spark, data_dir, lake))
     return (lake or Lake.scratch(spark)).table(VECTORS).replace(vectors)
 
 

@@ -63,6 +63,7 @@ def recall_curve(index: VectorIndex, queries: int = CURVE_QUERIES, seed: int = 4
 
     by_similarity = Window.partitionBy("id").orderBy(F.desc("similarity"))
     kth = F.nth_value("similarity", NEIGHBOURS).over(by_similarity)
+    filled, places = (F.sum(F.least(name, F.lit(NEIGHBOURS))) for name in ("found", "wanted"))
     recall = (
         index.matches(probes, NEIGHBOURS)
         .withColumn("bar", kth - TIE_TOLERANCE)
@@ -71,7 +72,7 @@ def recall_curve(index: VectorIndex, queries: int = CURVE_QUERIES, seed: int = 4
         .groupBy("id", "nprobe")
         .agg(F.expr("count_if(probe_rank < nprobe) AS found"), F.count("*").alias("wanted"))
         .groupBy("nprobe")
-        .agg(F.expr(f"sum(least(found, {NEIGHBOURS})) / sum(least(wanted, {NEIGHBOURS})) AS recall"))
+        .agg((filled / places).alias("recall"))
     )
     scanned = (
         probes.join(index.members.groupBy("list_id").count(), "list_id")
@@ -84,18 +85,20 @@ def recall_curve(index: VectorIndex, queries: int = CURVE_QUERIES, seed: int = 4
     )
 
 
-def similar_customers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_customers_exact(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """For every flagged customer, find exactly the ten customers who behave most alike."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     vectors = customer_vectors(spark, data_dir, lake)
     index = VectorIndex.train(lake, INDEX, directions(vectors))
     neighbours = index.search_exact(directions(vectors.where("flagged")), NEIGHBOURS)
     return with_neighbour_flags(neighbours, vectors)
 
 
-def knn_vote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_vote_quality(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Test whether a vote of each customer's ten exact nearest neighbours predicts its flag."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     vectors = customer_vectors(spark, data_dir, lake)
     index = VectorIndex.train(lake, INDEX, directions(vectors))
     return vote_quality(vectors, index.search_exact(index.members, NEIGHBOURS))
@@ -113,21 +116,21 @@ def ivf_index(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> D
     )
 
 
-def ivf_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def ivf_search(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find ten similar customers for everyone, comparing only within the four nearest lists."""
-    index = _customer_index(spark, data_dir)
+    index = _customer_index(spark, data_dir, lake)
     found = index.search(index.members, NEIGHBOURS, SEARCH_PROBES)
     return found.withColumnRenamed("id", "customer_id")
 
 
-def ivf_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ivf_recall_curve(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Measure recall against the share of vectors scanned, to choose how many lists to probe."""
-    return recall_curve(_customer_index(spark, data_dir))
+    return recall_curve(_customer_index(spark, data_dir, lake))
 
 
 def ivf_insert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Add recent customers to an index trained without them, and find each one's nearest match."""
-    lake, known = lake or Lake.scratch(spark), Dimensions.from_raw(spark, data_dir)
+    lake, known = lake or Lake.scratch(spark), Dimensions.load(spark, data_dir, lake)
     is_new = (F.col("created_date") >= NEWCOMERS_SINCE).eqNullSafe(True).alias("is_new")
     vectors = known.with_customer(customer_vectors(spark, data_dir, lake), is_new)
     trained = VectorIndex.train(lake, INDEX, directions(vectors.where("NOT is_new")))
@@ -138,6 +141,6 @@ def ivf_insert(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     )
 
 
-def _customer_index(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> VectorIndex:
-    vectors = behaviour_vectors(Silver.from_raw(spark, data_dir))
+def _customer_index(spark: SparkSession, data_dir: str, lake: Lake | None) -> VectorIndex:
+    vectors = behaviour_vectors(Silver.load(spark, data_dir, lake))
     return VectorIndex.train(lake or Lake.scratch(spark), INDEX, directions(vectors))

@@ -14,6 +14,8 @@ T = TypeVar("T")
 SQL_DEFAULTS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A repeated key is legal JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Chain a busy customer's events into sessions before they are shuffled to one task.
@@ -34,6 +36,8 @@ LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -43,7 +47,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("tillwatch")
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", LOCAL_JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -23,6 +23,11 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -155,7 +155,7 @@ class Table:
             committed_at=datetime.now(timezone.utc).isoformat(),
             file_format=file_format,
             schema=rows.schema.jsonValue(),
-            parts=[*kept, folder.path.rpartition("/")[2]],
+            parts=[*kept, folder.name],
             notes=notes or {},
         )
         self._note(number).write_text(json.dumps(asdict(version)))
@@ -205,6 +205,10 @@ class Lake:
         """The folder in which one stream saves how far it has read."""
         return self.root / "progress" / name
 
+    def holds(self, *names: str) -> bool:
+        """Tell whether all of the named tables exist."""
+        return all(self.table(name).exists() for name in names)
+
     def require(self, *names: str) -> list[DataFrame]:
         """Scan the named tables, or fail with the names of all that are missing."""
         tables = [self.table(name) for name in names]

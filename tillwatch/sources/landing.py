@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -20,9 +21,9 @@ from tillwatch.sources.lake import Lake, Table
 def land(lake: Lake, rows: DataFrame, target: Location, file_format: str) -> None:
     """Deliver rows as a new folder that appears complete. A landed folder is left as it is."""
     if not target.exists():
-        staged = _staging(lake)
-        file_writer(rows, file_format).save(staged.path)
-        staged.publish_as(target)
+        with _staging(lake) as staged:
+            file_writer(rows, file_format).save(staged.path)
+            staged.publish_as(target)
 
 
 def land_each(
@@ -33,17 +34,18 @@ def land_each(
     The rows are scanned and written once, however many deliveries there are. Each delivery then
     appears in `target` as a complete subfolder; one that is there already is left as it is.
     """
-    staged, seen = _staging(lake), Observation()
+    seen = Observation()
     labelled = rows.observe(seen, F.collect_set(by).alias("deliveries")).withColumn(
         "_delivery", F.md5(F.col(by).cast("string"))
     )
-    file_writer(labelled, file_format).partitionBy("_delivery").save(staged.path)
     target.make_folder()
-    for delivery in sorted(seen.get["deliveries"]):
-        folder = delivery_folder(target, delivery)
-        if not folder.exists():
-            (staged / f"_delivery={_digest(delivery)}").publish_as(folder)
-        yield delivery
+    with _staging(lake) as staged:
+        file_writer(labelled, file_format).partitionBy("_delivery").save(staged.path)
+        for delivery in sorted(seen.get["deliveries"]):
+            folder = delivery_folder(target, delivery)
+            if not folder.exists():
+                (staged / f"_delivery={_digest(delivery)}").publish_as(folder)
+            yield delivery
 
 
 def delivery_folder(target: Location, delivery: int | str) -> Location:
@@ -121,8 +123,8 @@ def _literal_path(file_uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file_uri))
 
 
-def _staging(lake: Lake) -> Location:
-    return (lake.root / "staging").unique_child()
+def _staging(lake: Lake) -> AbstractContextManager[Location]:
+    return (lake.root / "staging").temporary_child("delivery-")
 
 
 def _digest(delivery: int | str) -> str:

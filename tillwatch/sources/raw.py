@@ -30,7 +30,9 @@ SCHEMAS = {
         "customer_id string, country string, segment string, created_date string, email string, "
         "ingested_at timestamp"
     ),
-    "raw_products": "product_id string, category string, price decimal(12,2), ingested_at timestamp",
+    "raw_products": (
+        "product_id string, category string, price decimal(12,2), ingested_at timestamp"
+    ),
     "chargebacks": "transaction_id string, confirmed_at timestamp",
     "web_events": None,
     "web_events_v2": None,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.session import is_local
 from tillwatch.sources.folders import Location
+from tillwatch.sources.formats import file_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "tillwatch.scratch.runFolder"
 
 
 def scratch_space(spark: SparkSession) -> Location:
@@ -24,7 +26,23 @@ def scratch_space(spark: SparkSession) -> Location:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _single_machine_root()
-    return Location(spark, root) / f"tillwatch-{context.applicationId}"
+    own = Location(spark, root) / f"tillwatch-{context.applicationId}"
+    return own / spark.conf.get(_RUN_FOLDER_SETTING, "")
+
+
+@contextlib.contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the jobs of the `with` block a scratch folder of their own, and remove it afterwards.
+
+    Their results may read from it, so they have to be used up inside the block.
+    """
+    outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
+    with scratch_space(spark).temporary_child("run-") as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, f"{outer}{folder.name}/")
+        try:
+            yield
+        finally:
+            spark.conf.set(_RUN_FOLDER_SETTING, outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -51,7 +69,7 @@ def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _stored(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    file_writer(rows, "parquet").save(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

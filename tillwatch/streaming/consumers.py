@@ -37,7 +37,8 @@ def lag_by_arrival(log: DataFrame, fraud: DataFrame, reports: DataFrame) -> Data
             for copy in (fraud, reports)
         ),
     ]
-    counts = (F.count_if(F.col("place") == name).alias(name) for name in ("log", "fraud", "reports"))
+    places = ("log", "fraud", "reports")
+    counts = (F.count_if(F.col("place") == name).alias(name) for name in places)
     so_far = Window.orderBy("arrival")
     return (
         stack(tagged)

@@ -13,7 +13,7 @@ from tillwatch.operators.merge import insert_absent
 from tillwatch.session import concurrently
 from tillwatch.sources.folders import Location
 from tillwatch.sources.lake import Lake, Table
-from tillwatch.streaming.payments import payments_from_raw, valid_purchases
+from tillwatch.streaming.payments import load_payments, valid_purchases
 from tillwatch.streaming.tables import RunReport, StreamTable, Topic, for_each_batch
 from tillwatch.streaming.windows import ALLOWED_LATENESS
 
@@ -133,7 +133,7 @@ def stream_delivery_guarantees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recorded_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    purchases = valid_purchases(payments_from_raw(spark, data_dir))
+    purchases = valid_purchases(load_payments(spark, data_dir))
     return purchases.select(*_STREAM_ORDER, *PURCHASE_COLUMNS)
 
 

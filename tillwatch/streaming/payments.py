@@ -1,5 +1,7 @@
 """Take raw payment lines through a bronze table to a validated, enriched silver table."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from tillwatch.plans.medallion.silver import Dimensions, Silver, store_dimension
 from tillwatch.shop import PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import SCHEMAS, read_raw
-from tillwatch.streaming.tables import StreamTable, Topic
+from tillwatch.streaming.tables import StreamTable, Topic, text_stream
+
+PAYMENT_FILES = "payment_files"
 
 # The fields of a line; any other is ignored. An amount may come as text or as a number.
 LINE_SCHEMA = (
@@ -71,7 +75,7 @@ def classify_payments(lines: DataFrame, known: Dimensions) -> DataFrame:
     return judged.drop("is_object", "customer_known", "product_known")
 
 
-def payments_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All recorded payment lines, classified as the stream would classify them."""
     lines = read_raw(spark, data_dir, "payment_lines")
     return classify_payments(lines, Dimensions.from_raw(spark, data_dir))
@@ -89,7 +93,8 @@ def quality_by_batch(classified: DataFrame) -> DataFrame:
     return (
         classified.groupBy("source_batch_id", REASON)
         .agg(F.count("*").alias("events"))
-        .withColumns({"batch_valid": valid, "batch_quarantined": F.sum("events").over(batch) - valid})
+        .withColumn("batch_valid", valid)
+        .withColumn("batch_quarantined", F.sum("events").over(batch) - valid)
     )
 
 
@@ -111,58 +116,72 @@ def bronze_payments(lake: Lake, run_number: int) -> StreamTable:
     return StreamTable(lake, "bronze_payments", payment_topic(lake).stream().withColumns(stamps))
 
 
-def silver_payments(lake: Lake, bronze: StreamTable) -> StreamTable:
-    """The bronze lines, each classified against the customers and products of its own run."""
-    classified = classify_payments(bronze.stream(), Dimensions.from_lake(lake))
-    return StreamTable(lake, "silver_payments", classified)
-
-
 def ingest_pending(lake: Lake, run_number: int) -> StreamTable:
     """Move all newly delivered lines through bronze into silver, and return the silver table."""
-    bronze = bronze_payments(lake, run_number)
-    bronze.catch_up()
-    silver = silver_payments(lake, bronze)
-    silver.catch_up()
-    return silver
+    return _refine(lake, bronze_payments(lake, run_number), "silver_payments")
+
+
+def ingest_payment_files(lake: Lake) -> StreamTable:
+    """Like `ingest_pending`, for gateways that drop JSON Lines files instead of feeding the log.
+
+    They put files named `<source_batch_id>.jsonl` anywhere below `landing/payment_files`.
+    """
+    lines = text_stream(lake.landing(PAYMENT_FILES).make_folder()).selectExpr(
+        "source_file", "value AS raw_json", "current_timestamp() AS ingested_at"
+    )
+    return _refine(lake, StreamTable(lake, "bronze_payment_files", lines), "silver_payment_files")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stream payment lines into bronze exactly once, stopping and restarting after each arrival."""
     lake = lake or Lake.scratch(spark)
-    run = 1
-    for _ in payment_topic(lake).publish_each(read_raw(spark, data_dir, "payment_lines"), "arrival"):
-        bronze_payments(lake, run).catch_up()
-        run += 1
-    bronze = bronze_payments(lake, run)
-    bronze.catch_up()
+    for run in _runs_over_arrivals(lake, read_raw(spark, data_dir, "payment_lines")):
+        bronze = bronze_payments(lake, run)
+        bronze.catch_up()
     return bronze.read()
 
 
 def stream_classified(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stream each arrival through bronze to silver: parse, validate, enrich and mark rejects."""
     lake = lake or Lake.scratch(spark)
-    store_dimensions(lake, Bronze.from_raw(spark, data_dir))
-    run = 1
-    for _ in payment_topic(lake).publish_each(read_raw(spark, data_dir, "payment_lines"), "arrival"):
-        ingest_pending(lake, run)
-        run += 1
-    stored = ingest_pending(lake, run).read()
-    return stored.drop("source_file", "raw_json", "run_number", "ingested_at")
+    if not lake.holds(*Dimensions.TABLES):
+        store_dimensions(lake, Bronze.from_raw(spark, data_dir))
+    for run in _runs_over_arrivals(lake, read_raw(spark, data_dir, "payment_lines")):
+        silver = ingest_pending(lake, run)
+    return silver.read().drop("source_file", "raw_json", "run_number", "ingested_at")
 
 
 def stream_quality_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count valid and quarantined payment events per delivery and cause."""
-    return quality_by_batch(payments_from_raw(spark, data_dir))
+    return quality_by_batch(load_payments(spark, data_dir))
 
 
 def stream_profile_lookup(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Fetch the paying customer's stored profile by key for every purchase in the stream."""
-    lake, silver = lake or Lake.scratch(spark), Silver.from_raw(spark, data_dir)
+    lake, silver = lake or Lake.scratch(spark), Silver.load(spark, data_dir, lake)
     profiles, topic = store_profiles(lake, silver), payment_topic(lake)
     topic.publish_all(read_raw(spark, data_dir, "payment_lines"), "arrival")
     purchases = valid_purchases(classify_payments(topic.stream(), silver))
     table = StreamTable(lake, "purchases_with_profile", with_payer_profile(purchases, profiles))
     table.catch_up()
     return table.read()
+
+
+def _refine(lake: Lake, bronze: StreamTable, silver_name: str) -> StreamTable:
+    """Catch up on both layers. Lines are classified against today's customers and products."""
+    bronze.catch_up()
+    classified = classify_payments(bronze.stream(), Dimensions.from_lake(lake))
+    silver = StreamTable(lake, silver_name, classified)
+    silver.catch_up()
+    return silver
+
+
+def _runs_over_arrivals(lake: Lake, lines: DataFrame) -> Iterator[int]:
+    """Run numbers from 1: one after each arrival is published, and a last one with nothing new."""
+    run = 1
+    for _ in payment_topic(lake).publish_each(lines, "arrival"):
+        yield run
+        run += 1
+    yield run

@@ -6,6 +6,7 @@ another application, go on from there.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -90,6 +91,12 @@ class StreamTable:
         return _file_stream(self.spark, self.query.schema).parquet(self._data)
 
 
+def text_stream(folder: Location) -> DataFrame:
+    """The lines of the text files that appear below a folder: `value` and its `source_file`."""
+    reader = _file_stream(folder.spark, "value string").option("recursiveFileLookup", True)
+    return reader.text(folder.path).selectExpr("value", "_metadata.file_path AS source_file")
+
+
 def for_each_batch(
     query: DataFrame,
     write: Callable[[DataFrame, int], object],
@@ -134,13 +141,17 @@ def _run_pending(writer: DataStreamWriter, progress: Location) -> RunReport:
         running.awaitTermination()
     finally:
         running.stop()
-    batches = running.recentProgress
-    watermark = batches[-1].eventTime.get("watermark") if batches else None
+    return _report([json.loads(batch.json) for batch in running.recentProgress])
+
+
+def _report(batches: list[dict]) -> RunReport:
+    if not batches:
+        return RunReport(input_rows=0, dropped_by_watermark=0, watermark=None, end_position=None)
+    states = [state for batch in batches for state in batch["stateOperators"]]
+    watermark = batches[-1].get("eventTime", {}).get("watermark")
     return RunReport(
-        input_rows=sum(batch.numInputRows for batch in batches),
-        dropped_by_watermark=sum(
-            state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators
-        ),
+        input_rows=sum(batch["numInputRows"] for batch in batches),
+        dropped_by_watermark=sum(state["numRowsDroppedByWatermark"] for state in states),
         watermark=datetime.fromisoformat(watermark) if watermark else None,
-        end_position=batches[-1].sources[0].endOffset if batches else None,
+        end_position=json.dumps(batches[-1]["sources"][0]["endOffset"]),
     )

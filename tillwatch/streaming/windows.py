@@ -16,7 +16,7 @@ from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.quality import accepted
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
-from tillwatch.streaming.payments import payments_from_raw
+from tillwatch.streaming.payments import load_payments
 from tillwatch.streaming.tables import (
     StreamTable,
     Topic,
@@ -46,7 +46,7 @@ def hopping_totals(events: DataFrame) -> DataFrame:
 def session_totals(events: DataFrame) -> DataFrame:
     """Purchases per burst of a customer's events that has no longer pause than the gap."""
     sessions = _totals(events, F.session_window("event_ts", SESSION_GAP), "session", "customer_id")
-    return sessions.select("customer_id", "session_start", "session_end", "purchases", "total_amount")
+    return sessions.selectExpr("customer_id", "* EXCEPT (customer_id)")
 
 
 def distinct_events(classified: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def _totals(events: DataFrame, span: Column, name: str, *keys: str) -> DataFrame
 def _recorded_events(
     spark: SparkSession, data_dir: str, lake: Lake | None, name: str
 ) -> tuple[Topic, DataFrame]:
-    events = distinct_events(payments_from_raw(spark, data_dir))
+    events = distinct_events(load_payments(spark, data_dir))
     return Topic(lake or Lake.scratch(spark), f"{name}_events", events.schema), events
 
 
