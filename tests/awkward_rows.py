@@ -148,7 +148,13 @@ AWKWARD_ROWS = {
     "raw_products": _PRODUCTS,
     "raw_transactions": _FIRST_LOAD,
     "transaction_batches": _BATCHES,
-    "chargebacks": [(" 0200 ", None), ("200", LATER), ("202.0", LATER), ("310", None), (None, None)],
+    "chargebacks": [
+        (" 0200 ", None),
+        ("200", LATER),
+        ("202.0", LATER),
+        ("310", None),
+        (None, None),
+    ],
     "web_events": [
         (-1, 1, 1, "view", utc("2026-03-01 00:00:00.000001"), _WEB),
         (-1, 2, 1, "view", None, None),

@@ -2,6 +2,7 @@ import pytest
 
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import sample_dir, write_raw
+from tillwatch.plans.medallion.silver import ensure_silver
 from tillwatch.session import local_session
 from tillwatch.sources.lake import Lake
 
@@ -39,3 +40,11 @@ def settings(spark):
 def shop(spark, tmp_path_factory):
     """The folder of the smallest sample tables, with awkward rows added to each."""
     return write_raw(tmp_path_factory.mktemp("shop"), sample_dir("sf0.001"), **AWKWARD_ROWS)
+
+
+@pytest.fixture(scope="session")
+def shop_lake(spark, shop, tmp_path_factory):
+    """A lake that holds the silver tables of `shop`. Tests may add tables but not change those."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("shop-lake")))
+    ensure_silver(lake, shop)
+    return lake

@@ -101,8 +101,13 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
 
 
 def stated(name: str, data_dir: str) -> list[dict]:
-    """The rows that the named SQL statement gives."""
-    return run_sql(statement(name), data_dir).to_pylist()
+    """The rows that the named SQL statement gives, with times in UTC."""
+    rows = run_sql(statement(name), data_dir)
+    fields = [
+        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+        for field in rows.schema
+    ]
+    return rows.cast(pa.schema(fields)).to_pylist()
 
 
 def records(frame: DataFrame) -> list[dict]:
