@@ -19,7 +19,7 @@ from tillwatch.sources.lake import Lake, MissingInput
 from tillwatch.sources.literals import literal_table
 
 TEXTS = ("payment_channel", "segment", "country", "category")
-SMALL_FOREST = ModelSpec(FOREST, "basicas", params={"n_estimators": 5, "max_depth": 3})
+SMALL_FOREST = ModelSpec(FOREST, "basicas", params={"n_estimators": 26})
 
 
 class DenseLogistic:

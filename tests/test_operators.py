@@ -15,7 +15,11 @@ from tillwatch.operators.ordering import with_row_number, with_running_totals
 from tillwatch.operators.ring import Ring, with_ring_nodes
 from tillwatch.sources.literals import literal_table
 
-SEPARATE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes a few hundred rows span several partitions and several Arrow batches in each.
+SMALL_PIECES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
 
 
 def test_one_row_per_key_with_null_lowest_and_ties_broken_by_the_other_columns(spark):
@@ -26,7 +30,7 @@ def test_one_row_per_key_with_null_lowest_and_ties_broken_by_the_other_columns(s
 
 
 def test_running_totals_and_row_numbers_continue_across_partitions(spark, settings):
-    settings(SEPARATE_PARTITIONS)
+    settings(SMALL_PIECES)
     draw = random.Random(1)
     names = ["large"] * 6 + ["small", "tiny", None]
     rows = [(draw.choice(names), place, draw.randint(-5, 5)) for place in range(900)]
@@ -76,7 +80,7 @@ def _scattered() -> list[tuple[int, int]]:
 
 @pytest.mark.parametrize("shape", [_chain, _star, _scattered, list])
 def test_components_match_a_flood_fill(spark, settings, monkeypatch, shape):
-    settings(SEPARATE_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    settings(SMALL_PIECES)
     monkeypatch.setattr(components, "EDGES_PER_BLOCK", 100)
     ids, pairs = [str(node) for node in range(1510)], [(str(a), str(b)) for a, b in shape()]
 

@@ -14,6 +14,7 @@ from tillwatch.operators.merge import update_where
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.silver import CUSTOMERS, store_dimensions
 from tillwatch.plans.synthetic.fault_drills import IdPool, stream_arrivals
+from tillwatch.session import CLUSTER_DEFAULTS
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw
 from tillwatch.streaming import consumers, delivery, payments, windows
@@ -48,7 +49,9 @@ def test_a_late_event_counts_until_the_watermark_has_passed_its_window(spark, af
         assert tuples(windows.stream_tumbling_windows(spark, afternoon, lake)) == expected
 
 
-def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, afternoon):
+@pytest.mark.parametrize("changes", [{}, CLUSTER_DEFAULTS], ids=["local", "cluster"])
+def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, afternoon, settings, changes):
+    settings(changes)
     assert tuples(windows.stream_sessions(spark, afternoon)) == [
         (1, at("12:00"), at("12:13"), 4, 350),
         (1, at("12:25"), at("12:32"), 3, 425),

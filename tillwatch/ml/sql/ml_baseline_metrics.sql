@@ -1,6 +1,8 @@
 -- uses: ml_features
 -- Average precision is the mean precision at the positives; ROC-AUC follows from their mean rank.
-WITH scorers (scorer, threshold) AS (VALUES ('never', 0.5::DOUBLE), ('rule', 0.5), ('amount', 1750)),
+WITH scorers (scorer, threshold) AS (
+    VALUES ('never', 0.5::DOUBLE), ('rule', 0.5), ('amount', 1750)
+),
 scored AS (
     SELECT scorer, chargeback = 1 AS positive,
            CASE scorer WHEN 'never' THEN 0 WHEN 'rule' THEN rule_alert ELSE amount END AS score,

@@ -1,11 +1,13 @@
 """Running totals and row numbers over groups that may be too large for one task.
 
-A window sorts each group in a single task. Here the rows are cut into ranges of the sort order,
-each range is summed on its own, and only the ranges' subtotals meet to become offsets.
+A window sorts each group in a single task. Here one shuffle cuts the rows into ranges of the sort
+order, each task sums its own range, and only the ranges' subtotals meet to become offsets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,44 +17,68 @@ from tillwatch.sources.scratch import materialize
 def with_running_totals(
     rows: DataFrame, values: Sequence[str], order: Sequence[Column], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `running_<value>` and `total_<value>` for each of the value columns.
+    """Add `running_<value>` and `total_<value>` for bigint columns without nulls.
 
     The first sums the group up to and including the row, the second sums the whole group. The
     order should leave no ties within a group.
     """
-    # Range bounds come from a sample, so the ranges are stored to make both readers agree.
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn(
-            "_range", F.struct(*groups, F.spark_partition_id().alias("_number"))
-        ),
-        "ranges",
-    )
-    group = Window.partitionBy(*(f"_range.{name}" for name in groups))
-    earlier = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(*(F.sum(name).alias(name) for name in values))
-        .select(
-            "_range",
-            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in values),
-            *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
-        )
-    )
-    # Naming the groups again lets a later filter on them pass below the window.
-    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = [
-        (F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}")
-        for name in values
-    ]
-    return ranged.join(offsets, "_range").select(
-        *rows.columns, *running, *(f"total_{name}" for name in values)
-    )
+
+    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(values, 0)
+        for batch in batches:
+            for name in values:
+                sums = pc.cumulative_sum_checked(batch[name], carried[name])
+                carried[name], batch = sums[-1], batch.append_column(f"_sum_{name}", sums)
+            yield batch
+
+    ranges = _sorted_ranges(rows, order, groups)
+    columns = ", ".join([ranges.schema.toDDL(), *(f"_sum_{name} bigint" for name in values)])
+    return _continued(ranges.mapInArrow(accumulate, columns), rows.columns, values, groups)
 
 
 def with_row_number(
     rows: DataFrame, name: str, order: Sequence[Column], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 1 in the given order, as a bigint column."""
-    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), ["_row"], order, groups)
+    ones = _sorted_ranges(rows, order, groups).selectExpr("*", "1 AS _row", "_place AS _sum__row")
+    counted = _continued(ones, rows.columns, ["_row"], groups)
     return counted.select(*rows.columns, F.col("running__row").alias(name))
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column], groups: Sequence[str]) -> DataFrame:
+    """Add `_piece`, the row's group and range, and a `_place` that rises by 1 within the range."""
+    ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    return ranges.withColumns(
+        {
+            "_piece": F.struct(*groups, F.spark_partition_id().alias("_range")),
+            "_place": F.monotonically_increasing_id(),
+        }
+    )
+
+
+def _continued(
+    ranges: DataFrame, columns: Sequence[str], values: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
+    """Turn each `_sum_<value>`, which runs through a range, into sums that run through a group."""
+    # Range bounds come from a sample, so the ranges are stored to make all readers agree.
+    stored = materialize(ranges, "ranges")
+    pieces = stored.groupBy("_piece").agg(
+        *(F.sum(name).alias(name) for name in values),
+        *(F.expr(f"min_by(_sum_{name} - {name}, _place) AS _start_{name}") for name in values),
+    )
+    group = Window.partitionBy(*(f"_piece.{name}" for name in groups))
+    earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
+
+    def offset(name: str) -> Column:
+        return F.zeroifnull(F.sum(name).over(earlier)) - F.col(f"_start_{name}")
+
+    offsets = pieces.select(
+        "_piece",
+        *(offset(name).alias(f"_offset_{name}") for name in values),
+        *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
+    )
+    return stored.join(materialize(offsets, "offsets"), "_piece").selectExpr(
+        *columns,
+        *(f"_sum_{name} + _offset_{name} AS running_{name}" for name in values),
+        *(f"total_{name}" for name in values),
+    )

@@ -4,8 +4,8 @@ WITH changed AS (
     FROM customer_states
     QUALIFY state IS DISTINCT FROM earlier
 )
-SELECT commit_version, if(earlier IS NULL, 'insert', 'update_postimage') AS change_type, customer_id,
-       state.*
+SELECT commit_version, if(earlier IS NULL, 'insert', 'update_postimage') AS change_type,
+       customer_id, state.*
 FROM changed WHERE state IS NOT NULL
 UNION ALL
 SELECT commit_version, if(state IS NULL, 'delete', 'update_preimage'), customer_id, earlier.*

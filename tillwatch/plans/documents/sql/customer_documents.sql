@@ -1,7 +1,7 @@
 -- uses: embedded_purchases
 SELECT customer_id AS _id,
-       {'country': country, 'segment': segment, 'created_date': created_date::VARCHAR, 'email': email}
-           AS profile,
+       {'country': country, 'segment': segment, 'created_date': created_date::VARCHAR,
+        'email': email} AS profile,
        stats, coalesce(transactions, []) AS transactions
 FROM silver_customers
 LEFT JOIN (

@@ -13,9 +13,11 @@ WITH judged AS (
 )
 SELECT line_id, quality_reason, document ->> '$.order_id' AS order_id,
        try_cast(document ->> '$.schema_version' AS INTEGER) AS schema_version,
-       document ->> '$.status' AS status, document ->> '$.shipping.country' AS shipping_country, total,
+       document ->> '$.status' AS status,
+       document ->> '$.shipping.country' AS shipping_country, total,
        coalesce(json_array_length(document, '$.items'), 0)::INTEGER AS item_count,
-       coalesce(list_sum(try_cast(document ->> '$.items[*].quantity' AS BIGINT[])), 0)::BIGINT AS units,
+       coalesce(list_sum(try_cast(document ->> '$.items[*].quantity' AS BIGINT[])), 0)::BIGINT
+           AS units,
        CASE WHEN NOT json_exists(document, '$.coupon') THEN 'absent'
             WHEN (document ->> '$.coupon') IS NULL THEN 'null'
             WHEN (document ->> '$.coupon') = '' THEN 'empty'

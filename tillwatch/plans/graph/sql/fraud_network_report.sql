@@ -18,4 +18,5 @@ WITH members AS (
     LEFT JOIN charged_back_ids lost ON lost.transaction_id = t.transaction_id
     GROUP BY component
 )
-SELECT * FROM members JOIN turnover USING (component) WHERE customers >= 2 AND flagged_customers >= 1
+SELECT * FROM members JOIN turnover USING (component)
+WHERE customers >= 2 AND flagged_customers >= 1

@@ -27,8 +27,9 @@ def place_keys(keys: DataFrame, ring: Ring = CLUSTER) -> DataFrame:
     hashed = _hashed(keys).withColumn("modulo_node", (F.col("key_hash") % ring.nodes).cast("int"))
     placed = loaded = with_ring_nodes(hashed, "key_hash", {"ring_node": ring})
     for method in ("modulo", "ring"):
-        loads = placed.groupBy(f"{method}_node").agg(F.count("*").alias(f"{method}_load"))
-        loaded = lookup(loaded, loads, f"{method}_node")
+        node = f"{method}_node"
+        one_row_per_node = placed.groupBy(node).agg(F.count("*").alias(f"{method}_load"))
+        loaded = lookup(loaded, F.broadcast(one_row_per_node), node)
     return loaded
 
 

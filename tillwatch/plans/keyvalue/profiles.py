@@ -7,6 +7,7 @@ from tillwatch.functions.utc import utc_text
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.medallion.silver import Silver
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.scratch import materialize
 
 PROFILES = "kv_customer_profiles"
 
@@ -78,7 +79,7 @@ def secondary_index(entries: DataFrame, field: str) -> DataFrame:
         .dropna(subset="index_key")
     )
     sizes = members.groupBy("index_key").agg(F.count("*").alias("set_size"))
-    return lookup(members, sizes, "index_key")
+    return lookup(members, materialize(sizes, "set-sizes"), "index_key")
 
 
 def kv_customer_profiles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

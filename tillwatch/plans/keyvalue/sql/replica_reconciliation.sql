@@ -1,7 +1,8 @@
 WITH winners AS (
     SELECT * FROM replica_entries
     QUALIFY row_number() OVER (
-        PARTITION BY entry_key ORDER BY entry_version DESC, replica_name, entry_value DESC NULLS LAST
+        PARTITION BY entry_key
+        ORDER BY entry_version DESC, replica_name, entry_value DESC NULLS LAST
     ) = 1
 )
 SELECT entry_key, w.entry_version, w.entry_value,

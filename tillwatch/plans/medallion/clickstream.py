@@ -38,7 +38,8 @@ def integrate(history: DataFrame, batch: DataFrame) -> DataFrame:
     candidates = combined.where(F.col("event_id").isNotNull()).withColumns(
         {"_platform": F.col("context.platform"), "_session": F.col("context.session_id")}
     )
-    winners = latest_per_key(candidates, ["event_id"], ["_known", *_PRECEDENCE])
+    added = [name for name in batch.columns if name not in history.columns]
+    winners = latest_per_key(candidates, ["event_id"], ["_known", *_PRECEDENCE, *added])
     return winners.drop("_known", "_platform", "_session")
 
 

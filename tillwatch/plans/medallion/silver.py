@@ -205,10 +205,11 @@ def typed_transactions(classified: DataFrame, extra_columns: Sequence[str] = ())
 def with_rivals(versions: DataFrame, received: DataFrame) -> DataFrame:
     """Widen some of the received versions to all that compete with them, in the raw columns.
 
-    This is all it takes to settle those transactions, so the others need not be shuffled.
+    This is all it takes to settle those transactions. Their ids are stored first, so that Spark
+    knows whether they are few enough to spare the other versions a shuffle.
     """
     keyed = _with_typed(versions, "transaction_id")
-    mentioned = keyed.select(_ID).distinct()
+    mentioned = materialize(keyed.select(_ID).distinct(), "mentioned-ids")
     rivals = lookup(_with_typed(received, "transaction_id"), mentioned, _ID, "left_semi")
     return stack([rivals, keyed.where(F.col(_ID).isNull())]).selectExpr(*BATCH_COLUMNS)
 
@@ -217,7 +218,8 @@ def trace_versions(received: DataFrame, known: Dimensions) -> DataFrame:
     """For each id that came in several different versions: their counts and the current one."""
     keyed = _with_typed(received, "transaction_id")
     # Few ids repeat, so a narrow count spares the others the wide comparison.
-    repeated = lookup(keyed, repeated_keys(keyed, [_ID]).select(_ID), _ID, "left_semi")
+    repeated_ids = materialize(repeated_keys(keyed, [_ID]).select(_ID), "repeated-ids")
+    repeated = lookup(keyed, repeated_ids, _ID, "left_semi")
     raw_text = [name for name in BATCH_COLUMNS if name not in _VERSION_ORDER]
     version = F.struct(*_VERSION_ORDER, *raw_text, "amount_typed", REASON)
     return (

@@ -7,6 +7,7 @@ SELECT column_name, count(text) AS non_null,
        count(utc) AS times,
        CASE non_null WHEN 0 THEN 'string' WHEN integers THEN 'bigint' WHEN numbers THEN 'double'
                      WHEN times THEN 'timestamp' ELSE 'string' END AS inferred_type
-FROM (FROM raw_transactions UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*))))
+FROM (SELECT column_name FROM (DESCRIBE raw_transactions))
+LEFT JOIN (FROM raw_transactions UNPIVOT (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
 LEFT JOIN transaction_times USING (text)
 GROUP BY column_name

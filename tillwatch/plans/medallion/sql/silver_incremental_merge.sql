@@ -19,4 +19,6 @@ SELECT transaction_id_typed AS transaction_id, customer_id_typed AS customer_id,
        payment_channel, device_id, is_fraud_typed AS is_fraud, source_batch_id,
        updated_at_typed AS updated_at, run AS written_in_run
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY transaction_id_typed ORDER BY updated_at_typed DESC, run) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY transaction_id_typed ORDER BY updated_at_typed DESC, run
+) = 1

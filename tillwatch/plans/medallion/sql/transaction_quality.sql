@@ -24,7 +24,8 @@ FROM (
                 THEN try_cast(product_id AS BIGINT) END AS product_id_typed,
            happened.utc AS event_ts_typed,
            CASE WHEN regexp_full_match(amount, ' *[+-]?(\d+\.?\d*|\.\d+) *')
-                THEN try_cast(try_cast(amount AS DECIMAL(30, 2)) AS DECIMAL(12, 2)) END AS amount_typed,
+                THEN try_cast(try_cast(amount AS DECIMAL(30, 2)) AS DECIMAL(12, 2))
+           END AS amount_typed,
            CASE WHEN regexp_full_match(is_fraud, ' *[+-]?\d+ *')
                 THEN try_cast(is_fraud AS INTEGER) END AS is_fraud_typed,
            written.utc AS updated_at_typed

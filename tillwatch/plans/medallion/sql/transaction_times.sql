@@ -8,7 +8,8 @@ FROM (
     SELECT text,
            regexp_extract(
                text,
-               '^ *(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)? *$',
+               '^ *(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?)?'
+                   || '(Z|[+-]\d\d(?::?\d\d)?)? *$',
                ['day', 'clock', 'seconds', 'zone']) AS part
     FROM (SELECT event_ts AS text FROM received_transactions
           UNION SELECT updated_at FROM received_transactions)

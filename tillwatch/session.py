@@ -15,13 +15,21 @@ SQL_DEFAULTS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A repeated key is legal JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Chain a busy customer's events into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Open sessions and remembered event ids grow with the traffic, so they are kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 LOCAL_DEFAULTS = {
     # On a local disk the default checkpoint writer starts several processes per file, and
     # Hadoop already keeps a checksum beside each one.
@@ -34,6 +42,9 @@ LOCAL_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A local file is cheap to open, so even one of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # So is a hot key's partition, while the machine's other cores would wait for it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
 }
 
 LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -66,7 +77,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's runtime settings; whatever the user has set stays as it is."""
-    defaults = SQL_DEFAULTS | LOCAL_DEFAULTS if is_local(spark) else SQL_DEFAULTS
+    defaults = SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -7,7 +7,8 @@ WITH objects AS (
            document ->> 'amount' AS money, document ->> 'is_fraud' AS flag,
            regexp_extract(
                document ->> 'event_ts',
-               '^ *(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)? *$',
+               '^ *(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?)?'
+                   || '(Z|[+-]\d\d(?::?\d\d)?)? *$',
                ['day', 'clock', 'seconds', 'zone']) AS part
     FROM objects
 )
@@ -23,6 +24,7 @@ SELECT line_id, arrival, source_file, document IS NOT NULL AS is_object,
        CASE WHEN regexp_full_match(money, ' *[+-]?(\d+\.?\d*|\.\d+) *')
             THEN try_cast(try_cast(money AS DECIMAL(30, 2)) AS DECIMAL(12, 2)) END AS amount,
        document ->> 'payment_channel' AS payment_channel,
-       CASE WHEN regexp_full_match(flag, ' *[+-]?\d+ *') THEN try_cast(flag AS INTEGER) END AS is_fraud,
+       CASE WHEN regexp_full_match(flag, ' *[+-]?\d+ *')
+            THEN try_cast(flag AS INTEGER) END AS is_fraud,
        document ->> 'event_type' AS event_type, document ->> 'source_batch_id' AS source_batch_id
 FROM texts
