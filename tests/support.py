@@ -3,6 +3,8 @@
 import json
 import math
 import os
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -10,10 +12,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.catalog import jobs
 from tillwatch.sources.raw import SCHEMAS
 from tillwatch.statements import statement
 
@@ -110,6 +113,16 @@ def stated(name: str, data_dir: str) -> list[dict]:
     return rows.cast(pa.schema(fields)).to_pylist()
 
 
+def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Each job's rows or failure. Tiny jobs leave most cores idle, so several run at once."""
+
+    def run(name: str) -> pa.Table:
+        return jobs()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -127,10 +140,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert _same(got, wanted), f"\n     got {got}\nexpected {wanted}"
 
 
-def assert_matches_statement(frame: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(rows: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+    actual = rows.toArrow() if isinstance(rows, DataFrame) else rows
     expected = run_sql(statement(name), data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(records(frame), expected.to_pylist())
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -20,6 +20,7 @@ from tests.support import (
 from tillwatch.operators.merge import delete_where
 from tillwatch.operators.quality import CheckFailed
 from tillwatch.plans.medallion import bronze, clickstream, gold, job, reports, silver, validation
+from tillwatch.plans.medallion.dimensions import PRODUCTS
 from tillwatch.plans.medallion.preflight import checked_silver
 from tillwatch.sources.lake import MissingInput
 from tillwatch.sources.literals import literal_table
@@ -92,7 +93,7 @@ def test_a_restart_completes_a_run_that_stopped_between_two_tables(landed, monke
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(silver, "quarantine", stop)
+        patched.setattr(silver, "store_rejects", stop)
         job.run_medallion(landed, "batch_002", "stopped")
     assert landed.holds(silver.TRANSACTIONS) and not landed.holds(gold.DAILY_SALES)
 
@@ -126,7 +127,7 @@ def test_preflight_refuses_transactions_whose_product_is_gone(landed):
     bronze.ingest(landed)
     silver.refresh_silver(landed)
     assert checked_silver(landed).transactions.count() == 3
-    delete_where(landed.table(silver.PRODUCTS), F.col("product_id") == 1)
+    delete_where(landed.table(PRODUCTS), F.col("product_id") == 1)
     with pytest.raises(CheckFailed, match="silver_products, silver_transactions"):
         checked_silver(landed)
 

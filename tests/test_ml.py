@@ -9,14 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import records, sample_dir, stated, tuples
+from tests.support import records, run_jobs, sample_dir, stated, tuples
+from tillwatch.catalog import jobs
 from tillwatch.ml import experiments, features, metrics, monitoring, registry, tracking
 from tillwatch.ml.encoding import InvalidInput
 from tillwatch.ml.features import FEATURE_SETS, LABEL, NEW, TEST, TRAIN, FeatureTable
 from tillwatch.ml.models import BALANCED, FOREST, LOGISTIC, ModelSpec, fit_models, load_model
-from tillwatch.plans.medallion.silver import ensure_silver
-from tillwatch.sources.lake import Lake, MissingInput
+from tillwatch.sources.lake import MissingInput
 from tillwatch.sources.literals import literal_table
+from tillwatch.statements import statement_files
 
 TEXTS = ("payment_channel", "segment", "country", "category")
 SMALL_FOREST = ModelSpec(FOREST, "basicas", params={"n_estimators": 26})
@@ -45,7 +46,7 @@ class DenseLogistic:
         for name in self.features:
             known = self.train[name]
             if name in TEXTS:
-                columns += [[value == seen for value in rows[name]] for seen in known.unique()]
+                columns += [rows[name].to_numpy() == seen for seen in known.unique()]
             else:
                 columns.append(((rows[name] - known.mean()) / known.std(ddof=0)).fillna(0))
         return np.column_stack(columns).astype(float)
@@ -62,11 +63,11 @@ def roc_auc(scores, labels) -> float:
 
 
 @pytest.fixture(scope="module")
-def run_job(spark, tmp_path_factory):
-    """Runs a job on a sample with enough chargebacks to judge a model, and returns its rows."""
-    data_dir, lake = sample_dir("sf0.01"), Lake(spark, str(tmp_path_factory.mktemp("models")))
-    ensure_silver(lake, data_dir)
-    return lambda job: pd.DataFrame(records(job(spark, data_dir, lake)))
+def result_of(spark):
+    """Gives a model job's rows on a sample that has enough chargebacks to judge a model."""
+    names = [name for name in jobs() if name.startswith("ml_") and name not in statement_files()]
+    runs = run_jobs(spark, sample_dir("sf0.01"), names)
+    return lambda job: runs[job.__name__].result().to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -170,8 +171,8 @@ def test_device_sharing_can_be_counted_on_training_days_alone(spark):
     assert tuples(counted.select("device_customers")) == [(0,), (1,), (1,), (1,)]
 
 
-def test_stand_in_labels_follow_the_risk_signals(run_job, splits):
-    rows = pd.concat(splits.values()).merge(run_job(features.ml_synthetic_label), how="outer")
+def test_stand_in_labels_follow_the_risk_signals(result_of, splits):
+    rows = pd.concat(splits.values()).merge(result_of(features.ml_synthetic_label), how="outer")
     night, channel = rows.is_night == 1, rows.payment_channel
     log_odds = (
         -6
@@ -189,8 +190,8 @@ def test_stand_in_labels_follow_the_risk_signals(run_job, splits):
     assert abs(rows.label.sum() - chance.sum()) < 5 * math.sqrt(chance @ (1 - chance))
 
 
-def test_the_logistic_run_reaches_the_optimum(run_job, splits):
-    scored = run_job(experiments.ml_logistic_run).sort_values("transaction_id")
+def test_the_logistic_run_reaches_the_optimum(result_of, splits):
+    scored = result_of(experiments.ml_logistic_run).sort_values("transaction_id")
     exact = DenseLogistic(splits[TRAIN], "basicas").score(splits[TEST])
     assert scored.score.to_numpy() == pytest.approx(exact, rel=1e-4)
     assert scored.test_pr_auc[0] == pytest.approx(average_precision(scored.score, scored[LABEL]))
@@ -199,25 +200,25 @@ def test_the_logistic_run_reaches_the_optimum(run_job, splits):
 @pytest.mark.parametrize(
     ("job", "lead"), [(experiments.ml_forest_run, 0.2), (experiments.ml_boosting_run, 0.15)]
 )
-def test_trees_beat_the_alert_rule_on_the_test_day(run_job, splits, job, lead):
-    scored, test = run_job(job).sort_values("transaction_id"), splits[TEST]
+def test_trees_beat_the_alert_rule_on_the_test_day(result_of, splits, job, lead):
+    scored, test = result_of(job).sort_values("transaction_id"), splits[TEST]
     assert list(scored.transaction_id) == list(test.transaction_id)
     assert scored.score.between(0, 1).all() and (scored.alert == (scored.score >= 0.5)).all()
     assert scored.test_roc_auc[0] == pytest.approx(roc_auc(scored.score, test[LABEL]))
     assert scored.test_roc_auc[0] >= roc_auc(test.rule_alert, test[LABEL]) + lead
 
 
-def test_deeper_forests_overfit(run_job, splits):
-    sweep, test = run_job(experiments.ml_depth_sweep).set_index("max_depth"), splits[TEST]
+def test_deeper_forests_overfit(result_of, splits):
+    sweep, test = result_of(experiments.ml_depth_sweep).set_index("max_depth"), splits[TEST]
     assert sorted(sweep.index) == ["3", "5", "8", "sin_limite"]
     assert (sweep.test_roc_auc >= roc_auc(test.rule_alert, test[LABEL]) + 0.15).all()
     for figure in ("train_pr_auc", "overfit_gap"):
         assert sweep[figure]["sin_limite"] > sweep[figure]["3"]
 
 
-def test_the_champion_is_the_best_of_the_feature_set_sweep(run_job, splits):
+def test_the_champion_is_the_best_of_the_feature_set_sweep(result_of, splits):
     dense = {name: DenseLogistic(splits[TRAIN], name) for name in FEATURE_SETS}
-    sweep = run_job(experiments.ml_feature_set_sweep).set_index("feature_set")
+    sweep = result_of(experiments.ml_feature_set_sweep).set_index("feature_set")
     for name, model in dense.items():
         for split in (TRAIN, TEST):
             exact = average_precision(model.score(splits[split]), splits[split][LABEL])
@@ -225,14 +226,14 @@ def test_the_champion_is_the_best_of_the_feature_set_sweep(run_job, splits):
             assert sweep[f"{split}_rows"][name] == len(splits[split])
 
     best = sweep.test_pr_auc.idxmax()
-    scored = run_job(registry.ml_champion_scoring).sort_values("transaction_id")
+    scored = result_of(registry.ml_champion_scoring).sort_values("transaction_id")
     assert set(zip(scored.feature_set, scored.model_version)) == {(best, "1")}
     assert scored.score.to_numpy() == pytest.approx(dense[best].score(splits[NEW]), abs=1e-5)
 
 
-def test_the_threshold_sweep_counts_the_alerts_of_both_weightings(run_job, splits, optimum):
+def test_the_threshold_sweep_counts_the_alerts_of_both_weightings(result_of, splits, optimum):
     balanced, test = DenseLogistic(splits[TRAIN], "completas", balanced=True), splits[TEST]
-    sweep = run_job(experiments.ml_threshold_sweep)
+    sweep = result_of(experiments.ml_threshold_sweep)
     assert len(set(zip(sweep.class_weight, sweep.threshold))) == len(sweep) == 8
     for row in sweep.itertuples():
         model = balanced if row.class_weight == BALANCED else optimum
@@ -240,9 +241,9 @@ def test_the_threshold_sweep_counts_the_alerts_of_both_weightings(run_job, split
         assert (row.alerts, row.true_alerts) == (len(alerted), alerted.sum())
 
 
-def test_importance_agrees_with_many_shuffles(run_job, splits, optimum):
+def test_importance_agrees_with_many_shuffles(result_of, splits, optimum):
     test, draw = splits[TEST], np.random.default_rng(8)
-    ranking = run_job(experiments.ml_permutation_importance).sort_values("importance_rank")
+    ranking = result_of(experiments.ml_permutation_importance).sort_values("importance_rank")
     assert sorted(ranking.feature) == sorted(FEATURE_SETS["completas"])
     assert ranking.importance.is_monotonic_decreasing
     for row in ranking.itertuples():
@@ -252,8 +253,8 @@ def test_importance_agrees_with_many_shuffles(run_job, splits, optimum):
         assert row.shuffled_pr_auc == pytest.approx(np.mean(trials), abs=3 * np.std(trials) + 1e-4)
 
 
-def test_live_quality_is_measured_like_test_quality(run_job, splits, optimum):
-    report = run_job(monitoring.ml_live_monitoring).set_index("split")
+def test_live_quality_is_measured_like_test_quality(result_of, splits, optimum):
+    report = result_of(monitoring.ml_live_monitoring).set_index("split")
     for name in (TEST, NEW):
         scores, labels, row = optimum.score(splits[name]), splits[name][LABEL], report.loc[name]
         assert (row.row_count, row.positives) == (len(labels), labels.sum())
@@ -261,27 +262,27 @@ def test_live_quality_is_measured_like_test_quality(run_job, splits, optimum):
         assert row.roc_auc == pytest.approx(roc_auc(scores, labels), abs=1e-4)
 
 
-def test_drift_is_indexed_on_the_test_day(run_job, splits, optimum):
+def test_drift_is_indexed_on_the_test_day(result_of, splits, optimum):
     def figures(rows: pd.DataFrame) -> np.ndarray:
         shares = (rows.is_night, rows[LABEL], optimum.score(rows) >= 0.5)
         return np.array([rows.amount.mean(), *(100 * share.mean() for share in shares)])
 
-    report = run_job(monitoring.ml_drift_indicators).set_index("split")
+    report = result_of(monitoring.ml_drift_indicators).set_index("split")
     for name in (TEST, NEW):
         own = figures(splits[name])
         expected = [len(splits[name]), *own, *(100 * own / figures(splits[TEST]))]
         assert list(report.loc[name]) == pytest.approx(expected)
 
 
-def test_score_histograms_have_all_bins(run_job, splits, optimum):
-    report = run_job(monitoring.ml_score_histogram).sort_values("bin")
+def test_score_histograms_have_all_bins(result_of, splits, optimum):
+    report = result_of(monitoring.ml_score_histogram).sort_values("bin")
     for name in (TEST, NEW):
         density, _ = np.histogram(optimum.score(splits[name]), 25, (0, 1), density=True)
         assert report.density[report.split == name].to_numpy() == pytest.approx(density)
 
 
-def test_the_campaign_moves_scores_as_expected(run_job, splits, optimum):
-    new, report = splits[NEW], run_job(monitoring.ml_campaign_drift).set_index("population")
+def test_the_campaign_moves_scores_as_expected(result_of, splits, optimum):
+    new, report = splits[NEW], result_of(monitoring.ml_campaign_drift).set_index("population")
     amount = np.minimum(1.3 * new.amount, 2001)
     dearer = new.assign(amount=amount, amount_to_price=(amount / new.price).round(4))
     staying = optimum.score(dearer)

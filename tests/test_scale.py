@@ -1,13 +1,24 @@
 """What keeps the jobs going on a cluster: balanced tasks under a hot key, and safe retries."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, final_plan, tuples
+from tests.support import (
+    assert_matches_statement,
+    final_plan,
+    masters,
+    purchase,
+    sample_dir,
+    tuples,
+    write_raw,
+)
+from tillwatch.catalog import jobs
 from tillwatch.operators.dedup import latest_per_key
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import with_row_number
@@ -26,6 +37,15 @@ def skewed(spark):
     return ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "id", "md5(string(id)) AS payload")
 
 
+@pytest.fixture(scope="module")
+def crowded_shop(spark, tmp_path_factory):
+    """The smallest sample plus a customer, a device and a transaction id that dominate it."""
+    busy = [purchase(n, is_fraud="1") for n in range(2000)]
+    resent = [purchase(7, amount=str(n)) for n in range(2000)]
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_raw(folder, sample_dir("sf0.001"), raw_transactions=busy + resent, **masters())
+
+
 def largest_task_share(rows: DataFrame) -> float:
     per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.length("payload") > 0))
     sizes = [size for _, size in tuples(per_task)]
@@ -36,6 +56,7 @@ def largest_task_share(rows: DataFrame) -> float:
 def test_a_lookup_that_cannot_broadcast_splits_the_hot_key(skewed, settings):
     settings(
         {
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
@@ -60,6 +81,23 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed, settings):
     )
     numbered = with_row_number(skewed, "number", [F.col("id")], ["key"])
     assert largest_task_share(numbered.where("number = if(key = 0, id / 3 + 1, 1)")) < 0.2
+    sorted_by_one_task = [pq.read_metadata(urlparse(file).path) for file in numbered.inputFiles()]
+    assert max(piece.num_rows for piece in sorted_by_one_task) < 0.1 * ROWS
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_customer_risk", "customer_document_pages", "fraud_network_report", "ml_features"]
+)
+def test_results_stay_whole_when_hot_partitions_are_split(spark, crowded_shop, settings, name):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    assert_matches_statement(jobs()[name](spark, crowded_shop), name, crowded_shop)
 
 
 def test_raw_transactions_are_shuffled_once_on_their_way_to_silver(spark, shop):

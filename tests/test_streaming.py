@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import masters, payment, records, stated, tuples, utc, write_raw
 from tillwatch.operators.merge import update_where
 from tillwatch.plans.medallion.bronze import Bronze
-from tillwatch.plans.medallion.silver import CUSTOMERS, store_dimensions
+from tillwatch.plans.medallion.dimensions import CUSTOMERS, store_dimensions
 from tillwatch.plans.synthetic.fault_drills import IdPool, stream_arrivals
 from tillwatch.session import CLUSTER_DEFAULTS
 from tillwatch.sources.literals import literal_table

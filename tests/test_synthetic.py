@@ -8,7 +8,8 @@ from tests.support import records, tuples
 from tillwatch.plans.documents.exports import classify_orders
 from tillwatch.plans.medallion import bronze
 from tillwatch.plans.medallion.clickstream import delivery_findings
-from tillwatch.plans.medallion.silver import Dimensions, delivery_quality
+from tillwatch.plans.medallion.dimensions import Dimensions
+from tillwatch.plans.medallion.versions import delivery_quality
 from tillwatch.plans.synthetic.fault_drills import synthetic_fault_batches
 from tillwatch.plans.synthetic.shop_data import ShopGenerator, synthetic_landing_data
 from tillwatch.sources.formats import read_files

@@ -10,7 +10,7 @@ from tillwatch.functions.hashing import placement_hash
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ring import Ring, with_ring_nodes
 from tillwatch.plans.keyvalue.profiles import profile_key
-from tillwatch.plans.medallion.silver import CUSTOMERS, current_customers
+from tillwatch.plans.medallion.dimensions import CUSTOMERS, current_customers
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw

@@ -14,13 +14,10 @@ from tillwatch.functions.utc import utc_date
 from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import REASON
 from tillwatch.plans.medallion.bronze import load_received
-from tillwatch.plans.medallion.silver import (
-    QUARANTINE,
-    TRANSACTIONS,
-    Dimensions,
-    Silver,
-    current_versions,
-)
+from tillwatch.plans.medallion.dimensions import Dimensions
+from tillwatch.plans.medallion.quarantine import QUARANTINE
+from tillwatch.plans.medallion.silver import TRANSACTIONS, Silver
+from tillwatch.plans.medallion.versions import current_versions
 from tillwatch.session import concurrently
 from tillwatch.sources.lake import Lake
 

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import CheckFailed
-from tillwatch.plans.medallion.silver import (
-    CUSTOMERS,
-    PRODUCTS,
-    TRANSACTIONS,
-    Silver,
-    ensure_silver,
-)
+from tillwatch.plans.medallion.dimensions import CUSTOMERS, PRODUCTS
+from tillwatch.plans.medallion.silver import TRANSACTIONS, Silver, ensure_silver
 from tillwatch.sources.lake import Lake
 
 

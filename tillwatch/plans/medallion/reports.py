@@ -11,8 +11,10 @@ from tillwatch.functions.arithmetic import TOTAL_TYPE, money_sum, rounded_quotie
 from tillwatch.functions.parsing import read_integer
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.plans.medallion.bronze import load_received
+from tillwatch.plans.medallion.dimensions import Dimensions
 from tillwatch.plans.medallion.gold import DAILY_SALES, daily_sales
-from tillwatch.plans.medallion.silver import Dimensions, Silver, with_rivals
+from tillwatch.plans.medallion.silver import Silver
+from tillwatch.plans.medallion.versions import with_rivals
 from tillwatch.sources.lake import Lake
 
 # A percentile's position is off by at most the number of rows divided by this.

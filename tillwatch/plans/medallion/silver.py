@@ -1,19 +1,16 @@
-"""Silver: typed, validated tables with one current row per customer, product and transaction."""
+"""The trusted transaction table, how it is kept up to date, and how analyses get at it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, Self
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import read_amount, read_date, read_integer, read_time
-from tillwatch.operators.dedup import latest_per_key, repeated_keys
-from tillwatch.operators.joins import lookup, stack
-from tillwatch.operators.merge import insert_absent, upsert
-from tillwatch.operators.quality import REASON, accepted, first_failure, rejected
+from tillwatch.functions.parsing import read_integer
+from tillwatch.operators.joins import stack
+from tillwatch.operators.merge import upsert
 from tillwatch.plans.medallion.bronze import (
     Bronze,
     bronze_position,
@@ -21,102 +18,40 @@ from tillwatch.plans.medallion.bronze import (
     received_since,
     unify,
 )
+from tillwatch.plans.medallion.dimensions import (
+    CUSTOMER_ATTRIBUTES,
+    PRODUCT_ATTRIBUTES,
+    Dimensions,
+    store_dimensions,
+)
+from tillwatch.plans.medallion.quarantine import QUARANTINE, curable_rejects, store_rejects
+from tillwatch.plans.medallion.versions import (
+    classify,
+    current_versions,
+    typed_transactions,
+    with_rivals,
+    without_accepted_text,
+)
 from tillwatch.session import concurrently
-from tillwatch.shop import PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.raw import BATCH_COLUMNS, read_raw
+from tillwatch.sources.raw import BATCH_COLUMNS
 from tillwatch.sources.scratch import materialize, temporary_copy
 
-CUSTOMERS = "silver_customers"
-PRODUCTS = "silver_products"
 TRANSACTIONS = "silver_transactions"
-QUARANTINE = "silver_quarantine"
-QUARANTINE_REPORT = "silver_quarantine_report"
-
-# What a valid transaction version has to meet, in the order in which failures are named.
-RULES = {
-    "INVALID_TRANSACTION_ID": "transaction_id_typed IS NOT NULL",
-    "INVALID_CUSTOMER_ID": "customer_id_typed IS NOT NULL",
-    "INVALID_PRODUCT_ID": "product_id_typed IS NOT NULL",
-    "INVALID_EVENT_TS": "event_ts_typed IS NOT NULL",
-    "INVALID_AMOUNT": "amount_typed > 0",
-    "INVALID_PAYMENT_CHANNEL": f"payment_channel IN {PAYMENT_CHANNELS}",
-    "INVALID_FRAUD_FLAG": "is_fraud_typed IN (0, 1)",
-    "INVALID_UPDATED_AT": "updated_at_typed IS NOT NULL",
-    "UNKNOWN_CUSTOMER": "customer_id_known",
-    "UNKNOWN_PRODUCT": "product_id_known",
-}
-
-_READERS = {
-    "transaction_id": read_integer,
-    "customer_id": read_integer,
-    "product_id": read_integer,
-    "event_ts": read_time,
-    "amount": read_amount,
-    "is_fraud": lambda text: read_integer(text, "int"),
-    "updated_at": read_time,
-}
-_ID = "transaction_id_typed"
-# The version written last counts. The batch id and then the raw text only break ties.
-_VERSION_ORDER = ("updated_at_typed", "source_batch_id")
-_REJECT_KEY = ("transaction_id", "source_batch_id", REASON)
-# A later delivery of customers or products can clear these rejects.
-_CURABLE = ("UNKNOWN_CUSTOMER", "UNKNOWN_PRODUCT")
-
-_CUSTOMER_ATTRIBUTES = ("country", "segment", "created_date")
-_PRODUCT_ATTRIBUTES = ("category", "price")
-
-
-@dataclass(frozen=True)
-class Dimensions:
-    """The current customers and products."""
-
-    TABLES: ClassVar = (CUSTOMERS, PRODUCTS)
-
-    customers: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str) -> Dimensions:
-        """Derive both from the raw tables, storing nothing."""
-        return cls(
-            current_customers(read_raw(spark, data_dir, "raw_customers")),
-            current_products(read_raw(spark, data_dir, "raw_products")),
-        )
-
-    @classmethod
-    def from_lake(cls, lake: Lake) -> Self:
-        """Scan the stored tables."""
-        return cls(*lake.require(*cls.TABLES))
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, lake: Lake | None) -> Self:
-        """Scan the lake's tables if it has them, and otherwise derive them from the raw ones."""
-        if lake and lake.holds(*cls.TABLES):
-            return cls.from_lake(lake)
-        return cls.from_raw(spark, data_dir)
-
-    def with_customer(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Add columns of each row's customer; they are null for an unknown `customer_id`."""
-        return lookup(rows, self.customers.select("customer_id", *columns), "customer_id")
-
-    def with_product(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Add columns of each row's product; they are null for an unknown `product_id`."""
-        return lookup(rows, self.products.select("product_id", *columns), "product_id")
 
 
 @dataclass(frozen=True)
 class Silver(Dimensions):
     """The three trusted tables, from which all analyses start."""
 
-    TABLES: ClassVar = (CUSTOMERS, PRODUCTS, TRANSACTIONS)
+    TABLES: ClassVar = (*Dimensions.TABLES, TRANSACTIONS)
 
     _rows: DataFrame
 
     @classmethod
     def from_received(cls, received: DataFrame, known: Dimensions) -> Silver:
         """Derive the transactions from their raw versions as part of the caller's query."""
-        attributes = (*_CUSTOMER_ATTRIBUTES, *_PRODUCT_ATTRIBUTES)
+        attributes = (*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
         rows = typed_transactions(current_versions(received, known), attributes)
         return cls(known.customers, known.products, rows)
 
@@ -138,9 +73,9 @@ class Silver(Dimensions):
         again, which on large tables saves a shuffle of all transactions.
         """
         rows, missing = self._rows, set(attributes) - set(self._rows.columns)
-        if of_customer := sorted(missing - set(_PRODUCT_ATTRIBUTES)):
+        if of_customer := sorted(missing - set(PRODUCT_ATTRIBUTES)):
             rows = self.with_customer(rows, *of_customer)
-        if of_product := sorted(missing & set(_PRODUCT_ATTRIBUTES)):
+        if of_product := sorted(missing & set(PRODUCT_ATTRIBUTES)):
             rows = self.with_product(rows, *of_product)
         return rows.selectExpr(*BATCH_COLUMNS, *attributes)
 
@@ -149,139 +84,12 @@ class Silver(Dimensions):
         return replace(self, _rows=materialize(self.transactions, TRANSACTIONS))
 
 
-def current_customers(raw: DataFrame) -> DataFrame:
-    """The row loaded last for each readable customer id, with a typed date and a tidy email."""
-    latest = _loaded_last(raw, "customer_id", "country", "segment", "created_date", "email")
-    return latest.withColumns(
-        {"created_date": read_date("created_date"), "email": F.lower(F.trim("email"))}
-    )
-
-
-def current_products(raw: DataFrame) -> DataFrame:
-    """The row loaded last for each readable product id, if that row has a positive price."""
-    return _loaded_last(raw, "product_id", "category", "price").where(F.col("price") > 0)
-
-
 def charged_back_ids(notices: DataFrame) -> DataFrame:
     """The different readable transaction ids that the risk team's chargeback notices name."""
     named = notices.select(read_integer("transaction_id").alias("transaction_id"))
     return named.dropna().distinct()
 
 
-def classify(versions: DataFrame, known: Dimensions) -> DataFrame:
-    """Put typed values beside the raw text and name the first rule that each version breaks.
-
-    The attributes of its customer and product come along, and cost nothing unless they are read.
-    """
-    rows = _with_typed(_with_typed(versions, "updated_at"), *_READERS)
-    for dimension, key, attributes in (
-        (known.customers, "customer_id", _CUSTOMER_ATTRIBUTES),
-        (known.products, "product_id", _PRODUCT_ATTRIBUTES),
-    ):
-        found = dimension.selectExpr(f"{key} AS {key}_typed", f"true AS {key}_known", *attributes)
-        rows = lookup(rows, found, f"{key}_typed")
-    return rows.withColumn(REASON, first_failure(RULES))
-
-
-def current_versions(received: DataFrame, known: Dimensions) -> DataFrame:
-    """Classify the current version of each id, and each different row without a readable id.
-
-    The version is chosen before it is judged, so an invalid correction is rejected rather than
-    passed over. Rows without an id are grouped by their whole text, which spreads them evenly and
-    lets one shuffle serve both kinds.
-    """
-    keyed = _with_typed(received, "transaction_id", "updated_at").withColumn(
-        "_text", F.when(F.col(_ID).isNull(), F.struct(*BATCH_COLUMNS))
-    )
-    return classify(latest_per_key(keyed, [_ID, "_text"], _VERSION_ORDER).drop("_text"), known)
-
-
-def typed_transactions(classified: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """The valid versions, with typed values in place of the raw text."""
-    columns = (f"{name}_typed AS {name}" if name in _READERS else name for name in BATCH_COLUMNS)
-    return accepted(classified).selectExpr(*columns, *extra_columns)
-
-
-def with_rivals(versions: DataFrame, received: DataFrame) -> DataFrame:
-    """Widen some of the received versions to all that compete with them, in the raw columns.
-
-    This is all it takes to settle those transactions. Their ids are stored first, so that Spark
-    knows whether they are few enough to spare the other versions a shuffle.
-    """
-    keyed = _with_typed(versions, "transaction_id")
-    mentioned = materialize(keyed.select(_ID).distinct(), "mentioned-ids")
-    rivals = lookup(_with_typed(received, "transaction_id"), mentioned, _ID, "left_semi")
-    return stack([rivals, keyed.where(F.col(_ID).isNull())]).selectExpr(*BATCH_COLUMNS)
-
-
-def trace_versions(received: DataFrame, known: Dimensions) -> DataFrame:
-    """For each id that came in several different versions: their counts and the current one."""
-    keyed = _with_typed(received, "transaction_id")
-    # Few ids repeat, so a narrow count spares the others the wide comparison.
-    repeated_ids = materialize(repeated_keys(keyed, [_ID]).select(_ID), "repeated-ids")
-    repeated = lookup(keyed, repeated_ids, _ID, "left_semi")
-    raw_text = [name for name in BATCH_COLUMNS if name not in _VERSION_ORDER]
-    version = F.struct(*_VERSION_ORDER, *raw_text, "amount_typed", REASON)
-    return (
-        classify(repeated.distinct(), known)
-        .groupBy(F.col(_ID).alias("transaction_id"))
-        .agg(
-            F.count("*").alias("versions"),
-            F.count_if(F.col(REASON).isNull()).alias("valid_versions"),
-            F.count_distinct("source_batch_id").alias("batches"),
-            F.max(version).alias("current"),
-        )
-        .where(F.col("versions") > 1)
-        .withColumns(
-            {
-                "current_batch_id": F.col("current.source_batch_id"),
-                "current_updated_at": F.col("current.updated_at_typed"),
-                "current_amount": F.col("current.amount_typed"),
-                "current_reason": F.col(f"current.{REASON}"),
-            }
-        )
-        .drop("current")
-    )
-
-
-def delivery_quality(received: DataFrame, known: Dimensions) -> DataFrame:
-    """Count each batch's valid, invalid and repeated rows, whether superseded since or not."""
-    versions = received.groupBy(*BATCH_COLUMNS).agg(F.count("*").alias("copies"))
-    return (
-        classify(versions, known)
-        .groupBy("source_batch_id")
-        .agg(
-            F.sum("copies").alias("physical_rows"),
-            (F.sum("copies") - F.count("*")).alias("repeated_rows"),
-            (F.count("*") - F.count(REASON)).alias("accepted_versions"),
-            F.count(REASON).alias("rejected_versions"),
-            (F.count(REASON) / F.count("*")).alias("rejection_rate"),
-        )
-    )
-
-
-def store_dimensions(lake: Lake, bronze: Bronze) -> Dimensions:
-    """Replace the silver customer and product tables."""
-    writes = [
-        lambda: lake.table(CUSTOMERS).replace(current_customers(bronze.customers)),
-        lambda: lake.table(PRODUCTS).replace(current_products(bronze.products)),
-    ]
-    return Dimensions(*concurrently(lake.spark, writes))
-
-
-def quarantine(lake: Lake, classified: DataFrame, notes: dict | None = None) -> DataFrame:
-    """Add the rejects that the quarantine table does not hold yet, and return the table."""
-    rejects = rejected(classified).selectExpr(
-        *BATCH_COLUMNS, REASON, "current_timestamp() AS rejected_at"
-    )
-    return insert_absent(lake.table(QUARANTINE), rejects, _REJECT_KEY, notes)
-
-
-def count_rejects(rejects: DataFrame) -> DataFrame:
-    """The number of `rejects` per batch and cause."""
-    return rejects.groupBy("source_batch_id", REASON).agg(F.count("*").alias("rejects"))
-
-
 def merge_transactions(
     lake: Lake,
     received: DataFrame,
@@ -298,17 +106,12 @@ def merge_transactions(
         "written_in_run": F.lit(run_number or len(table.version_numbers()) + 1),
         "processed_at": F.current_timestamp(),
     }
-    # Only a reject needs the raw text of its typed values, so the copy leaves out the others'.
-    outcomes = current_versions(received, known).selectExpr(
-        *(f"if({REASON} IS NULL, NULL, {name}) AS {name}" for name in _READERS),
-        *(f"{name}_typed" if name in _READERS else name for name in BATCH_COLUMNS),
-        REASON,
-    )
+    outcomes = without_accepted_text(current_versions(received, known))
     with temporary_copy(outcomes, "current-versions") as current:
         candidates = typed_transactions(current).withColumns(stamps)
         merges = [
             lambda: upsert(table, candidates, "transaction_id", "updated_at", notes),
-            lambda: quarantine(lake, current, notes),
+            lambda: store_rejects(lake, current, notes),
         ]
         return concurrently(lake.spark, merges)[0]
 
@@ -349,61 +152,18 @@ def refresh_silver(lake: Lake) -> Silver:
     known, received = store_dimensions(lake, bronze), bronze.received()
     reached = [lake.table(name).last_note("bronze_position") for name in (TRANSACTIONS, QUARANTINE)]
     if all(reached):
-        waiting = lake.table(QUARANTINE).read().where(F.col(REASON).isin(*_CURABLE))
-        received = with_rivals(stack([received_since(lake, min(reached)), waiting]), received)
+        unsettled = stack([received_since(lake, min(reached)), curable_rejects(lake)])
+        received = with_rivals(unsettled, received)
     transactions = merge_transactions(lake, received, known, notes=notes)
     return Silver(known.customers, known.products, transactions)
 
 
-def silver_customers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Build the typed customer table, with one current row per customer."""
-    customers = current_customers(read_raw(spark, data_dir, "raw_customers"))
-    return (lake or Lake.scratch(spark)).table(CUSTOMERS).replace(customers)
-
-
-def silver_products(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Build the typed catalogue, with one current and validly priced row per product."""
-    products = current_products(read_raw(spark, data_dir, "raw_products"))
-    return (lake or Lake.scratch(spark)).table(PRODUCTS).replace(products)
-
-
-def transaction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every different transaction version received and name the first rule it breaks."""
-    versions = load_received(spark, data_dir).distinct()
-    return classify(versions, Dimensions.from_raw(spark, data_dir)).select(
-        *BATCH_COLUMNS, *(f"{name}_typed" for name in _READERS), REASON
-    )
-
-
 def silver_transactions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the trusted transaction table: typed, validated, one current version per id."""
     silver = build_silver(lake or Lake.scratch(spark), Bronze.from_raw(spark, data_dir))
     return silver.transactions.select(*BATCH_COLUMNS)
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep rejected transactions with their raw text and cause; a second pass adds none.
-
-    The number of rejects per batch and cause goes to `silver_quarantine_report`.
-    """
-    lake = lake or Lake.scratch(spark)
-    received = load_received(spark, data_dir)
-    current = current_versions(received, Dimensions.from_raw(spark, data_dir))
-    with temporary_copy(rejected(current).select(*BATCH_COLUMNS, REASON), "rejects") as rejects:
-        quarantine(lake, rejects)
-        stored = quarantine(lake, rejects)
-    lake.table(QUARANTINE_REPORT).replace(count_rejects(stored))
-    return stored.drop("rejected_at")
-
-
-def quarantine_by_reason(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Count the quarantined transactions per batch and cause, to tell each sender what to fix."""
-    if lake and lake.holds(QUARANTINE):
-        return count_rejects(lake.table(QUARANTINE).read())
-    known = Dimensions.from_raw(spark, data_dir)
-    return count_rejects(rejected(current_versions(load_received(spark, data_dir), known)))
-
-
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
@@ -417,32 +177,3 @@ def silver_incremental_merge(
     for run_number, (batch_id,) in enumerate(batch_ids, start=1):
         stored = merge_batch(lake, bronze, known, batch_id, run_number)
     return stored.select(*BATCH_COLUMNS, "written_in_run")
-
-
-def transaction_version_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every corrected transaction from its received versions to the one that counts."""
-    received = load_received(spark, data_dir)
-    return trace_versions(received, Dimensions.from_raw(spark, data_dir))
-
-
-def batch_quality_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each delivery by what it held, so that later corrections never change its figures."""
-    received = load_received(spark, data_dir)
-    return delivery_quality(received, Dimensions.from_raw(spark, data_dir))
-
-
-def _loaded_last(raw: DataFrame, key: str, *attributes: str) -> DataFrame:
-    rows = raw.select(
-        read_integer(key).alias(key), F.col("ingested_at").cast("timestamp"), *attributes
-    )
-    return latest_per_key(rows.dropna(subset=key), [key], ["ingested_at"]).drop("ingested_at")
-
-
-def _with_typed(rows: DataFrame, *names: str) -> DataFrame:
-    present = rows.columns
-    typed = {name: _READERS[name](name) for name in names if f"{name}_typed" not in present}
-    if "event_ts" in typed and "updated_at_typed" in present:
-        # In the first load both times are the same text, which is worth reading only once.
-        reused = F.when(F.expr("event_ts = updated_at"), F.col("updated_at_typed"))
-        typed["event_ts"] = reused.otherwise(typed["event_ts"])
-    return rows.withColumns({f"{name}_typed": value for name, value in typed.items()})

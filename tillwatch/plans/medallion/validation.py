@@ -7,7 +7,7 @@ from tillwatch.functions.arithmetic import TOTAL_TYPE, money_sum_or_zero, sum_or
 from tillwatch.functions.parsing import read_integer
 from tillwatch.operators.joins import side_by_side
 from tillwatch.operators.quality import CheckFailed
-from tillwatch.plans.medallion import bronze, gold, silver
+from tillwatch.plans.medallion import bronze, gold, quarantine, silver
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 
@@ -29,7 +29,7 @@ def measure_layers(lake: Lake, batch_id: str) -> DataFrame:
         bronze.TRANSACTIONS.table,
         bronze.BATCHES.table,
         silver.TRANSACTIONS,
-        silver.QUARANTINE,
+        quarantine.QUARANTINE,
         gold.DAILY_SALES,
         gold.BATCH_SUMMARY,
     )

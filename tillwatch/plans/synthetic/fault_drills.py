@@ -21,7 +21,7 @@ from tillwatch.functions.utc import utc_text
 from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.plans.medallion.bronze import land_batches
-from tillwatch.plans.medallion.silver import Dimensions
+from tillwatch.plans.medallion.dimensions import Dimensions
 from tillwatch.plans.synthetic.shop_data import LOAD_TIME, drawn_amount, serial_numbers
 from tillwatch.session import concurrently
 from tillwatch.shop import CATEGORIES, COUNTRIES, LARGE_PURCHASE, PAYMENT_CHANNELS

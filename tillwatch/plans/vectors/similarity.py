@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.vector_index import VectorIndex, unit_vectors
-from tillwatch.plans.medallion.silver import Dimensions, Silver
+from tillwatch.plans.medallion.dimensions import Dimensions
+from tillwatch.plans.medallion.silver import Silver
 from tillwatch.plans.vectors.behaviour import behaviour_vectors, customer_vectors
 from tillwatch.sources.lake import Lake
 

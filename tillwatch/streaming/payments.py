@@ -11,7 +11,8 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.quality import REASON, accepted, first_failure
 from tillwatch.plans.keyvalue.profiles import profile_key, store_profiles, with_profile_fields
 from tillwatch.plans.medallion.bronze import Bronze
-from tillwatch.plans.medallion.silver import Dimensions, Silver, store_dimensions
+from tillwatch.plans.medallion.dimensions import Dimensions, store_dimensions
+from tillwatch.plans.medallion.silver import Silver
 from tillwatch.shop import PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import SCHEMAS, read_raw
