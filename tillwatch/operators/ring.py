@@ -34,7 +34,7 @@ def with_ring_nodes(keys: DataFrame, key_hash: str, rings: Mapping[str, Ring]) -
 
     The circle is cut at every ring's points and at evenly spaced sector borders, so that each arc
     lies in one sector and has one owner per ring. A key then finds its arc by an equi-join on the
-    sector, which holds two arcs on average. The arcs depend on the rings only, not on the keys.
+    sector, which holds two arcs on average. Arcs are broadcast: there are at most two per point.
     """
     points = [ring.points() for ring in rings.values()]
     positions = [[position for position, _ in ring] for ring in points]
@@ -50,4 +50,4 @@ def with_ring_nodes(keys: DataFrame, key_hash: str, rings: Mapping[str, Ring]) -
         "_sector bigint, _start bigint, _end bigint, " + ", ".join(f"{name} int" for name in rings),
     )
     on_arc = f"_sector = {key_hash} div {width} AND {key_hash} >= _start AND {key_hash} < _end"
-    return keys.join(arcs, F.expr(on_arc), "left").drop("_sector", "_start", "_end")
+    return keys.join(F.broadcast(arcs), F.expr(on_arc), "left").drop("_sector", "_start", "_end")

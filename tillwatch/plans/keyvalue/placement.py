@@ -10,7 +10,7 @@ from tillwatch.functions.hashing import placement_hash
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ring import Ring, with_ring_nodes
 from tillwatch.plans.keyvalue.profiles import profile_key
-from tillwatch.plans.medallion.dimensions import CUSTOMERS, current_customers
+from tillwatch.plans.medallion.dimensions import CUSTOMERS, customer_ids
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw
@@ -86,7 +86,7 @@ def ring_rebalance(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 def _profile_keys(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
     if lake and lake.holds(CUSTOMERS):
         return lake.table(CUSTOMERS).read().select(profile_key())
-    return current_customers(read_raw(spark, data_dir, "raw_customers")).select(profile_key())
+    return customer_ids(read_raw(spark, data_dir, "raw_customers")).select(profile_key())
 
 
 def _hashed(keys: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.dedup import latest_per_key, repeated_keys
-from tillwatch.operators.joins import lookup, stack
+from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import CheckFailed
 from tillwatch.plans.medallion.bronze import clickstream_source
 from tillwatch.sources.lake import Lake
@@ -61,17 +61,17 @@ def delivery_findings(history: DataFrame, batch: DataFrame) -> DataFrame:
         return F.when(applies, F.struct(F.lit(finding).alias("finding"), name.alias("name")))
 
     event_type = F.col("event_type").cast("string")
-    known_types = history.select(event_type.alias("_type"), F.lit(True).alias("_known")).distinct()
+    known_types = history.select(F.lit("new_event_type").alias("finding"), event_type.alias("name"))
     tags = [
         tag("batch_total", F.lit("all"), F.lit(True)),
-        tag("new_event_type", event_type, event_type.isNotNull() & F.col("_known").isNull()),
+        tag("new_event_type", event_type, event_type.isNotNull()),
         *(
             tag(finding, F.lit(".".join(path)), _field(path).isNotNull())
             for finding, path in changes
             if finding != "missing_field"
         ),
     ]
-    tagged = lookup(batch.withColumn("_type", event_type), known_types, "_type").select(
+    tagged = batch.select(
         F.inline(F.array_compact(F.array(*tags))), "event_id", F.lit(True).alias("_is_row")
     )
     # Schema findings and the total are reported even when no row carries them.
@@ -83,6 +83,7 @@ def delivery_findings(history: DataFrame, batch: DataFrame) -> DataFrame:
             F.count("_is_row").alias("row_count"),
             F.count_distinct("event_id").alias("distinct_ids"),
         )
+        .join(known_types.distinct(), ["finding", "name"], "left_anti")
     )
 
 

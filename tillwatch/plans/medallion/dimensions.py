@@ -70,6 +70,11 @@ def current_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def customer_ids(raw: DataFrame) -> DataFrame:
+    """The ids of `current_customers`, found without reading or comparing the other columns."""
+    return raw.select(read_integer("customer_id").alias("customer_id")).dropna().distinct()
+
+
 def current_products(raw: DataFrame) -> DataFrame:
     """The row loaded last for each readable product id, if that row has a positive price."""
     return _loaded_last(raw, "product_id", "category", "price").where(F.col("price") > 0)
