@@ -1,5 +1,6 @@
 """Stored tables, landing folders, file formats and scratch space."""
 
+import itertools
 from pathlib import Path
 
 import pytest
@@ -132,6 +133,13 @@ def test_text_and_instants_survive_every_format(spark, file_format, pairs):
         assert tuples(stored) == tuples(written)
 
 
+def test_every_short_run_of_special_characters_survives_csv(spark, lake):
+    runs = (itertools.product(' ,"\\\n\r\0#a', repeat=length) for length in (1, 2, 3))
+    texts = ["".join(run) for run in itertools.chain(*runs)]
+    written = literal_table(spark, zip(texts, reversed(texts)), "first string, last string")
+    assert tuples(lake.table("texts").replace(written, "csv")) == tuples(written)
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     outside = scratch.materialize(spark.range(2), "kept")
     with scratch.temporary_scratch(spark):

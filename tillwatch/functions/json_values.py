@@ -20,7 +20,8 @@ _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def with_json_fields(lines: DataFrame, schema: str) -> DataFrame:
     """Add the struct `fields`, which is null unless the line is exactly one JSON object.
 
-    Each field of the schema is a string, which takes any value as text, or a variant.
+    Each field of the schema is a string, which takes any value as text, or a variant. A number
+    keeps its value but may change its spelling: 1.50 becomes "1.5".
     """
     framed = F.expr(f"""concat('[', raw_json, ',{{"_seal":', {_SEAL}, '}}]')""")
     parsed = F.from_json(framed, f"array<struct<{schema}, _seal string>>", _STANDARD_ONLY)

@@ -30,7 +30,8 @@ WRITE_OPTIONS = {
     "text": {},
 }
 READ_OPTIONS = {
-    "csv": _CSV | {"multiLine": "true", "timeZone": "UTC"},
+    # Left unset, the escape of an escape is NUL, which would then vanish from quoted values.
+    "csv": _CSV | {"multiLine": "true", "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"},
     "json": {"timeZone": "UTC"},
     "parquet": {},
     "text": {},
