@@ -112,6 +112,16 @@ def test_a_run_that_fails_a_check_leaves_no_audit_row(landed):
     assert landed.table(validation.AUDIT).read().count() == 1
 
 
+def test_reconciliation_notices_that_gold_has_fallen_behind(spark, landed, tmp_path):
+    job.run_medallion(landed, "batch_002", "sound")
+    delete_where(landed.table(silver.TRANSACTIONS), F.col("transaction_id") == 2)
+    failed = job.reconciliation_checks(spark, str(tmp_path), landed).where("NOT passed")
+    assert tuples(failed.drop("passed")) == [
+        ("gold_reconciles_amount", 40, 30),
+        ("gold_reconciles_rows", 3, 2),
+    ]
+
+
 def test_tasks_name_what_they_lack(lake):
     with pytest.raises(ValueError, match="batch_ and 3 to 6 digits"):
         job.run_medallion(lake, "batch_2", "run")

@@ -46,13 +46,10 @@ def with_row_number(
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column], groups: Sequence[str]) -> DataFrame:
-    """Add `_piece`, the row's group and range, and a `_place` that rises by 1 within the range."""
+    """Add each row's `_range`, and a `_place` that rises by 1 within the range."""
     ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     return ranges.withColumns(
-        {
-            "_piece": F.struct(*groups, F.spark_partition_id().alias("_range")),
-            "_place": F.monotonically_increasing_id(),
-        }
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
 
 
@@ -61,7 +58,7 @@ def _continued(
 ) -> DataFrame:
     """Turn each `_sum_<value>`, which runs through a range, into sums that run through a group."""
     # Range bounds come from a sample, so the ranges are stored to make all readers agree.
-    stored = materialize(ranges, "ranges")
+    stored = materialize(ranges, "ranges").withColumn("_piece", F.struct(*groups, "_range"))
     pieces = stored.groupBy("_piece").agg(
         *(F.sum(name).alias(name) for name in values),
         *(F.expr(f"min_by(_sum_{name} - {name}, _place) AS _start_{name}") for name in values),

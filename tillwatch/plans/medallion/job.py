@@ -40,12 +40,19 @@ def medallion_job(
 
 
 def reconciliation_checks(
-    spark: SparkSession, data_dir: str, batch_id: str = FIRST_BATCH
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, batch_id: str = FIRST_BATCH
 ) -> DataFrame:
-    """Store all three layers in a scratch lake and reconcile them with eight named controls."""
-    lake, raw = Lake.scratch(spark), Bronze.from_raw(spark, data_dir)
+    """Reconcile stored bronze, silver and gold tables with eight named controls.
+
+    A given lake is checked as it stands. Without one, the layers are built from the raw tables.
+    """
+    lake = lake or _with_all_layers(Lake.scratch(spark), Bronze.from_raw(spark, data_dir))
+    return controls(measure_layers(lake, batch_id))
+
+
+def _with_all_layers(lake: Lake, raw: Bronze) -> Lake:
     concurrently(
-        spark,
+        lake.spark,
         [
             lambda: build_silver(lake, raw),
             lambda: lake.table(bronze.TRANSACTIONS.table).replace(raw.initial),
@@ -53,4 +60,4 @@ def reconciliation_checks(
         ],
     )
     build_gold(lake)
-    return controls(measure_layers(lake, batch_id))
+    return lake

@@ -14,7 +14,7 @@ from tillwatch.plans.medallion.bronze import load_received
 from tillwatch.plans.medallion.dimensions import Dimensions
 from tillwatch.plans.medallion.gold import DAILY_SALES, daily_sales
 from tillwatch.plans.medallion.silver import Silver
-from tillwatch.plans.medallion.versions import with_rivals
+from tillwatch.plans.medallion.versions import same_transactions
 from tillwatch.sources.lake import Lake
 
 # A percentile's position is off by at most the number of rows divided by this.
@@ -130,7 +130,8 @@ def customer_purchase_history(
         return purchase_history(Silver.from_lake(lake), customer_id)
     received = load_received(spark, data_dir)
     # A correction may move a purchase to another customer, so all of its versions are weighed.
-    relevant = with_rivals(received.where(read_integer("customer_id") == customer_id), received)
+    own = received.where(read_integer("customer_id") == customer_id)
+    relevant = same_transactions(own, received)
     silver = Silver.from_received(relevant, Dimensions.from_raw(spark, data_dir))
     return purchase_history(silver, customer_id)
 

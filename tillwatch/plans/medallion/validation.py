@@ -12,6 +12,14 @@ from tillwatch.sources.lake import Lake
 from tillwatch.sources.literals import literal_table
 
 AUDIT = "medallion_run_audit"
+RECONCILED = (
+    bronze.TRANSACTIONS.table,
+    bronze.BATCHES.table,
+    silver.TRANSACTIONS,
+    quarantine.QUARANTINE,
+    gold.DAILY_SALES,
+    gold.BATCH_SUMMARY,
+)
 
 # Every delivery is expected to carry at least this many known bad rows, as a canary for the rules.
 CONTROLLED_REJECTIONS = 2
@@ -25,14 +33,7 @@ _AUDIT_COLUMNS = (
 
 def measure_layers(lake: Lake, batch_id: str) -> DataFrame:
     """One row of figures, overall and for the batch, each taken from its own stored table."""
-    initial, batches, transactions, quarantined, daily, summary = lake.require(
-        bronze.TRANSACTIONS.table,
-        bronze.BATCHES.table,
-        silver.TRANSACTIONS,
-        quarantine.QUARANTINE,
-        gold.DAILY_SALES,
-        gold.BATCH_SUMMARY,
-    )
+    initial, batches, transactions, quarantined, daily, summary = lake.require(*RECONCILED)
     in_batch = F.col("source_batch_id") == batch_id
     initial_ids = initial.select(read_integer("transaction_id").alias("transaction_id"))
     corrected = transactions.where(in_batch).join(initial_ids.distinct(), "transaction_id", "semi")

@@ -86,16 +86,20 @@ def without_accepted_text(classified: DataFrame) -> DataFrame:
     )
 
 
-def with_rivals(versions: DataFrame, received: DataFrame) -> DataFrame:
-    """Widen some of the received versions to all that compete with them, in the raw columns.
+def same_transactions(versions: DataFrame, received: DataFrame) -> DataFrame:
+    """All received versions of the transactions that `versions` name by a readable id.
 
-    This is all it takes to settle those transactions. Their ids are stored first, so that Spark
-    knows whether they are few enough to spare the other versions a shuffle.
+    Those ids are stored first, so that Spark knows whether they are few enough to spare the other
+    versions a shuffle.
     """
-    keyed = _with_typed(versions, "transaction_id")
-    mentioned = materialize(keyed.select(_ID).distinct(), "mentioned-ids")
-    rivals = lookup(_with_typed(received, "transaction_id"), mentioned, _ID, "left_semi")
-    return stack([rivals, keyed.where(F.col(_ID).isNull())]).selectExpr(*BATCH_COLUMNS)
+    named = materialize(_with_typed(versions, "transaction_id").select(_ID).distinct(), "named-ids")
+    return lookup(_with_typed(received, "transaction_id"), named, _ID, "left_semi").drop(_ID)
+
+
+def with_rivals(versions: DataFrame, received: DataFrame) -> DataFrame:
+    """Widen some versions to all that compete with them, which is all it takes to settle them."""
+    without_id = versions.where(read_integer("transaction_id").isNull())
+    return stack([same_transactions(versions, received), without_id]).selectExpr(*BATCH_COLUMNS)
 
 
 def trace_versions(received: DataFrame, known: Dimensions) -> DataFrame:
