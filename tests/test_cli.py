@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line and the list of jobs."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(jobs())
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### `(\w+)`$", guide, re.MULTILINE)) == sorted(jobs())
+
+
 def test_a_job_takes_settings_and_leaves_no_scratch_data(spark, shop, shop_lake, tmp_path):
     before, output = scratch_space(spark).names(), str(tmp_path / "history")
     places = ["--data", shop, "--lake", shop_lake.root.path, "--output", output]

@@ -108,7 +108,7 @@ def test_each_landed_file_is_loaded_once_whatever_its_name(spark, lake):
 def test_deliveries_appear_one_at_a_time_and_are_never_overwritten(spark, lake):
     target = lake.landing("drops")
     rows = stock(spark, (1, 1, "b/../c"), (2, 1, "a"), (3, 1, "a"))
-    seen = [(name, len(target.names())) for name in land_each(lake, rows, "name", target)]
+    seen = [(name, len(target.names())) for _, name in land_each(lake, rows, "name", target)]
     assert seen == [("a", 1), ("b/../c", 2)]
 
     list(land_each(lake, stock(spark, (4, 1, "a")), "name", target))

@@ -9,7 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import masters, payment, records, stated, tuples, utc, write_raw
+from tests.support import (
+    assert_matches_statement,
+    masters,
+    payment,
+    records,
+    stated,
+    tuples,
+    utc,
+    write_raw,
+)
 from tillwatch.operators.merge import update_where
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.dimensions import CUSTOMERS, store_dimensions
@@ -59,6 +68,22 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, afternoon, set
     ]
 
 
+@pytest.mark.parametrize("job", [windows.stream_watermark_log, windows.stream_window_updates])
+def test_a_job_that_stopped_before_an_arrival_was_read_resumes_there(afternoon, lake, job):
+    publish_each = Topic.publish_each
+
+    def stop_at_the_third(*arguments):
+        for published in publish_each(*arguments):
+            if published.number == 3:
+                raise InterruptedError
+            yield published
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Topic, "publish_each", stop_at_the_third)
+        job(lake.spark, afternoon, lake)
+    assert_matches_statement(job(lake.spark, afternoon, lake), job.__name__, afternoon)
+
+
 def bursts(events: list[dict]) -> list[list[dict]]:
     found = []
     for event in sorted(events, key=lambda event: event["event_ts"]):

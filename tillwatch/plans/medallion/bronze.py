@@ -15,7 +15,7 @@ from tillwatch.operators.quality import CheckFailed
 from tillwatch.session import concurrently
 from tillwatch.shop import INITIAL_BATCH
 from tillwatch.sources.lake import Lake, MissingInput
-from tillwatch.sources.landing import FileSource, land_each
+from tillwatch.sources.landing import Delivery, FileSource, land_each
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import BATCH_COLUMNS, SCHEMAS, TRANSACTION_COLUMNS, read_raw, text_schema
 
@@ -96,8 +96,8 @@ def publish_unified_view(lake: Lake) -> DataFrame:
     return view
 
 
-def land_batches(lake: Lake, batches: DataFrame) -> Iterator[str]:
-    """Deliver the batches as CSV files one at a time, yielding each batch id once it has landed."""
+def land_batches(lake: Lake, batches: DataFrame) -> Iterator[Delivery]:
+    """Deliver the batches as CSV files one at a time, yielding each once it has landed."""
     folder = lake.landing(BATCHES.name)
     return land_each(lake, batches, "source_batch_id", folder, BATCHES.file_format)
 

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
@@ -18,6 +19,13 @@ from tillwatch.sources.formats import file_writer, read_files
 from tillwatch.sources.lake import Lake, Table
 
 
+class Delivery(NamedTuple):
+    """One of a series of deliveries: its place in the series, from 1, and its value."""
+
+    number: int
+    value: int | str
+
+
 def land(lake: Lake, rows: DataFrame, target: Location, file_format: str) -> None:
     """Deliver rows as a new folder that appears complete. A landed folder is left as it is."""
     if not target.exists():
@@ -28,11 +36,12 @@ def land(lake: Lake, rows: DataFrame, target: Location, file_format: str) -> Non
 
 def land_each(
     lake: Lake, rows: DataFrame, by: str, target: Location, file_format: str = "parquet"
-) -> Iterator[int | str]:
+) -> Iterator[Delivery]:
     """Deliver rows one value of the column `by` at a time, ascending, yielding after each.
 
     The rows are scanned and written once, however many deliveries there are. Each delivery then
-    appears in `target` as a complete subfolder; one that is there already is left as it is.
+    appears in `target` as a complete subfolder; one that is there already is left as it is. After
+    a stop, the series resumes at the last delivery that had appeared, which may still be unread.
     """
     seen = Observation()
     labelled = rows.observe(seen, F.collect_set(by).alias("deliveries")).withColumn(
@@ -41,11 +50,13 @@ def land_each(
     target.make_folder()
     with _staging(lake) as staged:
         file_writer(labelled, file_format).partitionBy("_delivery").save(staged.path)
-        for delivery in sorted(seen.get["deliveries"]):
-            folder = delivery_folder(target, delivery)
-            if not folder.exists():
-                (staged / f"_delivery={_digest(delivery)}").publish_as(folder)
-            yield delivery
+        values = sorted(seen.get["deliveries"])
+        landed = [delivery_folder(target, value).exists() for value in values] + [False]
+        for index, value in enumerate(values):
+            if not landed[index]:
+                (staged / f"_delivery={_digest(value)}").publish_as(delivery_folder(target, value))
+            if not landed[index + 1]:
+                yield Delivery(index + 1, value)
 
 
 def delivery_folder(target: Location, delivery: int | str) -> Location:

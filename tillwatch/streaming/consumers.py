@@ -92,7 +92,7 @@ def stream_consumer_lag(spark: SparkSession, data_dir: str, lake: Lake | None =
 
     arrival = 0
     arrivals = topic.publish_each(read_raw(spark, data_dir, "payment_lines"), "arrival")
-    for turn, arrival in enumerate(arrivals, start=1):
+    for turn, arrival in arrivals:
         consume("fraud", arrival)
         if turn == REPORTS_TURN:
             consume("reports", arrival)

@@ -181,8 +181,7 @@ def _refine(lake: Lake, bronze: StreamTable, silver_name: str) -> StreamTable:
 
 def _runs_over_arrivals(lake: Lake, lines: DataFrame) -> Iterator[int]:
     """Run numbers from 1: one after each arrival is published, and a last one with nothing new."""
-    run = 1
-    for _ in payment_topic(lake).publish_each(lines, "arrival"):
+    run = 0
+    for run, _ in payment_topic(lake).publish_each(lines, "arrival"):
         yield run
-        run += 1
-    yield run
+    yield run + 1

@@ -19,7 +19,7 @@ from tillwatch.session import apply_defaults, session_with
 from tillwatch.sources.folders import Location
 from tillwatch.sources.formats import read_files
 from tillwatch.sources.lake import Lake, Table
-from tillwatch.sources.landing import delivery_folder, land, land_each
+from tillwatch.sources.landing import Delivery, delivery_folder, land, land_each
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,11 @@ class Topic:
         """Add rows as one delivery, unless a delivery of that name is already there."""
         land(self.lake, rows, delivery_folder(self.folder, delivery), "parquet")
 
-    def publish_each(self, rows: DataFrame, by: str) -> Iterator[int | str]:
-        """Add one delivery per value of a column, ascending, and yield each value once it is in."""
+    def publish_each(self, rows: DataFrame, by: str) -> Iterator[Delivery]:
+        """Add one delivery per value of a column, ascending, and yield each once it is in."""
         return land_each(self.lake, rows, by, self.folder)
 
-    def publish_all(self, rows: DataFrame, by: str) -> list[int | str]:
+    def publish_all(self, rows: DataFrame, by: str) -> list[Delivery]:
         """Like `publish_each`, without a pause between the deliveries."""
         return list(self.publish_each(rows, by))
 

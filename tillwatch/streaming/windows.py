@@ -77,7 +77,7 @@ def replay_closed_windows(
     def table(arrival: int) -> StreamTable:
         return StreamTable(topic.lake, name, totals.withColumn("closed_in_arrival", F.lit(arrival)))
 
-    for arrival in topic.publish_each(events, "arrival"):
+    for _, arrival in topic.publish_each(events, "arrival"):
         table(arrival).catch_up()
     return table(0).read()
 
@@ -95,7 +95,7 @@ def replay_window_updates(topic: Topic, events: DataFrame, name: str) -> DataFra
     def write(arrival: int, changed: DataFrame, batch_number: int) -> None:
         append_once(table, stamped(changed, arrival), batch_number)
 
-    for arrival in topic.publish_each(events, "arrival"):
+    for _, arrival in topic.publish_each(events, "arrival"):
         for_each_batch(totals, partial(write, arrival), lake.progress(name), "update")
     return table.read() if table.exists() else stamped(tumbling_totals(topic.read()), 0)
 
