@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import lookup
 from tillwatch.session import temporary_settings
 from tillwatch.sources.scratch import materialize
 
@@ -38,6 +39,15 @@ def checkpointed_with_count(rows: DataFrame, label: str) -> tuple[DataFrame, int
     return stored, written.get["rows"]
 
 
+def attach(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join bulky rows to small notes, one per key, whose number grows with the corpus.
+
+    The notes are never broadcast, so a trial on a small corpus runs the same plan as the real one.
+    They are hashed per partition, which spares sorting the rows.
+    """
+    return lookup(rows, notes.hint("shuffle_hash"), key, how)
+
+
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

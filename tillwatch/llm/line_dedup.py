@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillwatch.llm.corpus import (
     WHITE_SPACE,
     ascii_lower,
+    attach,
     checkpointed,
     document_key,
     short_digest,
     whole_text,
 )
-from tillwatch.operators.joins import lookup
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
@@ -42,13 +42,13 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
         .select("key")
     )
     losses = (
-        lookup(hashed, checkpointed(common, "common-lines"), "key", "left_semi")
+        attach(hashed, common, "key", "left_semi")
         .groupBy("document")
         .agg(F.collect_set("position").alias("dropped"))
     )
     dropped = F.coalesce("dropped", F.array())
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
-    return lookup(documents, checkpointed(losses, "dropped-lines"), "document").select(
+    return attach(documents, checkpointed(losses, "dropped-lines"), "document").select(
         "document.doc_id",
         F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n").alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
