@@ -3,13 +3,18 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import read_corpus
+from tillwatch.llm.corpus import is_held_out, read_corpus
+from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.exact_dedup import exact_duplicates
+from tillwatch.llm.jaccard import near_duplicates
+from tillwatch.llm.language_model import score_documents
+from tillwatch.llm.licenses import scan_licenses
 from tillwatch.llm.line_dedup import drop_common_lines
 from tillwatch.llm.mixing import Recipe, mix_sources
+from tillwatch.llm.quality import fit_quality_model, quality_score
 from tillwatch.llm.token_counts import count_tokens
 from tillwatch.llm.url_filter import filter_urls
 from tillwatch.sources.literals import literal_table
@@ -17,6 +22,12 @@ from tillwatch.sources.literals import literal_table
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
+# One fold of so many is kept out of training, to measure the models on.
+LANGUAGE_MODEL_FOLDS = 5
+QUALITY_FOLDS = 3
+
+MIN_QUALITY = 0.5
+
 # Host, start of the path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -38,6 +49,17 @@ TRAINING_MIX = Recipe(
 )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where five-word shingles agree to 80%."""
+    return near_duplicates(read_corpus(spark, data_dir)).documents.drop("text_hash")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and which it covers best."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).documents.drop("text_hash")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the model's context.
 
@@ -48,17 +70,42 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the corpus."""
+    return score_documents(read_corpus(spark, data_dir), ~is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all that differ from it only in white space."""
     return exact_duplicates(read_corpus(spark, data_dir)).drop("text_hash")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, where it does, and what use they permit."""
+    return scan_licenses(read_corpus(spark, data_dir))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the training mixture: which document is read in which epoch and order."""
     mixture = mix_sources(read_corpus(spark, data_dir), TRAINING_MIX)
     return mixture.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch", "draw")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a model of two thirds of the labels."""
+    docs = read_corpus(spark, data_dir)
+    held_out, score = is_held_out(QUALITY_FOLDS), learned_quality(docs, data_dir)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def learned_quality(docs: DataFrame, data_dir: str) -> Column:
+    """Fit the quality model to the folder's labels outside the held-out fold; return its score."""
+    spark = docs.sparkSession
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out(QUALITY_FOLDS))
+    return quality_score(spark, fit_quality_model(docs, labels))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by its own address or those of its aliases."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")

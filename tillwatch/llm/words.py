@@ -81,11 +81,6 @@ def places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(run_starts(lengths), lengths)
 
 
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For each item of consecutive runs, the number of its run."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each of consecutive runs of values; 0 for an empty run."""
     sums = np.zeros(len(lengths), np.result_type(values, np.int64))
