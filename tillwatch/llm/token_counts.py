@@ -51,11 +51,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = BATCH_BYTE
     A piece that repeats is encoded once. A tokenizer whose tokens span words gets whole texts.
     """
     path = Path(vocabulary)
-    if path.suffix not in _LOADERS:
-        raise ValueError(f"A vocabulary file ends in one of {sorted(_LOADERS)}: {path}")
+    if path.suffix not in LOADERS:
+        raise ValueError(f"A vocabulary file ends in one of {sorted(LOADERS)}: {path}")
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"A vocabulary file may have {MAX_VOCABULARY_BYTES} bytes: {path}")
-    load = _LOADERS[path.suffix]
+    load = LOADERS[path.suffix]
     content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +159,8 @@ def _tiktoken_encoder(content: bytes) -> Encoder:
     return lambda batch: [len(encoding.encode_ordinary(text)) for text in batch]
 
 
-_LOADERS = {
+# For each kind of vocabulary file, what makes an encoder of its content.
+LOADERS = {
     ".json": _tokenizers_encoder,
     ".model": _sentencepiece_encoder,
     ".tiktoken": _tiktoken_encoder,
