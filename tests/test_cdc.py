@@ -2,9 +2,15 @@
 
 import random
 
-from tests.support import tuples
+from tests.support import tuples, write_raw
 from tillwatch.operators.changes import current_rows
-from tillwatch.plans.cdc.customer_table import CUSTOMERS, apply_edits, capture_changes
+from tillwatch.plans.cdc.customer_table import (
+    CUSTOMERS,
+    REBUILD_CHECK,
+    apply_edits,
+    capture_changes,
+    cdc_rebuild_from_log,
+)
 from tillwatch.plans.cdc.edits import ATTRIBUTES, KEY, net_changes
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import SCHEMAS
@@ -51,3 +57,16 @@ def test_edits_applied_in_two_sittings_give_every_version_and_one_log(spark, lak
         assert tuples(table.read(commit)) == state_after(rows, commit)
     assert tuples(log) == tuples(net_changes(edits))
     assert tuples(current_rows(log, KEY).select(KEY, *ATTRIBUTES)) == state_after(rows, COMMITS)
+
+
+def test_the_rebuild_check_counts_rows_that_were_changed_behind_the_log(spark, lake, tmp_path):
+    edits = [(number, 0, "insert", number, "AR", "new", None) for number in range(3)]
+    raw = write_raw(tmp_path / "raw", customer_edits=edits)
+    cdc_rebuild_from_log(spark, raw, lake)
+    assert tuples(lake.table(REBUILD_CHECK).read()) == [(0, 0)]
+
+    table = lake.table(CUSTOMERS)
+    edited = table.read().where(f"{KEY} = 0").fillna("someone@mail.invalid")
+    table.change([KEY], edited, table.read().where(f"{KEY} = 1"), notes=table.version().notes)
+    cdc_rebuild_from_log(spark, raw, lake)
+    assert tuples(lake.table(REBUILD_CHECK).read()) == [(2, 1)]

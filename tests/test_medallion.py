@@ -1,10 +1,10 @@
 """The batch job from landed files to the audit table, and its layers' own guarantees."""
 
 import math
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_statement,
@@ -14,15 +14,24 @@ from tests.support import (
     run_sql,
     stated,
     tuples,
+    utc,
     version,
     write_raw,
 )
-from tillwatch.operators.merge import delete_where
 from tillwatch.operators.quality import CheckFailed
-from tillwatch.plans.medallion import bronze, clickstream, gold, job, reports, silver, validation
+from tillwatch.plans.medallion import (
+    bronze,
+    clickstream,
+    gold,
+    job,
+    quarantine,
+    reports,
+    silver,
+    validation,
+)
 from tillwatch.plans.medallion.dimensions import PRODUCTS
-from tillwatch.plans.medallion.preflight import checked_silver
-from tillwatch.sources.lake import MissingInput
+from tillwatch.plans.medallion.preflight import table_health
+from tillwatch.sources.lake import Lake, MissingInput
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import SCHEMAS, read_raw
 
@@ -51,7 +60,15 @@ def landed(spark, lake, tmp_path):
 
 
 def deliver(lake, source, raw_table: str, rows: list[tuple]) -> None:
-    source.land(lake, literal_table(lake.spark, rows, SCHEMAS[raw_table]), "later")
+    source.land(lake, literal_table(lake.spark, rows, SCHEMAS[raw_table]))
+
+
+def remove(table, key: str, value: int) -> None:
+    table.change([key], table.read().limit(0), table.read().where(f"{key} = {value}"))
+
+
+def stop(*_):
+    raise InterruptedError
 
 
 def amounts(lake) -> dict[int, Decimal]:
@@ -84,18 +101,66 @@ def test_a_later_delivery_corrects_purchases_and_releases_waiting_ones(landed):
     assert amounts(landed) == {1: 30, 2: 10, 3: 10, 5: 10}
     assert tuples(audit.select("job_run_id", "quarantine_rows", "idempotence_compared")) == [
         ("monday", 2, False),
-        ("tuesday", 4, False),
+        ("tuesday", 3, False),
     ]
 
 
-def test_a_restart_completes_a_run_that_stopped_between_two_tables(landed, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def test_day_by_day_equals_all_at_once_even_after_a_stop(spark, landed, tmp_path, monkeypatch):
+    def deliver_product(price: str, day: str) -> None:
+        deliver(landed, bronze.PRODUCTS, "raw_products", [("2", "home", Decimal(price), utc(day))])
 
+    deliver_product("3.00", "2026-03-01")
+    deliver(landed, bronze.TRANSACTIONS, "raw_transactions", [purchase(8, product_id="2")])
+    deliver(landed, bronze.BATCHES, "transaction_batches", [version(None, 2, SECOND_DAY)])
+    bronze.ingest(landed)
+    silver.refresh_silver(landed)
+
+    # An invalid correction, a corrected reject, a customer who turns up and a withdrawn product.
+    third = [version(2, 3, THIRD_DAY, amount="N/A"), version("04", 3, THIRD_DAY), *THIRD_BATCH]
+    deliver(landed, bronze.BATCHES, "transaction_batches", third)
+    deliver(landed, bronze.CUSTOMERS, "raw_customers", masters(2)["raw_customers"])
+    deliver_product("0.00", "2026-03-09")
+    bronze.ingest(landed)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(silver, "typed_transactions", stop)
+        silver.refresh_silver(landed)
+    silver.refresh_silver(landed)
+
+    at_once = Lake(spark, str(tmp_path / "at-once"))
+    silver.build_silver(at_once, bronze.Bronze.from_lake(landed))
+    assert amounts(landed) == {1: 30, 3: 10, 4: 10, 5: 10}
+    for name in (silver.TRANSACTIONS, quarantine.QUARANTINE):
+        daily, whole = (
+            tuples(lake.table(name).read().drop("written_in_run", "processed_at", "rejected_at"))
+            for lake in (landed, at_once)
+        )
+        assert daily == whole
+
+
+def test_stored_rows_tell_when_they_were_written(landed):
+    began = datetime.now(timezone.utc)
+    job.run_medallion(landed, "batch_002", "monday")
+    stamps = {
+        silver.TRANSACTIONS: "processed_at",
+        quarantine.QUARANTINE: "rejected_at",
+        gold.BATCH_SUMMARY: "refreshed_at",
+    }
+    for table, stamp in stamps.items():
+        times = [row[stamp] for row in records(landed.table(table).read())]
+        assert times and all(began <= time <= datetime.now(timezone.utc) for time in times)
+
+
+def test_the_quarantine_report_counts_each_reject_once(spark, shop, lake):
+    quarantine.silver_quarantine(spark, shop, lake)
+    report = lake.table(quarantine.QUARANTINE_REPORT).read()
+    assert_matches_statement(report, "quarantine_by_reason", shop)
+
+
+def test_a_restart_completes_a_run_that_stopped_between_two_tables(landed, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(silver, "store_rejects", stop)
+        patched.setattr(silver, "typed_transactions", stop)
         job.run_medallion(landed, "batch_002", "stopped")
-    assert landed.holds(silver.TRANSACTIONS) and not landed.holds(gold.DAILY_SALES)
+    assert landed.holds(quarantine.QUARANTINE) and not landed.holds(silver.TRANSACTIONS)
 
     audit = job.run_medallion(landed, "batch_002", "again")
     assert tuples(audit.select("job_run_id", "silver_rows", "quarantine_rows")) == [("again", 3, 2)]
@@ -114,7 +179,7 @@ def test_a_run_that_fails_a_check_leaves_no_audit_row(landed):
 
 def test_reconciliation_notices_that_gold_has_fallen_behind(spark, landed, tmp_path):
     job.run_medallion(landed, "batch_002", "sound")
-    delete_where(landed.table(silver.TRANSACTIONS), F.col("transaction_id") == 2)
+    remove(landed.table(silver.TRANSACTIONS), "transaction_id", 2)
     failed = job.reconciliation_checks(spark, str(tmp_path), landed).where("NOT passed")
     assert tuples(failed.drop("passed")) == [
         ("gold_reconciles_amount", 40, 30),
@@ -136,10 +201,10 @@ def test_tasks_name_what_they_lack(lake):
 def test_preflight_refuses_transactions_whose_product_is_gone(landed):
     bronze.ingest(landed)
     silver.refresh_silver(landed)
-    assert checked_silver(landed).transactions.count() == 3
-    delete_where(landed.table(PRODUCTS), F.col("product_id") == 1)
-    with pytest.raises(CheckFailed, match="silver_products, silver_transactions"):
-        checked_silver(landed)
+    assert table_health(silver.Silver.from_lake(landed)).where("passed").count() == 3
+    remove(landed.table(PRODUCTS), "product_id", 1)
+    unfit = table_health(silver.Silver.from_lake(landed)).where("NOT passed")
+    assert tuples(unfit.select("table_name")) == [(PRODUCTS,), (silver.TRANSACTIONS,)]
 
 
 def test_the_initial_load_keeps_every_row_and_can_be_repeated(spark, shop, lake):

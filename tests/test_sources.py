@@ -2,7 +2,9 @@
 
 import itertools
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
@@ -10,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import tuples, utc
-from tillwatch.operators.merge import delete_where, insert_absent, update_where, upsert
+from tillwatch.operators.merge import insert_absent, synchronise, upsert
+from tillwatch.sources import lake as lake_module
 from tillwatch.sources import scratch
 from tillwatch.sources.lake import Lake, MissingInput
 from tillwatch.sources.landing import FileSource, land_each
@@ -21,6 +24,11 @@ def stock(spark, *rows):
     return literal_table(spark, rows, "id bigint, stamp int, name string").coalesce(1)
 
 
+def rows_in_new_files(before, after) -> int:
+    added = set(after.inputFiles()) - set(before.inputFiles())
+    return sum(pq.read_metadata(urlparse(file).path).num_rows for file in added)
+
+
 def test_earlier_versions_stay_readable(spark, lake):
     table = lake.table("stock")
     first = table.replace(stock(spark, (1, 1, "a")))
@@ -84,11 +92,48 @@ def test_insert_absent_lets_null_match_null(spark, lake):
     assert tuples(stored) == [(None, 1, "first"), (None, 2, "other")]
 
 
-def test_update_and_delete_pass_over_rows_whose_condition_is_null(spark, lake):
+def test_correcting_one_id_in_a_hundred_writes_only_those_rows(spark, lake):
+    table = lake.table("stock")
+    before = table.replace(spark.range(10_000, numPartitions=8).selectExpr("id", "1 AS stamp"))
+    corrections = spark.range(0, 10_000, 100).selectExpr("id", "2 AS stamp")
+    after = upsert(table, corrections, "id", "stamp")
+
+    assert rows_in_new_files(before, after) == 100
+    assert rows_in_new_files(after, upsert(table, corrections, "id", "stamp")) == 0
+    assert tuples(table.read().groupBy("stamp").count()) == [(1, 9900), (2, 100)]
+    assert tuples(table.read(0).groupBy("stamp").count()) == [(1, 10_000)]
+
+
+def test_removed_keys_can_return_and_changes_are_folded_in_at_last(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "MAX_CHANGE_SETS", 3)
+    table = lake.table("stock")
+    table.replace(stock(spark, (None, 1, "a"), (2, 1, "b"), (3, 1, "c")), partition_by=["name"])
+    table.change(["id"], stock(spark, (3, 2, "c")), stock(spark, (None, 0, ""), (3, 0, "")))
+    table.append(stock(spark, (None, 3, "back")))
+    table.change(["id"], stock(spark), stock(spark, (2, 0, "")))
+
+    assert [tuples(table.read(number)) for number in (1, 2, 3)] == [
+        [(2, 1, "b"), (3, 2, "c")],
+        [(None, 3, "back"), (2, 1, "b"), (3, 2, "c")],
+        [(None, 3, "back"), (3, 2, "c")],
+    ]
+    assert not table.version().changes
+
+
+def test_synchronise_writes_what_differs_and_leaves_other_rows_alone(spark, lake):
     table = lake.table("stock")
-    table.replace(stock(spark, (1, 1, "a"), (2, None, "b"), (3, 3, "c")))
-    update_where(table, F.col("stamp") < 2, {"name": F.upper("name")})
-    assert tuples(delete_where(table, F.col("stamp") > 2)) == [(1, 1, "A"), (2, None, "b")]
+    rows = [(1, 1, None), (2, 1, "old"), (3, 1, "gone"), (9, 1, "elsewhere")]
+    held = table.replace(stock(spark, *rows)).where("id < 9")
+    wanted = stock(spark, (1, 0, None), (2, 0, "new"), (4, 0, "added")).drop("stamp")
+    stored = synchronise(table, held, wanted, ["id"], {"stamp": F.lit(2)})
+    assert tuples(stored) == [(1, 1, None), (2, 2, "new"), (4, 2, "added"), (9, 1, "elsewhere")]
+
+
+def test_the_same_rows_land_once_and_other_rows_land_too(spark, lake):
+    source = FileSource("drops", "parquet", "id bigint", "loaded")
+    for rows in (spark.range(3), spark.range(3).repartition(2), spark.range(7, 8)):
+        source.land(lake, rows)
+    assert tuples(source.reload(lake).select("id")) == [(0,), (1,), (2,), (7,)]
 
 
 def test_each_landed_file_is_loaded_once_whatever_its_name(spark, lake):

@@ -1,7 +1,7 @@
 """Row-level changes to stored tables. Each call commits one version and returns the table.
 
-The stored rows are always narrowed to the source's keys first. While Spark can broadcast those,
-the table is scanned but never shuffled.
+Only rows that really change are written. The stored rows are narrowed to the source's keys first,
+so while Spark can broadcast those, the table is scanned but never shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,30 +9,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup, stack
+from tillwatch.operators.joins import lookup
 from tillwatch.sources.lake import Table
 
 
-def upsert(
-    table: Table, source: DataFrame, key: str, newer_by: str, notes: dict | None = None
-) -> DataFrame:
+def upsert(table: Table, source: DataFrame, key: str, newer_by: str) -> DataFrame:
     """Insert rows with a new key, and replace stored rows whose `newer_by` is strictly lower.
 
     The source has one row per key. Merging it again changes nothing.
     """
-    if not table.exists():
-        return table.append(source, "merge", notes)
-
     stamps = source.select(F.col(key).alias("_key"), F.col(newer_by).alias("_stamp"))
     same_key, is_older = F.col(key) == F.col("_key"), F.col(newer_by) < F.col("_stamp")
     standing = table.read().join(stamps, same_key & ~is_older.eqNullSafe(True), "left_semi")
-    incoming = source.join(standing, key, "left_anti")
-    return table.rewrite(
-        affected=lambda rows: rows.join(stamps, same_key & is_older, "left_semi"),
-        change=lambda rows: stack([rows.join(stamps, same_key & is_older, "left_anti"), incoming]),
-        operation="merge",
-        notes=notes,
-    )
+    return table.change([key], source.join(standing, key, "left_anti"))
 
 
 def insert_absent(
@@ -46,34 +35,19 @@ def insert_absent(
     return table.append(source, "insert", notes)
 
 
-def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, operation: str, notes: dict | None = None
+def synchronise(
+    table: Table,
+    held: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    stamps: Mapping[str, Column],
+    notes: dict | None = None,
 ) -> DataFrame:
-    """Remove the stored rows that match a row of `keys` and add `rows`, in one version."""
-    if not table.exists():
-        return table.append(rows, operation, notes)
-    return table.rewrite(
-        affected=lambda stored: stored.join(keys, keys.columns, "left_semi"),
-        change=lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows),
-        operation=operation,
-        notes=notes,
-    )
-
+    """Turn `held`, some of the table's rows, into the `wanted` ones, which have a row per key.
 
-def update_where(table: Table, condition: Column, values: Mapping[str, Column]) -> DataFrame:
-    """Set columns in the rows for which the condition is true."""
-    updated = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
-    return table.rewrite(
-        affected=lambda rows: rows.where(condition),
-        change=lambda rows: rows.withColumns(updated),
-        operation="update",
-    )
-
-
-def delete_where(table: Table, condition: Column) -> DataFrame:
-    """Leave out the rows for which the condition is true; where it is null, the row stays."""
-    return table.rewrite(
-        affected=lambda rows: rows.where(condition),
-        change=lambda rows: rows.where(~condition.eqNullSafe(True)),
-        operation="delete",
-    )
+    New and different rows are written, with the `stamps` as further columns. Equal rows keep the
+    stamps that they have, and the other held rows are removed.
+    """
+    different = wanted.subtract(held.select(wanted.columns)).withColumns(dict(stamps))
+    gone = held.select(*keys).subtract(wanted.select(*keys))
+    return table.change(keys, different, gone, notes=notes)

@@ -16,7 +16,6 @@ from tillwatch.operators.changes import (
     state_history,
 )
 from tillwatch.operators.joins import stack
-from tillwatch.operators.merge import replace_keys
 from tillwatch.plans.cdc.edits import ATTRIBUTES, KEY, changes_since, net_changes
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
@@ -56,10 +55,12 @@ def apply_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     recorded.publish_all(changes, "commit_version")
     for (version,) in sorted(edits.select("commit_version").distinct().collect()):
         events = recorded.read(version)
-        outgoing = events.where(F.col("change_type").isin(PREIMAGE, DELETE)).select(KEY)
-        incoming = events.where(F.col("change_type").isin(INSERT, POSTIMAGE))
-        notes = {"commit_version": version}
-        current = replace_keys(table, outgoing, incoming.select(KEY, *ATTRIBUTES), "merge", notes)
+        kind, notes = F.col("change_type"), {"commit_version": version}
+        incoming = events.where(kind.isin(INSERT, POSTIMAGE)).select(KEY, *ATTRIBUTES)
+        if table.exists():
+            current = table.change([KEY], incoming, events.where(kind == DELETE), notes=notes)
+        else:
+            current = table.append(incoming, "merge", notes)
     return current
 
 

@@ -48,10 +48,11 @@ def net_changes(edits: DataFrame) -> DataFrame:
 
 def changes_since(state: DataFrame, version: int, edits: DataFrame) -> DataFrame:
     """The change events of the commits after `version`, given the table's state at that version."""
-    as_inserts = state.selectExpr(
+    is_later = F.col("commit_version") > version
+    edited = edits.where(is_later).select(KEY).distinct()
+    as_inserts = state.join(edited, KEY, "left_semi").selectExpr(
         "0L AS edit_id", f"{version}L AS commit_version", "'insert' AS edit_type", KEY, *ATTRIBUTES
     )
-    is_later = F.col("commit_version") > version
     return net_changes(as_inserts.unionByName(edits.where(is_later))).where(is_later)
 
 

@@ -163,8 +163,7 @@ def bronze_incremental_ingest(
 
 
 def _load_and_check(lake: Lake, source: FileSource, rows: DataFrame) -> tuple:
-    source.land(lake, rows)
-    stored = source.reload(lake)
+    stored = source.reload(lake, source.land(lake, rows))
     identifier = F.nullif(F.col(stored.columns[0]).cast("string"), F.lit(""))
     measured = stored.agg(
         F.count("*").alias("row_count"),

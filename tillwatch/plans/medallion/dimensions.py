@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tillwatch.functions.parsing import read_date, read_integer
 from tillwatch.operators.dedup import latest_per_key
 from tillwatch.operators.joins import lookup
 from tillwatch.plans.medallion.bronze import Bronze
+from tillwatch.plans.medallion.freshness import holds_current, origin_note
 from tillwatch.session import concurrently
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
@@ -48,8 +50,8 @@ class Dimensions:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, lake: Lake | None) -> Self:
-        """Scan the lake's tables if it has them, and otherwise derive them from the raw ones."""
-        if lake and lake.holds(*cls.TABLES):
+        """Scan the lake's tables if they are current, and otherwise derive them from the raw ones."""
+        if holds_current(lake, data_dir, *cls.TABLES):
             return cls.from_lake(lake)
         return cls.from_raw(spark, data_dir)
 
@@ -80,25 +82,36 @@ def current_products(raw: DataFrame) -> DataFrame:
     return _loaded_last(raw, "product_id", "category", "price").where(F.col("price") > 0)
 
 
-def store_dimensions(lake: Lake, bronze: Bronze) -> Dimensions:
-    """Replace the silver customer and product tables."""
+def store_dimensions(lake: Lake, bronze: Bronze, data_dir: str | None = None) -> Dimensions:
+    """Replace the silver customer and product tables. `data_dir` is where `bronze` was read."""
     writes = [
-        lambda: lake.table(CUSTOMERS).replace(current_customers(bronze.customers)),
-        lambda: lake.table(PRODUCTS).replace(current_products(bronze.products)),
+        lambda: _store(lake, CUSTOMERS, current_customers(bronze.customers), data_dir),
+        lambda: _store(lake, PRODUCTS, current_products(bronze.products), data_dir),
     ]
     return Dimensions(*concurrently(lake.spark, writes))
 
 
+def ensure_dimensions(lake: Lake, data_dir: str) -> None:
+    """Store the customer and product tables, unless the lake holds current ones."""
+    if not holds_current(lake, data_dir, *Dimensions.TABLES):
+        jobs = (silver_customers, silver_products)
+        concurrently(lake.spark, [partial(job, lake.spark, data_dir, lake) for job in jobs])
+
+
 def silver_customers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the typed customer table, with one current row per customer."""
     customers = current_customers(read_raw(spark, data_dir, "raw_customers"))
-    return (lake or Lake.scratch(spark)).table(CUSTOMERS).replace(customers)
+    return _store(lake or Lake.scratch(spark), CUSTOMERS, customers, data_dir)
 
 
 def silver_products(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the typed catalogue, with one current and validly priced row per product."""
     products = current_products(read_raw(spark, data_dir, "raw_products"))
-    return (lake or Lake.scratch(spark)).table(PRODUCTS).replace(products)
+    return _store(lake or Lake.scratch(spark), PRODUCTS, products, data_dir)
+
+
+def _store(lake: Lake, table: str, rows: DataFrame, data_dir: str | None) -> DataFrame:
+    return lake.table(table).replace(rows, notes=origin_note(lake, table, data_dir))
 
 
 def _loaded_last(raw: DataFrame, key: str, *attributes: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillwatch.operators.joins import stack
 from tillwatch.operators.quality import REASON
 from tillwatch.plans.medallion.bronze import load_received
 from tillwatch.plans.medallion.dimensions import Dimensions
+from tillwatch.plans.medallion.freshness import holds_current
 from tillwatch.plans.medallion.quarantine import QUARANTINE
 from tillwatch.plans.medallion.silver import TRANSACTIONS, Silver
 from tillwatch.plans.medallion.versions import current_versions
@@ -114,7 +115,7 @@ def gold_customer_risk(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def gold_batch_summary(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish each batch's accepted and quarantined transactions as they stand now."""
     lake = lake or Lake.scratch(spark)
-    if lake.holds(TRANSACTIONS, QUARANTINE):
+    if holds_current(lake, data_dir, TRANSACTIONS, QUARANTINE):
         outcomes = _stored_outcomes(*lake.require(TRANSACTIONS, QUARANTINE))
     else:
         outcomes = _raw_outcomes(spark, data_dir)

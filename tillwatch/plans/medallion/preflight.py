@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import stack
-from tillwatch.operators.quality import CheckFailed
 from tillwatch.plans.medallion.dimensions import CUSTOMERS, PRODUCTS
 from tillwatch.plans.medallion.silver import TRANSACTIONS, Silver, ensure_silver
 from tillwatch.sources.lake import Lake
@@ -26,15 +25,6 @@ def table_health(silver: Silver) -> DataFrame:
     return stack(measured).withColumn("passed", passed)
 
 
-def checked_silver(lake: Lake) -> Silver:
-    """The lake's silver tables, or a failure that names those that are missing or unfit."""
-    silver = Silver.from_lake(lake)
-    unfit = [row.table_name for row in table_health(silver).collect() if not row.passed]
-    if unfit:
-        raise CheckFailed(f"Not fit to build on: {', '.join(unfit)}")
-    return silver
-
-
 def silver_preflight(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Check the silver tables for rows, unique keys and orphans, building them if need be."""
     return table_health(ensure_silver(lake or Lake.scratch(spark), data_dir))

@@ -1,12 +1,15 @@
 """The quarantine table: rejected transaction versions with their raw text and cause."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.merge import insert_absent
+from tillwatch.functions.parsing import read_integer
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.merge import insert_absent, synchronise
 from tillwatch.operators.quality import REASON, rejected
 from tillwatch.plans.medallion.bronze import load_received
 from tillwatch.plans.medallion.dimensions import Dimensions
+from tillwatch.plans.medallion.freshness import holds_current, origin_note
 from tillwatch.plans.medallion.versions import current_versions
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import BATCH_COLUMNS
@@ -28,9 +31,30 @@ def store_rejects(lake: Lake, classified: DataFrame, notes: dict | None = None)
     return insert_absent(lake.table(QUARANTINE), rejects, _REJECT_KEY, notes)
 
 
-def curable_rejects(lake: Lake) -> DataFrame:
-    """The quarantined versions that only wait for their customer or product to become known."""
-    return lake.table(QUARANTINE).read().where(F.col(REASON).isin(*_CURABLE))
+def settle_rejects(lake: Lake, current: DataFrame, notes: dict) -> DataFrame:
+    """Make the quarantine table agree with classified current versions, and return the table.
+
+    A stored reject of one of their ids leaves if it has been cured or superseded.
+    """
+    table, rejects = lake.table(QUARANTINE), rejected(current).select(*BATCH_COLUMNS, REASON)
+    if not table.exists():
+        return store_rejects(lake, current, notes)
+
+    def subject(typed_id: Column) -> Column:
+        """A version speaks for its id or, if it has none, only for itself."""
+        text = F.when(typed_id.isNull(), F.struct(*BATCH_COLUMNS))
+        return F.struct(typed_id.alias("id"), text.alias("text")).alias("subject")
+
+    stored = table.read().select("*", subject(read_integer("transaction_id")))
+    weighed = current.select(subject(F.col("transaction_id_typed")))
+    held = lookup(stored, weighed, "subject", "left_semi")
+    stamps = {"rejected_at": F.current_timestamp()}
+    return synchronise(table, held, rejects, BATCH_COLUMNS, stamps, notes)
+
+
+def curable_rejects(lake: Lake, table_version: int | None) -> DataFrame:
+    """The rejects that were only waiting for their customer or product to become known."""
+    return lake.table(QUARANTINE).read(table_version).where(F.col(REASON).isin(*_CURABLE))
 
 
 def count_rejects(rejects: DataFrame) -> DataFrame:
@@ -46,14 +70,14 @@ def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = No
     lake = lake or Lake.scratch(spark)
     with temporary_copy(_raw_rejects(spark, data_dir), "rejects") as rejects:
         store_rejects(lake, rejects)
-        stored = store_rejects(lake, rejects)
+        stored = store_rejects(lake, rejects, origin_note(lake, QUARANTINE, data_dir))
     lake.table(QUARANTINE_REPORT).replace(count_rejects(stored))
     return stored.drop("rejected_at")
 
 
 def quarantine_by_reason(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count the quarantined transactions per batch and cause, to tell each sender what to fix."""
-    if lake and lake.holds(QUARANTINE):
+    if holds_current(lake, data_dir, QUARANTINE):
         return count_rejects(lake.table(QUARANTINE).read())
     return count_rejects(_raw_rejects(spark, data_dir))
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import read_integer
 from tillwatch.operators.joins import stack
-from tillwatch.operators.merge import upsert
+from tillwatch.operators.merge import synchronise, upsert
 from tillwatch.plans.medallion.bronze import (
     Bronze,
     bronze_position,
@@ -24,7 +25,13 @@ from tillwatch.plans.medallion.dimensions import (
     Dimensions,
     store_dimensions,
 )
-from tillwatch.plans.medallion.quarantine import QUARANTINE, curable_rejects, store_rejects
+from tillwatch.plans.medallion.freshness import holds_current, origin_note
+from tillwatch.plans.medallion.quarantine import (
+    QUARANTINE,
+    curable_rejects,
+    settle_rejects,
+    store_rejects,
+)
 from tillwatch.plans.medallion.versions import (
     classify,
     current_versions,
@@ -39,6 +46,9 @@ from tillwatch.sources.scratch import materialize, temporary_copy
 
 TRANSACTIONS = "silver_transactions"
 
+# The stored transactions have a folder per batch. Ids that could not name a folder share one.
+BATCH_FOLDER = "batch_folder"
+
 
 @dataclass(frozen=True)
 class Silver(Dimensions):
@@ -79,6 +89,13 @@ class Silver(Dimensions):
             rows = self.with_product(rows, *of_product)
         return rows.selectExpr(*BATCH_COLUMNS, *attributes)
 
+    def of_batch(self, batch_id: str) -> Silver:
+        """The same tables with only one batch's transactions; other batches' files are not read."""
+        rows = self._rows.where(F.col("source_batch_id") == batch_id)
+        if BATCH_FOLDER in rows.columns:
+            rows = rows.where(F.col(BATCH_FOLDER) == _folder_name(F.lit(batch_id)))
+        return replace(self, _rows=rows)
+
     def materialized(self) -> Silver:
         """The same tables with the transactions computed once, for jobs that read them often."""
         return replace(self, _rows=materialize(self.transactions, TRANSACTIONS))
@@ -90,77 +107,67 @@ def charged_back_ids(notices: DataFrame) -> DataFrame:
     return named.dropna().distinct()
 
 
-def merge_transactions(
-    lake: Lake,
-    received: DataFrame,
-    known: Dimensions,
-    run_number: int | None = None,
-    notes: dict | None = None,
-) -> DataFrame:
-    """Upsert the valid current versions, quarantine the others, and return the silver table.
-
-    `written_in_run` tells which run last wrote a row. By default each merge is a run, from 1.
-    """
-    table = lake.table(TRANSACTIONS)
-    stamps = {
-        "written_in_run": F.lit(run_number or len(table.version_numbers()) + 1),
-        "processed_at": F.current_timestamp(),
-    }
-    outcomes = without_accepted_text(current_versions(received, known))
-    with temporary_copy(outcomes, "current-versions") as current:
-        candidates = typed_transactions(current).withColumns(stamps)
-        merges = [
-            lambda: upsert(table, candidates, "transaction_id", "updated_at", notes),
-            lambda: store_rejects(lake, current, notes),
-        ]
-        return concurrently(lake.spark, merges)[0]
-
-
 def merge_batch(
     lake: Lake, bronze: Bronze, known: Dimensions, batch_id: str, run_number: int
 ) -> DataFrame:
-    """Bring silver up to the given batch. From run 2 on it already reflects the earlier ones."""
-    batch = F.col("source_batch_id")
+    """Upsert what is valid up to the given batch, quarantine the rest, and return silver.
+
+    Nothing is ever removed. From run 2 on the table already reflects the earlier batches.
+    """
+    table, batch = lake.table(TRANSACTIONS), F.col("source_batch_id")
     received = unify(bronze.initial, bronze.batches.where(batch <= batch_id))
     if run_number > 1:
         received = with_rivals(bronze.batches.where(batch == batch_id), received)
-    return merge_transactions(lake, received, known, run_number)
 
+    def merge(candidates: DataFrame) -> DataFrame:
+        if table.exists():
+            return upsert(table, candidates, "transaction_id", "updated_at")
+        return table.replace(candidates, partition_by=[BATCH_FOLDER], operation="merge")
+
+    with _weighed(received, known) as current:
+        merges = [
+            lambda: merge(typed_transactions(current).withColumns(_stamps(run_number))),
+            lambda: store_rejects(lake, current),
+        ]
+        return concurrently(lake.spark, merges)[0]
 
-def build_silver(lake: Lake, bronze: Bronze) -> Silver:
-    """Bring all silver tables up to date by weighing everything that bronze holds."""
-    known = store_dimensions(lake, bronze)
-    transactions = merge_transactions(lake, bronze.received(), known)
-    return Silver(known.customers, known.products, transactions)
+
+def build_silver(lake: Lake, bronze: Bronze, data_dir: str | None = None) -> Silver:
+    """Bring silver up to date by weighing all that bronze, as read from `data_dir`, holds."""
+    notes = origin_note(lake, TRANSACTIONS, data_dir)
+    return _settle(lake, bronze.received(), store_dimensions(lake, bronze, data_dir), notes)
 
 
 def ensure_silver(lake: Lake, data_dir: str) -> Silver:
-    """The lake's stored silver tables, which are first built from the raw ones if it lacks them."""
-    if not lake.holds(*Silver.TABLES):
-        build_silver(lake, Bronze.from_raw(lake.spark, data_dir))
+    """The lake's stored silver tables, first brought up to date if the raw ones have changed."""
+    if not holds_current(lake, data_dir, *Silver.TABLES):
+        build_silver(lake, Bronze.from_raw(lake.spark, data_dir), data_dir)
     return Silver.from_lake(lake)
 
 
 def refresh_silver(lake: Lake) -> Silver:
-    """Bring all silver tables up to date with the lake's bronze tables, incrementally.
+    """Bring silver up to date with the lake's bronze tables, as if it were built from them anew.
 
-    Only two kinds of transaction are weighed: those named by files loaded since the last refresh,
-    and those that wait in quarantine for their customer or product. Each table notes how far it
-    has got, and the one that is further behind decides, so a refresh that stopped is made up for.
+    Only three kinds of transaction are weighed: those named by files loaded since the last refresh,
+    those that wait in quarantine for their customer or product, and those whose product has been
+    withdrawn. All three are taken from the last refresh that ended, so one that stopped half
+    way is made up for.
     """
     bronze, notes = Bronze.from_lake(lake), {"bronze_position": bronze_position(lake)}
     known, received = store_dimensions(lake, bronze), bronze.received()
-    reached = [lake.table(name).last_note("bronze_position") for name in (TRANSACTIONS, QUARANTINE)]
-    if all(reached):
-        unsettled = stack([received_since(lake, min(reached)), curable_rejects(lake)])
+    table = lake.table(TRANSACTIONS)
+    if reached := table.last_note("bronze_position"):
+        waiting = curable_rejects(lake, table.last_note("quarantine_version"))
+        orphans = table.read().join(known.products, "product_id", "left_anti")
+        orphans = orphans.selectExpr("string(transaction_id) AS transaction_id")
+        unsettled = stack([received_since(lake, reached), waiting, orphans])
         received = with_rivals(unsettled, received)
-    transactions = merge_transactions(lake, received, known, notes=notes)
-    return Silver(known.customers, known.products, transactions)
+    return _settle(lake, received, known, notes)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the trusted transaction table: typed, validated, one current version per id."""
-    silver = build_silver(lake or Lake.scratch(spark), Bronze.from_raw(spark, data_dir))
+    silver = build_silver(lake or Lake.scratch(spark), Bronze.from_raw(spark, data_dir), data_dir)
     return silver.transactions.select(*BATCH_COLUMNS)
 
 
@@ -170,10 +177,50 @@ def silver_incremental_merge(
     """Upsert silver batch by batch: corrections replace rows, stale or invalid ones do no harm."""
     lake = lake or Lake.scratch(spark)
     bronze = Bronze.from_raw(spark, data_dir)
-    known = store_dimensions(lake, bronze)
+    known = store_dimensions(lake, bronze, data_dir)
     stored = typed_transactions(classify(bronze.batches.limit(0), known))
     stored = stored.withColumn("written_in_run", F.lit(0))
     batch_ids = sorted(bronze.batches.select("source_batch_id").distinct().collect())
     for run_number, (batch_id,) in enumerate(batch_ids, start=1):
         stored = merge_batch(lake, bronze, known, batch_id, run_number)
     return stored.select(*BATCH_COLUMNS, "written_in_run")
+
+
+def _settle(lake: Lake, received: DataFrame, known: Dimensions, notes: dict) -> Silver:
+    """Put each received id where its current version belongs: in silver or in quarantine.
+
+    Silver is committed last, so its notes describe a run that has ended.
+    """
+    table = lake.table(TRANSACTIONS)
+    stamps = _stamps(len(table.version_numbers()) + 1)
+    with _weighed(received, known) as current:
+        settle_rejects(lake, current, notes)
+        notes = notes | {"quarantine_version": lake.table(QUARANTINE).version().number}
+        valid = typed_transactions(current)
+        if table.exists():
+            ids = current.selectExpr("transaction_id_typed AS transaction_id")
+            held = table.read().join(ids, "transaction_id", "left_semi")
+            stored = synchronise(table, held, valid, ["transaction_id"], stamps, notes)
+        else:
+            stored = table.replace(
+                valid.withColumns(stamps), "parquet", notes, [BATCH_FOLDER], "merge"
+            )
+    return Silver(known.customers, known.products, stored)
+
+
+def _weighed(received: DataFrame, known: Dimensions) -> AbstractContextManager[DataFrame]:
+    outcomes = without_accepted_text(current_versions(received, known))
+    return temporary_copy(outcomes, "current-versions")
+
+
+def _stamps(run_number: int) -> dict[str, Column]:
+    """What a stored row has besides its values. `written_in_run` tells which run last wrote it."""
+    return {
+        "written_in_run": F.lit(run_number),
+        "processed_at": F.current_timestamp(),
+        BATCH_FOLDER: _folder_name(F.col("source_batch_id")),
+    }
+
+
+def _folder_name(batch_id: Column) -> Column:
+    return F.when(batch_id.rlike(r"\A[a-z0-9_]{1,64}\z"), batch_id).otherwise("other")

@@ -65,6 +65,14 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def signature(self) -> list[int]:
+        """The number of files, their bytes and the time of the last change; empty if absent."""
+        if not self.exists():
+            return []
+        content = self._file_system.getContentSummary(self._hadoop_path)
+        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return [content.getFileCount(), content.getLength(), changed]
+
     def publish_as(self, target: Location) -> None:
         """Make a finished file or folder visible under its final name, which has to be free."""
         if target.exists():

@@ -48,17 +48,21 @@ def read_files(
     paths: Sequence[str],
     file_format: str,
     schema: StructType | str | None = None,
-    infer_types: bool = False,
 ) -> DataFrame:
     """Read files, and folders at any depth.
 
-    Without a schema, JSON gets the union of all documents' fields and CSV columns are text, unless
-    `infer_types` pays for an extra pass over the files. Empty CSV text reads as null.
+    Without a schema, JSON gets the union of all documents' fields and CSV columns are text. Empty
+    CSV text reads as null.
     """
-    reader = spark.read.format(file_format).options(
-        recursiveFileLookup=True, inferSchema=infer_types, **READ_OPTIONS[file_format]
-    )
-    return (reader if schema is None else reader.schema(schema)).load(list(paths))
+    reader = spark.read.options(recursiveFileLookup=True, **READ_OPTIONS[file_format])
+    return reader.load(list(paths), file_format, schema)
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, file_format: str, schema: StructType
+) -> DataFrame:
+    """Read a folder that was written with `partitionBy`; the partition columns come last."""
+    return spark.read.options(**READ_OPTIONS[file_format]).load(path, file_format, schema)
 
 
 def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -4,27 +4,33 @@ Spark writes each result to a new folder, and a small version note then names th
 make up the table. Publishing the note is the only step that readers can notice, so a job that
 stops half way leaves the previous version in place. Nothing is overwritten or deleted. A table
 has one writer at a time.
+
+Rows are changed by adding a folder with just the new rows and the removed keys. A scan resolves
+those with an anti join, and from time to time they are folded into the table.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.dedup import latest_per_key
+from tillwatch.operators.joins import stack
 from tillwatch.session import apply_defaults
 from tillwatch.sources.folders import Location
-from tillwatch.sources.formats import file_sizes, file_writer, read_files
+from tillwatch.sources.formats import file_sizes, file_writer, read_files, read_partitioned
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.scratch import scratch_space
 
-Transform = Callable[[DataFrame], DataFrame]
+# Every scan reads all sets of changes, so with this many the table is written anew.
+MAX_CHANGE_SETS = 32
 
 
 class MissingInput(LookupError):
@@ -33,15 +39,18 @@ class MissingInput(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `parts` are folders or files below the table's data folder."""
+    """One state of a table: folders of rows (`parts`), then folders of `changes` by `key`."""
 
     number: int
     operation: str
     committed_at: str
     file_format: str
     schema: dict
-    parts: list[str]
+    parts: Sequence[str]
     notes: dict
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    changes: Sequence[str] = ()
 
 
 class Table:
@@ -77,11 +86,10 @@ class Table:
 
     def read(self, number: int | None = None) -> DataFrame:
         """Scan a version, by default the latest. Later commits do not affect the scan."""
-        version = self.version(number)
-        return self._scan(version, version.parts)
+        return self._resolved(self.version(number))
 
     def written_since(self, number: int) -> DataFrame:
-        """The rows appended after that version; all rows if the table was rewritten meanwhile."""
+        """The rows appended after that version; all rows if the table was replaced meanwhile."""
         latest, earlier = self.version(), set(self.version(number).parts)
         return self._scan(latest, [part for part in latest.parts if part not in earlier])
 
@@ -101,7 +109,7 @@ class Table:
     def detail(self) -> DataFrame:
         """One row with the table's name, format, version, file count and size in bytes."""
         version = self.version()
-        return file_sizes(self.spark, self._paths(version.parts)).select(
+        return file_sizes(self.spark, self._paths([*version.parts, *version.changes])).select(
             F.lit(self.name).alias("table"),
             F.lit(version.file_format).alias("format"),
             F.lit(version.number).alias("version"),
@@ -110,56 +118,84 @@ class Table:
         )
 
     def replace(
-        self, rows: DataFrame, file_format: str = "parquet", notes: dict | None = None
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        notes: dict | None = None,
+        partition_by: Sequence[str] = (),
+        operation: str = "replace",
     ) -> DataFrame:
-        """Make the rows the whole table, schema included, and return the stored table."""
-        return self._commit(rows, [], "replace", file_format, notes)
+        """Make the rows the whole table, schema included, and return the stored table.
+
+        A filter on a `partition_by` column skips folders. Its values must be fit to name those.
+        """
+        blank = Version(0, operation, "", file_format, rows.schema.jsonValue(), [], {}, partition_by)
+        return self._commit(self._with_part(blank, rows), operation, notes)
 
     def append(
         self, rows: DataFrame, operation: str = "append", notes: dict | None = None
     ) -> DataFrame:
         """Add rows, creating the table if need be, and return the stored table."""
         if not self.exists():
-            return self._commit(rows, [], operation, "parquet", notes)
+            return self.replace(rows, notes=notes, operation=operation)
         latest = self.version()
-        rows = self._conformed(rows, latest)
-        return self._commit(rows, latest.parts, operation, latest.file_format, notes)
-
-    def rewrite(
-        self, affected: Transform, change: Transform, operation: str, notes: dict | None = None
+        if latest.changes:
+            return self.change(latest.key, rows, operation=operation, notes=notes)
+        return self._commit(self._with_part(latest, rows), operation, notes)
+
+    def change(
+        self,
+        key: Sequence[str],
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        operation: str = "merge",
+        notes: dict | None = None,
     ) -> DataFrame:
-        """Change some rows, writing anew only the files that hold them.
+        """Let each row take the place of its key's stored one, and drop the `removed` keys.
 
-        `affected` narrows the table to the rows that will change. `change` gets all rows of their
-        files and returns the rows that take their place.
+        Only these rows and keys are written. Null matches null, and a key that is in both is kept.
         """
         latest = self.version()
-        stored = self._scan(latest, latest.parts)
-        hits = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
-        touched = {_part_name(row["_file"]) for row in hits.select("_file").distinct().collect()}
-        kept = latest.parts
-        if touched:
-            kept = sorted({_part_name(path) for path in stored.inputFiles()} - touched)
-        rows = self._conformed(change(self._scan(latest, sorted(touched))), latest)
-        return self._commit(rows, kept, operation, latest.file_format, notes)
-
-    def _commit(
-        self, rows: DataFrame, kept: list[str], operation: str, file_format: str, notes: dict | None
-    ) -> DataFrame:
-        number = len(self.version_numbers())
+        if latest.changes and list(latest.key) != list(key):
+            raise ValueError(f"{self.name} is changed by {latest.key}, not by {list(key)}")
+        entries = [self._conformed(rows, latest).withColumn("_kept", F.lit(True))]
+        if removed is not None:
+            entries.append(removed.select(*key))
+        folder = self._data.unique_child()
+        stamped = stack(entries).withColumn("_version", F.lit(latest.number + 1))
+        file_writer(stamped, "parquet").save(folder.path)
+        changed = replace(latest, key=list(key), changes=[*latest.changes, folder.name])
+        if len(changed.changes) >= MAX_CHANGE_SETS:
+            changed = self._with_part(replace(latest, parts=[], changes=[]), self._resolved(changed))
+        return self._commit(changed, operation, notes)
+
+    def _with_part(self, version: Version, rows: DataFrame) -> Version:
         folder = self._data.unique_child()
-        file_writer(rows, file_format).save(folder.path)
-        version = Version(
-            number=number,
+        writer = file_writer(self._conformed(rows, version), version.file_format)
+        writer.save(folder.path, partitionBy=list(version.partition_by) or None)
+        return replace(version, parts=[*version.parts, folder.name])
+
+    def _commit(self, draft: Version, operation: str, notes: dict | None) -> DataFrame:
+        version = replace(
+            draft,
+            number=len(self.version_numbers()),
             operation=operation,
             committed_at=datetime.now(timezone.utc).isoformat(),
-            file_format=file_format,
-            schema=rows.schema.jsonValue(),
-            parts=[*kept, folder.name],
             notes=notes or {},
         )
-        self._note(number).write_text(json.dumps(asdict(version)))
-        return self._scan(version, version.parts)
+        self._note(version.number).write_text(json.dumps(asdict(version)))
+        return self._resolved(version)
+
+    def _resolved(self, version: Version) -> DataFrame:
+        rows = self._scan(version, version.parts)
+        if not version.changes:
+            return rows
+        schema = StructType.fromJson(version.schema).add("_kept", "boolean").add("_version", "integer")
+        key = F.struct(*version.key).alias("_key")
+        changes = read_files(self.spark, self._paths(version.changes), "parquet", schema)
+        untouched = rows.select("*", key).join(changes.select(key), "_key", "left_anti")
+        newest = latest_per_key(changes, version.key, ["_version", "_kept"]).where("_kept")
+        return untouched.select(rows.columns).union(newest.select(rows.columns))
 
     def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -170,7 +206,11 @@ class Table:
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        return read_files(self.spark, self._paths(parts), version.file_format, schema)
+        paths = self._paths(parts)
+        if not (version.partition_by and paths):
+            return read_files(self.spark, paths, version.file_format, schema)
+        scans = [read_partitioned(self.spark, path, version.file_format, schema) for path in paths]
+        return stack(scans).select(schema.names)
 
     def _paths(self, parts: Sequence[str]) -> list[str]:
         return [(self._data / part).path for part in parts]
@@ -224,7 +264,3 @@ class Lake:
         for table in stored:
             table.read().createOrReplaceTempView(table.name)
         return [table.name for table in stored]
-
-
-def _part_name(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])

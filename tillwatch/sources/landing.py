@@ -85,13 +85,16 @@ class FileSource:
     schema: StructType | str
     table: str
 
-    def land(self, lake: Lake, rows: DataFrame, delivery: str = "first") -> None:
-        """Deliver rows to this source's landing folder."""
-        land(lake, rows, delivery_folder(lake.landing(self.name), delivery), self.file_format)
-
-    def landed_files(self, lake: Lake) -> list[str]:
-        """All data files in the landing folder."""
-        folder = lake.landing(self.name).path
+    def land(self, lake: Lake, rows: DataFrame) -> Location:
+        """Deliver rows in a folder named after their content, so the same rows land only once."""
+        content = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
+        folder = delivery_folder(lake.landing(self.name), "/".join(map(str, content)))
+        land(lake, rows, folder, self.file_format)
+        return folder
+
+    def landed_files(self, lake: Lake, delivery: Location | None = None) -> list[str]:
+        """The data files of a delivery, by default of the whole landing folder."""
+        folder = (delivery or lake.landing(self.name)).path
         scan = read_files(lake.spark, [folder], self.file_format, self.schema)
         return sorted(scan.inputFiles())
 
@@ -102,9 +105,9 @@ class FileSource:
         scan = read_files(lake.spark, paths, self.file_format, self.schema)
         return with_origin(scan, self.name, folder)
 
-    def reload(self, lake: Lake) -> DataFrame:
-        """Replace the table with everything that has landed, and return it."""
-        files = self.landed_files(lake)
+    def reload(self, lake: Lake, delivery: Location | None = None) -> DataFrame:
+        """Replace the table with a delivery, by default all that has landed, and return it."""
+        files = self.landed_files(lake, delivery)
         return lake.table(self.table).replace(self.read(lake, files), notes={"loaded": files})
 
     def load_new_files(self, lake: Lake) -> int:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import apply_defaults
+from tillwatch.sources.folders import Location
 
 TRANSACTION_COLUMNS = (
     "transaction_id",
@@ -62,3 +63,8 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if SCHEMAS[table]:
         reader = reader.schema(SCHEMAS[table])
     return reader.parquet(f"{data_dir}/{table}.parquet")
+
+
+def raw_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> list[list[int]]:
+    """A few numbers per raw table that change when it does; no file is opened."""
+    return [Location(spark, f"{data_dir}/{table}.parquet").signature() for table in tables]
