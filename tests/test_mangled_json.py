@@ -41,9 +41,9 @@ def integer(value) -> int | None:
     return int(value) if is_digits and -(2**63) <= int(value) < 2**63 else None
 
 
-def amount(value) -> Decimal | None:
+def amount(value, any_number: bool = True) -> Decimal | None:
     is_plain = isinstance(value, str) and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+) *", value)
-    if (is_plain or isinstance(value, Number)) and abs(float(value)) < 1e11:
+    if (is_plain or any_number and isinstance(value, Number)) and abs(float(value)) < 1e11:
         cents = Decimal(value.strip()).quantize(Decimal("0.01"), ROUND_HALF_UP)
         return cents if abs(cents) < 10**10 else None
     return None
@@ -82,17 +82,33 @@ def lines(spark, texts):
 def test_payment_fields(lines, objects):
     found = parse_payments(lines).where("is_object")
     assert tuples(found.select("line_id", "customer_id", "amount")) == [
-        (number, integer(event.get("customer_id")), amount(event.get("amount")))
+        (number, integer(event.get("customer_id")), amount(event.get("amount"), any_number=False))
         for number, event in objects.items()
     ]
     for number, event_id in tuples(found.select("line_id", "event_id")):
         sent = objects[number].get("event_id")
-        if isinstance(sent, Number):
-            assert Decimal(event_id) == Decimal(sent)
-        elif isinstance(sent, str | None):
+        if isinstance(sent, str | None):
             assert event_id == sent
 
 
+def test_a_number_in_a_payment_counts_as_its_text(spark):
+    sent = [
+        ('{"event_id": 1.50, "amount": 1e3}', "1.50", None),
+        ('{"event_id": 1.5, "amount": "1e3"}', "1.5", None),
+        ('{"event_id": 12345678901234567890.1, "amount": 1.005}', "12345678901234567890.1", "1.01"),
+        ('{"event_id": -0, "amount": 12345678.9, "more": [1.0, {"n": 2}]}', "-0", "12345678.90"),
+        (r'{"event_id": "\": 1.50,", "amount": 0.0000001}', '": 1.50,', "0.00"),
+    ]
+    lines = literal_table(spark, [(line,) for line, *_ in sent], "raw_json string")
+    found = parse_payments(lines).selectExpr("raw_json", "event_id", "string(amount)")
+    assert tuples(found) == sorted(sent)
+
+
+def test_a_dotted_key_and_the_nested_field_that_it_spells_count_once(spark):
+    lines = literal_table(spark, [('{"a.b": 1, "a": {"b": null}}',), ("{}",)], "raw_json string")
+    assert tuples(field_census(lines)) == [("a", "object", 1, 0, 1), ("a.b", "number", 1, 1, 1)]
+
+
 def test_order_causes_and_totals(lines, texts):
     expected = []
     for number, order in enumerate(map(parsed, texts)):

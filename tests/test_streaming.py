@@ -1,4 +1,4 @@
-"""Streams against a scripted afternoon of payments and against event-by-event replays."""
+"""Streams against a scripted hour of payments and against event-by-event replays."""
 
 import json
 from collections import defaultdict
@@ -14,19 +14,19 @@ from tests.support import (
     masters,
     payment,
     records,
+    sample_dir,
     stated,
     tuples,
     utc,
     write_raw,
 )
-from tillwatch.operators.merge import update_where
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.dimensions import CUSTOMERS, store_dimensions
-from tillwatch.plans.synthetic.fault_drills import IdPool, stream_arrivals
+from tillwatch.plans.synthetic.fault_drills import STREAM_START, IdPool, stream_arrivals
 from tillwatch.session import CLUSTER_DEFAULTS
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw
-from tillwatch.streaming import consumers, delivery, payments, windows
+from tillwatch.streaming import consumers, delivery, payment_files, payments, windows
 from tillwatch.streaming.tables import StreamTable, Topic, append_once, for_each_batch
 
 GAP, LATENESS = timedelta(minutes=5), timedelta(minutes=10)
@@ -36,40 +36,45 @@ def at(clock: str):
     return utc(f"2026-03-12 {clock}")
 
 
+def minute(minutes: float, seconds: int = 0):
+    return STREAM_START + timedelta(minutes=minutes, seconds=seconds)
+
+
 @pytest.fixture(scope="module")
-def afternoon(spark, tmp_path_factory):
+def drill(spark, tmp_path_factory):
     """Raw tables with one block of the fault drill: a retry, two late events and a clock signal."""
-    customers = IdPool.of(spark.range(1, 3).toDF("customer_id"), "customer_id")
+    customers = IdPool.of(spark.range(1, 4).toDF("customer_id"), "customer_id")
     products = IdPool.of(spark.range(1, 2).toDF("product_id"), "product_id")
     lines = tuples(stream_arrivals(customers, products, blocks=1).drop("planted_fault"))
-    return write_raw(tmp_path_factory.mktemp("afternoon"), payment_lines=lines, **masters(2))
+    return write_raw(tmp_path_factory.mktemp("drill"), payment_lines=lines, **masters(3))
 
 
-def test_a_late_event_counts_until_the_watermark_has_passed_its_window(spark, afternoon, lake):
+def test_a_late_event_counts_until_the_watermark_has_passed_its_window(spark, drill, lake):
     expected = [
-        (at("12:00"), at("12:05"), "card", 3, 420),
-        (at("12:00"), at("12:05"), "wallet", 1, 50),
-        (at("12:05"), at("12:10"), "card", 1, 300),
-        (at("12:05"), at("12:10"), "wallet", 1, 80),
-        (at("12:25"), at("12:30"), "card", 2, 275),
-        (at("12:25"), at("12:30"), "wallet", 1, 150),
+        (minute(5), minute(10), "wallet", 1, 1),
+        (minute(10), minute(15), "card", 1, 32),
+        (minute(10), minute(15), "wallet", 1, 2),
+        (minute(20), minute(25), "transfer", 1, 4),
+        (minute(25), minute(30), "transfer", 1, 128),
+        (minute(30), minute(35), "transfer", 1, 256),
     ]
     for _ in range(2):
-        assert tuples(windows.stream_tumbling_windows(spark, afternoon, lake)) == expected
+        assert tuples(windows.stream_tumbling_windows(spark, drill, lake)) == expected
 
 
 @pytest.mark.parametrize("changes", [{}, CLUSTER_DEFAULTS], ids=["local", "cluster"])
-def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, afternoon, settings, changes):
+def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, drill, settings, changes):
     settings(changes)
-    assert tuples(windows.stream_sessions(spark, afternoon)) == [
-        (1, at("12:00"), at("12:13"), 4, 350),
-        (1, at("12:25"), at("12:32"), 3, 425),
-        (2, at("12:01"), at("12:11"), 2, 500),
+    assert tuples(windows.stream_sessions(spark, drill)) == [
+        (1, minute(10), minute(15), 1, 32),
+        (2, minute(10, -1), minute(15), 2, 1 + 2),
+        (3, minute(22.5), minute(32.5), 2, 4 + 128),
+        (3, minute(32.5, 1), minute(37.5, 1), 1, 256),
     ]
 
 
 @pytest.mark.parametrize("job", [windows.stream_watermark_log, windows.stream_window_updates])
-def test_a_job_that_stopped_before_an_arrival_was_read_resumes_there(afternoon, lake, job):
+def test_a_job_that_stopped_before_an_arrival_was_read_resumes_there(drill, lake, job):
     publish_each = Topic.publish_each
 
     def stop_at_the_third(*arguments):
@@ -80,8 +85,8 @@ def test_a_job_that_stopped_before_an_arrival_was_read_resumes_there(afternoon,
 
     with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Topic, "publish_each", stop_at_the_third)
-        job(lake.spark, afternoon, lake)
-    assert_matches_statement(job(lake.spark, afternoon, lake), job.__name__, afternoon)
+        job(lake.spark, drill, lake)
+    assert_matches_statement(job(lake.spark, drill, lake), job.__name__, drill)
 
 
 def bursts(events: list[dict]) -> list[list[dict]]:
@@ -93,7 +98,37 @@ def bursts(events: list[dict]) -> list[list[dict]]:
     return found
 
 
-def test_sessions_match_a_replay_of_the_arrivals(spark, shop):
+def test_a_too_late_event_is_not_chained_to_a_timely_one_also_after_a_restart(spark, lake, tmp_path):
+    lines = [
+        payment(1, 1, "12:20:00", customer_id="2"),
+        payment(2, 2, "12:03:00"),
+        payment(3, 2, "12:07:00"),
+        payment(4, 3, "13:00:00", customer_id="2"),
+    ]
+    first = write_raw(tmp_path / "first", payment_lines=lines[:1], **masters(2))
+    whole = write_raw(tmp_path / "whole", payment_lines=lines, **masters(2))
+    windows.stream_sessions(spark, first, lake)
+    for kept in (None, lake):
+        assert tuples(windows.stream_sessions(spark, whole, kept)) == [
+            (1, at("12:07"), at("12:12"), 1, 10),
+            (2, at("12:20"), at("12:25"), 1, 10),
+        ]
+
+
+def test_sessions_are_chained_in_tasks_without_touching_the_callers_session(
+    spark, drill, monkeypatch
+):
+    setting, used = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", set()
+    monkeypatch.setattr(
+        StreamTable, "catch_up", lambda table: used.add(table.query.sparkSession.conf.get(setting))
+    )
+    windows.stream_sessions(spark, drill)
+    assert (used, spark.conf.get(setting)) == ({"true"}, "false")
+
+
+@pytest.mark.parametrize("scale", [None, "sf0.1"])
+def test_sessions_match_a_replay_of_the_arrivals(spark, shop, scale):
+    shop = sample_dir(scale) if scale else shop
     events = stated("first_event_copies", shop)
     watermark, pending, closed = utc("1970-01-01"), defaultdict(list), []
     for arrival in sorted({event["arrival"] for event in events}):
@@ -131,6 +166,13 @@ def test_dedup_keeps_one_whole_copy_of_each_purchase(spark, shop):
     assert [row[0] for row in kept] == sorted({copy[0] for copy in copies})
 
 
+def test_dedup_takes_up_new_purchases_in_a_kept_lake(spark, lake, tmp_path):
+    lines = [payment(1, 1, "12:00:00"), payment(2, 1, "12:01:00")]
+    for count in (1, 2, 2):
+        raw = write_raw(tmp_path / "raw", payment_lines=lines[:count], **masters())
+        assert delivery.stream_dedup(spark, raw, lake).count() == count
+
+
 def test_dedup_forgets_an_id_once_the_watermark_has_passed(spark, lake):
     topic = Topic(lake, "events", "event_id string, event_ts timestamp")
     table = StreamTable(lake, "deduplicated", delivery.drop_retries(topic.stream()))
@@ -143,21 +185,23 @@ def test_dedup_forgets_an_id_once_the_watermark_has_passed(spark, lake):
     assert (report.input_rows, report.watermark) == (1, at("12:51"))
 
 
-def test_dropped_files_meet_the_customers_of_their_day(spark, afternoon, lake):
+def test_dropped_files_meet_the_customers_of_their_day(spark, drill, lake):
     def drop(gateway: str, arrival: int, *lines: str) -> None:
-        folder = Path(lake.landing(payments.PAYMENT_FILES).path, gateway)
+        folder = Path(files.path, gateway)
         folder.mkdir(parents=True, exist_ok=True)
         (folder / f"stream_{arrival:03d}.jsonl").write_text("\n".join(lines))
 
-    store_dimensions(lake, Bronze.from_raw(spark, afternoon))
+    files = lake.landing(payment_files.PAYMENT_FILES)
+    store_dimensions(lake, Bronze.from_raw(spark, drill))
     # The second line is made up to be broken.
     drop("north", 1, payment(1, 1, "12:00:00")[3], '{"event_id": "cut')
-    payments.ingest_payment_files(lake)
-    update_where(lake.table(CUSTOMERS), F.col("customer_id") == 1, {"country": F.lit("UY")})
-    drop("south", 2, payment(2, 2, "12:01:00")[3], payment(3, 1, "12:02:00")[3])
+    payment_files.process_payment_files(lake, files)
+    lake.table(CUSTOMERS).replace(lake.table(CUSTOMERS).read().withColumn("country", F.lit("UY")))
+    drop("south + 50%", 2, payment(2, 2, "12:01:00")[3], payment(3, 1, "12:02:00")[3])
 
     for _ in range(2):
-        stored = payments.ingest_payment_files(lake).read()
+        payment_files.process_payment_files(lake, files)
+        stored = spark.read.parquet((lake.root / "streams" / payment_files.SILVER / "data").path)
         assert tuples(stored.select("event_id", "country", "quality_reason")) == [
             (None, None, "INVALID_JSON"),
             ("event-1", "AR", None),
@@ -166,6 +210,34 @@ def test_dropped_files_meet_the_customers_of_their_day(spark, afternoon, lake):
         ]
 
 
+def test_the_run_log_of_the_drill_shows_the_watermark_and_the_dropped_event(spark, drill):
+    assert tuples(payment_files.payment_stream_job(spark, drill)) == [
+        (1, 1, 3, 3, 0, 1, 1, 1, minute(12.5), 0),
+        (2, 2, 2, 2, 1, 0, 0, 0, minute(12.5), 0),
+        (3, 3, 3, 3, 1, 0, 0, 0, minute(12.5), 1),
+        (4, 4, 2, 2, 0, 2, 2, 2 + 32, minute(22.5, 1), 0),
+        (5, 5, 1, 1, 0, 3, 3, 4 + 128 + 256, minute(42.5), 0),
+        (6, None, 0, 0, 0, 0, 0, 0, minute(42.5), 0),
+    ]
+
+
+def test_the_run_log_accounts_for_every_line_and_window(spark, shop):
+    *runs, idle = records(payment_files.payment_stream_job(spark, shop).orderBy("run_number"))
+    lines, closed = stated("stream_classified", shop), stated("stream_tumbling_windows", shop)
+    clock = {row["arrival"]: row for row in stated("stream_watermark_log", shop)}
+    assert [run["arrival"] for run in runs] == sorted(clock)
+    for run in runs:
+        reasons = [line["quality_reason"] for line in lines if line["arrival"] == run["arrival"]]
+        assert run["bronze_added"] == run["silver_added"] == len(reasons)
+        assert run["rejected"] == len(reasons) - reasons.count(None)
+        assert run["watermark"] == clock[run["arrival"]]["watermark"]
+        ignored = clock[run["arrival"]]["dropped_events"]
+        assert min(ignored, 1) <= run["dropped_rows"] <= ignored
+    assert sum(run["windows_added"] for run in runs) == len(closed)
+    assert sum(run["purchases"] for run in runs) == sum(row["purchases"] for row in closed)
+    assert (idle["bronze_added"], idle["watermark"]) == (0, runs[-1]["watermark"])
+
+
 def test_a_batch_that_comes_again_after_a_stop_is_stored_once(spark, lake):
     topic, table = Topic(lake, "numbers", "id bigint"), lake.table("copy")
     topic.publish(spark.range(5), "first")
@@ -184,13 +256,13 @@ def test_a_batch_that_comes_again_after_a_stop_is_stored_once(spark, lake):
     assert tuples(table.read()) == [(number,) for number in range(8)]
 
 
-def test_consumers_report_their_runs_and_a_replay_leaves_them_in_place(spark, afternoon, lake):
-    lag = consumers.stream_consumer_lag(spark, afternoon, lake)
-    assert [row[-1] for row in tuples(lag)] == [3, 9, 0, 2, 0]
+def test_consumers_report_their_runs_and_a_replay_leaves_them_in_place(spark, drill, lake):
+    lag = consumers.stream_consumer_lag(spark, drill, lake)
+    assert [row[-1] for row in tuples(lag)] == [3, 5, 0, 2, 0]
     runs = records(lake.table(consumers.CONSUMER_RUNS).read().orderBy("consumer", "arrival"))
-    assert [run["input_rows"] for run in runs] == [3, 6, 2, 2, 1, 11, 3]
+    assert [run["input_rows"] for run in runs] == [3, 2, 3, 2, 1, 8, 3]
     assert json.loads(runs[-1]["end_position"]) == {"logOffset": 1}
 
     topic = payments.payment_topic(lake)
-    assert sum(row["payments"] for row in records(consumers.replay_totals(topic))) == 14
+    assert sum(row["payments"] for row in records(consumers.replay_totals(topic))) == 11
     assert consumers.consumer(topic, "reports", 5).catch_up().input_rows == 0

@@ -54,22 +54,22 @@ def test_the_next_release_brings_a_field_an_event_type_and_one_repeat(spark):
 
 def test_the_jobs_find_every_planted_fault_and_no_other(spark, shop, shop_lake, lake):
     listed = Counter(row["kind"] for row in records(synthetic_fault_batches(spark, shop, lake)))
-    blocks, known = listed["orders"] // 16, Dimensions.from_lake(shop_lake)
+    blocks, known = listed["orders"] // 33, Dimensions.from_lake(shop_lake)
     assert blocks > 1
-    assert listed == {"transactions": 72 * blocks, "payments": 14 * blocks, "orders": 16 * blocks}
+    assert listed == {"transactions": 156 * blocks, "payments": 11 * blocks, "orders": 33 * blocks}
 
     def per_block(classified, column: str = "quality_reason") -> dict:
         return {name: count / blocks for name, count in tuples(classified.groupBy(column).count())}
 
     quality = delivery_quality(bronze.BATCHES.read(lake), known).drop("rejection_rate")
-    counts = (24 * blocks, blocks, 21 * blocks, 2 * blocks)
+    counts = (52 * blocks, blocks, 49 * blocks, 2 * blocks)
     assert tuples(quality) == [(f"batch_00{number}", *counts) for number in (2, 3, 4)]
 
     events = classify_payments(payment_topic(lake).read(), known)
-    assert per_block(events) == {None: 12, "INVALID_AMOUNT": 1, "UNKNOWN_CUSTOMER": 1}
+    assert per_block(events) == {None: 9, "INVALID_AMOUNT": 1, "UNKNOWN_CUSTOMER": 1}
 
     lines = read_files(spark, [lake.landing("orders_jsonl").path], "text").toDF("raw_json")
     orders = classify_orders(lines)
-    causes = {None: 12, "INVALID_JSON": 1, "NOT_AN_OBJECT": 2, "INVALID_TOTAL": 1}
-    coupons = {None: 4, "absent": 9, "null": 1, "empty": 1, "set": 1}
+    causes = {None: 27, "INVALID_JSON": 2, "NOT_AN_OBJECT": 1, "INVALID_TOTAL": 3}
+    coupons = {None: 6, "absent": 9, "null": 6, "empty": 6, "set": 6}
     assert (per_block(orders), per_block(orders, "coupon_state")) == (causes, coupons)

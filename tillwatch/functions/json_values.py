@@ -14,16 +14,24 @@ from pyspark.sql import functions as F
 from tillwatch.functions.parsing import AMOUNT_TYPE, read_amount
 
 _SEAL = "string(xxhash64(raw_json))"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# From the end of the last match: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*[,}}\]])'
+# The start of a value that Spark would spell in its own way.
+_RESPELLED = r'"\s*:\s*(?:-0|-?\d++[.eE])'
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_json_fields(lines: DataFrame, schema: str) -> DataFrame:
     """Add the struct `fields`, which is null unless the line is exactly one JSON object.
 
-    Each field of the schema is a string, which takes any value as text, or a variant. A number
-    keeps its value but may change its spelling: 1.50 becomes "1.5".
+    The fields of the schema are strings, which take any value as text. Numbers are put in quotes
+    before parsing, so that they keep their spelling: 1.50 is "1.50" and 1e3 is "1e3".
     """
-    framed = F.expr(f"""concat('[', raw_json, ',{{"_seal":', {_SEAL}, '}}]')""")
+    line = F.col("raw_json")
+    quoted = F.when(line.rlike(_RESPELLED), F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'))
+    seal = F.expr(f"""concat(',{{"_seal":', {_SEAL}, '}}]')""")
+    framed = F.concat(F.lit("["), quoted.otherwise(line), seal)
     parsed = F.from_json(framed, f"array<struct<{schema}, _seal string>>", _STANDARD_ONLY)
     fields = f"if(get(_framed, 1)._seal = {_SEAL}, get(_framed, 0), NULL) AS fields"
     return _parsed_once(lines, parsed).selectExpr(*lines.columns, fields)

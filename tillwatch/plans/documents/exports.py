@@ -1,11 +1,8 @@
 """Read JSON Lines exports of document stores, whose lines differ in shape and may be broken."""
 
-import json
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.arithmetic import sum_or_zero
 from tillwatch.functions.json_values import json_amount, json_kind, json_text, json_value, with_json
 from tillwatch.operators.quality import REASON, first_failure
 from tillwatch.sources.lake import Lake
@@ -31,30 +28,56 @@ ORDER_RULES = {
     "INVALID_TOTAL": "total IS NOT NULL",
 }
 
+# The `path` and `kind` of all fields of `document`. Each step opens the objects that the step
+# before it found, and a line cannot have more levels than opening braces.
+_FIELDS = """aggregate(
+    sequence(0, length(raw_json) - length(replace(raw_json, '{'))),
+    struct(
+        cast(array() AS array<struct<path: string, kind: string>>) AS found,
+        array(struct(string(NULL) AS path, document AS value, 'object' AS kind)) AS level),
+    (walk, step) -> struct(
+        concat(walk.found, transform(walk.level, at -> struct(at.path AS path, at.kind AS kind)))
+            AS found,
+        flatten(transform(
+            filter(walk.level, at -> at.kind = 'object'),
+            at -> transform(map_entries(cast(at.value AS map<string, variant>)), field -> struct(
+                concat_ws('.', at.path, field.key) AS path,
+                field.value AS value,
+                CASE substring_index(schema_of_variant(field.value), '<', 1)
+                    WHEN 'VOID' THEN NULL WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                    WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number'
+                END AS kind)))) AS level),
+    walk -> filter(walk.found, field -> field.path IS NOT NULL))"""
+
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Every field path of the lines' objects, with its kind and how often it is present or null.
 
-    Objects are entered at any depth, arrays are not. Documents are first counted by shape, so
-    only one example of each shape is walked.
+    Objects are entered at any depth, arrays are not. A key that contains a dot can spell the path
+    of a nested field; a document counts once for such a path. Only counts per path are shuffled.
     """
-    shapes = materialize(
+    # Each document also makes one mark without a path, by which the documents are counted.
+    marks = """inline(concat(
+        array(struct(string(NULL) AS path, 'present' AS mark)),
+        transform(array_distinct(fields.path), path -> struct(path, 'present' AS mark)),
+        transform(array_distinct(filter(fields, field -> field.kind IS NULL).path),
+                  path -> struct(path, 'null' AS mark)),
+        transform(fields, field -> struct(field.path AS path, field.kind AS mark))))"""
+    kinds = F.collect_set(F.when(~F.col("mark").isin("present", "null"), F.col("mark")))
+    census = materialize(
         _objects(lines)
-        .groupBy(F.schema_of_variant("document").alias("shape"))
-        .agg(F.count("*").alias("docs"), F.min("raw_json").alias("example")),
-        "shapes",
-    )
-    kinds = F.array_distinct(F.flatten(F.collect_set("kinds")))
-    return (
-        shapes.select("docs", F.inline(_fields_of("example")))
+        .selectExpr(f"{_FIELDS} AS fields")
+        .selectExpr(marks)
         .groupBy("path")
         .agg(
             F.when(F.size(kinds) == 1, F.get(kinds, 0)).otherwise("string").alias("value_type"),
-            F.sum("docs").alias("present_docs"),
-            sum_or_zero(F.when(F.col("is_null"), F.col("docs"))).alias("null_docs"),
-        )
-        .withColumn("absent_docs", shapes.agg(F.sum("docs")).scalar() - F.col("present_docs"))
+            F.count_if(F.col("mark") == "present").alias("present_docs"),
+            F.count_if(F.col("mark") == "null").alias("null_docs"),
+        ),
+        "census",
     )
+    absent = census.agg(F.max("present_docs")).scalar() - F.col("present_docs")
+    return census.dropna(subset="path").withColumn("absent_docs", absent)
 
 
 def email_presence(lines: DataFrame) -> DataFrame:
@@ -128,26 +151,3 @@ def _lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def _objects(lines: DataFrame) -> DataFrame:
     return with_json(lines).where(F.col("document").isNotNull())
-
-
-def _fields_of(text: str) -> Column:
-    """The paths of one JSON object, each with its kinds of non-null value and a null flag.
-
-    A key that contains a dot can spell the path of a nested field; such a path is listed once.
-    """
-    kind_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-    @F.udf("array<struct<path: string, kinds: array<string>, is_null: boolean>>", useArrow=True)
-    def walk(example: str) -> list[tuple]:
-        found: dict[str, set] = {}
-        pending = [("", json.loads(example, parse_int=float))]
-        while pending:
-            prefix, fields = pending.pop()
-            for key, value in fields.items():
-                path = prefix + key.encode(errors="replace").decode()
-                found.setdefault(path, set()).add(kind_names.get(type(value)))
-                if isinstance(value, dict):
-                    pending.append((f"{path}.", value))
-        return [(path, sorted(kinds - {None}), None in kinds) for path, kinds in found.items()]
-
-    return walk(text)

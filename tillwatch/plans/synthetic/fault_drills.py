@@ -10,8 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.plans.medallion.bronze import land_batches
 from tillwatch.plans.medallion.dimensions import Dimensions
-from tillwatch.plans.synthetic.shop_data import LOAD_TIME, drawn_amount, serial_numbers
+from tillwatch.plans.synthetic.shop_data import DAYS, LOAD_TIME, drawn_amount, serial_numbers
 from tillwatch.session import concurrently
 from tillwatch.shop import CATEGORIES, COUNTRIES, LARGE_PURCHASE, PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
@@ -30,41 +33,81 @@ from tillwatch.sources.landing import land
 from tillwatch.sources.raw import BATCH_COLUMNS, read_raw
 from tillwatch.sources.scratch import materialize
 from tillwatch.streaming.payments import payment_topic
+from tillwatch.streaming.windows import ALLOWED_LATENESS, SESSION_GAP, WINDOW_STEP
 
-# The rows of a block of transactions: twenty new purchases and four special cases.
-BATCH_BLOCK = (*[None] * 20, "correction", "repeated_row", "unreadable_amount", "unknown_customer")
-
-# The events of a block of the payment stream: arrival, event, minute past noon, amount, channel,
-# which of the block's two customers, fraud flag, and the planted case.
-STREAM_BLOCK = (
-    (1, "e001", 0, "100", "card", 0, 0, None),
-    (1, "e002", 1, "200", "card", 1, 1, None),
-    (1, "e003", 4, "50", "wallet", 0, 0, None),
-    (2, "e004", 6, "300", "card", 1, 1, None),
-    (2, "e005", 8, "80", "wallet", 0, 0, None),
-    (2, "late_ok", 3, "120", "card", 0, 0, "late_within_watermark"),
-    (2, "e002", 1, "200", "card", 1, 1, "retry"),
-    (2, "bad_amount", 7, "N/A", "card", 0, 0, "unreadable_amount"),
-    (2, "bad_customer", 7, "90", "card", 0, 0, "unknown_customer"),
-    (3, "e006", 25, "200", "card", 0, 0, None),
-    (3, "e007", 26, "150", "wallet", 0, 0, None),
-    (4, "late_bad", 2, "999", "card", 0, 0, "late_beyond_watermark"),
-    (4, "e008", 27, "75", "card", 0, 0, None),
-    (5, "clock", 45, "0", "control", 0, 0, "clock_signal"),
+# The rows of a block of transactions: each special case after a dozen sound purchases.
+BATCH_CASES = ("repeated_row", "unknown_customer", "correction", "unreadable_amount")
+BATCH_BLOCK = tuple(row for case in BATCH_CASES for row in (*[None] * 12, case))
+
+STREAM_START = LOAD_TIME + timedelta(days=DAYS)
+
+
+class Payment(NamedTuple):
+    """A line of the stream drill. Lines with the same `event` number are copies of each other."""
+
+    arrival: int
+    event: int
+    second: int
+    buyer: int
+    planted_fault: str | None = None
+
+
+def stream_block(window: int, lateness: int, gap: int) -> list[Payment]:
+    """Five arrivals that probe both sides of every time limit, for limits given in seconds.
+
+    The first arrival leaves the watermark in the middle of a window. Event n pays 2 to the power
+    of n, so any total tells exactly which events were counted in it.
+    """
+    edge = window * (1 + math.ceil(gap / window))
+    watermark = edge + window // 2
+    newest = watermark + lateness
+    too_late = min(edge - 1, watermark - gap)
+    return [
+        Payment(1, 0, edge - 1, 1, "last_second_of_window"),
+        Payment(1, 1, edge, 1, "first_second_of_window"),
+        Payment(1, 2, newest, 2),
+        Payment(2, 3, newest + 10 * lateness, 0, "unknown_customer"),
+        Payment(2, 2, newest, 2, "retry"),
+        Payment(3, 4, too_late, 0, "too_late"),
+        Payment(3, 5, max(edge, too_late + 1), 0, "late_beside_too_late"),
+        Payment(3, 6, newest, 1, "unreadable_amount"),
+        Payment(4, 7, newest + gap, 2, "pause_of_the_gap"),
+        Payment(4, 8, newest + 2 * gap + 1, 2, "pause_beyond_the_gap"),
+        Payment(5, 9, newest + 3 * gap + window + lateness, 0, "clock_signal"),
+    ]
+
+
+STREAM_BLOCK = stream_block(
+    *(int(pd.Timedelta(n).total_seconds()) for n in (WINDOW_STEP, ALLOWED_LATENESS, SESSION_GAP))
 )
-_STREAM_FIELDS = "arrival name minute amount channel buyer flag planted_fault".split()
 
-# The lines of a block of orders: eight of version 1, four of version 2, and four malformed ones.
+
+class Order(NamedTuple):
+    """A line of the order drill. `total` and `line` are formats for the sum and the document."""
+
+    version: int = 2
+    item_count: int = 1
+    coupon: str | None = None
+    total: str = "%s"
+    line: str = "%s"
+    planted_fault: str | None = None
+
+
+# Sound orders in every combination of shapes, and then one for each way to be malformed.
 ORDER_BLOCK = (
-    *[None] * 8,
-    "absent_coupon",
-    "null_coupon",
-    "no_items_and_empty_coupon",
-    "total_as_text",
-    "cut_line",
-    "null_line",
-    "array_line",
-    "unreadable_total",
+    *(Order(1, item_count) for item_count in range(3)),
+    *(
+        Order(2, item_count, coupon, total)
+        for item_count in range(3)
+        for coupon in ('"THANKS"', '""', "null", None)
+        for total in ("%s", '" %s "')
+    ),
+    Order(total='"%s USD"', planted_fault="total_with_currency"),
+    Order(total="null", planted_fault="null_total"),
+    Order(total="10000000000%s", planted_fault="total_too_large"),
+    Order(line="[%s]", planted_fault="wrapped_in_array"),
+    Order(line="%.60s", planted_fault="cut_line"),
+    Order(line="%1$s%1$s", planted_fault="missing_line_break"),
 )
 
 # The job delivers one block of each kind for this many transactions of the first load.
@@ -105,8 +148,8 @@ class IdPool:
 def transaction_batches(
     customers: IdPool, products: IdPool, history: IdPool, numbers: Sequence[int], blocks: int
 ) -> DataFrame:
-    """Daily batches in the raw text columns. Per block, 21 versions are valid and 2 are not."""
-    rows = _block_rows(customers, blocks * len(numbers), BATCH_BLOCK).selectExpr(
+    """Daily batches in the raw text columns. Per block, all versions but two are valid."""
+    rows = _block_rows(customers, blocks * len(numbers), planted_fault=BATCH_BLOCK).selectExpr(
         "*",
         f"array({', '.join(map(str, numbers))})[int(block div {blocks})] AS batch",
         "if(planted_fault <=> 'repeated_row', id - position, id) AS serial",
@@ -129,7 +172,7 @@ def transaction_batches(
         "event_ts",
         "if(planted_fault = 'unreadable_amount', 'N/A', string(paid)) AS amount",
         "payment_channel",
-        "'device_' || customer_id AS device_id",
+        "'drill-' || customer_id AS device_id",
         f"if(paid > {LARGE_PURCHASE}, '1', '0') AS is_fraud",
         "format_string('batch_%03d', batch) AS source_batch_id",
         "updated_at",
@@ -138,68 +181,66 @@ def transaction_batches(
 
 
 def stream_arrivals(customers: IdPool, products: IdPool, blocks: int) -> DataFrame:
-    """Five arrivals of payment lines, with a retry, two bad events, two late ones and a clock."""
-    script = dict(zip(_STREAM_FIELDS, map(_at_position, zip(*STREAM_BLOCK))))
-    rows = _block_rows(customers, blocks, [None] * len(STREAM_BLOCK)).withColumns(script)
-    batch = "format_string('stream_%03d', arrival)"
-    return products.pick(customers.pick(rows, "2 * block + buyer"), "block").selectExpr(
+    """Payment lines that play `STREAM_BLOCK` once per block. Each buyer has a channel of its own."""
+    rows = _block_rows(customers, blocks, **_by_field(STREAM_BLOCK))
+    is_clock = "planted_fault <=> 'clock_signal'"
+    moment = F.timestamp_seconds(int(STREAM_START.timestamp()) + F.col("second"))
+    described = rows.withColumns(
+        {
+            "event_ts": utc_text(moment),
+            "channel": F.lit(list(PAYMENT_CHANNELS))[F.col("buyer")],
+            "batch": F.format_string("stream_%03d", "arrival"),
+        }
+    )
+    buyer = f"{len(PAYMENT_CHANNELS)} * block + buyer"
+    return products.pick(customers.pick(described, buyer), "block").selectExpr(
         "id AS line_id",
         "arrival",
-        f"{batch} || '.jsonl' AS source_file",
+        "batch || '.jsonl' AS source_file",
         f"""to_json(struct(
-            format_string('%s_%03d', name, block) AS event_id,
-            format_string('2026-03-12T12:%02d:00Z', minute) AS event_ts,
-            {_customer_text(customers)} AS customer_id, string(product_id) AS product_id, amount,
-            channel AS payment_channel, string(flag) AS is_fraud,
-            if(channel = 'control', 'control', 'purchase') AS event_type, {batch} AS source_batch_id
+            format_string('drill-%d-%d', block, event) AS event_id, event_ts,
+            {_customer_text(customers)} AS customer_id, string(product_id) AS product_id,
+            CASE WHEN {is_clock} THEN '0' WHEN planted_fault = 'unreadable_amount' THEN '12,50'
+                 ELSE string(shiftleft(1, event)) END AS amount,
+            if({is_clock}, 'control', channel) AS payment_channel, '0' AS is_fraud,
+            if({is_clock}, 'control', 'purchase') AS event_type, batch AS source_batch_id
         )) AS raw_json""",
         "planted_fault",
     )
 
 
 def order_lines(customers: IdPool, products: IdPool, blocks: int) -> DataFrame:
-    """JSON lines of nested orders. Per block, 12 lines are valid and 4 are not."""
-    rows = _block_rows(customers, blocks, ORDER_BLOCK)
+    """JSON lines of nested orders, with the shapes and faults of `ORDER_BLOCK` once per block."""
+    rows = _block_rows(customers, blocks, **_by_field(ORDER_BLOCK))
+    second = int(LOAD_TIME.timestamp()) + draw_below(86_400, "id", "second")
     drawn = products.pick(customers.pick(rows, "xxhash64(id, 0)"), "xxhash64(id, 1)").select(
         "*",
-        F.col("planted_fault").isNotNull().alias("is_v2"),
-        F.expr("if(planted_fault <=> 'no_items_and_empty_coupon', 0, 1 + id % 3) AS quantity"),
-        drawn_amount(5, 1500, "product_id", "price").alias("unit_price"),
+        utc_text(F.timestamp_seconds(second)).alias("created_at"),
+        (1 + draw_below(4, "id", "quantity")).alias("quantity"),
+        drawn_amount(1, 2000, "product_id", "price").alias("unit_price"),
         draw_from(CATEGORIES, "product_id", "category").alias("category"),
         draw_from(COUNTRIES, "customer_id", "country").alias("country"),
-        draw_from(("paid", "pending", "cancelled"), "id", "status").alias("status"),
         draw_from(PAYMENT_CHANNELS, "id", "method").alias("method"),
         (draw_below(100, "id", "score") / 100).alias("score"),
     )
     # A SQL null is left out of the JSON, while a variant can be a number, text or an explicit null.
     order = """to_json(struct(
-        'ord-' || id AS order_id, if(is_v2, 2, 1) AS schema_version,
-        format_string('2026-03-%02dT12:00:00Z', 1 + id % 7) AS created_at, status,
+        'drill-' || id AS order_id, version AS schema_version, created_at, 'drill' AS status,
         string(customer_id) AS customer_id,
-        struct('Customer ' || customer_id AS name, country,
-               if(is_v2, 'gold', NULL) AS loyalty_level) AS customer_snapshot,
+        struct('Buyer ' || customer_id AS name, country,
+               if(version = 2, 'none', NULL) AS loyalty_level) AS customer_snapshot,
         struct(country, 'Testville' AS city) AS shipping,
         array_repeat(
-            struct(string(product_id) AS product_id, 'Product ' || product_id AS name, category,
+            struct(string(product_id) AS product_id, 'Article ' || product_id AS name, category,
                    quantity, unit_price),
-            int(quantity > 0)) AS items,
-        parse_json(CASE planted_fault
-            WHEN 'unreadable_total' THEN '"N/A"'
-            WHEN 'total_as_text' THEN '"' || quantity * unit_price || '"'
-            ELSE string(quantity * unit_price) END) AS total,
+            item_count) AS items,
+        parse_json(format_string(total, string(item_count * quantity * unit_price))) AS total,
         'USD' AS currency, struct(method) AS payment, struct(score) AS risk,
-        if(is_v2, struct('device_' || customer_id AS id, 'web' AS platform), NULL) AS device,
-        parse_json(CASE planted_fault
-            WHEN 'null_coupon' THEN 'null'
-            WHEN 'no_items_and_empty_coupon' THEN '""'
-            WHEN 'total_as_text' THEN '"WELCOME"' END) AS coupon
+        if(version = 2, struct('drill-' || customer_id AS id, 'web' AS platform), NULL) AS device,
+        parse_json(coupon) AS coupon
     ))"""
-    line = f"""CASE planted_fault
-        WHEN 'cut_line' THEN '{{"order_id":"ord-' || id || '",'
-        WHEN 'null_line' THEN 'null'
-        WHEN 'array_line' THEN '["ord-' || id || '"]'
-        ELSE {order} END"""
-    return drawn.selectExpr("id AS line_id", f"{line} AS raw_json", "planted_fault")
+    line = f"format_string(line, {order}) AS raw_json"
+    return drawn.selectExpr("id AS line_id", line, "planted_fault")
 
 
 def synthetic_fault_batches(
@@ -241,18 +282,19 @@ def synthetic_fault_batches(
     return stack([lines.toDF("kind", "delivery", "planted_fault", "line") for lines in listings])
 
 
-def _block_rows(pool: IdPool, blocks: int, faults: Sequence[str | None]) -> DataFrame:
-    """A row per position of each block, with `id`, `block`, `position` and `planted_fault`."""
-    size = len(faults)
+def _block_rows(pool: IdPool, blocks: int, **columns: Sequence) -> DataFrame:
+    """A row per position of each block: `id`, `block`, `position`, and each column's value there."""
+    (size,) = {len(values) for values in columns.values()}
+    at_position = {name: F.lit(list(values))[F.col("position")] for name, values in columns.items()}
     return (
         serial_numbers(pool.slots.sparkSession, blocks * size)
         .selectExpr("id", f"id div {size} AS block", f"int(id % {size}) AS position")
-        .withColumn("planted_fault", _at_position(faults))
+        .withColumns(at_position)
     )
 
 
-def _at_position(values: Sequence) -> Column:
-    return F.lit(list(values))[F.col("position")]
+def _by_field(block: Sequence[NamedTuple]) -> dict[str, tuple]:
+    return dict(zip(block[0]._fields, zip(*block)))
 
 
 def _customer_text(customers: IdPool) -> str:

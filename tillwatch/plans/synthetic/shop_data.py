@@ -6,7 +6,7 @@ give the same rows on any cluster.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,9 @@ EVENT_TYPES = ("view", "search", "add_to_cart", "checkout")
 NEXT_EVENT_TYPES = ("view", "checkout", "refund")
 NEXT_APP_VERSIONS = ("2.0.0", "2.1.0")
 
+OLDEST_ACCOUNT_DAYS = 1000
+CUSTOMERS_PER_DEVICE = 3
+
 ROWS_PER_TASK = 2_000_000
 
 
@@ -65,28 +68,29 @@ class ShopGenerator:
     seed: int = 42
 
     def customers(self) -> DataFrame:
-        """Customers who signed up during the two years from 2024."""
+        """Customers who signed up before the first day of sales."""
+        age = 1 + self._below(OLDEST_ACCOUNT_DAYS, "age").cast("int")
         return serial_numbers(self.spark, self.customer_count).select(
             F.col("id").alias("customer_id"),
             self._one_of(COUNTRIES, "country"),
             self._one_of(SEGMENTS, "segment"),
-            (F.lit(date(2024, 1, 1)) + self._below(730, "day").cast("int")).alias("created_date"),
-            F.format_string("user_%d@example.test", "id").alias("email"),
+            (F.lit(FIRST_DAY.date()) - age).alias("created_date"),
+            F.format_string("buyer.%x@mail.invalid", "id").alias("email"),
             F.lit(LOAD_TIME).alias("ingested_at"),
         )
 
     def products(self) -> DataFrame:
-        """Products priced from 5.00 to 1504.99."""
+        """Products priced in the same range as purchases."""
         return serial_numbers(self.spark, self.product_count).select(
             F.col("id").cast("string").alias("product_id"),
             self._one_of(CATEGORIES, "category"),
-            drawn_amount(5, 1500, "id", f"{self.seed}/price").alias("price"),
+            drawn_amount(1, 2000, "id", f"{self.seed}/price").alias("price"),
             F.lit(LOAD_TIME).alias("ingested_at"),
         )
 
     def transactions(self) -> DataFrame:
         """Purchases from 1.00 to 2000.99 as a CSV export has them, planted faults included."""
-        devices = max(10, self.customer_count // 2)
+        devices = 1 + self.customer_count // CUSTOMERS_PER_DEVICE
         clean = serial_numbers(self.spark, self.transaction_count).select(
             "id",
             self._below(self.customer_count, "customer_id"),
@@ -106,7 +110,7 @@ class ShopGenerator:
                 "event_ts",
                 f"if(id % {UNREADABLE_EVERY} = 0, 'N/A', string(paid)) AS amount",
                 "payment_channel",
-                "'device_' || device AS device_id",
+                "format_string('dev-%010x', device + 1) AS device_id",
                 f"if(paid > {LARGE_PURCHASE} OR {is_spot_check}, '1', '0') AS is_fraud",
             )
         )

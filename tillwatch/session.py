@@ -18,8 +18,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A repeated key is legal JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Chain a busy customer's events into sessions before they are shuffled to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 CLUSTER_DEFAULTS = {

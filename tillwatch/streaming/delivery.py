@@ -138,8 +138,10 @@ def _recorded_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backlog(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    """A stream in which all recorded purchases are pending at once."""
+    """A stream in which all recorded purchases that it has not had yet are pending at once."""
     purchases = _recorded_purchases(spark, data_dir)
     topic = Topic(lake, "purchase_backlog", purchases.schema)
-    topic.publish(purchases, "backlog")
+    if deliveries := len(topic.folder.names()):
+        purchases = purchases.join(topic.read(), [*_STREAM_ORDER, "event_id"], "left_anti")
+    topic.publish(purchases, deliveries)
     return topic.stream()

@@ -5,24 +5,21 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_values import json_amount, with_json_fields
-from tillwatch.functions.parsing import read_integer, read_time
+from tillwatch.functions.json_values import with_json_fields
+from tillwatch.functions.parsing import read_amount, read_integer, read_time
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.quality import REASON, accepted, first_failure
 from tillwatch.plans.keyvalue.profiles import profile_key, store_profiles, with_profile_fields
-from tillwatch.plans.medallion.bronze import Bronze
-from tillwatch.plans.medallion.dimensions import Dimensions, store_dimensions
+from tillwatch.plans.medallion.dimensions import Dimensions, ensure_dimensions
 from tillwatch.plans.medallion.silver import Silver
 from tillwatch.shop import PAYMENT_CHANNELS
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import SCHEMAS, read_raw
-from tillwatch.streaming.tables import StreamTable, Topic, text_stream
+from tillwatch.streaming.tables import StreamTable, Topic
 
-PAYMENT_FILES = "payment_files"
-
-# The fields of a line; any other is ignored. An amount may come as text or as a number.
+# The fields of a line; any other is ignored. A JSON number counts as its text.
 LINE_SCHEMA = (
-    "event_id string, event_ts string, customer_id string, product_id string, amount variant, "
+    "event_id string, event_ts string, customer_id string, product_id string, amount string, "
     "payment_channel string, is_fraud string, event_type string, source_batch_id string"
 )
 
@@ -56,7 +53,7 @@ def parse_payments(lines: DataFrame) -> DataFrame:
         read_time("fields.event_ts").alias("event_ts"),
         read_integer("fields.customer_id").alias("customer_id"),
         read_integer("fields.product_id").alias("product_id"),
-        json_amount("fields.amount").alias("amount"),
+        read_amount("fields.amount").alias("amount"),
         "fields.payment_channel",
         read_integer("fields.is_fraud", "int").alias("is_fraud"),
         "fields.event_type",
@@ -119,18 +116,16 @@ def bronze_payments(lake: Lake, run_number: int) -> StreamTable:
 
 def ingest_pending(lake: Lake, run_number: int) -> StreamTable:
     """Move all newly delivered lines through bronze into silver, and return the silver table."""
-    return _refine(lake, bronze_payments(lake, run_number), "silver_payments")
-
+    return refine(lake, bronze_payments(lake, run_number), "silver_payments")
 
-def ingest_payment_files(lake: Lake) -> StreamTable:
-    """Like `ingest_pending`, for gateways that drop JSON Lines files instead of feeding the log.
 
-    They put files named `<source_batch_id>.jsonl` anywhere below `landing/payment_files`.
-    """
-    lines = text_stream(lake.landing(PAYMENT_FILES).make_folder()).selectExpr(
-        "source_file", "value AS raw_json", "current_timestamp() AS ingested_at"
-    )
-    return _refine(lake, StreamTable(lake, "bronze_payment_files", lines), "silver_payment_files")
+def refine(lake: Lake, bronze: StreamTable, silver_name: str) -> StreamTable:
+    """Catch up on both layers. Lines are classified against today's customers and products."""
+    known = Dimensions.from_lake(lake)
+    bronze.catch_up()
+    silver = StreamTable(lake, silver_name, classify_payments(bronze.stream(), known))
+    silver.catch_up()
+    return silver
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -145,8 +140,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None =
 def stream_classified(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stream each arrival through bronze to silver: parse, validate, enrich and mark rejects."""
     lake = lake or Lake.scratch(spark)
-    if not lake.holds(*Dimensions.TABLES):
-        store_dimensions(lake, Bronze.from_raw(spark, data_dir))
+    ensure_dimensions(lake, data_dir)
     for run in _runs_over_arrivals(lake, read_raw(spark, data_dir, "payment_lines")):
         silver = ingest_pending(lake, run)
     return silver.read().drop("source_file", "raw_json", "run_number", "ingested_at")
@@ -170,15 +164,6 @@ def stream_profile_lookup(
     return table.read()
 
 
-def _refine(lake: Lake, bronze: StreamTable, silver_name: str) -> StreamTable:
-    """Catch up on both layers. Lines are classified against today's customers and products."""
-    bronze.catch_up()
-    classified = classify_payments(bronze.stream(), Dimensions.from_lake(lake))
-    silver = StreamTable(lake, silver_name, classified)
-    silver.catch_up()
-    return silver
-
-
 def _runs_over_arrivals(lake: Lake, lines: DataFrame) -> Iterator[int]:
     """Run numbers from 1: one after each arrival is published, and a last one with nothing new."""
     run = 0

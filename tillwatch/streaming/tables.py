@@ -21,6 +21,9 @@ from tillwatch.sources.formats import read_files
 from tillwatch.sources.lake import Lake, Table
 from tillwatch.sources.landing import Delivery, delivery_folder, land, land_each
 
+# What Spark reports before a stream's first event.
+_NO_WATERMARK = "1970-01-01T00:00:00.000Z"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -94,7 +97,8 @@ class StreamTable:
 def text_stream(folder: Location) -> DataFrame:
     """The lines of the text files that appear below a folder: `value` and its `source_file`."""
     reader = _file_stream(folder.spark, "value string").option("recursiveFileLookup", True)
-    return reader.text(folder.path).selectExpr("value", "_metadata.file_path AS source_file")
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"
+    return reader.text(folder.path).selectExpr("value", path)
 
 
 def for_each_batch(
@@ -148,10 +152,10 @@ def _report(batches: list[dict]) -> RunReport:
     if not batches:
         return RunReport(input_rows=0, dropped_by_watermark=0, watermark=None, end_position=None)
     states = [state for batch in batches for state in batch["stateOperators"]]
-    watermark = batches[-1].get("eventTime", {}).get("watermark")
+    watermark = batches[-1].get("eventTime", {}).get("watermark", _NO_WATERMARK)
     return RunReport(
         input_rows=sum(batch["numInputRows"] for batch in batches),
         dropped_by_watermark=sum(state["numRowsDroppedByWatermark"] for state in states),
-        watermark=datetime.fromisoformat(watermark) if watermark else None,
+        watermark=None if watermark == _NO_WATERMARK else datetime.fromisoformat(watermark),
         end_position=json.dumps(batches[-1]["sources"][0]["endOffset"]),
     )

@@ -14,6 +14,7 @@ from tillwatch.functions.arithmetic import money_sum
 from tillwatch.operators.dedup import earliest_per_key
 from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.quality import accepted
+from tillwatch.session import session_with
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
 from tillwatch.streaming.payments import load_payments
@@ -30,6 +31,9 @@ WINDOW_STEP = "5 minutes"
 HOPPING_LENGTH = "10 minutes"
 SESSION_GAP = "5 minutes"
 
+# Chain a busy customer's events into sessions before they are shuffled to one task.
+_LOCAL_CHAINING = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 Windowing = Callable[[DataFrame], DataFrame]
 
 
@@ -65,14 +69,14 @@ def distinct_events(classified: DataFrame) -> DataFrame:
 
 
 def replay_closed_windows(
-    topic: Topic, events: DataFrame, windowing: Windowing, name: str, session: SparkSession
+    topic: Topic, events: DataFrame, windowing: Windowing, name: str
 ) -> DataFrame:
     """Publish the events one arrival at a time and append the windows that each one closes.
 
     Each arrival gets a run of its own. Spark judges lateness by the previous micro-batch's
     watermark, and the empty batch that ends a run is what brings that one up to date.
     """
-    totals = windowing(topic.stream(session))
+    totals = windowing(topic.stream(small_state_session(topic.lake.spark)))
 
     def table(arrival: int) -> StreamTable:
         return StreamTable(topic.lake, name, totals.withColumn("closed_in_arrival", F.lit(arrival)))
@@ -82,6 +86,26 @@ def replay_closed_windows(
     return table(0).read()
 
 
+def replay_sessions(topic: Topic, events: DataFrame, name: str) -> DataFrame:
+    """Publish the events one arrival at a time and append the sessions that each one closes.
+
+    Spark judges lateness only after a task has chained its events, which would let a too-late
+    event in on the back of a timely one. Such events are therefore filtered out first. Their limit
+    follows from the arrivals that the topic already holds, so it survives a restart.
+    """
+    stream = topic.stream(session_with(topic.lake.spark, _LOCAL_CHAINING))
+    limit = f"unix_micros(max(event_ts) - INTERVAL {ALLOWED_LATENESS} - INTERVAL {SESSION_GAP})"
+    too_late, previous = None, None
+    for _, arrival in topic.publish_each(events, "arrival"):
+        # The first turn reads all earlier arrivals, each later one only the one before it.
+        earlier = topic.read(previous).where(F.col("arrival") < arrival)
+        (too_late,) = earlier.agg(F.greatest(F.expr(limit), F.lit(too_late))).first()
+        in_time = F.lit(too_late is None) | (F.unix_micros("event_ts") > F.lit(too_late))
+        StreamTable(topic.lake, name, session_totals(stream.where(in_time))).catch_up()
+        previous = arrival
+    return StreamTable(topic.lake, name, session_totals(stream)).read()
+
+
 def replay_window_updates(topic: Topic, events: DataFrame, name: str) -> DataFrame:
     """Publish the events one arrival at a time and append every tumbling window that changes."""
     lake = topic.lake
@@ -147,21 +171,20 @@ def stream_tumbling_windows(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Total purchases per channel in five-minute windows, each emitted once when it closes."""
-    session = small_state_session(spark)
-    return _replay(spark, data_dir, lake, tumbling_totals, "gold_tumbling_windows", session)
+    return _replay(spark, data_dir, lake, tumbling_totals, "gold_tumbling_windows")
 
 
 def stream_hopping_windows(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Total purchases in ten-minute windows that advance every five minutes."""
-    session = small_state_session(spark)
-    return _replay(spark, data_dir, lake, hopping_totals, "gold_hopping_windows", session)
+    return _replay(spark, data_dir, lake, hopping_totals, "gold_hopping_windows")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Group each customer's purchases into sessions that end after five minutes of silence."""
-    return _replay(spark, data_dir, lake, session_totals, "gold_sessions", spark)
+    name = "gold_sessions"
+    return replay_sessions(*_recorded_events(spark, data_dir, lake, name), name)
 
 
 def stream_window_updates(
@@ -178,7 +201,7 @@ def stream_watermark_log(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Log how each arrival moved the watermark, what came too late and what has closed."""
     name = "gold_tumbling_windows"
     topic, events = _recorded_events(spark, data_dir, lake, name)
-    closed = replay_closed_windows(topic, events, tumbling_totals, name, small_state_session(spark))
+    closed = replay_closed_windows(topic, events, tumbling_totals, name)
     arrivals = read_raw(spark, data_dir, "payment_lines").select("arrival")
     return watermark_log(arrivals, topic.read(), closed)
 
@@ -203,12 +226,7 @@ def _recorded_events(
 
 
 def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    lake: Lake | None,
-    windowing: Windowing,
-    name: str,
-    session: SparkSession,
+    spark: SparkSession, data_dir: str, lake: Lake | None, windowing: Windowing, name: str
 ) -> DataFrame:
     topic, events = _recorded_events(spark, data_dir, lake, name)
-    return replay_closed_windows(topic, events, windowing, name, session).drop("closed_in_arrival")
+    return replay_closed_windows(topic, events, windowing, name).drop("closed_in_arrival")
