@@ -3,14 +3,17 @@
 import hashlib
 import re
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import ODD_DOCUMENTS, SMALL_PIECES, assert_query_matches, corpus, in_order
 from tests.support import tuples
 from tillwatch.llm import queries, statements
 from tillwatch.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter
 from tillwatch.llm.exact_dedup import DigestIndex, exact_duplicates
+from tillwatch.operators.quality import CheckFailed
 
 
 def random_keys(count: int) -> np.ndarray:
@@ -63,8 +66,8 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark, settings):
 
 def test_a_stored_index_takes_insertions_and_deletions(spark, tmp_path):
     first = DigestIndex.empty(spark, 3).insert(corpus(spark, [(1, "a b"), (2, "c"), (3, "d")]))
-    first.table.write.parquet(str(tmp_path / "index"))
-    later = DigestIndex.from_table(spark.read.parquet(str(tmp_path / "index")))
+    first.filters.write.parquet(str(tmp_path / "filters"))
+    later = replace(first, filters=spark.read.parquet(str(tmp_path / "filters")))
     later = later.delete(corpus(spark, [(0, " c "), (0, "d"), (0, "never there")]))
     later = later.insert(corpus(spark, [(4, "a  b"), (5, "d")]))
 
@@ -73,5 +76,13 @@ def test_a_stored_index_takes_insertions_and_deletions(spark, tmp_path):
     assert tuples(first.find(asked)) == [(7, 1, 1), (8, 2, 1), (9, 3, 1)]
 
 
+def test_a_hit_whose_stored_content_differs_stops_the_job(spark):
+    index = DigestIndex.empty(spark, 1).insert(corpus(spark, [(1, "a b")]))
+    # The stored text is damaged on purpose.
+    damaged = replace(index, contents=index.contents.selectExpr("digest", "'ba' AS content"))
+    with pytest.raises(CheckFailed, match="1 documents differ"):
+        damaged.find(corpus(spark, [(2, "ab"), (3, "new")]))
+
+
 def test_the_query_matches_its_statement(spark):
     assert_query_matches(spark, queries.exact_dedup, statements.EXACT_DEDUP)

@@ -17,7 +17,7 @@ from tests.llm.corpora import (
 )
 from tests.support import tuples
 from tillwatch.llm import queries, statements
-from tillwatch.llm.jaccard import near_duplicates
+from tillwatch.llm.jaccard import near_duplicates, similar_pairs
 
 
 def shingle_set(text: str | None, width: int) -> set:
@@ -44,10 +44,20 @@ def edited(text: str, edits: int, draw: random.Random, vocabulary: int) -> str:
     words = text.split()
     for _ in range(edits):
         at = draw.randrange(len(words))
-        words[at : at + draw.randrange(2)] = prose(draw.randrange(2), draw.random(), vocabulary).split()
+        inserted = prose(draw.randrange(2), draw.random(), vocabulary)
+        words[at : at + draw.randrange(2)] = inserted.split()
     return " ".join(words)
 
 
+def families(width: int, vocabulary: int) -> list[str]:
+    """Copies of copies with a few edits each, two texts that agree to 4/5, and very short ones."""
+    draw = random.Random(1)
+    texts = [prose(draw.randrange(8, 16) * width, seed, vocabulary) for seed in range(25)]
+    for _ in range(250):
+        texts.append(edited(draw.choice(texts), draw.randrange(5), draw, vocabulary))
+    return [*texts, "A b c d e f g h", "a  B c d e f g h\ni", "x y", "X\ty", "y x", "x"]
+
+
 def test_the_query_matches_its_statement(spark):
     assert_query_matches(spark, queries.jaccard_components, statements.JACCARD_COMPONENTS)
 
@@ -56,34 +66,38 @@ def test_the_query_matches_its_statement(spark):
 def test_families_near_the_threshold_are_grouped_as_by_brute_force(
     spark, checkpoints, threshold, width, vocabulary
 ):
-    draw = random.Random(1)
-    texts = [prose(draw.randrange(8, 16) * width, seed, vocabulary) for seed in range(25)]
-    for _ in range(250):
-        texts.append(edited(draw.choice(texts), draw.randrange(5), draw, vocabulary))
-    exactly_four_fifths = ["A b c d e f g h", "a  B c d e f g h\ni"]
-    rows = [*enumerate([*texts, *exactly_four_fifths, "x y", "X\ty", "y x", "x"]), *ODD_DOCUMENTS]
+    rows = [*enumerate(families(width, vocabulary)), *ODD_DOCUMENTS]
     found = near_duplicates(corpus(spark, rows), float(threshold), width, tile_side=4)
 
-    documents = tuples(found.documents)
+    documents = tuples(found)
     assert [row[:4] for row in documents] == brute_force(rows, threshold, width)
     kept = [row for row in documents if row[4]]
     assert all(row[0] == row[2] for row in kept) and sum(row[3] for row in kept) == len(rows)
-    for one, other, similarity in tuples(found.links):
-        a, b = (shingle_set(rows[doc_id][1], width) for doc_id in (one, other))
-        assert similarity == pytest.approx(len(a & b) / len(a | b))
     with_leaders, with_others = (rows.count() for label, _, rows in checkpoints if label == "links")
     assert with_leaders and with_others
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    texts = families(5, 500)
+    found = similar_pairs(corpus(spark, list(enumerate(texts))), tile_side=4)
+    sets = {key: shingle_set(texts[doc_id], 5) for doc_id, key in tuples(found.texts)}
+    assert len(sets) == len(set(texts))
+    every_pair = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in itertools.combinations(sorted(sets), 2)
+    ]
+    assert tuples(found.pairs) == [pair for pair in every_pair if pair[2] >= 0.8]
+
+
 def test_a_large_family_of_near_copies_costs_few_pairs(spark, checkpoints):
     draw, original = random.Random(2), prose(200, "original")
     copies = [edited(original, 2, draw, 10**6) for _ in range(1500)]
     rows = list(enumerate([*copies, original, prose(200, "other")]))
-    found = near_duplicates(corpus(spark, rows)).documents
+    found = near_duplicates(corpus(spark, rows))
 
     assert Counter(row[0] for row in tuples(found.select("component_id"))) == {0: 1501, 1501: 1}
     assert sum(pairs.count() for label, _, pairs in checkpoints if label == "pairs") < 3 * 1500
 
 
 def test_an_empty_table_has_no_components(spark):
-    assert near_duplicates(corpus(spark, [])).documents.isEmpty()
+    assert near_duplicates(corpus(spark, [])).isEmpty()

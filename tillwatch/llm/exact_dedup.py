@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm.corpus import (
     WHITE_SPACE,
+    attach,
     checkpointed,
     checkpointed_with_count,
     text_hash,
@@ -21,6 +22,8 @@ from tillwatch.llm.corpus import (
 from tillwatch.llm.cuckoo import DIGEST_WORDS, CuckooFilter
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.kernels import in_blocks
+from tillwatch.operators.quality import CheckFailed
+from tillwatch.sources.literals import literal_table
 
 # The digests that a shard is planned for, and that a task combines before it hands them on.
 DIGESTS_PER_SHARD = 100_000
@@ -50,18 +53,22 @@ def exact_duplicates(docs: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD
     points, then the smallest id, a null id last. Repeated rows each count, and one of them at most
     is kept.
 
-    Texts are read once and never shuffled. Every task combines its own copies first, so a text
-    that fills a third of the corpus reaches its shard as one entry per block of rows.
+    Only digests go through the filters. Every task combines its own copies first, so a text that
+    fills a third of the corpus reaches its shard as one entry per block of rows. The copies are
+    then compared with the text that stays.
     """
     rows, count = checkpointed_with_count(_digested(docs), "digests")
     spark = docs.sparkSession
     shards = max(spark.sparkContext.defaultParallelism, -(-count // digests_per_shard))
-    index = DigestIndex.empty(spark, shards)._changed(rows, _Shard.insert)
-    return lookup(rows, index._matches(rows), "digest", "inner").select(
+    entries = DigestIndex.empty(spark, shards)._changed(rows, _Shard.insert)._hits(rows)
+    copies = checkpointed(attach(rows, entries.where("group_size > 1"), "digest", "inner"), "copies")
+    is_kept = F.col("serial") == F.col("keep_serial")
+    _verify(copies, copies.where(is_kept))
+    return attach(rows, entries, "digest", "inner").select(
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("serial") == F.col("keep_serial")).alias("kept"),
+        is_kept.alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "text_hash",
     )
@@ -71,39 +78,42 @@ def exact_duplicates(docs: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD
 class DigestIndex:
     """The texts of a corpus that grows and shrinks, for testing new documents against it.
 
-    `table` has one row per shard and can be stored like any DataFrame. An index never changes:
-    `insert` and `delete` return a new one, so a task that runs twice does no harm.
+    `filters` has one row per shard, and `contents` each live text without its white space. Both
+    can be stored like any DataFrame. An index never changes: `insert` and `delete` return a new
+    one, so a task that runs twice does no harm.
     """
 
-    table: DataFrame
+    filters: DataFrame
+    contents: DataFrame
     shards: int
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int) -> DigestIndex:
         """Start an index. Allow a shard for every `DIGESTS_PER_SHARD` texts that it may get."""
         blank = F.lit(None).cast("binary")
-        numbers = spark.range(shards).toDF("shard")
-        return cls(numbers.withColumns({"filter": blank, "entries": blank}), shards)
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> DigestIndex:
-        """Take up an index whose `table` was stored."""
-        return cls(table, table.count())
+        filters = spark.range(shards).toDF("shard").withColumns({"filter": blank, "entries": blank})
+        return cls(filters, literal_table(spark, [], "digest binary, content string"), shards)
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """Add documents. A text that is already live adds to its group and may become its best."""
-        return self._changed(_digested(docs), _Shard.insert)
+        rows = checkpointed(_digested(docs), "digests")
+        unseen = attach(rows, self._hits(rows), "digest", "left_anti").select(self.contents.columns)
+        contents = self.contents.union(checkpointed(unseen.dropDuplicates(["digest"]), "contents"))
+        _verify(rows, contents)
+        return replace(self._changed(rows, _Shard.insert), contents=contents)
 
     def delete(self, docs: DataFrame) -> DigestIndex:
         """Forget these texts with all their copies. Texts that are not live are ignored."""
-        return self._changed(_digested(docs), _Shard.delete)
+        rows = checkpointed(_digested(docs).drop("content"), "digests")
+        contents = self.contents.join(rows.select("digest").distinct(), "digest", "left_anti")
+        return replace(self._changed(rows, _Shard.delete), contents=contents)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Return `doc_id` with its text's `keep_id` and `group_size`; null and 0 if it is new."""
         rows = checkpointed(_digested(docs), "digests")
-        return lookup(rows, self._matches(rows), "digest").select(
-            "doc_id", "keep_id", F.zeroifnull("group_size").alias("group_size")
-        )
+        found = checkpointed(attach(rows, self._hits(rows), "digest"), "found")
+        _verify(found.where("group_size > 0"), self.contents)
+        return found.select("doc_id", "keep_id", F.zeroifnull("group_size").alias("group_size"))
 
     def _changed(self, rows: DataFrame, change: Callable[[_Shard, pa.Table], None]) -> DigestIndex:
         def apply(stored: pa.Table, entries: pa.Table) -> pa.Table:
@@ -112,13 +122,15 @@ class DigestIndex:
                 change(shard, entries.slice(start, DIGESTS_PER_SHARD))
             return shard.to_row(stored["shard"][0].as_py())
 
-        return DigestIndex(checkpointed(self._visit(rows, apply, _SHARD), "index"), self.shards)
+        return replace(self, filters=checkpointed(self._visit(rows, apply, _SHARD), "filters"))
+
+    def _hits(self, rows: DataFrame) -> DataFrame:
+        """The live entries that have the digest of one of the rows."""
 
-    def _matches(self, rows: DataFrame) -> DataFrame:
         def probe(stored: pa.Table, entries: pa.Table) -> pa.Table:
             return _Shard.from_row(stored).find(entries)
 
-        return self._visit(rows, probe, _ENTRY)
+        return checkpointed(self._visit(rows, probe, _ENTRY), "hits")
 
     def _visit(self, rows: DataFrame, task: Callable, result: pa.Schema) -> DataFrame:
         """Run the task on each shard together with the entries of the rows that belong to it."""
@@ -132,11 +144,8 @@ class DigestIndex:
         ).mapInArrow(_combine, from_arrow_schema(_ENTRY))
         leading_bits = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint")
         routed = entries.withColumn("shard", leading_bits % self.shards).groupBy("shard")
-        return (
-            self.table.groupBy("shard")
-            .cogroup(routed)
-            .applyInArrow(task, from_arrow_schema(result))
-        )
+        meeting = self.filters.groupBy("shard").cogroup(routed)
+        return meeting.applyInArrow(task, from_arrow_schema(result))
 
 
 class _Shard:
@@ -179,15 +188,29 @@ class _Shard:
 
 
 def _digested(docs: DataFrame) -> DataFrame:
-    return texts(docs).select(
+    bare = texts(docs).withColumn("content", F.regexp_replace("text", f"[{WHITE_SPACE}]+", ""))
+    return bare.select(
         "doc_id",
         text_hash(),
-        F.unhex(F.sha2(F.regexp_replace("text", f"[{WHITE_SPACE}]+", ""), 256)).alias("digest"),
+        "content",
+        F.unhex(F.sha2("content", 256)).alias("digest"),
         F.length("text").alias("length"),
         F.monotonically_increasing_id().alias("serial"),
     )
 
 
+def _verify(hits: DataFrame, contents: DataFrame) -> None:
+    """Bring each hit to the bucket of its digest and compare it with the content stored there.
+
+    A difference means a damaged index or a SHA-256 collision, and must not cost a document.
+    """
+    stored = contents.selectExpr("digest", "content AS stored").hint("merge")
+    false_hits = lookup(hits, stored, "digest").where("NOT content <=> stored").select("doc_id")
+    _, count = checkpointed_with_count(false_hits, "false-hits")
+    if count:
+        raise CheckFailed(f"{count} documents differ from the text stored under their digest")
+
+
 def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, DIGESTS_PER_SHARD):
         local = _Shard()

@@ -28,56 +28,82 @@ TILE_SIDE = 1000
 SCREEN_MARGIN = 1.6
 
 
-class NearDuplicates(NamedTuple):
-    """The result of the join.
+class SimilarPairs(NamedTuple):
+    """Every link between two different texts, and which documents have each text.
 
-    `documents` has `doc_id`, `n_shingles`, `component_id`, `component_size`, `kept` and `text_hash`
-    for each input row. `links` has `doc_id`, `other_id` and `similarity` of verified pairs of
-    different texts; with the exact copies they suffice to connect every component.
+    `pairs` has `text_key`, `other_key` and `similarity`. `texts` has `doc_id` and `text_key`.
     """
 
-    documents: DataFrame
-    links: DataFrame
+    pairs: DataFrame
+    texts: DataFrame
 
 
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_side: int = TILE_SIDE
-) -> NearDuplicates:
+) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard of `threshold` or more.
 
+    Returns `doc_id`, `n_shingles`, `component_id`, `component_size`, `kept` and `text_hash`.
     `component_id` is the smallest id that a document reaches by links, its own included. Exactly
     one row of each component is `kept`: the one with that id, a null id last. A null, empty or
     blank text has no shingles and is a component of its own, also where its row repeats; other
     repeated rows are copies of each other. A similarity that equals the threshold links.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold lies above 0 and up to 1, and a shingle has words")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    keyed = docs.select(document_key(), whole_text().alias("text"))
-    screened = with_shingles(
-        keyed.withColumn("text_key", short_digest(F.col("text"))),
-        width,
-        SCREEN_MARGIN * (1 - threshold),
-    )
-    rows = checkpointed(screened.withColumn("serial", F.monotonically_increasing_id()), "screen")
-    members = checkpointed(_possible_members(rows, ratio), "members")
-    member_texts = attach(keyed, members, "document", "inner").select("member", "text")
-    sets = _ordered_sets(with_shingles(member_texts.dropDuplicates(["member"]), width), ratio)
-
+    ratio = _exact(threshold)
+    rows, members, sets = _prepared(docs, ratio, width)
     first_links = _verified(_pairs_with_leaders(sets, ratio), sets, "group", "member", ratio)
     first_roots = component_roots(first_links)
-    placed = checkpointed(
-        with_root(sets, first_roots, "member", "component").withColumn(
-            "cell", F.struct("group", "component")
-        ),
-        "cells",
-    )
+    placed = checkpointed(_in_cells(with_root(sets, first_roots, "member", "component")), "cells")
     last_pairs = _unconnected_pairs(placed, ratio, tile_side)
     last_links = _verified(last_pairs, placed, "cell", "cell", ratio)
     bridges = with_root(with_root(last_links, first_roots, "src", "src"), first_roots, "dst", "dst")
     rooted = with_root(members, first_roots, "member", "component")
-    rooted = with_root(rooted, component_roots(bridges), "component", "component")
-    return NearDuplicates(_named(rows, rooted), _between_ids(first_links.union(last_links), members))
+    return _named(rows, with_root(rooted, component_roots(bridges), "component", "component"))
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_side: int = TILE_SIDE
+) -> SimilarPairs:
+    """List all links of `near_duplicates`, each once, with exact copies taken as one text.
+
+    No pair is spared here, so the work grows with the number of links.
+    """
+    ratio = _exact(threshold)
+    rows, members, sets = _prepared(docs, ratio, width)
+    placed = _in_cells(sets.withColumn("component", F.col("group")))
+    within = placed.selectExpr("cell AS one", "cell AS other").distinct()
+    pairs = _unconnected_pairs(placed, ratio, tile_side).union(within)
+    links = _verified(pairs, placed, "cell", "cell", ratio)
+    for end in ("src", "dst"):
+        keys = members.selectExpr(f"member AS {end}", f"text_key AS {end}_key")
+        links = lookup(links, keys, end, "inner")
+    once = links.selectExpr(
+        "least(src_key, dst_key) AS text_key", "greatest(src_key, dst_key) AS other_key", "similarity"
+    )
+    return SimilarPairs(once.distinct(), rows.select("document.doc_id", "text_key"))
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold lies above 0 and up to 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _prepared(docs: DataFrame, ratio: Fraction, width: int) -> tuple[DataFrame, ...]:
+    """All rows without their texts, the distinct texts that may have a partner, and their sets."""
+    keyed = docs.select(document_key(), whole_text().alias("text"))
+    digested = keyed.withColumn("text_key", short_digest(F.col("text")))
+    screened = with_shingles(digested, width, SCREEN_MARGIN * (1 - ratio))
+    rows = checkpointed(screened.withColumn("serial", F.monotonically_increasing_id()), "screen")
+    members = checkpointed(_possible_members(rows, ratio), "members")
+    member_texts = attach(keyed, members, "document", "inner").select("member", "text")
+    shingled = with_shingles(member_texts.dropDuplicates(["member"]), width)
+    return rows, members, _ordered_sets(shingled, ratio)
+
+
+def _in_cells(sets: DataFrame) -> DataFrame:
+    """A cell is the members of one group that lie in one component."""
+    return sets.withColumn("cell", F.struct("group", "component"))
 
 
 def _may_miss(ratio: Fraction) -> Column:
@@ -173,7 +199,7 @@ def _pairs_with_leaders(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _unconnected_pairs(placed: DataFrame, ratio: Fraction, tile_side: int) -> DataFrame:
-    """All pairs of cells (a group's members in one component) that may join two components.
+    """All pairs of cells that pass the filters and lie in different components.
 
     Under each shingle, only the cells outside its largest component look for partners.
     """
@@ -264,10 +290,3 @@ def _named(rows: DataFrame, rooted: DataFrame) -> DataFrame:
         "serial = first.serial AS kept",
         "document.text_hash",
     )
-
-
-def _between_ids(links: DataFrame, members: DataFrame) -> DataFrame:
-    for end, name in (("src", "doc_id"), ("dst", "other_id")):
-        ids = members.selectExpr(f"member AS {end}", f"document.doc_id AS {name}")
-        links = lookup(links, ids, end, "inner")
-    return links.select("doc_id", "other_id", "similarity")

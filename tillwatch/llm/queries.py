@@ -51,7 +51,7 @@ TRAINING_MIX = Recipe(
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where five-word shingles agree to 80%."""
-    return near_duplicates(read_corpus(spark, data_dir)).documents.drop("text_hash")
+    return near_duplicates(read_corpus(spark, data_dir)).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
