@@ -9,12 +9,29 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import records, run_jobs, sample_dir, stated, tuples
+from tests.support import (
+    masters,
+    purchase,
+    records,
+    run_jobs,
+    sample_dir,
+    stated,
+    tuples,
+    write_raw,
+)
 from tillwatch.catalog import jobs
-from tillwatch.ml import experiments, features, metrics, monitoring, registry, tracking
+from tillwatch.ml import experiments, features, metrics, monitoring, registry, retraining, tracking
 from tillwatch.ml.encoding import InvalidInput
 from tillwatch.ml.features import FEATURE_SETS, LABEL, NEW, TEST, TRAIN, FeatureTable
-from tillwatch.ml.models import BALANCED, FOREST, LOGISTIC, ModelSpec, fit_models, load_model
+from tillwatch.ml.models import (
+    BALANCED,
+    BOOSTING,
+    FOREST,
+    LOGISTIC,
+    ModelSpec,
+    fit_models,
+    load_model,
+)
 from tillwatch.sources.lake import MissingInput
 from tillwatch.sources.literals import literal_table
 from tillwatch.statements import statement_files
@@ -146,6 +163,76 @@ def test_a_forest_depends_neither_on_partitioning_nor_on_labels_outside_training
     assert tuples(first.score(rows)) == tuples(second.score(rows))
 
 
+def test_training_takes_thousands_of_countries(spark):
+    rows = spark.range(15_000).selectExpr(
+        "id AS transaction_id",
+        "double(id % 7) AS amount",
+        "'card' AS payment_channel",
+        "int(id % 24) AS hour",
+        "0 AS account_age_days",
+        "'new' AS segment",
+        "string(id % 5000) AS country",
+        f"int(id % 5000 < 500 OR id % 7 = 0) AS {LABEL}",
+    )
+    forest = ModelSpec(FOREST, "cliente", params={"n_estimators": 3, "max_depth": 3})
+    linear, trees = fit_models(rows, [ModelSpec(LOGISTIC, "cliente"), forest])
+    weights = dict(zip(linear.encoder.vocabularies["country"], linear.weights["country"]))
+    assert {int(name) for name, weight in weights.items() if weight > 0.5} == set(range(500))
+    assert trees.score(rows).where("score BETWEEN 0 AND 1").count() == 15_000
+
+
+def test_a_sweep_records_its_parent_and_what_each_model_used_and_became(experiment):
+    settings = {"model_type": FOREST, "feature_set": "basicas", "C": 0.5, "n_estimators": 2}
+    settings |= {"unlimited_depth": 2, "max_rounds": 3, "held_out_share": 0}
+    kinds = [LOGISTIC, FOREST, BOOSTING]
+    compared = records(experiments.run_experiment(experiment, ("model_type", kinds), **settings))
+    assert len(compared) == 6 == experiment.lake.table(experiments.IMPORTANCES).read().count()
+
+    runs = {row.params.get("model_type"): row for row in experiment.records().collect()}
+    parent = runs.pop(None)
+    assert parent.run_kind == tracking.SWEEP_RUN
+    assert {run.parent_run_id for run in runs.values()} == {parent.run_id}
+    assert [runs[kind].params.get("C") for kind in kinds] == ["0.5", None, None]
+    assert [runs[kind].metrics.get("fitted_trees") for kind in kinds] == [None, 2, 3]
+    assert [runs[kind].metrics.get("fitted_depth") for kind in kinds] == [None, 2, 2]
+    with pytest.raises(ValueError, match="'C' is not a random_forest parameter"):
+        experiments.run_experiment(experiment, ("C", [1, 2]), **settings)
+    with pytest.raises(ValueError, match="'all' is not a feature set"):
+        experiments.run_experiment(experiment, model_type=FOREST, feature_set="all")
+
+
+@pytest.mark.parametrize(("risky_from_test_day", "winner"), [(1, 1), (0, 2)])
+def test_the_champion_changes_only_if_it_is_beaten(spark, lake, risky_from_test_day, winner):
+    rows = spark.range(400).selectExpr(
+        "id AS transaction_id",
+        f"if(id < 40, '{TRAIN}', if(id < 300, '{TEST}', '{NEW}')) AS split",
+        "int(id % 2) AS rule_alert",
+        f"int(id % 2 = if(id < 40, 1, {risky_from_test_day})) AS {LABEL}",
+        "1D AS amount",
+        "1D AS price",
+        "'card' AS payment_channel",
+    )
+    experiment, models = tracking.Experiment(lake, FeatureTable(rows, 0)), registry.Registry(lake)
+    models.register(experiment.run(ModelSpec(LOGISTIC, "solo_regla"))[0].run_id)
+    outcome = retraining.challenge_champion(experiment).select("alias", "model_version").distinct()
+
+    assert tuples(outcome) == [("challenger", str(3 - winner)), ("champion", str(winner))]
+    assert (models.load().version, models.load(registry.CHALLENGER).version) == (winner, 3 - winner)
+    splits = experiment.records().select("params.training_splits")
+    assert tuples(splits) == [("train",), ("train,test",)]
+    binned = lake.table(retraining.CHAMPION_HISTOGRAMS).read().groupBy("split").sum("row_count")
+    assert tuples(binned) == [("campaign", 100), (NEW, 100), (TEST, 260)]
+
+
+def test_features_take_up_new_purchases_in_a_kept_lake(spark, lake, tmp_path):
+    for count in (1, 2, 2):
+        folder = tmp_path / str(count)
+        if not folder.exists():
+            write_raw(folder, raw_transactions=[*map(purchase, range(count))], **masters())
+        assert features.ml_features(spark, str(folder), lake).count() == count
+    assert lake.table("silver_transactions").version_numbers() == [0, 1]
+
+
 def test_pointless_training_is_refused(experiment):
     with pytest.raises(ValueError, match="'max_depth' is not a logistic_regression parameter"):
         experiment.sweep(ModelSpec(LOGISTIC, "basicas"), max_depth=[3, 5])
@@ -159,7 +246,7 @@ def test_an_alias_follows_new_versions_and_can_be_moved_back(experiment):
         models.load()
     runs = experiment.sweep(ModelSpec(LOGISTIC, "basicas"), threshold=[0.5, 0.2])
     assert [models.register(run.run_id) for run in runs] == [1, 2]
-    assert (models.load().version, models.load().threshold) == (2, 0.2)
+    assert (models.load().version, models.load().spec.threshold) == (2, 0.2)
     models.move_alias(registry.CHAMPION, 1)
     assert models.load().run_id == runs[0].run_id
 
@@ -208,6 +295,31 @@ def test_trees_beat_the_alert_rule_on_the_test_day(result_of, splits, job, lead)
     assert scored.test_roc_auc[0] >= roc_auc(test.rule_alert, test[LABEL]) + lead
 
 
+def test_boosted_scores_average_the_label_rate(result_of, splits):
+    scores = result_of(experiments.ml_boosting_run).score
+    assert scores.mean() == pytest.approx(splits[TEST][LABEL].mean(), rel=0.2)
+
+
+def test_all_kinds_of_model_are_compared_under_the_same_settings(result_of, splits):
+    compared, test = result_of(experiments.ml_experiment_job), splits[TEST]
+    assert len(set(zip(compared.model_type, compared.feature))) == len(compared) == 36
+    runs = compared.drop_duplicates("model_type").sort_values("run_rank").set_index("model_type")
+    assert list(runs.run_rank) == [1, 2, 3] and runs.test_pr_auc.is_monotonic_decreasing
+    assert (runs.test_roc_auc >= roc_auc(test.rule_alert, test[LABEL]) + 0.15).all()
+    assert (runs.recall >= 0.4).all()
+    exact = DenseLogistic(splits[TRAIN], "completas", balanced=True).score(test)
+    assert runs.alerts[LOGISTIC] == (exact >= 0.3).sum()
+
+
+def test_the_retrained_model_has_learned_from_the_test_day_too(result_of, splits, optimum):
+    retrained = DenseLogistic(pd.concat([splits[TRAIN], splits[TEST]]), "completas")
+    scored = result_of(retraining.ml_retrain_promotion).sort_values("transaction_id")
+    for (_, rows), exact in zip(scored.groupby("model_version"), (optimum, retrained), strict=True):
+        assert rows.score.to_numpy() == pytest.approx(exact.score(splits[NEW]), rel=1e-3)
+        assert rows.live_pr_auc.max() == pytest.approx(average_precision(rows.score, rows[LABEL]))
+    assert set(scored.live_pr_auc[scored.alias == "champion"]) == {scored.live_pr_auc.max()}
+
+
 def test_deeper_forests_overfit(result_of, splits):
     sweep, test = result_of(experiments.ml_depth_sweep).set_index("max_depth"), splits[TEST]
     assert sorted(sweep.index) == ["3", "5", "8", "sin_limite"]

@@ -70,7 +70,7 @@ class FeatureTable:
         """Replace the lake's feature table. See `with_device_sharing` for `sharing_in`."""
         with temporary_copy(purchase_features(silver), "purchase-features") as purchases:
             features = with_device_sharing(purchases, sharing_in)
-            lake.table(FEATURES).replace(with_labels(features, notices))
+            lake.table(FEATURES).replace(with_labels(features, notices), partition_by=["split"])
         return cls.from_lake(lake)
 
     @classmethod
@@ -89,8 +89,9 @@ def purchase_features(silver: Silver) -> DataFrame:
     """The first load's purchases that have a device, with what each of them tells by itself."""
     ratio = rounded_quotient(F.col("amount"), F.col("price"), "decimal(18,4)")
     return (
-        silver.purchases("created_date", "segment", "country", "category", "price")
-        .where(f"source_batch_id = '{INITIAL_BATCH}' AND device_id IS NOT NULL")
+        silver.of_batch(INITIAL_BATCH)
+        .purchases("created_date", "segment", "country", "category", "price")
+        .where("device_id IS NOT NULL")
         .withColumns({"clock": utc_clock("event_ts"), "ratio": ratio})
         .selectExpr(
             "transaction_id",

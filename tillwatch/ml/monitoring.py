@@ -1,5 +1,7 @@
 """Watch a model on new transactions: its quality once labels arrive, and drift before they do."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ MONITORED_PREDICTIONS = "ml_monitored_predictions"
 SCORE_BINS = 25
 
 # The campaign scenario: amounts rise by a factor up to a ceiling, and a share moves to transfers.
+CAMPAIGN = "campaign"
 CAMPAIGN_FACTOR = 1.3
 CAMPAIGN_CEILING = 2001
 CAMPAIGN_TRANSFER_SHARE = 0.4
@@ -71,6 +74,20 @@ def drift_indicators(scored: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def score_histograms(scored: DataFrame, splits: Sequence[str]) -> DataFrame:
+    """Rows and density per bin of the score, for each of the named splits."""
+    split_rows = "sum(row_count) OVER (PARTITION BY split)"
+    spans = dict.fromkeys(splits, (0, 1))
+    return histograms(scored, "split", "score", spans, SCORE_BINS).selectExpr(
+        "split",
+        "bin",
+        "bin_start",
+        f"{split_rows} AS split_rows",
+        "row_count",
+        f"nvl(try_divide({SCORE_BINS} * row_count, {split_rows}), 0) AS density",
+    )
+
+
 def under_campaign(features: DataFrame, seed: int = 42) -> DataFrame:
     """The feature rows as they would be during the campaign."""
     amount, price = (f"cast({name} AS {AMOUNT_TYPE})" for name in ("amount", "price"))
@@ -87,7 +104,7 @@ def under_campaign(features: DataFrame, seed: int = 42) -> DataFrame:
 
 def campaign_impact(model: Model, features: DataFrame, threshold: float) -> DataFrame:
     """Amounts, transfers, scores and alerts of the rows as they are and during the campaign."""
-    populations = {NEW: features, "campaign": under_campaign(features)}
+    populations = {NEW: features, CAMPAIGN: under_campaign(features)}
     both = stack([rows.withColumn("population", F.lit(name)) for name, rows in populations.items()])
     return (
         model.score(both)
@@ -126,15 +143,7 @@ def ml_drift_indicators(spark: SparkSession, data_dir: str, lake: Lake | None =
 def ml_score_histogram(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Compare the score distribution of new transactions with the test day's; no label is used."""
     scored = _scored_since_test_day(spark, data_dir, lake)
-    split_rows = "sum(row_count) OVER (PARTITION BY split)"
-    return histograms(scored, "split", "score", {TEST: (0, 1), NEW: (0, 1)}, SCORE_BINS).selectExpr(
-        "split",
-        "bin",
-        "bin_start",
-        f"{split_rows} AS split_rows",
-        "row_count",
-        f"nvl(try_divide({SCORE_BINS} * row_count, {split_rows}), 0) AS density",
-    )
+    return score_histograms(scored, (TEST, NEW))
 
 
 def ml_campaign_drift(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.ml.experiments import sweep_feature_sets
 from tillwatch.ml.features import LABEL, NEW
-from tillwatch.ml.models import Model, load_model
+from tillwatch.ml.models import Model, ModelSpec, load_model
 from tillwatch.ml.tracking import MODEL_RUN, RUNS, Experiment
 from tillwatch.sources.folders import Location
 from tillwatch.sources.lake import Lake, MissingInput
@@ -19,7 +19,7 @@ REGISTRY = "ml_registry"
 PREDICTIONS = "ml_predictions"
 
 MODEL_NAME = "fraud_model"
-CHAMPION = "champion"
+CHAMPION, CHALLENGER = "champion", "challenger"
 
 _ENTRY_COLUMNS = "entry int, model_name string, model_version int, run_id string, alias string"
 
@@ -31,8 +31,7 @@ class RegisteredModel:
     name: str
     version: int
     run_id: str
-    feature_set: str
-    threshold: float
+    spec: ModelSpec
     model: Model
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -40,11 +39,11 @@ class RegisteredModel:
         return self.model.score(rows).select(
             "transaction_id",
             F.round("score", 6).alias("score"),
-            (F.col("score") >= self.threshold).cast("int").alias("alert"),
-            F.lit(self.threshold).alias("threshold"),
+            (F.col("score") >= self.spec.threshold).cast("int").alias("alert"),
+            F.lit(self.spec.threshold).alias("threshold"),
             F.lit(self.name).alias("model_name"),
             F.lit(str(self.version)).alias("model_version"),
-            F.lit(self.feature_set).alias("feature_set"),
+            F.lit(self.spec.feature_set).alias("feature_set"),
             F.lit(self.run_id).alias("run_id"),
             F.current_timestamp().alias("scored_at"),
         )
@@ -73,6 +72,10 @@ class Registry:
             raise MissingInput(f"{self.name} has no version {version}")
         self._assign(version, entry.run_id, alias)
 
+    def has(self, alias: str) -> bool:
+        """Tell whether the alias points at a version."""
+        return self._last_entry("entry", alias=alias) is not None
+
     def load(self, alias: str = CHAMPION) -> RegisteredModel:
         """Load the saved model that the alias points at now."""
         entry = self._last_entry("entry", alias=alias)
@@ -83,8 +86,7 @@ class Registry:
             name=self.name,
             version=entry.model_version,
             run_id=entry.run_id,
-            feature_set=record.params["feature_set"],
-            threshold=float(record.params["threshold"]),
+            spec=ModelSpec.from_text(record.params),
             model=load_model(Location(self.lake.spark, record.model_path)),
         )
 
