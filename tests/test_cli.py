@@ -32,6 +32,13 @@ def test_a_job_takes_settings_and_leaves_no_scratch_data(spark, shop, shop_lake,
     assert scratch_space(spark).names() == before
 
 
+def test_a_model_is_trained_with_the_settings_given(spark, shop, lake):
+    settings = ["model_type=logistic_regression", "feature_set=solo_regla", "--sweep", "C=0.5,2"]
+    main(["train", *settings, "--data", shop, "--lake", lake.root.path])
+    recorded = lake.table("ml_runs").read().select("params.C").dropna()
+    assert sorted(recorded.collect()) == [("0.5",), ("2",)]
+
+
 def test_stored_tables_can_be_queried_with_sql(shop, shop_lake, capsys):
     main(["sql", "SELECT count(*) AS n FROM silver_products", "--lake", shop_lake.root.path])
     assert f"{len(stated('silver_products', shop))}|" in capsys.readouterr().out
@@ -52,6 +59,9 @@ def test_history_shows_versions_and_their_rows(spark, lake, capsys):
     [
         (["medallion", "--batch", "batch_002", "--run-id", "1"], "Missing landing folders"),
         (["payments"], "Missing tables: silver_customers, silver_products"),
+        (["customers"], "Missing tables: kv_customer_profiles"),
+        (["neighbours", "7"], "Missing tables: customer_vectors, customer_vector_index"),
+        (["train", "--data", ".", "threshold=0.3"], "needs a model_type and a feature_set"),
         (["history", "absent"], "Missing tables: absent"),
         (["run", "silver_products", "--data", ".", "--set", "size=1"], "has no setting size"),
     ],

@@ -19,13 +19,17 @@ from tests.support import (
     write_raw,
 )
 from tillwatch.catalog import jobs
+from tillwatch.ml.features import TRAIN, FeatureTable, ml_features, purchase_features
+from tillwatch.operators import components
 from tillwatch.operators.dedup import latest_per_key
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import with_row_number
+from tillwatch.plans.documents import exports
 from tillwatch.plans.layout import scan_summary
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.gold import daily_sales
 from tillwatch.plans.medallion.silver import Silver, build_silver
+from tillwatch.sources.scratch import materialize
 
 ROWS = 90_000
 
@@ -112,6 +116,41 @@ def test_gold_reads_only_the_silver_columns_that_it_needs(shop_lake):
     assert not re.search("device_id|transaction_id|email|price", scans)
 
 
+def test_features_and_training_read_only_their_folders(spark, shop, shop_lake):
+    plan = final_plan(purchase_features(Silver.from_lake(shop_lake)))
+    assert re.search(r"PartitionFilters: \[[^]]*batch_folder#\d+ = initial", plan)
+    ml_features(spark, shop, shop_lake)
+    plan = final_plan(FeatureTable.from_lake(shop_lake).split(TRAIN))
+    assert re.search(r"PartitionFilters: \[[^]]*split#\d+ = train", plan)
+
+
+def stored_plans(monkeypatch, module) -> list[str]:
+    """Gathers the plans of the steps that the module stores from now on."""
+    plans = []
+
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", store)
+    return plans
+
+
+def test_a_late_round_of_propagation_reads_no_more_than_an_early_one(spark, monkeypatch):
+    plans = stored_plans(monkeypatch, components)
+    chain = spark.range(10, 20).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    components.label_propagation_changes(chain, 5)
+    folders = [sum(map(int, re.findall(r"InMemoryFileIndex\((\d+) paths", plan))) for plan in plans]
+    assert folders == [0, 1, 3, 3, 3, 3]
+
+
+def test_the_field_census_runs_no_python_and_shuffles_only_counts(spark, shop, monkeypatch):
+    plans = stored_plans(monkeypatch, exports)
+    exports.flexible_document_fields(spark, shop)
+    (plan,) = plans
+    assert "Python" not in plan and len(re.findall(r"Aggregate\(keys?=\[path", plan)) == 2
+
+
 def test_silver_is_whole_although_every_reading_task_fails_once(spark, shop, lake):
     def fail_at_first(batches):
         yield from batches

@@ -6,10 +6,12 @@ import math
 import pytest
 
 from tests.support import assert_matches_statement, assert_same_rows, records, stated, tuples
-from tillwatch.plans import layout
+from tillwatch.plans import layout, serving
 from tillwatch.plans.documents import collection, exports, insights
+from tillwatch.plans.graph.model import DeviceGraph
 from tillwatch.plans.keyvalue import profiles, replicas
 from tillwatch.plans.medallion.silver import Silver
+from tillwatch.sources.lake import MissingInput
 from tillwatch.sources.raw import read_raw
 
 
@@ -46,6 +48,23 @@ def test_exported_documents_can_be_taken_apart_and_rebuilt(spark, shop, shop_lak
     assert_matches_statement(rebuilt, "customer_documents", shop)
 
 
+def test_questions_are_answered_from_stored_documents(spark, shop, lake, tmp_path):
+    collection.customer_documents(spark, shop, lake)
+    for job in (insights.premium_top_spenders, insights.multi_device_fraud_customers):
+        assert_matches_statement(job(spark, str(tmp_path), lake), job.__name__, shop)
+
+
+def test_the_overview_comes_from_the_published_stores_alone(spark, shop, lake):
+    with pytest.raises(MissingInput, match="kv_customer_profiles, customer_document_pages"):
+        serving.customer_overview(lake)
+    overview = serving.serving_stores_job(spark, shop, lake)
+    assert not any("silver_" in file for file in overview.inputFiles())
+    assert_matches_statement(overview, "serving_stores_job", shop)
+    report = lake.table(serving.CATEGORY_TOTALS).read()
+    assert_matches_statement(report, "document_category_totals", shop)
+    assert tuples(DeviceGraph.from_lake(lake).edges.select("rel").distinct()) == [("USES",)]
+
+
 def test_pages_join_up_to_the_whole_history(shop, shop_lake):
     pages = collection.Collection.from_silver(Silver.from_lake(shop_lake)).pages(page_size=4)
     histories = {}

@@ -98,7 +98,7 @@ def bursts(events: list[dict]) -> list[list[dict]]:
     return found
 
 
-def test_a_too_late_event_is_not_chained_to_a_timely_one_also_after_a_restart(spark, lake, tmp_path):
+def test_a_too_late_event_joins_no_timely_one_even_after_a_restart(spark, lake, tmp_path):
     lines = [
         payment(1, 1, "12:20:00", customer_id="2"),
         payment(2, 2, "12:03:00"),

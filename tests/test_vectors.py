@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import records, stated, tuples
 from tillwatch.operators.vector_index import VectorIndex, unit_vectors
-from tillwatch.plans.vectors import behaviour, similarity
+from tillwatch.plans.vectors import behaviour, lookup, similarity
 from tillwatch.sources.literals import literal_table
 
 
@@ -147,13 +147,39 @@ def test_newcomers_join_an_index_that_was_trained_without_them(spark, shop, shop
     pairs.assert_found(found, within_nearest_lists(shop_lake, pairs, new, 1, 2))
 
 
+def test_a_lookup_reads_the_stored_index_and_leaves_it_alone(spark, shop, lake, vectors, pairs):
+    def assert_found(found: list[tuple], key: int, k: int, nprobe: int) -> None:
+        searches = {
+            "exact": {key: pairs.nearest(key, k)},
+            "probed": within_nearest_lists(lake, pairs, [key], k, nprobe),
+        }
+        for search, expected in searches.items():
+            own = [(row[2], row[1], *row[3:5]) for row in found if row[0] == search]
+            pairs.assert_found(own, expected)
+        for row in found:
+            flagged, embedding = (vectors[row[3]][name] for name in ("flagged", "embedding"))
+            assert row[5:] == pytest.approx((flagged, 2000 * embedding[8], embedding[9]))
+
+    suspect = min(key for key, row in vectors.items() if row["flagged"])
+    assert_found(tuples(lookup.customer_neighbors_lookup(spark, shop, lake)), suspect, 10, 4)
+    later = lookup.neighbours_of(lake, max(vectors), k=3, nprobe=1)
+    assert_found(tuples(later.neighbours), max(vectors), 3, 1)
+    assert 0 < later.probed_vectors < len(vectors)
+    assert lake.table(similarity.INDEX).version_numbers() == [0]
+    for nobody in (None, -12345):
+        assert lookup.neighbours_of(lake, nobody).neighbours.isEmpty()
+
+
 def test_exact_search_stays_exact_when_copies_crowd_one_list_beyond_a_tile(lake):
     points = np.random.default_rng(3).normal(size=(450, 4))
     points[::3] = points[0]
     embeddings = dict(enumerate(points.tolist()))
     index, pairs = replace(indexed(lake, embeddings), tile_rows=40), AllPairs(embeddings)
     expected = {key: pairs.nearest(key, 5) for key in embeddings}
-    pairs.assert_found(tuples(index.search_exact(index.members, 5)), expected)
+    tiled = tuples(index.search_exact(index.members, 5))
+    pairs.assert_found(tiled, expected)
+    whole = tuples(replace(index, tile_rows=1000).search_exact(index.members, 5))
+    assert {row[2] for row in tiled} == {row[2] for row in whole}
 
 
 def test_a_search_among_too_few_vectors_returns_all_others(lake):

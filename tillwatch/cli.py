@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Sequence
@@ -9,12 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.catalog import jobs
+from tillwatch.ml.experiments import run_experiment
+from tillwatch.ml.tracking import Experiment
 from tillwatch.operators.quality import CheckFailed
 from tillwatch.plans.medallion.job import run_medallion
+from tillwatch.plans.serving import customer_overview
+from tillwatch.plans.vectors.lookup import neighbours_of, reported
+from tillwatch.plans.vectors.similarity import NEIGHBOURS, SEARCH_PROBES
 from tillwatch.session import local_session
+from tillwatch.sources.folders import Location
 from tillwatch.sources.lake import Lake, MissingInput
 from tillwatch.sources.scratch import temporary_scratch
-from tillwatch.streaming.payments import ingest_payment_files, quality_by_batch
+from tillwatch.streaming.payment_files import PAYMENT_FILES, process_payment_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,7 +68,38 @@ def _medallion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _payments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return quality_by_batch(ingest_payment_files(Lake(spark, args.lake)).read())
+    lake = Lake(spark, args.lake)
+    folder = Location(spark, args.files) if args.files else lake.landing(PAYMENT_FILES)
+    return process_payment_files(lake, folder).orderBy("run_number", ascending=False)
+
+
+def _customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return customer_overview(Lake(spark, args.lake))
+
+
+def _neighbours(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return reported(neighbours_of(Lake(spark, args.lake), args.customer_id, args.k, args.nprobe))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    settings = {name: values[0] for name, values in args.settings}
+    if not {"model_type", "feature_set"} <= settings.keys():
+        raise ValueError("Training needs a model_type and a feature_set")
+    experiment = Experiment.begin(spark, args.data, Lake(spark, args.lake))
+    return run_experiment(experiment, args.sweep, **settings)
+
+
+def _setting(text: str) -> tuple[str, list]:
+    """Read `name=value,...`, where a value is a number, null or a word."""
+
+    def read(value: str):
+        try:
+            return json.loads(value)
+        except ValueError:
+            return value
+
+    name, _, values = text.partition("=")
+    return name, [read(value) for value in values.split(",")]
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,7 +143,20 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--batch", required=True, help="the batch that must have arrived")
     daily.add_argument("--run-id", required=True, help="this run's name in the audit table")
 
-    command("payments", _payments, "take all dropped payment files through to silver")
+    payments = command("payments", _payments, "take new payment files through to closed windows")
+    payments.add_argument("--files", help="folder of the files, if not the lake's landing folder")
+
+    command("customers", _customers, "describe every customer from the published stores")
+
+    neighbours = command("neighbours", _neighbours, "search the stored index for one customer")
+    neighbours.add_argument("customer_id", type=int)
+    neighbours.add_argument("-k", type=int, default=NEIGHBOURS, help="neighbours to find")
+    neighbours.add_argument("--nprobe", type=int, default=SEARCH_PROBES, help="lists to search")
+
+    train = command("train", _train, "train and record models with settings of your choice")
+    train.add_argument("settings", nargs="+", type=_setting, help="each as name=value")
+    train.add_argument("--data", required=True, help="folder of the raw tables")
+    train.add_argument("--sweep", type=_setting, help="a setting to vary, as name=value,value")
 
     history = command("history", _history, "show a table's versions")
     history.add_argument("table")

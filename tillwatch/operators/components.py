@@ -4,12 +4,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.kernels import in_blocks, lowest_connected
-from tillwatch.sources.lake import Lake
+from tillwatch.sources.literals import literal_table
 from tillwatch.sources.scratch import materialize, materialize_counted
 
 EDGES_PER_BLOCK = 1_000_000
@@ -56,42 +56,28 @@ def label_propagation_changes(edges: DataFrame, max_iterations: int) -> DataFram
     Every node starts with its own id and then takes the smallest label in its neighbourhood. The
     last row is the first iteration without a change, or `max_iterations`.
 
-    Only nodes that have just changed offer their label to their neighbours, and only the offers
-    are stored, so a late iteration shuffles and writes little.
+    The edges are stored once, in both directions. An iteration reads those and one current label
+    per node, and only the nodes that have just changed offer theirs.
     """
-    links = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    proposals = links.withColumn("label", F.col("src"))
-    log = Lake.scratch(edges.sparkSession).table("offers")
+    both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
+    links = materialize(edges.selectExpr(both_ways), "links")
+    candidates, changes = links.selectExpr("dst AS id", "dst AS held", "src AS offered"), []
     for iteration in range(1, max_iterations + 1):
-        best = (
-            proposals.where("label < dst")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("label"), F.lit(iteration).alias("iteration"))
-        )
         written = Observation()
-        changed = offers = log.append(best.observe(written, F.count("*").alias("offers")))
-        if not written.get["offers"]:
+        labels = materialize(
+            candidates.groupBy("id")
+            .agg(F.min("held").alias("held"), F.min("offered").alias("offered"))
+            .selectExpr("id", "least(held, offered) AS label", "offered < held AS changed")
+            .observe(written, F.count_if("changed").alias("changed")),
+            "labels",
+        )
+        changes.append((iteration, written.get["changed"]))
+        if not written.get["changed"]:
             break
-        if iteration > 1:
-            changed = _improvements(log.written_since(iteration - 2), log.read(iteration - 2))
-        proposals = lookup(links, changed.selectExpr("id AS src", "label"), "src", "inner")
-
-    in_turn = Window.partitionBy("id").orderBy("iteration")
-    held = F.min("label").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    changes = (
-        offers.withColumn("held", held)
-        .where("held IS NULL OR label < held")
-        .groupBy("iteration")
-        .agg(F.count("*").alias("changed_nodes"))
-    )
-    settled = changes.selectExpr("nvl(max(iteration), 0) + 1 AS iteration", "0L AS changed_nodes")
-    return changes.unionByName(settled.where(F.col("iteration") <= max_iterations))
-
-
-def _improvements(offers: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The offers that are smaller than every earlier offer to the same node."""
-    rivals = earlier.join(offers, "id", "left_semi").selectExpr("id AS node", "label AS held")
-    return offers.join(rivals, F.expr("id = node AND held <= label"), "left_anti")
+        news = labels.where("changed").selectExpr("id AS src", "label AS offered")
+        offers = lookup(links, news, "src", "inner").selectExpr("dst AS id", "offered")
+        candidates = stack([labels.selectExpr("id", "label AS held"), offers])
+    return literal_table(edges.sparkSession, changes, "iteration int, changed_nodes bigint")
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:

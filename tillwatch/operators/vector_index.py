@@ -8,7 +8,7 @@ are ever held outside Spark.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -115,7 +115,7 @@ class VectorIndex:
         kth = self.search(queries, k, nprobe=1).where(F.col("neighbor_rank") == k)
         floors = kth.select("id", (F.col("similarity") - _SLACK).alias("floor"))
         bounded = queries.join(floors, "id", "left").fillna(_NO_FLOOR, ["floor"])
-        radii = chord(self._list_figures[1])
+        radii = self._radii
 
         def within_reach(similarity: np.ndarray, floor: np.ndarray, centroids: np.ndarray):
             reach = chord(floor)[:, None]
@@ -129,6 +129,11 @@ class VectorIndex:
 
         return _best(self.matches(self._route(bounded, within_reach), k), k)
 
+    def nearest_lists(self, vector: Sequence[float], nprobe: int) -> DataFrame:
+        """The members of the `nprobe` lists whose centroids are most similar to one vector."""
+        (lists,) = best_columns(np.array([self.centroids @ vector]), nprobe)
+        return self.members.where(F.col("list_id").isin(lists.tolist()))
+
     def probes(self, queries: DataFrame, nprobe: int) -> DataFrame:
         """One row per query and list to visit; `probe_rank` is 0 for the most similar list."""
 
@@ -163,25 +168,22 @@ class VectorIndex:
         return pairs.applyInArrow(compare, columns)
 
     @cached_property
-    def _list_figures(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each list's number of members and the centroid similarity of its most distant one."""
-        found = self.members.groupBy("list_id").agg(F.count("*"), F.min("centroid_similarity"))
-        lists, counts, lowest = (column.to_numpy() for column in found.toArrow().columns)
-        sizes, similarities = np.zeros(len(self.centroids), int), np.ones(len(self.centroids))
-        sizes[lists], similarities[lists] = counts, lowest
-        return sizes, similarities
+    def _radii(self) -> np.ndarray:
+        """The distance from each list's centroid to its most distant member."""
+        found = self.members.groupBy("list_id").agg(F.min("centroid_similarity"))
+        lists, lowest = (column.to_numpy() for column in found.toArrow().columns)
+        similarities = np.ones(len(self.centroids))
+        similarities[lists] = lowest
+        return chord(similarities)
 
     def _candidates(self, k: int) -> DataFrame:
-        """The members worth comparing with.
+        """The members that can be among a query's k best, ties going to the lower id.
 
-        Clustering cannot split copies of one vector, but any k + 1 of them serve every query as
-        well as all would. They are thinned out when a list outgrows a tile.
+        Clustering cannot split copies of one vector, but only the first k + 1 of them can be.
         """
-        members = self.members.select("id", "vector", "list_id")
-        if self._list_figures[0].max(initial=0) <= self.tile_rows:
-            return members
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        return members.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+        members = self.members.select("id", "vector", "list_id", copy.alias("copy"))
+        return members.where(F.col("copy") <= k + 1).drop("copy")
 
     def _pieces(self, rows: DataFrame, name: str) -> DataFrame:
         """One row per list, so no larger than the centroids, with the tiles that its rows fill."""

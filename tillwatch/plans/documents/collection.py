@@ -56,11 +56,7 @@ class Collection:
     @classmethod
     def from_documents(cls, documents: DataFrame) -> Collection:
         """Take stored or exported documents apart."""
-        elements = documents.select("_id", F.posexplode("transactions").alias("index", "purchase"))
-        return cls(
-            documents.select("_id", "profile"),
-            elements.selectExpr("_id", "-index AS position", "purchase"),
-        )
+        return cls(documents.select("_id", "profile"), embedded_purchases(documents))
 
     def per_document(self, *aggregates: Column) -> DataFrame:
         """Each document's `_id` and `profile` with aggregates of its purchases, null if none."""
@@ -81,6 +77,13 @@ class Collection:
         return numbered.groupBy("_id", page).agg(history_stats(), newest_first())
 
 
+def embedded_purchases(documents: DataFrame) -> DataFrame:
+    """The `purchases` of a collection, from whole documents or from their pages."""
+    page = "page" if "page" in documents.columns else "0"
+    elements = documents.selectExpr("*", "posexplode(transactions) AS (index, purchase)")
+    return elements.selectExpr("_id", f"struct(-{page}, -index) AS position", "purchase")
+
+
 def amount_spent() -> Column:
     """Aggregate: the purchases' total, summed as decimals so that it is right to the cent."""
     return F.sum(F.col("purchase.amount").cast(AMOUNT_TYPE)).cast("double")

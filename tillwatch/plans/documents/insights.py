@@ -3,11 +3,14 @@
 None of them builds a whole history, so a customer with a huge one costs no task more than others.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.histogram import histograms
 from tillwatch.plans.documents.collection import (
+    DOCUMENTS,
     Collection,
     amount_spent,
     history_stats,
@@ -18,6 +21,8 @@ from tillwatch.plans.medallion.silver import Silver
 from tillwatch.shop import LARGE_PURCHASE
 from tillwatch.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 # The largest document that common document stores accept.
 DOCUMENT_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -25,6 +30,13 @@ SIZES = "document_sizes"
 SIZE_HISTOGRAMS = "document_size_histograms"
 
 
+def device_count() -> Column:
+    """Aggregate: the number of different `devices`, an unknown device counting as one."""
+    device = F.col("purchase.device_id")
+    count = F.count_distinct(device) + F.max(device.isNull().cast("int"))
+    return count.cast("int").alias("devices")
+
+
 def previews(collection: Collection, length: int = 3) -> DataFrame:
     """Each document as JSON with only its newest purchases; `stats` still covers all of them."""
     # With a filter on the rank, Spark keeps only each task's own newest rows before the shuffle.
@@ -58,7 +70,7 @@ def top_spenders(collection: Collection, segment: str, count: int = 10) -> DataF
             F.count("*").alias("tx_count"),
             amount_spent().alias("total_amount"),
             (F.max("purchase.amount") > LARGE_PURCHASE).alias("has_large_purchase"),
-            _devices(),
+            device_count(),
             F.max("purchase.event_ts").alias("last_purchase"),
         )
         .where(F.col("profile.segment") == segment)
@@ -78,9 +90,9 @@ def top_spenders(collection: Collection, segment: str, count: int = 10) -> DataF
     )
 
 
-def category_totals(collection: Collection) -> DataFrame:
+def category_totals(purchases: DataFrame) -> DataFrame:
     """Purchases and amount per category of the embedded products."""
-    return collection.purchases.groupBy(F.col("purchase.product.category").alias("category")).agg(
+    return purchases.groupBy(F.col("purchase.product.category").alias("category")).agg(
         F.count("*").alias("transactions"), amount_spent().alias("total_amount")
     )
 
@@ -89,7 +101,7 @@ def alerted_on_several_devices(collection: Collection) -> DataFrame:
     """The documents that show at least two devices and at least one fraud alert."""
     alerts = F.sum("purchase.is_fraud").cast("int").alias("fraud_transactions")
     return (
-        collection.per_document(_devices(), alerts)
+        collection.per_document(device_count(), alerts)
         .where("devices >= 2 AND fraud_transactions >= 1")
         .select("_id", "profile.country", "devices", "fraud_transactions")
     )
@@ -149,7 +161,7 @@ def document_category_totals(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Total the purchases of all customer documents by product category."""
-    return category_totals(_collection(spark, data_dir, lake))
+    return category_totals(_collection(spark, data_dir, lake).purchases)
 
 
 def multi_device_fraud_customers(
@@ -170,11 +182,8 @@ def document_size_summary(
 
 
 def _collection(spark: SparkSession, data_dir: str, lake: Lake | None) -> Collection:
+    """The lake's documents as they were last published, or else those that silver would give."""
+    if lake and lake.holds(DOCUMENTS):
+        log.info("Reading the stored %s, not the raw tables in %s", DOCUMENTS, data_dir)
+        return Collection.from_documents(lake.table(DOCUMENTS).read())
     return Collection.from_silver(Silver.load(spark, data_dir, lake))
-
-
-def _devices() -> Column:
-    """Aggregate: the number of different devices, an unknown device counting as one."""
-    device = F.col("purchase.device_id")
-    count = F.count_distinct(device) + F.max(device.isNull().cast("int"))
-    return count.cast("int").alias("devices")

@@ -14,17 +14,22 @@ from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
 
 
-def two_hop_exposure(graph: DeviceGraph) -> DataFrame:
-    """Customers who share a device with another, flagged customer, and how often they are flagged.
-
-    `exposed_rate` is the flagged share of these customers and `base_rate` that of all customers.
-    """
-    exposed = (
+def shared_device_counts(graph: DeviceGraph) -> DataFrame:
+    """`id`, `flagged` and `shared_devices` of those who share one with a flagged customer."""
+    return (
         _edges_near_flagged(graph)
         .where("shared_with_flagged")
         .groupBy(F.col("src").alias("id"), "flagged")
         .agg(F.count("*").alias("shared_devices"))
     )
+
+
+def two_hop_exposure(graph: DeviceGraph) -> DataFrame:
+    """Customers who share a device with another, flagged customer, and how often they are flagged.
+
+    `exposed_rate` is the flagged share of these customers and `base_rate` that of all customers.
+    """
+    exposed = shared_device_counts(graph)
     flagged_share = F.avg(F.col("flagged").cast("int"))
     return exposed.withColumns(
         {

@@ -50,7 +50,7 @@ class Dimensions:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, lake: Lake | None) -> Self:
-        """Scan the lake's tables if they are current, and otherwise derive them from the raw ones."""
+        """Scan the lake's tables if they are current, or else derive them from the raw ones."""
         if holds_current(lake, data_dir, *cls.TABLES):
             return cls.from_lake(lake)
         return cls.from_raw(spark, data_dir)

@@ -30,7 +30,8 @@ def holds_current(lake: Lake | None, data_dir: str, *tables: str) -> bool:
     if not (lake and lake.holds(*tables)):
         return False
     for table in tables:
-        built_from, now = lake.table(table).last_note(_NOTE), origin_note(lake, table, data_dir)[_NOTE]
+        built_from = lake.table(table).last_note(_NOTE)
+        now = raw_state(lake.spark, data_dir, _BUILT_FROM[table])
         if built_from and all(now) and built_from != now:
             return False
     log.info("Reading the stored %s, not the raw tables in %s", ", ".join(tables), data_dir)

@@ -15,7 +15,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.hashing import draw_below, draw_from
@@ -181,7 +181,7 @@ def transaction_batches(
 
 
 def stream_arrivals(customers: IdPool, products: IdPool, blocks: int) -> DataFrame:
-    """Payment lines that play `STREAM_BLOCK` once per block. Each buyer has a channel of its own."""
+    """Payment lines that play `STREAM_BLOCK` once per block. Each buyer has its own channel."""
     rows = _block_rows(customers, blocks, **_by_field(STREAM_BLOCK))
     is_clock = "planted_fault <=> 'clock_signal'"
     moment = F.timestamp_seconds(int(STREAM_START.timestamp()) + F.col("second"))
@@ -283,7 +283,7 @@ def synthetic_fault_batches(
 
 
 def _block_rows(pool: IdPool, blocks: int, **columns: Sequence) -> DataFrame:
-    """A row per position of each block: `id`, `block`, `position`, and each column's value there."""
+    """A row per position of each block: `id`, `block`, `position` and the columns' values."""
     (size,) = {len(values) for values in columns.values()}
     at_position = {name: F.lit(list(values))[F.col("position")] for name, values in columns.items()}
     return (

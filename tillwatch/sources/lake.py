@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +41,16 @@ class MissingInput(LookupError):
 class Version:
     """One state of a table: folders of rows (`parts`), then folders of `changes` by `key`."""
 
-    number: int
-    operation: str
-    committed_at: str
     file_format: str
     schema: dict
-    parts: Sequence[str]
-    notes: dict
     partition_by: Sequence[str] = ()
+    parts: Sequence[str] = ()
     key: Sequence[str] = ()
     changes: Sequence[str] = ()
+    number: int = 0
+    operation: str = ""
+    committed_at: str = ""
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
@@ -129,7 +129,7 @@ class Table:
 
         A filter on a `partition_by` column skips folders. Its values must be fit to name those.
         """
-        blank = Version(0, operation, "", file_format, rows.schema.jsonValue(), [], {}, partition_by)
+        blank = Version(file_format, rows.schema.jsonValue(), partition_by)
         return self._commit(self._with_part(blank, rows), operation, notes)
 
     def append(
@@ -166,7 +166,8 @@ class Table:
         file_writer(stamped, "parquet").save(folder.path)
         changed = replace(latest, key=list(key), changes=[*latest.changes, folder.name])
         if len(changed.changes) >= MAX_CHANGE_SETS:
-            changed = self._with_part(replace(latest, parts=[], changes=[]), self._resolved(changed))
+            blank = Version(latest.file_format, latest.schema, latest.partition_by)
+            changed = self._with_part(blank, self._resolved(changed))
         return self._commit(changed, operation, notes)
 
     def _with_part(self, version: Version, rows: DataFrame) -> Version:
@@ -190,7 +191,7 @@ class Table:
         rows = self._scan(version, version.parts)
         if not version.changes:
             return rows
-        schema = StructType.fromJson(version.schema).add("_kept", "boolean").add("_version", "integer")
+        schema = f"{rows.schema.toDDL()}, _kept boolean, _version int"
         key = F.struct(*version.key).alias("_key")
         changes = read_files(self.spark, self._paths(version.changes), "parquet", schema)
         untouched = rows.select("*", key).join(changes.select(key), "_key", "left_anti")
@@ -199,7 +200,7 @@ class Table:
 
     def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        expected = {field.name: field.dataType.simpleString() for field in schema}
+        expected = {column.name: column.dataType.simpleString() for column in schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.name} has columns {expected}, not {dict(rows.dtypes)}")
         return rows if rows.columns == schema.names else rows.select(*schema.names)
