@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.llm.corpora import ODD_DOCUMENTS, corpus, in_order, prose
+from tests.llm.corpora import ODD_DOCUMENTS, corpus, in_order, prose, words_of
 from tests.support import records, sample_dir, tuples
 from tillwatch.llm import queries
 from tillwatch.llm.corpus import read_corpus
@@ -93,7 +93,7 @@ def test_the_query_finds_the_notices_of_the_sample(spark):
     }
     folder = sample_dir("sf0.01")
     expected = {
-        doc_id: [name for name, phrase in phrases.items() if phrase in " ".join(text.lower().split())]
+        doc_id: [name for name, phrase in phrases.items() if phrase in " ".join(words_of(text))]
         for doc_id, text, *_ in tuples(read_corpus(spark, folder))
     }
     found = {row["doc_id"]: row["licenses"] for row in records(queries.license_scan(spark, folder))}

@@ -37,7 +37,8 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget
     monkeypatch.setattr(mixing, "DOCUMENTS_PER_RANGE", 10)
     draw = random.Random(4)
     texts = [(number, prose(draw.randrange(30), number)) for number in range(600)] + ODD_DOCUMENTS
-    rows = [(*row, draw.choice(["en", None]), draw.choice(["hot"] * 4 + ["a", None])) for row in texts]
+    sources = ["hot"] * 4 + ["a", None]
+    rows = [(*row, draw.choice(["en", None]), draw.choice(sources)) for row in texts]
     docs = corpus(spark, rows + rows[:50], TREE)
     recipe = Recipe({"a": "books"}, {"source": {"hot": 2}}, tokens=9000, max_epochs=3)
 

@@ -25,7 +25,8 @@ PLANTED = {
 
 
 def documents(spark, rows):
-    return corpus(spark, [(*row, "en", f"src{n % 20}", None) for n, row in enumerate(rows)], DETAILS)
+    described = [(*row, "en", f"src{number % 20}", None) for number, row in enumerate(rows)]
+    return corpus(spark, described, DETAILS)
 
 
 @pytest.fixture

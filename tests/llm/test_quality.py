@@ -31,7 +31,8 @@ def test_held_out_documents_are_classified_well(spark):
     scored = queries.quality_scores(spark, folder)
     rows = records(scored.where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id"))
     for label, least in ((1, 0.99), (0, 0.9)):
-        assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) > least
+        right = [row["predicted"] == label for row in rows if row["quality"] == label]
+        assert np.mean(right) > least
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):

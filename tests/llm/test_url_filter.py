@@ -115,5 +115,6 @@ def test_components_of_a_chain_a_star_and_a_cycle_match_a_flood_fill(spark):
         reach.update(dict.fromkeys(joined := reach[a] | reach[b], joined))
 
     roots = component_roots(literal_table(spark, edges, "src bigint, dst bigint"))
-    groups = with_root(spark.range(300), roots, "id", "root").groupBy("root").agg(F.collect_set("id"))
+    rooted = with_root(spark.range(300), roots, "id", "root")
+    groups = rooted.groupBy("root").agg(F.collect_set("id"))
     assert {frozenset(members) for _, members in groups.collect()} == set(reach.values())

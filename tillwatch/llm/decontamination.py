@@ -98,7 +98,7 @@ def find_contamination(
 
 
 def _plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' words, reduced to lower-case letters and digits, and their counts."""
+    """The hashes of the words, reduced to lower-case letters and digits, and each text's count."""
     words = split_words(column)
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
     words = without_empty(words._replace(vocabulary=plain))
@@ -157,12 +157,12 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame
                 seeds, starts = seeds[passed], starts[passed]
             kept = np.unique(starts[:, None] + np.arange(width))
             bounds = np.append(run_starts(lengths), len(words))
-            counts = np.diff(np.searchsorted(kept, bounds))
+            counts, seed_counts = (np.diff(at.searchsorted(bounds)) for at in (kept, starts))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
-                    "seeds": list_column(seeds.view(np.int64), np.diff(starts.searchsorted(bounds))),
+                    "seeds": list_column(seeds.view(np.int64), seed_counts),
                     "words": list_column(words[kept].view(np.int64), counts),
                     "positions": list_column(kept - bounds[:-1].repeat(counts), counts),
                 }

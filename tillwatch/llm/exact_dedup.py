@@ -61,7 +61,8 @@ def exact_duplicates(docs: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD
     spark = docs.sparkSession
     shards = max(spark.sparkContext.defaultParallelism, -(-count // digests_per_shard))
     entries = DigestIndex.empty(spark, shards)._changed(rows, _Shard.insert)._hits(rows)
-    copies = checkpointed(attach(rows, entries.where("group_size > 1"), "digest", "inner"), "copies")
+    repeated = entries.where("group_size > 1")
+    copies = checkpointed(attach(rows, repeated, "digest", "inner"), "copies")
     is_kept = F.col("serial") == F.col("keep_serial")
     _verify(copies, copies.where(is_kept))
     return attach(rows, entries, "digest", "inner").select(

@@ -78,7 +78,9 @@ def similar_pairs(
         keys = members.selectExpr(f"member AS {end}", f"text_key AS {end}_key")
         links = lookup(links, keys, end, "inner")
     once = links.selectExpr(
-        "least(src_key, dst_key) AS text_key", "greatest(src_key, dst_key) AS other_key", "similarity"
+        "least(src_key, dst_key) AS text_key",
+        "greatest(src_key, dst_key) AS other_key",
+        "similarity",
     )
     return SimilarPairs(once.distinct(), rows.select("document.doc_id", "text_key"))
 
@@ -144,14 +146,12 @@ def _ordered_sets(members: DataFrame, ratio: Fraction) -> DataFrame:
         "member", "size", "explode(shingles) AS shingle"
     )
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    rare_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
     ordered = (
         attach(postings, frequencies.where("frequency > 1"), "shingle", "inner")
         .repartition("member")
         .groupBy("member", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shared"),
-            (-F.sum("frequency") / F.col("size")).alias("rarity"),
-        )
+        .agg(rare_first.alias("shared"), (-F.sum("frequency") / F.col("size")).alias("rarity"))
         .withColumn("length", _may_miss(ratio) + 1 - (F.col("size") - F.size("shared")))
         .where("length > 0")
         .withColumn("prefix", F.slice("shared", 1, F.col("length").cast("int")))
@@ -249,8 +249,13 @@ def _unconnected_pairs(placed: DataFrame, ratio: Fraction, tile_side: int) -> Da
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, one: str, other: str, ratio: Fraction) -> DataFrame:
-    """Expand pairs of keys into members, and keep as `src` and `dst` those that are similar."""
+def _verified(
+    pairs: DataFrame, sets: DataFrame, one: str, other: str, ratio: Fraction
+) -> DataFrame:
+    """Expand pairs into members, and keep as `src` and `dst` those that are similar.
+
+    The arguments `one` and `other` name the columns of `sets` that the pairs' two ends refer to.
+    """
 
     def side(key: str, end: str, name: str) -> DataFrame:
         whole = F.struct("member", "size", "shared").alias(name)

@@ -52,7 +52,7 @@ SENTENCES = {
     "isc_as_is": r"the software is provided as is and .{1,60} disclaims? all warranties",
     "zlib_permission": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
-    "boost_permission": r"permission is hereby granted free of charge to any person or organization",
+    "boost_permission": r"permission is hereby granted free of charge to any person or organi\w+",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "cc0_waiver": r"has waived all copyright and related or neighbou?ring rights",
     "apache_compliance": r"you may not use this file except in compliance with the license",

@@ -101,7 +101,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def known_sentences(text: str) -> Iterator[Known]:
-    """The licence sentences of a text, in order. A sentence that says several things is repeated."""
+    """The licence sentences of a text, in order. One that says several things is repeated."""
     bounds = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
     for number, (start, end) in enumerate(pairwise(bounds)):
         sentence = text[start:end].rstrip()

@@ -86,7 +86,7 @@ def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
 
 
 def model_table(spark: SparkSession, model: SubwordModel) -> DataFrame:
-    """The model as rows to store: the two output vectors at positions 0 and 1, then the buckets'."""
+    """The model as rows to store: first the two output vectors, then one for each bucket."""
     matrix = np.vstack([model.output.T, model.vectors])
     vectors = list_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
     return spark.createDataFrame(pa.table({"position": np.arange(len(matrix)), "vector": vectors}))
@@ -113,6 +113,6 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     labelled = lookup(sizes.distinct(), targets, "doc_id", "inner")
     first = labelled.orderBy("draw", "doc_id").limit(training.max_documents).toArrow()
     chosen = first.filter(run_starts(first["bytes"].to_numpy()) < training.max_bytes)
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen.combine_chunks(), labelled.schema))
-    sample = drawn.join(wanted, ["doc_id", "draw"]).distinct().toArrow()
+    wanted = docs.sparkSession.createDataFrame(chosen.combine_chunks(), labelled.schema)
+    sample = drawn.join(F.broadcast(wanted), ["doc_id", "draw"]).distinct().toArrow()
     return sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])

@@ -61,7 +61,8 @@ WITH rules (suffix, prefix, verdict) AS (
 )
 SELECT page_id, host, path, suffix || prefix AS rule, coalesce(verdict, 'allow') AS verdict,
        NULL::VARCHAR AS alias_rule
-FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+FROM addresses
+LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(suffix || prefix) DESC) = 1
 """
 
