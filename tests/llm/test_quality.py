@@ -69,11 +69,10 @@ def test_a_score_is_the_softmax_of_the_mean_vector(spark):
 
 
 @pytest.mark.parametrize(("bounds", "size"), [({"max_documents": 7}, 7), ({"max_bytes": 25}, 3)])
-def test_the_sample_ends_at_either_bound(spark, monkeypatch, bounds, size):
-    monkeypatch.setattr(SubwordModel, "trained", lambda examples, *_: len(examples))
+def test_the_sample_ends_at_either_bound(spark, bounds, size):
     docs = corpus(spark, [(number, "ten bytes.") for number in range(40)])
     marked = labels(spark, [(number, 1) for number in range(40)])
-    assert fit_quality_model(docs, marked, Training(**bounds)) == size
+    assert quality._sample(docs, marked, Training(**bounds)).count() == size
 
 
 def test_without_labels_every_text_scores_a_half(spark):

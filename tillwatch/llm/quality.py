@@ -1,5 +1,6 @@
 """Learn from labelled documents which texts are worth training on, and score any text."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import checkpointed, document_key, whole_text
-from tillwatch.llm.subwords import RESERVED_BUCKETS, Features, SubwordModel, softmax
+from tillwatch.llm.corpus import checkpointed, checkpointed_with_count, document_key, whole_text
+from tillwatch.llm.subwords import RESERVED_BUCKETS, Example, Features, SubwordModel, softmax
 from tillwatch.llm.words import by_bytes, run_starts
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.kernels import as_matrix, list_column
@@ -22,8 +23,8 @@ class Training:
     """How the model is fitted.
 
     It learns from a seeded sample of the labelled documents, which ends at `max_documents` or with
-    the document that reaches `max_bytes` of text. Only that sample leaves the executors. A small
-    sample is read more than `epochs` times, until there were `min_steps` steps.
+    the document that reaches `max_bytes` of text. One task fits it, so these bound its memory. A
+    small sample is read more than `epochs` times, until there were `min_steps` steps.
     """
 
     max_documents: int = 20_000
@@ -49,21 +50,22 @@ def fit_quality_model(
     one id are averaged, and repeated documents count once. A model that had no examples scores
     every text 0.5.
     """
-    batches = by_bytes(_sample(docs, labels, training).combine_chunks().to_batches())
-    examples = [
-        example
-        for batch in batches
-        for example in Features(batch["text"], training.buckets).examples(batch["label"].tolist())
-    ]
-    epochs = max(training.epochs, -(-training.min_steps // max(len(examples), 1)))
-    return SubwordModel.trained(
-        examples,
-        training.buckets,
-        training.dimensions,
-        epochs,
-        training.learning_rate,
-        training.seed,
-    )
+    shape = training.buckets, training.dimensions
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples: list[Example] = []
+        for batch in by_bytes(batches):
+            examples += Features(batch["text"], training.buckets).examples(batch["label"].tolist())
+        epochs = max(training.epochs, -(-training.min_steps // max(len(examples), 1)))
+        model = SubwordModel.trained(examples, shape, epochs, training.learning_rate, training.seed)
+        yield _as_rows(model)
+
+    columns = "position bigint, vector array<float>"
+    fitted = _sample(docs, labels, training).mapInArrow(fit, columns)
+    table, rows = checkpointed_with_count(fitted, "quality-model")
+    if not rows:
+        return SubwordModel.trained([], shape, 1, training.learning_rate, training.seed)
+    return model_from_table(table)
 
 
 def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
@@ -87,9 +89,7 @@ def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
 
 def model_table(spark: SparkSession, model: SubwordModel) -> DataFrame:
     """The model as rows to store: first the two output vectors, then one for each bucket."""
-    matrix = np.vstack([model.output.T, model.vectors])
-    vectors = list_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
-    return spark.createDataFrame(pa.table({"position": np.arange(len(matrix)), "vector": vectors}))
+    return spark.createDataFrame(pa.table(_as_rows(model)))
 
 
 def model_from_table(table: DataFrame) -> SubwordModel:
@@ -98,8 +98,14 @@ def model_from_table(table: DataFrame) -> SubwordModel:
     return SubwordModel(matrix[2:], matrix[:2].T)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The `text` and `label` of the sample, in an order that partitioning has no part in."""
+def _as_rows(model: SubwordModel) -> pa.RecordBatch:
+    matrix = np.vstack([model.output.T, model.vectors])
+    vectors = list_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+    return pa.record_batch({"position": np.arange(len(matrix)), "vector": vectors})
+
+
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The `text` and `label` of the sample, in one partition and in seeded order."""
     targets = (
         labels.select(F.col("doc_id").cast("bigint"), "quality")
         .where("quality IN (0, 1)")
@@ -114,5 +120,5 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     first = labelled.orderBy("draw", "doc_id").limit(training.max_documents).toArrow()
     chosen = first.filter(run_starts(first["bytes"].to_numpy()) < training.max_bytes)
     wanted = docs.sparkSession.createDataFrame(chosen.combine_chunks(), labelled.schema)
-    sample = drawn.join(F.broadcast(wanted), ["doc_id", "draw"]).distinct().toArrow()
-    return sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+    sample = drawn.join(F.broadcast(wanted), ["doc_id", "draw"]).distinct()
+    return sample.repartition(1).sortWithinPartitions("draw", "doc_id")

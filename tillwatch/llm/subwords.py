@@ -101,15 +101,14 @@ class SubwordModel:
     def trained(
         cls,
         examples: Sequence[Example],
-        buckets: int,
-        dimensions: int,
+        shape: tuple[int, int],
         epochs: int,
         learning_rate: float,
         seed: int,
     ) -> SubwordModel:
         """Minimise the softmax loss one example at a time, with a rate that falls to 0."""
-        random = np.random.default_rng(seed)
-        vectors = (random.random((buckets, dimensions), np.float32) - 0.5) / dimensions
+        random, (_, dimensions) = np.random.default_rng(seed), shape
+        vectors = (random.random(shape, np.float32) - 0.5) / dimensions
         output = np.zeros((dimensions, 2), np.float32)
         turns = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
         for step, turn in enumerate(turns):
