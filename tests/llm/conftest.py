@@ -1,17 +1,27 @@
+from typing import NamedTuple
+
 import pytest
+from pyspark.sql import DataFrame
+
+from tillwatch.sources import scratch
+
 
-from tillwatch.llm import corpus
+class Step(NamedTuple):
+    label: str
+    plan: str
+    size: int
+    rows: DataFrame
 
 
 @pytest.fixture
 def checkpoints(monkeypatch):
-    """Gathers each step that the operators store: its label, its plan and the stored rows."""
-    steps, materialize = [], corpus.materialize
+    """Gathers each step that the operators store."""
+    steps, store = [], scratch._stored
 
-    def store(rows, label):
-        stored = materialize(rows, label)
-        steps.append((label, rows._jdf.queryExecution().sparkPlan().toString(), stored))
+    def store_and_note(rows, folder):
+        stored, plan = store(rows, folder), rows._jdf.queryExecution().sparkPlan().toString()
+        steps.append(Step(folder.name.rpartition("-")[0], plan, stored.count(), stored))
         return stored
 
-    monkeypatch.setattr(corpus, "materialize", store)
+    monkeypatch.setattr(scratch, "_stored", store_and_note)
     return steps

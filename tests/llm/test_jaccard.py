@@ -18,6 +18,7 @@ from tests.llm.corpora import (
 from tests.support import tuples
 from tillwatch.llm import queries, statements
 from tillwatch.llm.jaccard import near_duplicates, similar_pairs
+from tillwatch.sources.scratch import scratch_space, temporary_scratch
 
 
 def shingle_set(text: str | None, width: int) -> set:
@@ -73,7 +74,7 @@ def test_families_near_the_threshold_are_grouped_as_by_brute_force(
     assert [row[:4] for row in documents] == brute_force(rows, threshold, width)
     kept = [row for row in documents if row[4]]
     assert all(row[0] == row[2] for row in kept) and sum(row[3] for row in kept) == len(rows)
-    with_leaders, with_others = (rows.count() for label, _, rows in checkpoints if label == "links")
+    with_leaders, with_others = (step.size for step in checkpoints if step.label == "links")
     assert with_leaders and with_others
 
 
@@ -96,8 +97,10 @@ def test_a_large_family_of_near_copies_costs_few_pairs(spark, checkpoints):
     found = near_duplicates(corpus(spark, rows))
 
     assert Counter(row[0] for row in tuples(found.select("component_id"))) == {0: 1501, 1501: 1}
-    assert sum(pairs.count() for label, _, pairs in checkpoints if label == "pairs") < 3 * 1500
+    assert sum(step.size for step in checkpoints if step.label == "pairs") < 3 * 1500
 
 
-def test_an_empty_table_has_no_components(spark):
-    assert near_duplicates(corpus(spark, [])).isEmpty()
+def test_an_empty_table_has_no_components_and_only_the_result_stays_stored(spark):
+    with temporary_scratch(spark):
+        assert near_duplicates(corpus(spark, [])).isEmpty()
+        assert len(scratch_space(spark).names()) == 1

@@ -36,7 +36,7 @@ def test_common_lines_go_everywhere_and_the_others_keep_their_place(spark, setti
         expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     cleaned = drop_common_lines(corpus(spark, rows), min_documents=3, min_length=2)
     assert tuples(cleaned) == in_order(expected)
-    plans = [final_plan(cleaned), *(plan for _, plan, _ in checkpoints)]
+    plans = [final_plan(cleaned), *(step.plan for step in checkpoints)]
     assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 

@@ -61,7 +61,7 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget
     mixed = records(mix_sources(docs.repartition(5), recipe))
     assert Counter(map(str, mixed)) == Counter(map(str, expected))
     assert {row["epoch"] for row in mixed} == {0, 1, 2} and mixed[0]["leaf"] == "extra"
-    assert not any("Python" in plan or "Arrow" in plan for _, plan, _ in checkpoints)
+    assert not any("Python" in step.plan or "Arrow" in step.plan for step in checkpoints)
 
 
 def test_the_seed_and_the_measure_of_size_decide_the_draw(spark):

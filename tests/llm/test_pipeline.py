@@ -45,7 +45,7 @@ def folder(spark, tmp_path):
 
 def test_each_stage_drops_its_own_cases(spark, folder, checkpoints):
     mixture = corpus_pipeline.run(spark, folder)
-    stored = {label: rows for label, _, rows in checkpoints}
+    stored = {step.label: step.rows for step in checkpoints}
     left = {*CLEAN, *(doc_id for planted in PLANTED.values() for doc_id in planted)}
     for stage, planted in PLANTED.items():
         left -= set(planted)

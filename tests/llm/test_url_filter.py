@@ -84,7 +84,7 @@ def test_a_block_spreads_to_aliases_unless_one_of_them_is_explicitly_allowed(spa
         (8, "allow", "bad.test/open/"),
         (9, "allow", None),
     ]
-    assert not any("Python" in plan or "Arrow" in plan for _, plan, _ in checkpoints)
+    assert not any("Python" in step.plan or "Arrow" in step.plan for step in checkpoints)
 
 
 def test_alias_links_are_read_in_any_spelling_but_not_from_comments_or_scripts(spark):

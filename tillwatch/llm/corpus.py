@@ -1,13 +1,17 @@
 """The corpus tables, and the column expressions and checkpoints that the operators share."""
 
+import functools
 import string
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.session import temporary_settings
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, temporary_copy
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -20,6 +24,8 @@ _CHECKPOINT_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_passing_steps: ContextVar[ExitStack | None] = ContextVar("passing_steps", default=None)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """Scan `documents`, `labels`, `benchmark` or `pages`."""
@@ -29,6 +35,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 def checkpointed(rows: DataFrame, label: str) -> DataFrame:
     """Store a step in the cluster's shared checkpoint folder, where it outlives any executor."""
     with temporary_settings(rows.sparkSession, _CHECKPOINT_SETTINGS):
+        if cleanup := _passing_steps.get():
+            return cleanup.enter_context(temporary_copy(rows, label))
         return materialize(rows, label)
 
 
@@ -39,6 +47,22 @@ def checkpointed_with_count(rows: DataFrame, label: str) -> tuple[DataFrame, int
     return stored, written.get["rows"]
 
 
+def leaves_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its small result and then remove its own bulky checkpoints."""
+
+    @functools.wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        with ExitStack() as cleanup:
+            outer = _passing_steps.set(cleanup)
+            try:
+                result = operator(*arguments, **options)
+            finally:
+                _passing_steps.reset(outer)
+            return checkpointed(result, operator.__name__)
+
+    return run
+
+
 def attach(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join bulky rows to small notes, one per key, whose number grows with the corpus.
 

@@ -16,6 +16,7 @@ from tillwatch.llm.corpus import (
     attach,
     checkpointed,
     checkpointed_with_count,
+    leaves_only_result,
     text_hash,
     texts,
 )
@@ -45,6 +46,7 @@ _BEST_FIRST = [("keep_length", "descending")] + [
 _SHARD = pa.schema({"shard": pa.int64(), "filter": pa.binary(), "entries": pa.binary()})
 
 
+@leaves_only_result
 def exact_duplicates(docs: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD) -> DataFrame:
     """Return `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `text_hash` per row.
 

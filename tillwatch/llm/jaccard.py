@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.components import component_roots, with_root
-from tillwatch.llm.corpus import attach, checkpointed, document_key, short_digest, whole_text
+from tillwatch.llm.corpus import (
+    attach,
+    checkpointed,
+    document_key,
+    leaves_only_result,
+    short_digest,
+    whole_text,
+)
 from tillwatch.llm.shingles import with_shingles
 from tillwatch.operators.joins import lookup
 
@@ -38,6 +45,7 @@ class SimilarPairs(NamedTuple):
     texts: DataFrame
 
 
+@leaves_only_result
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_side: int = TILE_SIDE
 ) -> DataFrame:
