@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from tillwatch.llm.words import hash_strings, run_starts, split_words, window_hashes
 
@@ -43,12 +46,29 @@ class TokenBlock(NamedTuple):
         lengths = words.lengths + len(_MARKS)
         codes = np.full(lengths.sum(), -1, np.int32)
         codes[run_starts(lengths)], codes[np.cumsum(lengths) - 1] = START, END
-        codes[codes < 0] = words.codes + len(_MARKS)
-        vocabulary = np.append(hash_strings(pa.array(_MARKS)), hash_strings(words.vocabulary))
-        return cls(vocabulary, codes, lengths)
+        word_codes, word_hashes = pd.factorize(hash_strings(words.vocabulary)[words.codes])
+        codes[codes < 0] = word_codes + len(_MARKS)
+        return cls(np.append(hash_strings(pa.array(_MARKS)), word_hashes), codes, lengths)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> TokenBlock:
+        """Undo `packed`."""
+        stream = io.BytesIO(zstandard.decompress(packed))
+        vocabulary, planes, lengths = (np.load(stream) for _ in cls._fields)
+        return cls(vocabulary, planes.T.ravel().view(np.int32), lengths)
+
+    def packed(self) -> bytes:
+        """The block, compressed. Codes are small, so their bytes are grouped by significance."""
+        stream, planes = io.BytesIO(), self.codes[:, None].view(np.uint8).T.copy()
+        for part in self._replace(codes=planes):
+            np.save(stream, part)
+        return zstandard.compress(stream.getvalue(), level=1)
 
     def grams(self, length: int) -> Grams:
         """The n-grams within texts: for each occurrence, where it ends and which one it is."""
+        if length == 1:
+            distinct, numbers = np.unique(self.vocabulary, return_inverse=True)
+            return Grams(distinct, np.arange(len(self.codes)), numbers[self.codes])
         hashes, starts = window_hashes(self.vocabulary[self.codes], self.lengths, length)
         distinct, numbers = np.unique(hashes, return_inverse=True)
         return Grams(distinct, starts + length - 1, numbers)
@@ -83,42 +103,43 @@ class BackoffAutomaton:
         """`counts[n - 1]` has the training count of each of `block.grams(n)`."""
         self._order, self._symbols = len(counts), len(block.vocabulary)
         self.word_counts = np.zeros(self._symbols, np.int64)
-        failures, failure_weights, arcs = [np.array([ROOT])], [np.zeros(1)], []
+        failures, prior_shares, arcs, first_newest = np.array([ROOT]), np.ones(1), [], ROOT
         # For each position, the state and the probability of the last length's n-gram ending there.
         states, probabilities = np.full(len(block.codes), ROOT), np.zeros(len(block.codes))
         for length, count in enumerate(counts, 1):
             grams = block.grams(length)
             at = np.empty(len(count), np.int64)
             at[grams.numbers] = grams.ends
-            labels, shorter = block.codes[at], states[at]
+            labels, targets = block.codes[at], states[at]
             if length == 1:
-                sources, has_arc = shorter, np.ones(len(count), bool)
+                sources, has_arc = np.full(len(count), ROOT), np.ones(len(count), bool)
                 probability = np.where(labels == START, 1.0, smoothing.unigram(count))
                 self.word_counts[labels] = count
             else:
-                sources, has_arc = states[at - 1], count > 0
-                left_to_prior = 10 ** np.concatenate(failure_weights)[sources]
-                probability = (count / smoothing.prior + probabilities[at]) * left_to_prior
-
-            is_state = (count > 0) & (labels != END) & (length < self._order)
-            targets = np.where(is_state, sum(map(len, failures)) + np.cumsum(is_state) - 1, shorter)
-            failures.append(shorter[is_state])
-            failure_weights.append(np.log10(smoothing.prior / (count[is_state] + smoothing.prior)))
+                # An n-gram whose history is no state has a count only by a collision of hashes.
+                sources = states[at - 1]
+                has_arc = (count > 0) & (sources >= first_newest)
+                probability = (count / smoothing.prior + probabilities[at]) * prior_shares[sources]
+
+            if length < self._order:
+                histories = np.flatnonzero(has_arc & (count > 0) & (labels != END))
+                shorter, first_newest = targets[histories], len(failures)
+                targets[histories] = first_newest + np.arange(len(histories))
+                failures = np.append(failures, shorter)
+                shares = smoothing.prior / (count[histories] + smoothing.prior)
+                prior_shares = np.append(prior_shares, shares)
+                states[grams.ends] = targets[grams.numbers]
+                probabilities[grams.ends] = probability[grams.numbers]
             keys = sources * self._symbols + labels
             arcs.append((keys[has_arc], targets[has_arc], np.log10(probability[has_arc])))
-            states[grams.ends] = targets[grams.numbers]
-            probabilities[grams.ends] = probability[grams.numbers]
 
-        self._failures = np.concatenate(failures)
-        self._failure_weights = np.concatenate(failure_weights)
-        keys, targets, weights = map(np.concatenate, zip(*arcs))
-        by_key = np.argsort(keys)
-        self._keys, self._targets, self._weights = keys[by_key], targets[by_key], weights[by_key]
+        self._failures, self._failure_weights = failures, np.log10(prior_shares)
+        keys, self._targets, self._weights = map(np.concatenate, zip(*arcs))
+        self._arcs = pd.Index(keys)
 
     def root_weights(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each token without any history."""
-        arcs = np.searchsorted(self._keys, ROOT * self._symbols + np.arange(self._symbols))
-        return self._weights[arcs[codes]]
+        return self._step(np.full(self._symbols, ROOT), np.arange(self._symbols))[codes]
 
     def traverse(self, codes: np.ndarray) -> np.ndarray:
         """Walk the stream from left to right and return the log10 probability of each token.
@@ -140,9 +161,9 @@ class BackoffAutomaton:
         weights = np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):
-            keys = states[waiting] * self._symbols + labels[waiting]
-            arcs = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            found, here = self._keys[arcs] == keys, states[waiting]
+            here = states[waiting]
+            arcs = self._arcs.get_indexer(here * self._symbols + labels[waiting])
+            found = arcs >= 0
             weights[waiting] += np.where(found, self._weights[arcs], self._failure_weights[here])
             states[waiting] = np.where(found, self._targets[arcs], self._failures[here])
             waiting = waiting[~found]

@@ -101,9 +101,7 @@ def _token_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
                 {
                     "doc_ids": list_column(batch["doc_id"], [batch.num_rows]),
                     "trains": list_column(batch["trains"], [batch.num_rows]),
-                    "lengths": [block.lengths],
-                    "vocabulary": [block.vocabulary.tobytes()],
-                    "codes": [block.codes.tobytes()],
+                    "packed": [block.packed()],
                     "tokens": [tokens.sum()],
                     "train_tokens": [tokens[np.asarray(batch["trains"])].sum()],
                 }
@@ -111,19 +109,14 @@ def _token_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 
     return rows.mapInArrow(
         tokenize,
-        "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, vocabulary binary, "
-        "codes binary, tokens bigint, train_tokens bigint",
+        "doc_ids array<bigint>, trains array<boolean>, packed binary, "
+        "tokens bigint, train_tokens bigint",
     ).withColumn("block", F.monotonically_increasing_id())
 
 
 def _restored(stored: pa.Table | pa.RecordBatch) -> tuple[TokenBlock, np.ndarray]:
     """The block in the first row, and which of its texts train."""
-    block = TokenBlock(
-        np.frombuffer(stored["vocabulary"][0].as_py(), np.uint64),
-        np.frombuffer(stored["codes"][0].as_py(), np.int32),
-        stored["lengths"][0].values.to_numpy(),
-    )
-    return block, np.asarray(stored["trains"][0].values)
+    return TokenBlock.unpacked(stored["packed"][0].as_py()), np.asarray(stored["trains"][0].values)
 
 
 def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
