@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.components import component_roots, with_root
-from tillwatch.llm.corpus import checkpointed
+from tillwatch.llm.corpus import attach, checkpointed
 from tillwatch.llm.urls import address, alias_targets, resolved
-from tillwatch.operators.joins import lookup
 
 
 def filter_urls(
@@ -48,9 +47,9 @@ def filter_urls(
         .groupBy("component")
         .agg(F.max(F.struct("own.allows", "own.rule")).alias("inherited"))
     )
-    ruled = with_root(lookup(crawled, rulings, "address"), roots, "address", "component")
+    ruled = with_root(attach(crawled, rulings, "address"), roots, "address", "component")
     allowed = F.coalesce("own.allows", "inherited.allows", F.lit(True))
-    return lookup(ruled, inherited, "component").select(
+    return attach(ruled, inherited, "component").select(
         "page_id",
         "address.host",
         "address.path",
