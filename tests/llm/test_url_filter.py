@@ -71,6 +71,7 @@ def test_a_block_spreads_to_aliases_unless_one_of_them_is_explicitly_allowed(spa
         (7, "http://bad.test/open/7", canonical("http://shared.test/")),
         (8, "http://shared.test/", canonical("")),
         (9, None, canonical("http://bad.test/4")),
+        (10, "http://mirror.test/" + "x/" * 100_000, canonical("../y/" * 100)),
     ]
     redirects = [("http://short.test/x", "//bad.test/never-crawled"), (None, None)]
     assert tuples(judged(spark, pages, redirects).select("page_id", "verdict", "alias_rule")) == [
@@ -83,6 +84,7 @@ def test_a_block_spreads_to_aliases_unless_one_of_them_is_explicitly_allowed(spa
         (7, "allow", None),
         (8, "allow", "bad.test/open/"),
         (9, "allow", None),
+        (10, "allow", None),
     ]
     assert not any("Python" in step.plan or "Arrow" in step.plan for step in checkpoints)
 

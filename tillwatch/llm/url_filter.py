@@ -32,12 +32,10 @@ def filter_urls(
     links = crawled.select("address", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select(own, "target"))
-    edges = checkpointed(
-        links.select(
-            F.col("address").alias("src"), resolved(F.col("address"), F.col("target")).alias("dst")
-        ).where("src.host != '' AND dst.host != '' AND src != dst"),
-        "aliases",
-    )
+    # Filters are not pushed below a generator, so each link is resolved only once.
+    target = F.explode(F.array(resolved(F.col("address"), F.col("target"))))
+    edges = links.select(F.col("address").alias("src"), target.alias("dst"))
+    edges = checkpointed(edges.where("src.host != '' AND dst.host != '' AND src != dst"), "aliases")
     roots = component_roots(edges)
 
     known = crawled.select("address").union(edges.select("src")).union(edges.select("dst"))

@@ -59,16 +59,15 @@ def resolved(base: Column, link: Column) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    def step(kept: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
-            .when(segment == ".", kept)
-            .otherwise(F.array_append(kept, segment))
-        )
+    """Cut the path at each `..`, and let each piece replace the last segment before it."""
+
+    def step(walked: Column, piece: Column) -> Column:
+        last_segment = F.substring_index(walked, "/", -1)
+        return F.concat(F.left(walked, F.length(walked) - F.length(last_segment) - 1), piece)
 
-    segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
-    walked = F.aggregate(segments, F.array().cast("array<string>"), step)
-    return F.when(path.contains("/."), F.array_join(walked, "/")).otherwise(path)
+    closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
+    pieces = F.split(F.regexp_replace(closed, r"/\.(?=/)", ""), r"/\.\.(?=/)")
+    return F.aggregate(pieces, F.lit(""), step)
 
 
 def _attribute(tag: Column, name: str) -> Column:
