@@ -34,7 +34,7 @@ def test_a_shortage_goes_to_siblings_first_and_only_then_further_up(spark):
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_fills_its_budget(
     spark, monkeypatch, checkpoints
 ):
-    monkeypatch.setattr(mixing, "DOCUMENTS_PER_RANGE", 10)
+    monkeypatch.setattr(mixing, "BITS_PER_STEP", 3)
     draw = random.Random(4)
     texts = [(number, prose(draw.randrange(30), number)) for number in range(600)] + ODD_DOCUMENTS
     sources = ["hot"] * 4 + ["a", None]

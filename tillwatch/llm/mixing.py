@@ -13,8 +13,10 @@ from tillwatch.operators.joins import lookup
 
 LEVELS = ("domain", "lang", "source")
 
-# A leaf's order is cut into ranges of about this many documents, and only one range is sorted.
-DOCUMENTS_PER_RANGE = 10_000
+_DRAW_BITS = 62
+
+# Each step of the search for a cut-off settles this many bits of it.
+BITS_PER_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     Rows with the same id (or none) and text each count, and are drawn or left together. The result
     does not depend on how the input is partitioned.
 
-    No leaf is sorted: totals of hash ranges find the one range in which its prefix ends. Texts are
+    No leaf is sorted: totals of ever narrower hash ranges find where its prefix ends. Texts are
     only filtered by that cut-off, and are not shuffled while the leaves fit a broadcast.
     """
     placed = _placed(docs, recipe, tokens)
@@ -65,17 +67,18 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
             "leaf",
             F.expr("budget DIV tokens").alias("whole_epochs"),
             (F.col("budget") % F.col("tokens")).alias("rest"),
-            F.ceil(F.col("documents") / DOCUMENTS_PER_RANGE).alias("ranges"),
+            "documents",
         ),
         "budgets",
     )
 
     def draw(epoch: str) -> Column:
         seeded = F.xxhash64(F.lit(recipe.seed), F.col(epoch).cast("int"), "document")
-        return F.shiftrightunsigned(seeded, 2)
+        return F.shiftrightunsigned(seeded, 64 - _DRAW_BITS)
 
     last_epoch = lookup(sizes, plans, "leaf").withColumn("draw", draw("whole_epochs"))
-    plans = checkpointed(lookup(plans, _cutoffs(last_epoch), "leaf"), "cutoffs")
+    (largest_leaf,) = plans.agg(F.zeroifnull(F.max("documents"))).first()
+    plans = checkpointed(lookup(plans, _cutoffs(last_epoch, largest_leaf), "leaf"), "cutoffs")
     in_prefix = (draw("whole_epochs") <= F.col("cutoff")).eqNullSafe(True)
     uses = (F.col("whole_epochs") + in_prefix.cast("int")).cast("int")
     added = ("domain", "n_tokens", "epoch", "draw")
@@ -154,22 +157,26 @@ def _shared_out(nodes: DataFrame) -> DataFrame:
     return levels.select("path", F.round(share).cast("bigint").alias("budget"))
 
 
-def _cutoffs(last_epoch: DataFrame) -> DataFrame:
-    """For each leaf with a `rest`, the `draw` at which its tokens first add up to it."""
-
-    def reaching(totals: DataFrame, order: str) -> DataFrame:
-        """The row of each leaf in which the rest is used up, and what is left on entering it."""
-        running = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(order))
-        entering = totals.withColumn("rest", F.col("rest") - running + F.col("n_tokens"))
-        return entering.where("rest BETWEEN 1 AND n_tokens").drop("n_tokens")
-
-    def totals(rows: DataFrame, order: str) -> DataFrame:
-        return rows.groupBy("leaf", "rest", order).agg(F.sum("n_tokens").alias("n_tokens"))
+def _cutoffs(last_epoch: DataFrame, largest_leaf: int) -> DataFrame:
+    """For each leaf with a `rest`, the `draw` at which its tokens first add up to it.
 
-    ranged = last_epoch.withColumn("range", F.expr(f"draw DIV ({2**62} DIV ranges + 1)"))
-    last_ranges = reaching(totals(ranged, "range"), "range")
-    candidates = ranged.drop("rest").join(last_ranges, ["leaf", "range"])
-    return reaching(totals(candidates, "draw"), "draw").selectExpr("leaf", "draw AS cutoff")
+    Each step cuts a leaf's candidates into ranges of `draw`, and keeps the range in which the rest
+    is used up. However large the leaf, only a few hundred totals of it meet in one task.
+    """
+    candidates = last_epoch.select("leaf", "rest", "draw", "n_tokens")
+    running = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("range"))
+    for bits in [*range(BITS_PER_STEP, largest_leaf.bit_length(), BITS_PER_STEP), _DRAW_BITS]:
+        ranged = candidates.withColumn("range", F.shiftright("draw", _DRAW_BITS - bits))
+        last_ranges = checkpointed(
+            ranged.groupBy("leaf", "rest", "range")
+            .agg(F.sum("n_tokens").alias("tokens"))
+            .withColumn("rest", F.col("rest") - running + F.col("tokens"))
+            .where("rest BETWEEN 1 AND tokens")
+            .drop("tokens"),
+            "last-ranges",
+        )
+        candidates = ranged.drop("rest").join(last_ranges, ["leaf", "range"])
+    return last_ranges.selectExpr("leaf", "range AS cutoff")
 
 
 def _mapped(name: Column, values: Mapping[str, str | float], default: str | float) -> Column:
