@@ -9,7 +9,7 @@ from tests.support import records, sample_dir, tuples
 from tillwatch.llm import quality, queries
 from tillwatch.llm.corpus import read_corpus
 from tillwatch.llm.quality import Training, fit_quality_model, quality_score
-from tillwatch.llm.subwords import Features, SubwordModel, softmax
+from tillwatch.llm.subwords import Features, softmax
 from tillwatch.sources.literals import literal_table
 
 SMALL = Training(buckets=2**12, min_steps=1500)
@@ -22,8 +22,8 @@ def labels(spark, rows: list[tuple]):
     return literal_table(spark, rows, "doc_id bigint, quality int")
 
 
-def scores(docs, model: SubwordModel) -> list[tuple]:
-    return tuples(docs.select("doc_id", quality_score(docs.sparkSession, model)))
+def scores(docs, model) -> list[tuple]:
+    return tuples(docs.select("doc_id", quality_score(model)))
 
 
 def test_held_out_documents_are_classified_well(spark):
@@ -54,18 +54,18 @@ def test_odd_rows_and_labels_are_taken_and_a_stored_model_scores_alike(spark, tm
     by_id = dict(scored)
     assert all((by_id[n] >= 0.5) == (n % 2 == 0) for n in range(50, 80)) and by_id[-1] == by_id[-2]
 
-    quality.model_table(spark, model).write.parquet(str(tmp_path / "model"))
-    loaded = quality.model_from_table(spark.read.parquet(str(tmp_path / "model")))
-    assert np.array_equal(loaded.margins(), model.margins())
+    model.repartition(3).write.parquet(str(tmp_path / "model"))
+    assert scores(docs, spark.read.parquet(str(tmp_path / "model"))) == scored
 
 
 def test_a_score_is_the_softmax_of_the_mean_vector(spark):
     draw, texts = np.random.default_rng(5), ["", "a", "ñandú 😀 ñandú 😀 x", prose(50, 1, 5)]
-    model = SubwordModel(draw.normal(size=(64, 3)), draw.normal(size=(3, 2)))
+    vectors, output = draw.normal(size=(64, 3)), draw.normal(size=(3, 2))
+    model = literal_table(spark, enumerate(vectors @ output), "bucket int, logits array<double>")
     examples = Features(pa.array(texts), 64).examples([0] * len(texts))
-    means = [shares @ model.vectors[features] for features, shares, _ in examples]
+    means = [shares @ vectors[features] for features, shares, _ in examples]
     found = [score for _, score in scores(corpus(spark, list(enumerate(texts))), model)]
-    assert found == pytest.approx(softmax(np.array(means) @ model.output)[:, 1], abs=1e-6)
+    assert found == pytest.approx(softmax(np.array(means) @ output)[:, 1], abs=1e-6)
 
 
 @pytest.mark.parametrize(("bounds", "size"), [({"max_documents": 7}, 7), ({"max_bytes": 25}, 3)])

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import checkpointed, checkpointed_with_count, document_key, whole_text
-from tillwatch.llm.subwords import RESERVED_BUCKETS, Example, Features, SubwordModel, softmax
+from tillwatch.llm.corpus import checkpointed, document_key, whole_text
+from tillwatch.llm.subwords import RESERVED_BUCKETS, Example, Features, descend, softmax
 from tillwatch.llm.words import by_bytes, run_starts
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.kernels import as_matrix, list_column
+from tillwatch.operators.kernels import list_column
 
 # Scoring broadcasts four bytes per bucket, 16 MB at most.
 MAX_BUCKETS = 2**22
@@ -43,37 +43,43 @@ class Training:
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
-) -> SubwordModel:
+) -> DataFrame:
     """Fit a model to the whole texts of documents that `labels` (`doc_id`, `quality`) marks.
 
+    The model is a table that can be stored like any other: each `bucket` of features with its
+    `vector`, and the two `logits` that the output layer makes of that.
+
     Labels other than 0 and 1, without an id or without a document are ignored. Several labels of
-    one id are averaged, and repeated documents count once. A model that had no examples scores
-    every text 0.5.
+    one id are averaged, and repeated documents count once. Without examples the model has no rows.
     """
-    shape = training.buckets, training.dimensions
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples: list[Example] = []
         for batch in by_bytes(batches):
             examples += Features(batch["text"], training.buckets).examples(batch["label"].tolist())
         epochs = max(training.epochs, -(-training.min_steps // max(len(examples), 1)))
-        model = SubwordModel.trained(examples, shape, epochs, training.learning_rate, training.seed)
-        yield _as_rows(model)
+        shape = training.buckets, training.dimensions
+        vectors, output = descend(examples, shape, epochs, training.learning_rate, training.seed)
+        lists = {
+            name: list_column(matrix.ravel(), np.full(*matrix.shape))
+            for name, matrix in (("vector", vectors), ("logits", vectors @ output))
+        }
+        yield pa.record_batch({"bucket": np.arange(training.buckets), **lists})
 
-    columns = "position bigint, vector array<float>"
-    fitted = _sample(docs, labels, training).mapInArrow(fit, columns)
-    table, rows = checkpointed_with_count(fitted, "quality-model")
-    if not rows:
-        return SubwordModel.trained([], shape, 1, training.learning_rate, training.seed)
-    return model_from_table(table)
+    columns = "bucket bigint, vector array<float>, logits array<float>"
+    return checkpointed(_sample(docs, labels, training).mapInArrow(fit, columns), "quality-model")
 
 
-def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
+def quality_score(model: DataFrame) -> Column:
     """The probability of label 1 for the whole `text` of a row; null is scored as empty.
 
-    Nothing but the text enters the score, and scoring needs no shuffle.
+    The output layer is linear, so the logits of a text's mean vector are the mean of its features'
+    logits, and only their difference is sent to the tasks. A model without rows scores 0.5.
     """
-    shared = spark.sparkContext.broadcast(model.margins())
+    buckets = model.selectExpr("bucket", "logits[1] - logits[0] AS margin").toArrow()
+    learned = np.zeros(max(buckets.num_rows, RESERVED_BUCKETS + 1), np.float32)
+    learned[buckets["bucket"].to_numpy()] = buckets["margin"].to_numpy()
+    shared = model.sparkSession.sparkContext.broadcast(learned)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -87,23 +93,6 @@ def quality_score(spark: SparkSession, model: SubwordModel) -> Column:
     return score(whole_text())
 
 
-def model_table(spark: SparkSession, model: SubwordModel) -> DataFrame:
-    """The model as rows to store: first the two output vectors, then one for each bucket."""
-    return spark.createDataFrame(pa.table(_as_rows(model)))
-
-
-def model_from_table(table: DataFrame) -> SubwordModel:
-    """Read a model back from the rows of `model_table`."""
-    matrix = as_matrix(table.toArrow().sort_by("position")["vector"])
-    return SubwordModel(matrix[2:], matrix[:2].T)
-
-
-def _as_rows(model: SubwordModel) -> pa.RecordBatch:
-    matrix = np.vstack([model.output.T, model.vectors])
-    vectors = list_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
-    return pa.record_batch({"position": np.arange(len(matrix)), "vector": vectors})
-
-
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The `text` and `label` of the sample, in one partition and in seeded order."""
     targets = (

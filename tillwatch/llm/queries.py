@@ -17,7 +17,6 @@ from tillwatch.llm.mixing import Recipe, mix_sources
 from tillwatch.llm.quality import fit_quality_model, quality_score
 from tillwatch.llm.token_counts import count_tokens
 from tillwatch.llm.url_filter import filter_urls
-from tillwatch.sources.literals import literal_table
 
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -101,14 +100,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_quality(docs: DataFrame, data_dir: str) -> Column:
     """Fit the quality model to the folder's labels outside the held-out fold; return its score."""
-    spark = docs.sparkSession
-    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out(QUALITY_FOLDS))
-    return quality_score(spark, fit_quality_model(docs, labels))
+    labels = read_corpus(docs.sparkSession, data_dir, "labels").where(~is_held_out(QUALITY_FOLDS))
+    return quality_score(fit_quality_model(docs, labels))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by its own address or those of its aliases."""
-    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
     return filter_urls(read_corpus(spark, data_dir, "pages"), rules)
 
 

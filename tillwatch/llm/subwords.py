@@ -1,9 +1,6 @@
 """A text classifier on averaged word and subword vectors (Joulin et al., 2017)."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -90,45 +87,28 @@ class Features:
             yield Example(distinct, (repeats / len(every)).astype(np.float32), label)
 
 
-@dataclass(frozen=True)
-class SubwordModel:
-    """A vector for each bucket of features, and the layer that turns their mean into two logits."""
-
-    vectors: np.ndarray
-    output: np.ndarray
-
-    @classmethod
-    def trained(
-        cls,
-        examples: Sequence[Example],
-        shape: tuple[int, int],
-        epochs: int,
-        learning_rate: float,
-        seed: int,
-    ) -> SubwordModel:
-        """Minimise the softmax loss one example at a time, with a rate that falls to 0."""
-        random, (_, dimensions) = np.random.default_rng(seed), shape
-        vectors = (random.random(shape, np.float32) - 0.5) / dimensions
-        output = np.zeros((dimensions, 2), np.float32)
-        turns = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-        for step, turn in enumerate(turns):
-            features, shares, label = examples[turn]
-            rate = learning_rate * (1 - step / len(turns))
-            own = vectors.take(features, axis=0)
-            mean = shares @ own
-            error = rate * (softmax(mean @ output) - np.float32([1 - label, label]))
-            # Scaled so that the mean moves as far for a long text as for a short one.
-            own -= np.outer(shares / (shares @ shares), output @ error)
-            vectors[features] = own
-            output -= np.outer(mean, error)
-        return cls(vectors, output)
-
-    def margins(self) -> np.ndarray:
-        """What each bucket adds to the logit of label 1 over that of label 0.
-
-        The output layer is linear, so the mean of these equals the margin of the mean vector.
-        """
-        return self.vectors @ (self.output[:, 1] - self.output[:, 0])
+def descend(
+    examples: Sequence[Example], shape: tuple[int, int], epochs: int, first_rate: float, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the softmax loss one example at a time, with a learning rate that falls to 0.
+
+    Returns a vector for each bucket, and the layer that turns their mean into two logits.
+    """
+    random, (_, dimensions) = np.random.default_rng(seed), shape
+    vectors = (random.random(shape, np.float32) - 0.5) / dimensions
+    output = np.zeros((dimensions, 2), np.float32)
+    turns = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+    for step, turn in enumerate(turns):
+        features, shares, label = examples[turn]
+        rate = first_rate * (1 - step / len(turns))
+        own = vectors.take(features, axis=0)
+        mean = shares @ own
+        error = rate * (softmax(mean @ output) - np.float32([1 - label, label]))
+        # Scaled so that the mean moves as far for a long text as for a short one.
+        own -= np.outer(shares / (shares @ shares), output @ error)
+        vectors[features] = own
+        output -= np.outer(mean, error)
+    return vectors, output
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
