@@ -78,10 +78,10 @@ def test_families_near_the_threshold_are_grouped_as_by_brute_force(
     assert with_leaders and with_others
 
 
-def test_every_link_between_different_texts_is_listed_once(spark):
-    texts = families(5, 500)
+def test_every_link_between_different_texts_is_listed_once_and_counted(spark):
+    texts = [*families(5, 500), "", ""]
     found = similar_pairs(corpus(spark, list(enumerate(texts))), tile_side=4)
-    sets = {key: shingle_set(texts[doc_id], 5) for doc_id, key in tuples(found.texts)}
+    sets = {key: shingle_set(texts[doc_id], 5) for doc_id, key, _ in tuples(found.texts)}
     assert len(sets) == len(set(texts))
     every_pair = [
         (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
@@ -89,6 +89,11 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     ]
     assert tuples(found.pairs) == [pair for pair in every_pair if pair[2] >= 0.8]
 
+    each = [shingle_set(text, 5) for text in texts]
+    alike = [sum(5 * len(one & other) >= 4 * len(one | other) for other in each) for one in each]
+    links = [count - 1 if one else 0 for one, count in zip(each, alike)]
+    assert tuples(found.link_counts()) == list(enumerate(links))
+
 
 def test_a_large_family_of_near_copies_costs_few_pairs(spark, checkpoints):
     draw, original = random.Random(2), prose(200, "original")

@@ -38,12 +38,32 @@ SCREEN_MARGIN = 1.6
 class SimilarPairs(NamedTuple):
     """Every link between two different texts, and which documents have each text.
 
-    `pairs` has `text_key`, `other_key` and `similarity`. `texts` has `doc_id` and `text_key`.
+    `pairs` has `text_key`, `other_key` and `similarity`. `texts` has `doc_id`, `text_key` and
+    `n_shingles`.
     """
 
     pairs: DataFrame
     texts: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """Each row's `doc_id` and `n_links`, the number of other rows that it links with.
+
+        Copies are counted and never paired. Texts without words have no links.
+        """
+        copies = self.texts.where("n_shingles > 0").groupBy("text_key").count()
+        both_ways = self.pairs.selectExpr(
+            "stack(2, text_key, other_key, other_key, text_key) AS (own_key, text_key)"
+        )
+        links = (
+            lookup(both_ways, copies, "text_key", "inner")
+            .selectExpr("own_key AS text_key", "count")
+            .union(copies.selectExpr("text_key", "count - 1"))
+            .groupBy("text_key")
+            .agg(F.sum("count").alias("n_links"))
+        )
+        counted = lookup(self.texts, links, "text_key")
+        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
 
 @leaves_only_result
 def near_duplicates(
@@ -90,7 +110,8 @@ def similar_pairs(
         "greatest(src_key, dst_key) AS other_key",
         "similarity",
     )
-    return SimilarPairs(once.distinct(), rows.select("document.doc_id", "text_key"))
+    membership = rows.selectExpr("document.doc_id", "text_key", "size AS n_shingles")
+    return SimilarPairs(once.distinct(), membership)
 
 
 def _exact(threshold: float) -> Fraction:
