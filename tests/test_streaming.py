@@ -89,6 +89,24 @@ def test_a_job_that_stopped_before_an_arrival_was_read_resumes_there(drill, lake
     assert_matches_statement(job(lake.spark, drill, lake), job.__name__, drill)
 
 
+def test_no_event_of_the_first_arrival_is_late_however_old_it_is(spark, tmp_path):
+    lines = [
+        payment(1, 1, "", event_ts="1950-06-01T08:01:00Z"),
+        payment(2, 2, "", event_ts="1950-06-01T08:02:00Z"),
+        payment(3, 2, "", event_ts="1950-06-01T07:00:00Z"),
+        payment(4, 3, "", event_ts="9000-01-01T00:10:00Z"),
+    ]
+    raw = write_raw(tmp_path, payment_lines=lines, **masters())
+    start, first = utc("1950-06-01 08:00"), utc("1950-06-01 08:01")
+
+    closed = windows.stream_tumbling_windows(spark, raw)
+    assert tuples(closed) == [(start, start + GAP, "card", 2, 20)]
+    sessions = windows.stream_sessions(spark, raw)
+    assert tuples(sessions) == [(1, first, utc("1950-06-01 08:07"), 2, 20)]
+    log = tuples(payment_files.payment_stream_job(spark, raw).select("run_number", "watermark"))
+    assert (log[0], log[-1]) == ((1, first - LATENESS), (4, utc("9000-01-01")))
+
+
 def bursts(events: list[dict]) -> list[list[dict]]:
     found = []
     for event in sorted(events, key=lambda event: event["event_ts"]):
@@ -130,7 +148,7 @@ def test_sessions_are_chained_in_tasks_without_touching_the_callers_session(
 def test_sessions_match_a_replay_of_the_arrivals(spark, shop, scale):
     shop = sample_dir(scale) if scale else shop
     events = stated("first_event_copies", shop)
-    watermark, pending, closed = utc("1970-01-01"), defaultdict(list), []
+    watermark, pending, closed = utc("0001-01-01"), defaultdict(list), []
     for arrival in sorted({event["arrival"] for event in events}):
         arrived = [event for event in events if event["arrival"] == arrival]
         for event in arrived:

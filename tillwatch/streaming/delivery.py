@@ -13,6 +13,7 @@ from tillwatch.operators.merge import insert_absent
 from tillwatch.session import concurrently
 from tillwatch.sources.folders import Location
 from tillwatch.sources.lake import Lake, Table
+from tillwatch.streaming.clock import with_clock
 from tillwatch.streaming.payments import load_payments, valid_purchases
 from tillwatch.streaming.tables import RunReport, StreamTable, Topic, for_each_batch
 from tillwatch.streaming.windows import ALLOWED_LATENESS
@@ -44,15 +45,8 @@ def drop_retries(purchases: DataFrame) -> DataFrame:
             ids = ordered["event_id"]
             yield ordered.take(pc.index_in(ids.unique(), value_set=ids))
 
-    # The watermark starts at 1970, and anything dated earlier would count as late at once.
-    clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(1)))
-    return (
-        purchases.mapInArrow(thin_out, purchases.schema)
-        .withColumn("clock", clock)
-        .withWatermark("clock", ALLOWED_LATENESS)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("clock")
-    )
+    clocked = with_clock(purchases.mapInArrow(thin_out, purchases.schema), ALLOWED_LATENESS)
+    return clocked.dropDuplicatesWithinWatermark(["event_id"]).drop("clock")
 
 
 def append_all(purchases: DataFrame, table: Table, progress: Location) -> RunReport:

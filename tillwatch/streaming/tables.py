@@ -20,14 +20,15 @@ from tillwatch.sources.folders import Location
 from tillwatch.sources.formats import read_files
 from tillwatch.sources.lake import Lake, Table
 from tillwatch.sources.landing import Delivery, delivery_folder, land, land_each
-
-# What Spark reports before a stream's first event.
-_NO_WATERMARK = "1970-01-01T00:00:00.000Z"
+from tillwatch.streaming.clock import reported_watermark
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run of a stream did. `end_position` is its source's offset afterwards."""
+    """What one run of a stream did.
+
+    `watermark` is the one that `with_clock` declared, and `end_position` the source's offset.
+    """
 
     input_rows: int
     dropped_by_watermark: int
@@ -152,10 +153,9 @@ def _report(batches: list[dict]) -> RunReport:
     if not batches:
         return RunReport(input_rows=0, dropped_by_watermark=0, watermark=None, end_position=None)
     states = [state for batch in batches for state in batch["stateOperators"]]
-    watermark = batches[-1].get("eventTime", {}).get("watermark", _NO_WATERMARK)
     return RunReport(
         input_rows=sum(batch["numInputRows"] for batch in batches),
         dropped_by_watermark=sum(state["numRowsDroppedByWatermark"] for state in states),
-        watermark=None if watermark == _NO_WATERMARK else datetime.fromisoformat(watermark),
+        watermark=reported_watermark(batches[-1]),
         end_position=json.dumps(batches[-1]["sources"][0]["endOffset"]),
     )

@@ -17,6 +17,7 @@ from tillwatch.operators.quality import accepted
 from tillwatch.session import session_with
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.raw import read_raw
+from tillwatch.streaming.clock import event_time, with_clock
 from tillwatch.streaming.payments import load_payments
 from tillwatch.streaming.tables import (
     StreamTable,
@@ -39,17 +40,17 @@ Windowing = Callable[[DataFrame], DataFrame]
 
 def tumbling_totals(events: DataFrame) -> DataFrame:
     """Purchases per channel in windows that follow each other."""
-    return _totals(events, F.window("event_ts", WINDOW_STEP), "window", "payment_channel")
+    return _totals(events, F.window("clock", WINDOW_STEP), "window", "payment_channel")
 
 
 def hopping_totals(events: DataFrame) -> DataFrame:
     """Purchases in overlapping windows, so that every event counts in two."""
-    return _totals(events, F.window("event_ts", HOPPING_LENGTH, WINDOW_STEP), "window")
+    return _totals(events, F.window("clock", HOPPING_LENGTH, WINDOW_STEP), "window")
 
 
 def session_totals(events: DataFrame) -> DataFrame:
     """Purchases per burst of a customer's events that has no longer pause than the gap."""
-    sessions = _totals(events, F.session_window("event_ts", SESSION_GAP), "session", "customer_id")
+    sessions = _totals(events, F.session_window("clock", SESSION_GAP), "session", "customer_id")
     return sessions.selectExpr("customer_id", "* EXCEPT (customer_id)")
 
 
@@ -208,13 +209,14 @@ def stream_watermark_log(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 def _totals(events: DataFrame, span: Column, name: str, *keys: str) -> DataFrame:
     paid = F.when(F.col("event_type") == "purchase", F.col("amount"))
+    bounds = [event_time(f"span.{edge}").alias(f"{name}_{edge}") for edge in ("start", "end")]
     return (
-        events.withWatermark("event_ts", ALLOWED_LATENESS)
+        with_clock(events, ALLOWED_LATENESS)
         .groupBy(span, *keys)
         .agg(F.count(paid), money_sum(paid))
         .toDF("span", *keys, "purchases", "total_amount")
         .where("purchases > 0")
-        .selectExpr(f"span.start AS {name}_start", f"span.end AS {name}_end", "* EXCEPT (span)")
+        .select(*bounds, *keys, "purchases", "total_amount")
     )
 
 
