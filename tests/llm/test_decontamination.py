@@ -32,6 +32,15 @@ def longest_first(item: list, text: list, min_match: int) -> list[tuple]:
     return tiles
 
 
+def every_match(rows: list, items: list, min_coverage: float, min_match: int) -> list[tuple]:
+    matches = []
+    for (doc_id, text), (item_id, item) in itertools.product(rows, items):
+        covered = sum(tile[2] for tile in longest_first(item.split(), text.split(), min_match))
+        if (coverage := covered / len(item.split())) >= min_coverage:
+            matches.append((doc_id, item_id, coverage))
+    return matches
+
+
 def benchmark(spark, items: list[tuple]):
     return literal_table(spark, items, "item_id bigint, text string")
 
@@ -76,15 +85,38 @@ def test_a_crowded_filter_changes_no_match(spark, settings, monkeypatch):
     items = [(number, prose(draw.randrange(3, 16), f"item {number}", 5)) for number in range(12)]
     rows = [(number, prose(draw.randrange(40), number, 5)) for number in range(40)]
 
-    expected = []
-    for (doc_id, text), (item_id, item) in itertools.product(rows, items):
-        covered = sum(tile[2] for tile in longest_first(item.split(), text.split(), 3))
-        if (coverage := covered / len(item.split())) >= 0.6:
-            expected.append((doc_id, item_id, coverage))
+    expected = every_match(rows, items, 0.6, 3)
     found = find_contamination(corpus(spark, rows), benchmark(spark, items), 0.6, 3)
     assert expected and tuples(found.matches.drop("tiles")) == expected
 
 
+def test_a_stock_phrase_pairs_nothing_but_still_counts_towards_coverage(spark, checkpoints):
+    stock = "which of the following is true of the"
+    items = [(number, f"{stock} {prose(12, f'item {number}')}") for number in range(200)]
+    items.append((200, f"{stock} moon"))
+    rows = [(number, f"{prose(9, number)} {stock} {prose(9, -number)}") for number in range(200)]
+    rows += [(200, " ".join(items[7][1].split()[:10])), (201, " ".join(items[8][1].split()[:9]))]
+    found = find_contamination(corpus(spark, rows), benchmark(spark, items))
+
+    mostly_stock = [(doc_id, 200, 8 / 9) for doc_id, _ in rows]
+    assert tuples(found.matches.drop("tiles")) == sorted([(200, 7, 0.5), *mostly_stock])
+    (candidates,) = (step.size for step in checkpoints if step.label == "candidates")
+    assert candidates == len(rows) + 2
+
+
+def test_a_page_with_the_whole_benchmark_gives_each_item_only_its_own_seeds(spark, monkeypatch):
+    handed, tiled = [], decontamination._tiled
+    monkeypatch.setattr(
+        decontamination, "_tiled", lambda pairs, width: handed.append(pairs) or tiled(pairs, width)
+    )
+    items = [(number, prose(30, number)) for number in range(3000)]
+    page = [(1, "\n".join(text for _, text in items))]
+    found = find_contamination(corpus(spark, page), benchmark(spark, items))
+
+    assert tuples(found.documents.drop("text_hash")) == [(1, True, 3000, 0, 1)]
+    assert tuples(handed[0].selectExpr("max(size(shared))")) == [(26,)]
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark):
     folder = sample_dir("sf0.01")
     items = [text.split() for _, text in tuples(read_corpus(spark, folder, "benchmark"))]

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -55,24 +55,17 @@ def find_contamination(
     items count once, and of equally covered items the one with the smallest id is the best.
 
     Every tile consists of seeds, windows of `min_match` words that both sides share. So texts are
-    read once and cut down to the words within possible seeds, and a join on the seeds finds the
-    pairs that are worth tiling. No text is shuffled, and the benchmark may have any size.
+    read once and cut down to their possible seeds, and a join on those finds the pairs that are
+    worth tiling. A pair gets only the seeds that it shares, so a page that lists a whole benchmark
+    is not copied for each item. No text is shuffled, and the benchmark may have any size.
     """
     if not 0 < min_coverage <= 1 or min_match < 1:
         raise ValueError("The coverage lies above 0 and up to 1, and a match has words")
     items = checkpointed(_items(benchmark, min_match), "items")
     excerpts = checkpointed(_excerpts(docs, _seed_filter(items), min_match), "excerpts")
 
-    item_seeds = items.selectExpr("item", "size(item_words) AS length", "explode(seeds) AS seed")
-    candidates = (
-        excerpts.selectExpr("serial", "explode(array_distinct(seeds)) AS seed")
-        .join(item_seeds, "seed")
-        .groupBy("serial", "item", "length")
-        .agg(F.count("*").alias("seeds"))
-        .where(F.col("seeds") * min_match / F.col("length") >= min_coverage)
-    )
-    pairs = lookup(candidates.drop("seeds"), items.drop("seeds"), "item", "inner")
-    pairs = lookup(pairs, excerpts.where("size(words) > 0").drop("seeds"), "serial", "inner")
+    candidates = checkpointed(_candidates(excerpts, items, min_coverage, min_match), "candidates")
+    pairs = lookup(_shared_seeds(candidates, excerpts, items), items, "item", "inner")
     covered = F.aggregate("tiles.length", F.lit(0).cast("bigint"), lambda sum_, more: sum_ + more)
     matches = checkpointed(
         _tiled(pairs, min_match)
@@ -113,15 +106,17 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"],
-                    "item_words": list_column(words.view(np.int64), lengths),
+                    "length": lengths,
+                    "words": list_column(words.view(np.int64), lengths),
                     "seeds": list_column(seeds.view(np.int64), np.maximum(lengths - width + 1, 0)),
                 }
             )
 
+    columns = "item_id bigint, length bigint, words array<bigint>, seeds array<bigint>"
     return (
         benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
         .distinct()
-        .mapInArrow(prepare, "item_id bigint, item_words array<bigint>, seeds array<bigint>")
+        .mapInArrow(prepare, columns)
         .withColumn("item", F.monotonically_increasing_id())
     )
 
@@ -143,7 +138,7 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
-    """Each row's possible `seeds`, and the `words` within them with their `positions`."""
+    """Each row's possible `seeds`, and the positions of their first words as `starts`."""
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,35 +150,93 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame
                 bit = (seeds >> shift) & (64 * len(bloom) - 1)
                 passed = np.flatnonzero((bloom[bit >> 6] >> (bit & 63)) & 1)
                 seeds, starts = seeds[passed], starts[passed]
-            kept = np.unique(starts[:, None] + np.arange(width))
             bounds = np.append(run_starts(lengths), len(words))
-            counts, seed_counts = (np.diff(at.searchsorted(bounds)) for at in (kept, starts))
+            counts = np.diff(starts.searchsorted(bounds))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
-                    "seeds": list_column(seeds.view(np.int64), seed_counts),
-                    "words": list_column(words[kept].view(np.int64), counts),
-                    "positions": list_column(kept - bounds[:-1].repeat(counts), counts),
+                    "seeds": list_column(seeds.view(np.int64), counts),
+                    "starts": list_column(starts - bounds[:-1].repeat(counts), counts),
                 }
             )
 
-    lists = ", ".join(f"{name} array<bigint>" for name in ("seeds", "words", "positions"))
+    columns = "doc_id bigint, text_hash bigint, seeds array<bigint>, starts array<bigint>"
     return (
         texts(docs, text_hash())
-        .mapInArrow(cut, f"doc_id bigint, text_hash bigint, {lists}")
+        .mapInArrow(cut, columns)
         .withColumn("serial", F.monotonically_increasing_id())
     )
 
 
+def _candidates(
+    excerpts: DataFrame, items: DataFrame, min_coverage: float, width: int
+) -> DataFrame:
+    """The `serial` and `item` of the pairs that share enough seeds to reach the coverage."""
+    return (
+        excerpts.selectExpr("serial", "explode(array_distinct(seeds)) AS seed")
+        .join(checkpointed(_telling_seeds(items, min_coverage, width), "seeds"), "seed")
+        .groupBy("serial", "item", "length", "stock_words")
+        .agg((F.count("*") * width).alias("seed_words"))
+        .where(F.expr("(seed_words + stock_words) / length") >= min_coverage)
+        .select("serial", "item")
+    )
+
+
+def _telling_seeds(items: DataFrame, min_coverage: float, width: int) -> DataFrame:
+    """Each `seed` under which an item is looked up, and how many `stock_words` the others cover.
+
+    A stock phrase that opens a thousand items would pair them all with every document that has it.
+    So an item's most used seeds are left out while their words are too few to reach the coverage.
+    A document that contains the item must then share one of the remaining seeds as well.
+    """
+    windows = items.select("item", "length", F.posexplode("seeds").alias("start", "seed"))
+    uses = windows.groupBy("seed").agg(F.count("*").alias("uses"))
+
+    def most_uses_over(word: Column) -> Column:
+        first = F.greatest(word - width + 1, F.lit(1))
+        return F.array_max(F.slice("windows", first, word - first + 1)["uses"])
+
+    words = F.sequence(F.lit(1), F.col("length").cast("int"))
+    needed = F.greatest((F.col("length") * min_coverage).cast("int"), F.lit(1))
+    return (
+        lookup(windows, uses, "seed", "inner")
+        .groupBy("item", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "seed", "uses"))).alias("windows"))
+        .withColumn("word_uses", F.sort_array(F.transform(words, most_uses_over), asc=False))
+        .withColumn("most_uses", F.element_at("word_uses", needed))
+        .withColumn("stock_words", F.array_position("word_uses", F.col("most_uses")) - 1)
+        .select("item", "length", "stock_words", "most_uses", F.inline("windows"))
+        .where("uses <= most_uses")
+        .select("item", "length", "stock_words", "seed")
+    )
+
+
+def _shared_seeds(candidates: DataFrame, excerpts: DataFrame, items: DataFrame) -> DataFrame:
+    """For each pair, the document's seeds that the item has too, and their starts."""
+    wanted = lookup(candidates, items.select("item", "seeds"), "item", "inner").selectExpr(
+        "serial", "item", "explode(array_distinct(seeds)) AS seed"
+    )
+    present = excerpts.selectExpr(
+        "serial", "doc_id", "inline(arrays_zip(seeds, starts)) AS (seed, start)"
+    )
+    return (
+        wanted.hint("shuffle_hash")
+        .join(present, ["serial", "seed"])
+        .groupBy("serial", "doc_id", "item")
+        .agg(F.collect_list(F.struct("seed", "start")).alias("hits"))
+        .selectExpr("serial", "doc_id", "item", "hits.seed AS shared", "hits.start AS starts")
+    )
+
+
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
-    sequences = ["item_words", "words", "positions"]
+    sequences = ["words", "seeds", "shared", "starts"]
     carried = pairs.select("serial", "doc_id", "item_id", "length")
 
     def tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = [
-                _excerpt_tiles(*(cell.values.to_numpy() for cell in row), min_match)
+                _pair_tiles(*(cell.values.to_numpy() for cell in row), min_match)
                 for row in zip(*batch.select(sequences).columns)
             ]
             yield batch.drop_columns(sequences).append_column("tiles", pa.array(tiles, _TILES))
@@ -192,11 +245,14 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     return pairs.select(*carried.columns, *sequences).mapInArrow(tile, columns)
 
 
-def _excerpt_tiles(
-    item: np.ndarray, words: np.ndarray, positions: np.ndarray, min_match: int
+def _pair_tiles(
+    item: np.ndarray, seeds: np.ndarray, shared: np.ndarray, starts: np.ndarray, min_match: int
 ) -> list[Tile]:
-    usable = np.isin(words, item)
-    words, positions = words[usable], positions[usable]
+    """Tile an item with the document's words within shared seeds, which the item itself spells."""
+    by_seed, offsets = np.argsort(seeds), np.arange(min_match)
+    in_item = by_seed[np.searchsorted(seeds, shared, sorter=by_seed)]
+    positions, first = np.unique(starts[:, None] + offsets, return_index=True)
+    words = item[(in_item[:, None] + offsets).ravel()[first]]
     gaps = np.flatnonzero(np.diff(positions) > 1) + 1
     text, positions = np.insert(words.astype(object), gaps, None), np.insert(positions, gaps, -1)
     tiles = greedy_tiles(item.tolist(), text.tolist(), min_match)
