@@ -21,6 +21,7 @@ FILES = ("word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "pie
 
 _FRAGMENTS = st.sampled_from(
     [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "▁", "́", "\0"]
+    + ["\n\n", "\r\n", "\r", "\x1c", "\x7f"]
     + ["the", "A", "'s", "'", "12", "Σ", "İ", "語", "😀", "<|endoftext|>", "<s>", ".", "--"]
 ) | st.characters(codec="utf-8")
 
@@ -58,6 +59,16 @@ def test_a_long_text_reaches_the_tokenizer_in_pieces_and_each_piece_once(name):
     assert len(asked) == len(set(asked)) <= 5 and max(map(len, asked)) <= 6
 
 
+@pytest.mark.parametrize("name", FILES[:3])
+@pytest.mark.parametrize("separator", ["\t", "\n", "\n\n", "\r\n"])
+def test_a_long_text_without_spaces_is_cut_at_its_lines_and_columns(name, separator):
+    asked, text = [], separator.join(["語言模型。", "1,2,3"] * 1000)
+    counter = TokenCounter(lambda batch: asked.extend(batch) or encoder(name)(batch), 64)
+    asked.clear()
+    assert counter.count(pa.array([text])).tolist() == encoder(name)([text])
+    assert max(map(len, asked)) <= 7
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     counter = TokenCounter(lambda batch: [len(text) // 7 for text in batch])
     assert counter.count(pa.array(["a b c d e f g h"])).tolist() == [2]

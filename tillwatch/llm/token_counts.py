@@ -30,6 +30,9 @@ ENCODE_BYTES = 2**16
 # How byte-level BPE cuts a text before merging; rank files do not carry it.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The white space between two words at which a text may be cut, if the tokenizer bears it.
+SEPARATORS = (" ", "\t", "\n", "\n\n", "\r\n")
+
 _SPACE = ord(" ")
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -80,10 +83,11 @@ class TokenCounter:
         self._batch_bytes = batch_bytes
         self._remembered: dict[str, int] = {}
         self._remembered_bytes = 0
-        # The space at a cut belongs to the next token, unless the tokenizer drops or implies it.
-        (whole,) = encode([_PROBE])
-        self._keeps_space = sum(encode(re.split("(?= )", _PROBE))) == whole
-        self._can_cut = self._keeps_space or sum(encode(_PROBE.split(" "))) == whole
+        # A cut's white space belongs to the next piece, unless the tokenizer implies a space there.
+        self._separators = [gap for gap in SEPARATORS if _bears_cuts(encode, gap, r"(?=\s\S)")]
+        self._drops_space = " " not in self._separators and _bears_cuts(encode, " ", " ")
+        if self._drops_space:
+            self._separators = [" "]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each non-null text."""
@@ -99,9 +103,9 @@ class TokenCounter:
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         content = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        cuts = _safe_cuts(content, bounds) if self._can_cut else bounds[:0]
+        cuts = _safe_cuts(content, bounds, self._separators)
         starts = np.sort(np.concatenate([bounds, cuts]))
-        if not self._keeps_space:
+        if self._drops_space:
             content, starts = np.delete(content, cuts), starts - np.searchsorted(cuts, starts)
         pieces = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content)
@@ -123,19 +127,27 @@ class TokenCounter:
         return lengths
 
 
-def _safe_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The positions of the spaces that stand alone between two visible characters of one text."""
-    spaces = np.flatnonzero(content[1:-1] == _SPACE) + 1
-    before, after = content[spaces - 1], content[spaces + 1]
-    at_edge = np.zeros(len(content) + 1, bool)
+def _bears_cuts(encode: Encoder, separator: str, cut: str) -> bool:
+    """Whether words with this separator have as many tokens when split at the pattern `cut`."""
+    probe = _PROBE.replace(" ", separator)
+    whole, *pieces = encode([probe, *re.split(cut, probe)])
+    return whole == sum(pieces)
+
+
+def _safe_cuts(content: np.ndarray, bounds: np.ndarray, separators: list[str]) -> np.ndarray:
+    """The last byte of each separator that stands alone between visible characters of one text."""
+    at_edge, is_cut = np.zeros((2, len(content) + 1), bool)
     at_edge[bounds] = True
-    return spaces[
-        (before > _SPACE)
-        & (before != _SPACE_MARK_END)
-        & (after > _SPACE)
-        & ~np.isin(after, _WIDE_SPACE_LEADS)
-        & ~(at_edge[spaces] | at_edge[spaces + 1])
-    ]
+    for separator in map(str.encode, separators):
+        width = len(separator)
+        ends = np.flatnonzero(content[width:-1] == separator[-1]) + width
+        before, after = content[ends - width], content[ends + 1]
+        alone = (before > _SPACE) & (before != _SPACE_MARK_END)
+        alone &= (after > _SPACE) & ~np.isin(after, _WIDE_SPACE_LEADS) & ~at_edge[ends + 1]
+        for back, byte in enumerate(reversed(separator)):
+            alone &= (content[ends - back] == byte) & ~at_edge[ends - back]
+        is_cut[ends[alone]] = True
+    return np.flatnonzero(is_cut)
 
 
 def _tokenizers_encoder(content: bytes) -> Encoder:
