@@ -23,7 +23,7 @@ from tests.support import (
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.dimensions import CUSTOMERS, store_dimensions
 from tillwatch.plans.synthetic.fault_drills import STREAM_START, IdPool, stream_arrivals
-from tillwatch.session import CLUSTER_DEFAULTS
+from tillwatch.session import CLUSTER_STREAM_DEFAULTS, LOCAL_DEFAULTS, SQL_DEFAULTS
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.raw import read_raw
 from tillwatch.streaming import consumers, delivery, payment_files, payments, windows
@@ -62,7 +62,7 @@ def test_a_late_event_counts_until_the_watermark_has_passed_its_window(spark, dr
         assert tuples(windows.stream_tumbling_windows(spark, drill, lake)) == expected
 
 
-@pytest.mark.parametrize("changes", [{}, CLUSTER_DEFAULTS], ids=["local", "cluster"])
+@pytest.mark.parametrize("changes", [{}, CLUSTER_STREAM_DEFAULTS], ids=["local", "cluster"])
 def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, drill, settings, changes):
     settings(changes)
     assert tuples(windows.stream_sessions(spark, drill)) == [
@@ -144,6 +144,14 @@ def test_sessions_are_chained_in_tasks_without_touching_the_callers_session(
     assert (used, spark.conf.get(setting)) == ({"true"}, "false")
 
 
+def test_a_stream_job_leaves_only_the_balancing_settings_in_the_callers_session(spark, drill):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    before = own.conf.getAll
+    assert delivery.stream_dedup(own, drill).sparkSession is own
+    assert own.conf.getAll == before | SQL_DEFAULTS | LOCAL_DEFAULTS
+
+
 @pytest.mark.parametrize("scale", [None, "sf0.1"])
 def test_sessions_match_a_replay_of_the_arrivals(spark, shop, scale):
     shop = sample_dir(scale) if scale else shop

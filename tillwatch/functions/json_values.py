@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import AMOUNT_TYPE, read_amount
+from tillwatch.session import fill_in
 
 _SEAL = "string(xxhash64(raw_json))"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -38,7 +39,12 @@ def with_json_fields(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def with_json(lines: DataFrame) -> DataFrame:
-    """Add `is_json`, true for exactly one JSON value, and `document`, that value if an object."""
+    """Add `is_json`, true for exactly one JSON value, and `document`, that value if an object.
+
+    A repeated key is legal JSON, and its last value counts. Spark takes that only as a setting of
+    the session, so it is filled in there.
+    """
+    fill_in(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     parsed = F.expr(f"try_parse_json(concat('[', raw_json, ',', {_SEAL}, ']'))")
     is_json = f"try_variant_get(_framed, '$[1]', 'string') <=> {_SEAL}"
     is_object = rf"{is_json} AND raw_json RLIKE r'\A\s*\{{'"

@@ -16,12 +16,19 @@ SQL_DEFAULTS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    # A repeated key is legal JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-CLUSTER_DEFAULTS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+CLUSTER_DEFAULTS = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m"}
+
+LOCAL_DEFAULTS = {
+    # A local file is cheap to open, so even one of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # So is a hot key's partition, while the machine's other cores would wait for it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+}
+
+CLUSTER_STREAM_DEFAULTS = {
     # Open sessions and remembered event ids grow with the traffic, so they are kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +36,7 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-LOCAL_DEFAULTS = {
+LOCAL_STREAM_DEFAULTS = {
     # On a local disk the default checkpoint writer starts several processes per file, and
     # Hadoop already keeps a checksum beside each one.
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -39,11 +46,6 @@ LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # Let a restarted stream reuse the code that its previous run compiled.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A local file is cheap to open, so even one of a few megabytes is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
-    # So is a hot key's partition, while the machine's other cores would wait for it.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
 }
 
 LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -66,7 +68,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         .getOrCreate()
     )
     spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return apply_defaults(spark)
+    return fill_in(apply_defaults(spark), LOCAL_STREAM_DEFAULTS)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -75,20 +77,28 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the library's runtime settings; whatever the user has set stays as it is."""
-    defaults = SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Fill in the settings that keep tasks balanced, which a job's lazy result still needs."""
+    return fill_in(spark, SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS))
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of the library's streams, which the user's own do not get."""
+    unset = _unset(spark, LOCAL_STREAM_DEFAULTS if is_local(spark) else CLUSTER_STREAM_DEFAULTS)
+    return session_with(spark, unset) if unset else spark
+
+
+def fill_in(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Give the session these SQL settings; whatever the user has set stays as it is."""
+    for key, value in _unset(spark, settings).items():
+        spark.conf.set(key, value)
     return spark
 
 
 @contextlib.contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in SQL settings for the actions of the `with` block; what the user has set stays."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = _unset(spark, settings)
+    fill_in(spark, unset)
     try:
         yield
     finally:
@@ -115,3 +125,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillwatch.session import apply_defaults, session_with
+from tillwatch.session import session_with, stream_session
 from tillwatch.sources.folders import Location
 from tillwatch.sources.formats import read_files
 from tillwatch.sources.lake import Lake, Table
@@ -132,12 +132,12 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     """
     setting = "spark.sql.shuffle.partitions"
     partitions = max(1, int(spark.conf.get(setting)) // 8)
-    return session_with(apply_defaults(spark), {setting: str(partitions)})
+    return session_with(spark, {setting: str(partitions)})
 
 
 def _file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     # By default Spark ignores a file that was written a week before the newest one it has seen.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return stream_session(spark).readStream.schema(schema).option("maxFileAge", "36500d")
 
 
 def _run_pending(writer: DataStreamWriter, progress: Location) -> RunReport:
