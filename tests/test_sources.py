@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples, utc
 from tillwatch.operators.merge import insert_absent, synchronise, upsert
 from tillwatch.sources import lake as lake_module
-from tillwatch.sources import scratch
+from tillwatch.sources import landing, scratch
 from tillwatch.sources.lake import Lake, MissingInput
 from tillwatch.sources.landing import FileSource, land_each
 from tillwatch.sources.literals import literal_table
@@ -194,3 +194,23 @@ def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     assert folder.path.startswith(spark.conf.get(scratch.CHECKPOINT_SETTING, ""))
     assert not folder.exists()
     assert outside.count() == 2
+
+
+def test_tasks_share_a_large_csv_file_unless_a_value_spans_lines(lake, settings, monkeypatch):
+    source = FileSource("notes", "csv", "id string, note string", "bronze_notes")
+    folder = Path(lake.landing(source.name).make_folder().path)
+    lines = "id,note\n" + "".join(f'{number},"a ""b"", c"\n' for number in range(2000))
+    # The last lines are made up to be awkward.
+    endings = {"plain 50%.csv": "\n-1, x \n", "broken.csv": '-2,"x\ny"\n', "blank.csv": " \n"}
+    for name, ending in endings.items():
+        (folder / name).write_text(lines + ending)
+    one_task_each = tuples(source.read(lake).drop("_ingested_at"))
+
+    monkeypatch.setattr(landing, "CSV_BYTES_PER_TASK", 10_000)
+    settings({"spark.sql.files.maxPartitionBytes": "10000"})
+    for files in (None, source.landed_files(lake)):
+        rows = source.read(lake, files)
+        assert tuples(rows.drop("_ingested_at")) == one_task_each
+    tasks = rows.select("_source_file", F.spark_partition_id()).distinct()
+    assert [count for _, count in tuples(tasks.groupBy("_source_file").count())] == [1, 1, 4]
+    assert source.read(lake, []).isEmpty()

@@ -65,6 +65,10 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder; 0 if it does not exist."""
+        return self.signature()[1] if self.exists() else 0
+
     def signature(self) -> list[int]:
         """The number of files, their bytes and the time of the last change; empty if absent."""
         if not self.exists():

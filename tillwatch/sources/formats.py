@@ -19,6 +19,10 @@ _CSV = {
 # per file keeps those tasks short.
 CSV_ROWS_PER_FILE = 2_000_000
 
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A line of nothing but white space is left out, because only one way of reading skips it.
+_WHOLE_CSV_RECORD = rf"\A(?![\x00-\x20]++\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+
 # Columns here have either a few thousand values or nearly one per row. A small dictionary serves
 # the first kind and is given up early for the second, which saves a third of the writing time.
 DICTIONARY_BYTES = 32 * 1024
@@ -48,16 +52,25 @@ def read_files(
     paths: Sequence[str],
     file_format: str,
     schema: StructType | str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read files, and folders at any depth.
 
     Without a schema, JSON gets the union of all documents' fields and CSV columns are text. Empty
     CSV text reads as null.
     """
-    reader = spark.read.options(recursiveFileLookup=True, **READ_OPTIONS[file_format])
+    reader = spark.read.options(recursiveFileLookup=True, **READ_OPTIONS[file_format] | options)
     return reader.load(list(paths), file_format, schema)
 
 
+def splittable_csv_files(spark: SparkSession, paths: Sequence[str], min_bytes: int) -> list[str]:
+    """The CSV files of over `min_bytes` in which each line is a record, so tasks can share them."""
+    lines = read_files(spark, paths, "text").where(F.col("_metadata.file_size") > min_bytes)
+    whole = F.bool_and(F.col("value").rlike(_WHOLE_CSV_RECORD)).alias("whole")
+    files = lines.select("_metadata.file_path", "value").groupBy("file_path").agg(whole)
+    return [file for file, _ in files.where("whole").collect()]
+
+
 def read_partitioned(
     spark: SparkSession, path: str, file_format: str, schema: StructType
 ) -> DataFrame:

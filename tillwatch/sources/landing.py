@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.joins import stack
 from tillwatch.sources.folders import Location
-from tillwatch.sources.formats import file_writer, read_files
+from tillwatch.sources.formats import file_writer, read_files, splittable_csv_files
 from tillwatch.sources.lake import Lake, Table
 
+# A larger CSV file is worth a first pass that finds out whether several tasks can share it.
+CSV_BYTES_PER_TASK = 2**28
+
 
 class Delivery(NamedTuple):
     """One of a series of deliveries: its place in the series, from 1, and its value."""
@@ -99,11 +104,19 @@ class FileSource:
         return sorted(scan.inputFiles())
 
     def read(self, lake: Lake, files: list[str] | None = None) -> DataFrame:
-        """Read the given landed files, by default all, and trace each row to its origin."""
-        folder = lake.landing(self.name).path
-        paths = [folder] if files is None else [_literal_path(file) for file in files]
-        scan = read_files(lake.spark, paths, self.file_format, self.schema)
-        return with_origin(scan, self.name, folder)
+        """Read the given landed files, by default all, and trace each row to its origin.
+
+        A large CSV file is read by many tasks, unless one of its values holds a line break.
+        """
+        folder = lake.landing(self.name)
+        paths = [folder.path] if files is None else [_literal_path(file) for file in files]
+        scan = partial(read_files, lake.spark, paths, self.file_format, self.schema)
+        scans = [scan()]
+        if self.file_format == "csv" and folder.size() > CSV_BYTES_PER_TASK:
+            large = splittable_csv_files(lake.spark, paths, CSV_BYTES_PER_TASK)
+            shared = F.col("_metadata.file_path").isin(large)
+            scans = [scans[0].where(~shared), scan(multiLine="false").where(shared)]
+        return stack([with_origin(rows, self.name, folder.path) for rows in scans])
 
     def reload(self, lake: Lake, delivery: Location | None = None) -> DataFrame:
         """Replace the table with a delivery, by default all that has landed, and return it."""
