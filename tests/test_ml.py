@@ -163,6 +163,23 @@ def test_a_forest_depends_neither_on_partitioning_nor_on_labels_outside_training
     assert tuples(first.score(rows)) == tuples(second.score(rows))
 
 
+def test_a_sweep_of_tree_models_reads_the_training_rows_no_more_often_than_one(spark, experiment):
+    def rows_read(depths: list[int]) -> int:
+        counter = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                counter.add(batch.num_rows)
+                yield batch
+
+        train, forest = experiment.features.split(TRAIN), SMALL_FOREST.varied("n_estimators", 2)
+        specs = [forest.varied("max_depth", depth) for depth in depths]
+        fit_models(train.mapInArrow(counted, train.schema), specs)
+        return counter.value
+
+    assert rows_read([1, 2, 3]) == rows_read([1]) > 0
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
