@@ -47,18 +47,23 @@ def checkpointed_with_count(rows: DataFrame, label: str) -> tuple[DataFrame, int
     return stored, written.get["rows"]
 
 
+def checkpointed_alone(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what `compute` returns, and then remove the checkpoints that it made on the way."""
+    with ExitStack() as cleanup:
+        outer = _passing_steps.set(cleanup)
+        try:
+            result = compute()
+        finally:
+            _passing_steps.reset(outer)
+        return checkpointed(result, label)
+
+
 def leaves_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its small result and then remove its own bulky checkpoints."""
 
     @functools.wraps(operator)
     def run(*arguments, **options) -> DataFrame:
-        with ExitStack() as cleanup:
-            outer = _passing_steps.set(cleanup)
-            try:
-                result = operator(*arguments, **options)
-            finally:
-                _passing_steps.reset(outer)
-            return checkpointed(result, operator.__name__)
+        return checkpointed_alone(lambda: operator(*arguments, **options), operator.__name__)
 
     return run
 
