@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm.corpus import DOCUMENT_COLUMNS, checkpointed, read_corpus
+from tillwatch.llm.corpus import DOCUMENT_COLUMNS, checkpointed_alone, read_corpus
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.exact_dedup import exact_duplicates
 from tillwatch.llm.jaccard import near_duplicates
@@ -57,11 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, each stored as Parquet for the next."""
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir), name)
-    return docs
+    """Take the folder's `documents` through all stages, each stored as Parquet for the next.
+
+    A stage's copy is removed once the next one is stored, so scratch space holds two at most.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if stages == 0:
+            return read_corpus(spark, sf_dir)
+        name, stage = STAGES[stages - 1]
+        return checkpointed_alone(lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def main() -> None:
