@@ -1,7 +1,6 @@
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tillwatch.sources import scratch
 
@@ -10,7 +9,6 @@ class Step(NamedTuple):
     label: str
     plan: str
     size: int
-    rows: DataFrame
 
 
 @pytest.fixture
@@ -20,7 +18,7 @@ def checkpoints(monkeypatch):
 
     def store_and_note(rows, folder):
         stored, plan = store(rows, folder), rows._jdf.queryExecution().sparkPlan().toString()
-        steps.append(Step(folder.name.rpartition("-")[0], plan, stored.count(), stored))
+        steps.append(Step(folder.name.rpartition("-")[0], plan, stored.count()))
         return stored
 
     monkeypatch.setattr(scratch, "_stored", store_and_note)

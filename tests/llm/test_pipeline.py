@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -10,6 +11,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose
 from tests.support import tuples
 from tillwatch.llm.corpus import DOCUMENT_COLUMNS
 from tillwatch.sources.literals import literal_table
+from tillwatch.sources.scratch import scratch_space
 
 DETAILS = ", lang string, source string, n_chars bigint"
 ITEM = prose(30, "item")
@@ -43,14 +45,25 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_drops_its_own_cases(spark, folder, checkpoints):
+def test_each_stage_drops_its_own_cases(spark, folder, monkeypatch):
+    inputs = []
+
+    def watched(stage, spark, docs, sf_dir):
+        inputs.append((tuple(docs.columns), [row[0] for row in tuples(docs)], docs.inputFiles()))
+        return stage(spark, docs, sf_dir)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    earlier = set(scratch_space(spark).names())
     mixture = corpus_pipeline.run(spark, folder)
-    stored = {step.label: step.rows for step in checkpoints}
+
+    (still_stored,) = set(scratch_space(spark).names()) - earlier
+    assert still_stored.startswith("source_mixing-")
     left = {*CLEAN, *(doc_id for planted in PLANTED.values() for doc_id in planted)}
-    for stage, planted in PLANTED.items():
+    for (name, planted), (columns, ids, files) in zip(PLANTED.items(), inputs[1:], strict=True):
         left -= set(planted)
-        assert tuple(stored[stage].columns) == DOCUMENT_COLUMNS
-        assert [row[0] for row in tuples(stored[stage])] == sorted(left)
+        assert (columns, ids) == (DOCUMENT_COLUMNS, sorted(left))
+        assert files and all(f"/{name}-" in file for file in files)
     assert all(CLEAN[doc_id] == text for doc_id, text in tuples(mixture.select("doc_id", "text")))
     tokens = dict(tuples(mixture.groupBy("domain").sum("n_tokens")))
     assert tokens == {"web": 3600, "reference": 2160, "books": 1440}
