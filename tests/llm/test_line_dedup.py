@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from tests.llm.corpora import (
+    CLASHING_NAMES,
     ODD_DOCUMENTS,
     SMALL_PIECES,
     ascii_lower,
@@ -34,8 +35,11 @@ def test_common_lines_go_everywhere_and_the_others_keep_their_place(spark, setti
         lines = (text or "").split("\n")
         kept = [line for line in lines if len(key(line)) < 2 or documents[key(line)] < 3]
         expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
-    cleaned = drop_common_lines(corpus(spark, rows), min_documents=3, min_length=2)
-    assert tuples(cleaned) == in_order(expected)
+    docs = corpus(spark, rows)
+    cleaned = drop_common_lines(docs.withColumn("n_lines", docs.key), min_documents=3, min_length=2)
+    assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert tuples(cleaned.drop(*CLASHING_NAMES)) == in_order(expected)
+    assert {value for row in tuples(cleaned.select(CLASHING_NAMES)) for value in row} == {"extra"}
     plans = [final_plan(cleaned), *(step.plan for step in checkpoints)]
     assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 

@@ -15,7 +15,7 @@ from tillwatch.llm.corpus import (
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
-    """Return `doc_id`, the remaining `text`, `n_lines` before dropping and `n_dropped`.
+    """Return each row with its remaining `text`, and `n_lines` and `n_dropped` added or replaced.
 
     Texts are split at line feeds. A line's key is the line without white space at its ends and
     with A to Z lower-cased. A key of at least `min_length` code points that occurs in at least
@@ -27,9 +27,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     Lines are shuffled as hashes and positions only. Counts are combined within tasks, and the join
     that marks the lines is one that Spark splits where a line is very common.
     """
-    documents = docs.select(document_key(), F.split(whole_text(), "\n").alias("lines"))
+    lines = F.split(whole_text(), "\n")
     hashed = checkpointed(
-        documents.select("document", F.posexplode("lines").alias("position", "line"))
+        docs.select(document_key(), lines.alias("lines"))
+        .select("document", F.posexplode("lines").alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_length)
         .select("document", "position", short_digest(ascii_lower(F.col("line"))).alias("key")),
@@ -48,9 +49,16 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     )
     dropped = F.coalesce("dropped", F.array())
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
-    return attach(documents, checkpointed(losses, "dropped-lines"), "document").select(
-        "document.doc_id",
-        F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n").alias("text"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        F.size(dropped).cast("bigint").alias("n_dropped"),
+    text = F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")
+    own = docs.drop("n_lines", "n_dropped")
+    rows = own.select(document_key(), "text", F.expr("struct(* EXCEPT (text))").alias("rest"))
+    carried = {name: F.col("rest")[name] for name in own.columns} | {"text": text}
+    return (
+        attach(rows, checkpointed(losses, "dropped-lines"), "document")
+        .withColumn("lines", lines)
+        .select(
+            *(value.alias(name) for name, value in carried.items()),
+            F.size("lines").cast("bigint").alias("n_lines"),
+            F.size(dropped).cast("bigint").alias("n_dropped"),
+        )
     )
