@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -180,6 +181,23 @@ def test_a_sweep_of_tree_models_reads_the_training_rows_no_more_often_than_one(s
     assert rows_read([1, 2, 3]) == rows_read([1]) > 0
 
 
+def test_ensembles_that_fill_the_cluster_are_trained_one_at_a_time(experiment, monkeypatch):
+    fit, running, at_once = Estimator.fit, set(), []
+
+    def watched(estimator, rows):
+        running.add(estimator.uid)
+        at_once.append(len(running))
+        fitted = fit(estimator, rows)
+        running.remove(estimator.uid)
+        return fitted
+
+    monkeypatch.setattr(Estimator, "fit", watched)
+    monkeypatch.setattr("tillwatch.ml.trees.training_partitions", lambda rows: 16)
+    boosting = ModelSpec(BOOSTING, "basicas", params={"max_rounds": 1, "max_depth": 1})
+    experiment.fit(SMALL_FOREST.varied("max_depth", 1), boosting)
+    assert at_once == [1, 1, 1]
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
