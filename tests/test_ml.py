@@ -22,7 +22,7 @@ from tests.support import (
 )
 from tillwatch.catalog import jobs
 from tillwatch.ml import experiments, features, metrics, monitoring, registry, retraining, tracking
-from tillwatch.ml.encoding import InvalidInput
+from tillwatch.ml.encoding import InvalidInput, training_partitions
 from tillwatch.ml.features import FEATURE_SETS, LABEL, NEW, TEST, TRAIN, FeatureTable
 from tillwatch.ml.models import (
     BALANCED,
@@ -198,6 +198,11 @@ def test_ensembles_that_fill_the_cluster_are_trained_one_at_a_time(experiment, m
     assert at_once == [1, 1, 1]
 
 
+def test_training_partitions_grow_in_size_as_well_as_in_number():
+    counts = (1, 50_000, 140_000, 1_400_000, 14_000_000, 2_000_000_000)
+    assert [training_partitions(rows) for rows in counts] == [1, 1, 3, 8, 24, 1000]
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
