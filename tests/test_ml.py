@@ -203,6 +203,13 @@ def test_training_partitions_grow_in_size_as_well_as_in_number():
     assert [training_partitions(rows) for rows in counts] == [1, 1, 3, 8, 24, 1000]
 
 
+def test_a_shallow_forest_grows_the_same_trees_without_cached_node_ids(experiment):
+    shallow, deep = experiment.fit(*(SMALL_FOREST.varied("max_depth", depth) for depth in (8, 9)))
+    assert [model.ensembles[0].getCacheNodeIds() for model in (shallow, deep)] == [False, True]
+    rows = experiment.features.rows
+    assert tuples(shallow.score(rows)) == tuples(deep.score(rows))
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
