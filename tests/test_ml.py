@@ -11,6 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.support import (
+    assert_same_rows,
     masters,
     purchase,
     records,
@@ -131,6 +132,23 @@ def test_ranking_metrics_follow_their_definitions_under_ties(spark, settings):
     assert [negative[name] for name in ("pr_auc", "roc_auc", "recall", "f1")] == [None, None, 0, 0]
 
 
+def test_a_ladder_for_known_thresholds_is_short_and_gives_the_same_metrics(spark):
+    scored = spark.range(40_000, numPartitions=5).selectExpr(
+        "if(id % 3 = 0, NULL, 'named') AS name",
+        "if(id % 7 = 0, 0.5D, 0.45D + pmod(xxhash64(id), 50000) / 5e5) AS score",
+        f"int(id % 101 = 0) AS {LABEL}",
+    )
+    thresholds = [0.5, 0.47123]
+    whole, short = (metrics.score_ladder(scored, ["name"], known) for known in ((), thresholds))
+    assert short.count() < whole.count() / 10
+
+    def figures(ladder) -> list[dict]:
+        judged = ladder.withColumn("threshold", F.explode(F.lit(thresholds)))
+        return records(metrics.evaluate(judged, ["name"]))
+
+    assert_same_rows(figures(short), figures(whole))
+
+
 def test_nulls_and_unseen_values_are_scored_like_the_dense_solver_does(experiment):
     train, test = (experiment.features.split(name).sort("transaction_id") for name in (TRAIN, TEST))
     (model,) = experiment.fit(ModelSpec(LOGISTIC, "basicas", BALANCED))
