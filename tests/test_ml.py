@@ -6,8 +6,10 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -228,6 +230,28 @@ def test_a_shallow_forest_grows_the_same_trees_without_cached_node_ids(experimen
     assert tuples(shallow.score(rows)) == tuples(deep.score(rows))
 
 
+@pytest.fixture
+def solver_iterations(monkeypatch):
+    """Gathers how many iterations each logistic model takes from now on."""
+    fit, iterations = LogisticRegression.fit, []
+
+    def watched(estimator, rows):
+        fitted = fit(estimator, rows)
+        iterations.append(fitted.summary.totalIterations)
+        return fitted
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    return iterations
+
+
+def test_the_full_logistic_model_is_found_in_few_passes(spark, splits, optimum, solver_iterations):
+    train = spark.createDataFrame(pa.table(splits[TRAIN][[*FEATURE_SETS["completas"], LABEL]]))
+    (model,) = fit_models(train, [experiments.FULL_LOGISTIC])
+    scored = pd.DataFrame(records(model.score(train.withColumn("country", F.lit("unseen")))))
+    assert scored.score.to_numpy() == pytest.approx(optimum.score(scored), rel=1e-4)
+    assert max(solver_iterations) < 70
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
