@@ -24,11 +24,17 @@ from tillwatch.operators import components
 from tillwatch.operators.dedup import latest_per_key
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import with_row_number
-from tillwatch.plans.documents import exports
+from tillwatch.plans.documents import collection, exports
 from tillwatch.plans.layout import scan_summary
 from tillwatch.plans.medallion.bronze import Bronze
+from tillwatch.plans.medallion.dimensions import Dimensions
 from tillwatch.plans.medallion.gold import daily_sales
 from tillwatch.plans.medallion.silver import Silver, build_silver
+from tillwatch.plans.medallion.versions import (
+    current_outcomes,
+    current_versions,
+    without_accepted_text,
+)
 from tillwatch.sources.scratch import materialize
 
 ROWS = 90_000
@@ -110,6 +116,34 @@ def test_raw_transactions_are_shuffled_once_on_their_way_to_silver(spark, shop):
     assert sorted(keys) == ["customer_id", "product_id", "transaction_id_typed"]
 
 
+def test_many_customers_cost_stored_transactions_no_second_shuffle(spark, shop, shop_lake):
+    stored, received = Dimensions.from_lake(shop_lake), Bronze.from_raw(spark, shop).received()
+    known = Dimensions(stored.customers.hint("merge"), stored.products)
+    outcomes = without_accepted_text(current_outcomes(received, known))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(outcomes))
+    assert keys == ["transaction_id_typed"]
+    assert tuples(outcomes) == tuples(without_accepted_text(current_versions(received, known)))
+
+
+def test_only_histories_of_several_pages_are_numbered(spark, monkeypatch):
+    purchases = spark.range(10).selectExpr(
+        "least(id div 3, 2) AS _id",
+        "id AS position",
+        "struct(id, 1D AS amount, 0 AS is_fraud) AS purchase",
+    )
+    numbered = []
+
+    def watched(rows: DataFrame, *arguments) -> DataFrame:
+        numbered.append(rows.count())
+        return with_row_number(rows, *arguments)
+
+    monkeypatch.setattr(collection, "with_row_number", watched)
+    pages = collection.Collection(purchases.select("_id").distinct(), purchases).pages(3)
+    listed = tuples(pages.select("_id", "page", "transactions.id"))
+    assert listed == [(0, 0, [2, 1, 0]), (1, 0, [5, 4, 3]), (2, 0, [9, 8, 7]), (2, 1, [6])]
+    assert numbered == [4]
+
+
 def test_gold_reads_only_the_silver_columns_that_it_needs(shop_lake):
     scans = " ".join(scan_summary(daily_sales(Silver.from_lake(shop_lake))))
     assert "amount" in scans

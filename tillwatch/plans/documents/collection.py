@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import AMOUNT_TYPE
 from tillwatch.functions.utc import utc_text
+from tillwatch.operators.joins import lookup, stack
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.plans.medallion.silver import Silver
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.scratch import materialize
 
 DOCUMENTS = "customer_documents"
 DOCUMENTS_EXPORT = "customer_documents_jsonl"
@@ -71,10 +73,21 @@ class Collection:
         return nested.withColumn("transactions", F.coalesce("transactions", F.array()))
 
     def pages(self, page_size: int = PURCHASES_PER_PAGE) -> DataFrame:
-        """Each history cut into consecutive pages of bounded length; page 0 is the newest."""
-        numbered = with_row_number(self.purchases, "recency", [F.desc("position")], ["_id"])
-        page = F.expr(f"(recency - 1) div {page_size}").alias("page")
-        return numbered.groupBy("_id", page).agg(history_stats(), newest_first())
+        """Each history cut into consecutive pages of bounded length; page 0 is the newest.
+
+        Only histories that outgrow a page are numbered. All other purchases are shuffled once.
+        """
+        lengths = self.purchases.groupBy("_id").count()
+        long_ids = materialize(lengths.where(F.col("count") > page_size).select("_id"), "long-ids")
+        long, short = (lookup(self.purchases, long_ids, "_id", how) for how in ("semi", "anti"))
+        numbered = with_row_number(long, "recency", [F.desc("position")], ["_id"])
+        paged = numbered.selectExpr(*long.columns, f"(recency - 1) div {page_size} AS page")
+        return (
+            stack([paged, short.selectExpr("*", "0L AS page")])
+            .repartition("_id", "page")
+            .groupBy("_id", "page")
+            .agg(history_stats(), newest_first())
+        )
 
 
 def embedded_purchases(documents: DataFrame) -> DataFrame:
@@ -118,5 +131,5 @@ def customer_document_pages(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Store purchase histories as pages of 1000, so that no customer outgrows a document."""
-    pages = Collection.from_silver(Silver.load(spark, data_dir, lake)).pages()
+    pages = Collection.from_silver(Silver.load(spark, data_dir, lake).materialized()).pages()
     return (lake or Lake.scratch(spark)).table(PAGES).replace(pages)

@@ -34,6 +34,7 @@ from tillwatch.plans.medallion.quarantine import (
 )
 from tillwatch.plans.medallion.versions import (
     classify,
+    current_outcomes,
     current_versions,
     typed_transactions,
     with_rivals,
@@ -209,7 +210,7 @@ def _settle(lake: Lake, received: DataFrame, known: Dimensions, notes: dict) ->
 
 
 def _weighed(received: DataFrame, known: Dimensions) -> AbstractContextManager[DataFrame]:
-    outcomes = without_accepted_text(current_versions(received, known))
+    outcomes = without_accepted_text(current_outcomes(received, known))
     return temporary_copy(outcomes, "current-versions")
 
 

@@ -65,10 +65,24 @@ def current_versions(received: DataFrame, known: Dimensions) -> DataFrame:
     passed over. Rows without an id are grouped by their whole text, which spreads them evenly and
     lets one shuffle serve both kinds.
     """
-    keyed = _with_typed(received, "transaction_id", "updated_at").withColumn(
-        "_text", F.when(F.col(_ID).isNull(), F.struct(*BATCH_COLUMNS))
-    )
-    return classify(latest_per_key(keyed, [_ID, "_text"], _VERSION_ORDER).drop("_text"), known)
+    return classify(_latest(received), known)
+
+
+def current_outcomes(received: DataFrame, known: Dimensions) -> DataFrame:
+    """Like `current_versions`, without the attributes of customers and products.
+
+    The versions then need to meet only the ids of unknown customers. Those are stored first, so
+    that Spark knows whether they are few enough to spare the versions a second shuffle.
+    """
+    customer, product = "customer_id_typed", "product_id_typed"
+    named = _with_typed(received, "customer_id").select(customer).distinct()
+    customers = known.customers.selectExpr(f"customer_id AS {customer}")
+    unknown = materialize(named.join(customers, customer, "left_anti"), "unknown-customers")
+    products = known.products.selectExpr(f"product_id AS {product}", "true AS product_id_known")
+    rows = _with_typed(_latest(received), *_READERS)
+    rows = lookup(rows, unknown.selectExpr("*", "false AS customer_id_known"), customer)
+    rows = lookup(rows.fillna(True, ["customer_id_known"]), products, product)
+    return rows.withColumn(REASON, first_failure(RULES))
 
 
 def typed_transactions(classified: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -168,6 +182,13 @@ def batch_quality_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_quality(received, Dimensions.from_raw(spark, data_dir))
 
 
+def _latest(received: DataFrame) -> DataFrame:
+    keyed = _with_typed(received, "transaction_id", "updated_at").withColumn(
+        "_text", F.when(F.col(_ID).isNull(), F.struct(*BATCH_COLUMNS))
+    )
+    return latest_per_key(keyed, [_ID, "_text"], _VERSION_ORDER).drop("_text")
+
+
 def _with_typed(rows: DataFrame, *names: str) -> DataFrame:
     present = rows.columns
     typed = {name: _READERS[name](name) for name in names if f"{name}_typed" not in present}
