@@ -26,6 +26,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.plans.documents import collection, exports
 from tillwatch.plans.layout import scan_summary
+from tillwatch.plans.medallion import validation
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.dimensions import Dimensions
 from tillwatch.plans.medallion.gold import daily_sales
@@ -150,6 +151,30 @@ def test_gold_reads_only_the_silver_columns_that_it_needs(shop_lake):
     assert not re.search("device_id|transaction_id|email|price", scans)
 
 
+@pytest.fixture
+def layers(spark, lake):
+    """A lake with 100 first-load rows and 100 silver rows, whose ids repeat or are missing."""
+    rows = spark.range(100).selectExpr(
+        "nullif(id % 50, 0) AS transaction_id",
+        "if(id % 2 = 0, 'batch_002', 'initial') AS source_batch_id",
+        *(f"1.00 AS {name}" for name in ("amount", "total_amount")),
+        *(f"1 AS {kind}_transactions" for kind in ("accepted", "rejected")),
+        "1 AS transaction_count",
+    )
+    first_load, *others = map(lake.table, validation.RECONCILED)
+    first_load.replace(rows.selectExpr("'0' || (transaction_id % 10) AS transaction_id"))
+    for table in others:
+        table.replace(rows.coalesce(1))
+    return lake
+
+
+def test_ids_are_reconciled_by_as_many_tasks_as_their_rows_need(layers, monkeypatch):
+    monkeypatch.setattr(validation, "IDS_PER_TASK", 30)
+    plan = final_plan(validation.measure_layers(layers, "batch_002"))
+    shuffles = re.findall(r"Exchange hashpartitioning\(\S+, (\d+)\), (\w+)", plan)
+    assert shuffles == [("7", "REPARTITION_BY_NUM")]
+
+
 def test_features_and_training_read_only_their_folders(spark, shop, shop_lake):
     plan = final_plan(purchase_features(Silver.from_lake(shop_lake)))
     assert re.search(r"PartitionFilters: \[[^]]*batch_folder#\d+ = initial", plan)

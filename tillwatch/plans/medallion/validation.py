@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import TOTAL_TYPE, money_sum_or_zero, sum_or_zero
 from tillwatch.functions.parsing import read_integer
-from tillwatch.operators.joins import side_by_side
+from tillwatch.operators.joins import side_by_side, stack
 from tillwatch.operators.quality import CheckFailed
 from tillwatch.plans.medallion import bronze, gold, quarantine, silver
 from tillwatch.sources.lake import Lake
@@ -24,6 +24,8 @@ RECONCILED = (
 # Every delivery is expected to carry at least this many known bad rows, as a canary for the rules.
 CONTROLLED_REJECTIONS = 2
 
+IDS_PER_TASK = 1_000_000
+
 _FIGURES = ("silver_rows", "quarantine_rows", "gold_rows", "gold_total_amount")
 _AUDIT_COLUMNS = (
     "job_run_id string, expected_batch_id string, silver_rows bigint, quarantine_rows bigint, "
@@ -35,18 +37,15 @@ def measure_layers(lake: Lake, batch_id: str) -> DataFrame:
     """One row of figures, overall and for the batch, each taken from its own stored table."""
     initial, batches, transactions, quarantined, daily, summary = lake.require(*RECONCILED)
     in_batch = F.col("source_batch_id") == batch_id
-    initial_ids = initial.select(read_integer("transaction_id").alias("transaction_id"))
-    corrected = transactions.where(in_batch).join(initial_ids.distinct(), "transaction_id", "semi")
     return side_by_side(
         [
             batches.where(in_batch).agg(F.count("*").alias("batch_bronze_rows")),
             transactions.agg(
                 F.count("*").alias("silver_rows"),
-                F.count_distinct("transaction_id").alias("silver_ids"),
                 money_sum_or_zero("amount").alias("silver_amount"),
                 F.count_if(in_batch).alias("batch_silver_rows"),
             ),
-            corrected.agg(F.count("*").alias("batch_corrections")),
+            _id_figures(initial, transactions, in_batch),
             quarantined.agg(
                 F.count("*").alias("quarantine_rows"),
                 F.count_if(in_batch).alias("batch_quarantine_rows"),
@@ -111,6 +110,32 @@ def validate(lake: Lake, batch_id: str, job_run_id: str) -> DataFrame:
     return lake.table(AUDIT).append(row.withColumn("recorded_at", F.current_timestamp()))
 
 
+def _id_figures(initial: DataFrame, transactions: DataFrame, in_batch: Column) -> DataFrame:
+    """One row: silver's different ids, and the batch's rows whose id came in the first load too.
+
+    Ids compress so well that tasks sized by shuffled bytes would each hold many millions of them.
+    The number of tasks follows the number of rows instead.
+    """
+    first = initial.select(read_integer("transaction_id").alias("id"), F.lit(True).alias("initial"))
+    trusted = transactions.select(
+        F.col("transaction_id").alias("id"), F.lit(False).alias("initial"), in_batch.alias("batch")
+    )
+    ids = stack([first, trusted])
+    return (
+        ids.dropna(subset="id")
+        .repartition(1 + ids.count() // IDS_PER_TASK, "id")
+        .groupBy("id")
+        .agg(
+            F.expr("bool_or(NOT initial) AS in_silver"),
+            F.expr("if(bool_or(initial), count_if(batch), 0) AS corrections"),
+        )
+        .agg(
+            F.count_if("in_silver").alias("silver_ids"),
+            sum_or_zero("corrections").alias("batch_corrections"),
+        )
+    )
+
+
 def _preceding_run(lake: Lake) -> Row | None:
     audit = lake.table(AUDIT)
     return audit.read().orderBy(F.desc("recorded_at")).first() if audit.exists() else None
