@@ -175,6 +175,14 @@ def test_ids_are_reconciled_by_as_many_tasks_as_their_rows_need(layers, monkeypa
     assert shuffles == [("7", "REPARTITION_BY_NUM")]
 
 
+def test_repeated_and_missing_ids_are_reconciled_without_a_join(spark, layers):
+    controls = jobs()["reconciliation_checks"](spark, "", layers)
+    observed = dict(tuples(controls.select("control", "observed")))
+    assert observed["silver_no_duplicate_ids"] == 49
+    assert observed["historical_correction_applied"] == 8
+    assert "Join" not in final_plan(controls)
+
+
 def test_features_and_training_read_only_their_folders(spark, shop, shop_lake):
     plan = final_plan(purchase_features(Silver.from_lake(shop_lake)))
     assert re.search(r"PartitionFilters: \[[^]]*batch_folder#\d+ = initial", plan)
