@@ -176,6 +176,31 @@ def test_a_run_is_recorded_with_a_model_that_loads_and_checks_its_input(experime
     assert tuples(tracking.leaderboard(experiment.records()).select("pr_auc_rank")) == [(1,), (2,)]
 
 
+def test_a_sweep_ranks_few_training_scores_and_keeps_whole_test_curves(spark, lake, monkeypatch):
+    rows = spark.range(8000).selectExpr(
+        "id AS transaction_id",
+        f"if(id % 40 = 0, '{TEST}', '{TRAIN}') AS split",
+        "double(id) AS amount",
+        "'card' AS payment_channel",
+        f"int(id % 97 = 0 AND id > 500) AS {LABEL}",
+    )
+    ladders = []
+
+    def watched(*arguments):
+        ladders.append(ladder := metrics.score_ladder(*arguments))
+        return ladder
+
+    monkeypatch.setattr(tracking, "score_ladder", watched)
+    experiment = tracking.Experiment(lake, FeatureTable(rows, 0))
+    run, _ = experiment.sweep(ModelSpec(LOGISTIC, "basicas"), threshold=[0.5, 0.01])
+    assert sum(ladder.count() for ladder in ladders) < 2000
+    assert lake.table(tracking.CURVES).read().count() == 2 * 200
+    train = pd.DataFrame(records(run.model.score(experiment.features.split(TRAIN))))
+    assert run.metrics["train_rows"] == len(train)
+    exact = average_precision(train.score, train[LABEL])
+    assert run.metrics["train_pr_auc"] == pytest.approx(exact)
+
+
 def test_a_forest_depends_neither_on_partitioning_nor_on_labels_outside_training(experiment):
     rows = experiment.features.rows
     flipped = rows.withColumn(LABEL, F.expr(f"if(split = '{TRAIN}', {LABEL}, 1 - {LABEL})"))
