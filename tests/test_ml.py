@@ -25,7 +25,7 @@ from tests.support import (
 )
 from tillwatch.catalog import jobs
 from tillwatch.ml import experiments, features, metrics, monitoring, registry, retraining, tracking
-from tillwatch.ml.encoding import InvalidInput, training_partitions
+from tillwatch.ml.encoding import Encoder, InvalidInput, training_partitions
 from tillwatch.ml.features import FEATURE_SETS, LABEL, NEW, TEST, TRAIN, FeatureTable
 from tillwatch.ml.models import (
     BALANCED,
@@ -36,6 +36,7 @@ from tillwatch.ml.models import (
     fit_models,
     load_model,
 )
+from tillwatch.ml.trees import Examples
 from tillwatch.sources.lake import MissingInput
 from tillwatch.sources.literals import literal_table
 from tillwatch.statements import statement_files
@@ -226,6 +227,16 @@ def test_a_sweep_of_tree_models_reads_the_training_rows_no_more_often_than_one(s
     assert rows_read([1, 2, 3]) == rows_read([1]) > 0
 
 
+def test_a_hundred_times_the_examples_make_under_ten_times_the_tasks(experiment):
+    train = experiment.features.split(TRAIN)
+    encoder = Encoder.fit(train, FEATURE_SETS["basicas"])
+    few, many = (
+        Examples.of(train, row_count, encoder, (1.0, 1.0), 32).rows.rdd.getNumPartitions()
+        for row_count in (800_000, 80_000_000)
+    )
+    assert (few, many) == (6, 57)
+
+
 def test_ensembles_that_fill_the_cluster_are_trained_one_at_a_time(experiment, monkeypatch):
     fit, running, at_once = Estimator.fit, set(), []
 
