@@ -288,6 +288,13 @@ def test_the_full_logistic_model_is_found_in_few_passes(spark, splits, optimum,
     assert max(solver_iterations) < 70
 
 
+def test_every_candidate_for_champion_is_found_in_few_passes(spark, splits, solver_iterations):
+    columns = [*FEATURE_SETS["completas"], "rule_alert", LABEL]
+    train = spark.createDataFrame(pa.table(splits[TRAIN][columns]))
+    fit_models(train, [ModelSpec(LOGISTIC, name) for name in FEATURE_SETS])
+    assert len(solver_iterations) == 4 and max(solver_iterations) < 70
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
