@@ -145,6 +145,12 @@ def test_only_histories_of_several_pages_are_numbered(spark, monkeypatch):
     assert numbered == [4]
 
 
+def test_daily_customers_are_counted_in_partitions_that_stay_apart(shop, shop_lake):
+    sales = daily_sales(Silver.from_lake(shop_lake))
+    assert re.findall(r"customer_id#\w+, \d+\), (\w+)", final_plan(sales)) == ["REPARTITION_BY_NUM"]
+    assert_matches_statement(sales, "gold_daily_sales", shop)
+
+
 def test_gold_reads_only_the_silver_columns_that_it_needs(shop_lake):
     scans = " ".join(scan_summary(daily_sales(Silver.from_lake(shop_lake))))
     assert "amount" in scans

@@ -32,11 +32,18 @@ MEDIUM_RISK_AVERAGE = 1500
 
 
 def daily_sales(silver: Silver) -> DataFrame:
-    """Sales and fraud figures per UTC date, country, category and payment channel."""
-    count = F.count("*")
+    """Sales and fraud figures per UTC date, country, category and payment channel.
+
+    Counting customers keeps all figures once per group and customer, which takes far more memory
+    than the shuffled bytes suggest. The partitions are named so that Spark does not merge them.
+    """
+    count, groups = F.count("*"), ("sale_date", "country", "category", "payment_channel")
+    partitions = int(silver.customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         silver.purchases("country", "category")
-        .groupBy(utc_date("event_ts").alias("sale_date"), "country", "category", "payment_channel")
+        .withColumn("sale_date", utc_date("event_ts"))
+        .repartition(partitions, *groups, "customer_id")
+        .groupBy(*groups)
         .agg(
             count.alias("transaction_count"),
             F.count_distinct("customer_id").alias("unique_customers"),
