@@ -26,7 +26,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.plans.documents import collection, exports
 from tillwatch.plans.layout import scan_summary
-from tillwatch.plans.medallion import validation
+from tillwatch.plans.medallion import gold, validation
 from tillwatch.plans.medallion.bronze import Bronze
 from tillwatch.plans.medallion.dimensions import Dimensions
 from tillwatch.plans.medallion.gold import daily_sales
@@ -36,6 +36,7 @@ from tillwatch.plans.medallion.versions import (
     current_versions,
     without_accepted_text,
 )
+from tillwatch.sources.raw import read_raw
 from tillwatch.sources.scratch import materialize
 
 ROWS = 90_000
@@ -151,6 +152,28 @@ def test_daily_customers_are_counted_in_partitions_that_stay_apart(shop, shop_la
     assert_matches_statement(sales, "gold_daily_sales", shop)
 
 
+def test_daily_customers_are_counted_by_as_many_tasks_as_their_rows_need(
+    spark, lake, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(gold, "PURCHASES_PER_TASK", 5)
+    folder = write_raw(tmp_path / "raw", raw_transactions=[*map(purchase, range(100))], **masters())
+    stored = build_silver(lake, Bronze.from_raw(spark, folder))
+    for silver in (stored, Silver.from_raw(spark, folder)):
+        sales = daily_sales(silver)
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(sales)) == ["21"]
+        assert_matches_statement(sales, "gold_daily_sales", folder)
+
+
+def test_a_large_raw_file_is_read_in_small_splits_however_few_the_cores(spark, tmp_path, settings):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    rows = spark.range(40_000, numPartitions=1).selectExpr("lpad(id, 1000, '0') AS transaction_id")
+    writer = rows.write.option("compression", "none").option("parquet.block.size", 2**20)
+    writer.parquet(str(tmp_path / "raw_transactions.parquet"))
+    raw = read_raw(spark, str(tmp_path), "raw_transactions")
+    sizes = [size for _, size in tuples(raw.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000
+
+
 def test_gold_reads_only_the_silver_columns_that_it_needs(shop_lake):
     scans = " ".join(scan_summary(daily_sales(Silver.from_lake(shop_lake))))
     assert "amount" in scans

@@ -30,15 +30,18 @@ BATCH_SUMMARY = "gold_batch_summary"
 HIGH_RISK_ALERTS = 2
 MEDIUM_RISK_AVERAGE = 1500
 
+PURCHASES_PER_TASK = 500_000
+
 
 def daily_sales(silver: Silver) -> DataFrame:
     """Sales and fraud figures per UTC date, country, category and payment channel.
 
     Counting customers keeps all figures once per group and customer, which takes far more memory
-    than the shuffled bytes suggest. The partitions are named so that Spark does not merge them.
+    than the shuffled bytes suggest. The number of tasks therefore follows the number of rows.
     """
     count, groups = F.count("*"), ("sale_date", "country", "category", "payment_channel")
-    partitions = int(silver.customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = silver.customers.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, 1 + silver.most_transactions() // PURCHASES_PER_TASK)
     return (
         silver.purchases("country", "category")
         .withColumn("sale_date", utc_date("event_ts"))

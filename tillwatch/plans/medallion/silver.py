@@ -58,13 +58,14 @@ class Silver(Dimensions):
     TABLES: ClassVar = (*Dimensions.TABLES, TRANSACTIONS)
 
     _rows: DataFrame
+    _received: DataFrame | None = None
 
     @classmethod
     def from_received(cls, received: DataFrame, known: Dimensions) -> Silver:
         """Derive the transactions from their raw versions as part of the caller's query."""
         attributes = (*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
         rows = typed_transactions(current_versions(received, known), attributes)
-        return cls(known.customers, known.products, rows)
+        return cls(known.customers, known.products, rows, received)
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> Silver:
@@ -77,6 +78,10 @@ class Silver(Dimensions):
         """The current, valid version of each transaction."""
         return self.purchases()
 
+    def most_transactions(self) -> int:
+        """How many transactions there are at most, counted without deriving them."""
+        return (self._rows if self._received is None else self._received).count()
+
     def purchases(self, *attributes: str) -> DataFrame:
         """The transactions with the named attributes of their customers and products.
 

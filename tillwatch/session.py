@@ -16,6 +16,10 @@ SQL_DEFAULTS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # A reading task sorts or groups its whole split, which takes twenty times its size in Parquet.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # Rows that go to a few folders are written as they come, without being sorted by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 CLUSTER_DEFAULTS = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m"}
