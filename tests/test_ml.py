@@ -295,6 +295,23 @@ def test_every_candidate_for_champion_is_found_in_few_passes(spark, splits, solv
     assert len(solver_iterations) == 4 and max(solver_iterations) < 70
 
 
+def test_equal_training_rows_reach_the_solver_once_with_their_whole_weight(experiment, monkeypatch):
+    fit, seen = LogisticRegression.fit, []
+
+    def watched(estimator, rows):
+        seen.append(tuple(rows.agg(F.count("*"), F.sum("weight")).first()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    train = experiment.features.split(TRAIN)
+    (model,) = experiment.fit(ModelSpec(LOGISTIC, "basicas"))
+    different = train.select(*FEATURE_SETS["basicas"], LABEL).distinct()
+    assert seen == [(different.count(), train.count())]
+    scored = pd.DataFrame(records(model.score(train)))
+    exact = DenseLogistic(scored, "basicas").score(scored)
+    assert scored.score.to_numpy() == pytest.approx(exact, abs=1e-5)
+
+
 def test_training_takes_thousands_of_countries(spark):
     rows = spark.range(15_000).selectExpr(
         "id AS transaction_id",
